@@ -39,18 +39,16 @@ def parse_decimal(text: Column) -> Column:
 
     A plain cast would also accept ``NaN``, ``12d`` and hexadecimal forms.
     """
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    # An exponent that overflows gives infinity, which times zero is NaN and so becomes null.
-    return defined(number + number * 0)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
 def parse_whole(text: Column) -> Column:
     """Read decimal text that denotes a whole 64-bit number (``2020``, ``2020.0``); else null."""
-    number = parse_decimal(text)
-    is_whole = (number == F.rint(number)) & (F.abs(number) < _INT64_LIMIT)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(
-        is_whole, number.try_cast("bigint")
-    )
+    number = text.try_cast("double")
+    is_whole = text.rlike(_DECIMAL) & (number == F.rint(number)) & (F.abs(number) < _INT64_LIMIT)
+    exact = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return exact.when(is_whole, number.try_cast("bigint"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

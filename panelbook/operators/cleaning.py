@@ -20,14 +20,14 @@ def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
     """Like ``withColumns``, for expressions that are too costly to evaluate twice.
 
     Spark copies a plain projection into every filter that follows it. It does not push a filter
-    through a generator, so passing the results through one keeps the parsing to once per row.
+    through an outer generator, so passing the results through one keeps parsing to once per row.
     """
     kept = [name for name in rows.columns if name not in parsed]
     added = [name for name in parsed if name not in rows.columns]
     results = F.struct(*[column.alias(name) for name, column in parsed.items()])
     return (
         rows.select(*kept, F.array(results).alias("_parsed"))
-        .select(*kept, F.inline("_parsed"))
+        .select(*kept, F.inline_outer("_parsed"))
         .select(*rows.columns, *added)
     )
 

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from panelbook import files
+from panelbook import files, schemas
 from panelbook.sources.panel_table import PanelTable
 from panelbook.sources.star_store import StarStore
+from panelbook.sources.tables import read_parquet
 
 STEPS = ("ingest", "checks", "processed_snapshot", "star", "reports")
 _CURRENT_RUN = "run"
@@ -43,6 +44,10 @@ class Edition:
         """The star schema."""
         return StarStore(self.spark, self.path("star"))
 
+    def catalog(self) -> DataFrame:
+        """The country catalog."""
+        return read_parquet(self.spark, self.path("catalog"), schemas.CATALOG)
+
     def start_run(self, inputs: str | None = None) -> None:
         """Begin a new run, unless an unfinished one has the same fingerprint of ``inputs``."""
         same_inputs = inputs is not None and self._recall(_CURRENT_RUN).startswith(f"{inputs}/")

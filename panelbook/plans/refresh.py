@@ -78,11 +78,10 @@ def run_refresh(
         edition.finish("ingest")
 
     panel = edition.panel.read()
-    catalog = read_parquet(spark, edition.path("catalog"), schemas.CATALOG)
     outputs = {
         "checks": partial(_write_checks, panel, years, edition),
         "processed_snapshot": partial(write_processed_snapshot, panel, edition.processed_snapshot),
-        "star": partial(_load_star, panel, catalog, edition),
+        "star": partial(_load_star, panel, edition.catalog(), edition),
         "reports": partial(_write_reports, edition),
     }
     _run_steps(edition, {step: action for step, action in outputs.items() if step in pending})

@@ -4,3 +4,24 @@ Every query takes ``(spark, folder)`` and returns a DataFrame. Queries that publ
 to a fresh scratch folder. Beside each module, a ``*_sql`` module states the same results in DuckDB
 SQL, which the tests use as an independent check.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+MODULES = ("ingest", "refresh", "star", "dashboard", "analysis", "streams", "steps")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the modules in this package."""
+    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

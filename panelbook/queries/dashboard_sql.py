@@ -255,7 +255,8 @@ SELECT indicator_code, first(indicator_name_de ORDER BY row_no) AS label, {UNIT}
 FROM shown GROUP BY indicator_code
 """
 
-_SAVED = f"""{SHOWN},
+# Defines the rows of every saved selection: ``in_groups``, ``all_countries`` and ``scopes``.
+SAVED = f"""{SHOWN},
     in_groups AS (
         SELECT s.* RENAME (indicator_code AS chosen), r.* FROM saved_selections s JOIN shown r
           ON region_de IS NOT NULL AND (regions IS NULL OR list_contains(regions, region_de))
@@ -268,7 +269,7 @@ _SAVED = f"""{SHOWN},
         WHERE coalesce(len(countries), 0) = 0 OR list_contains(countries, country_code))"""
 
 SELECTION_OVERVIEW = f"""
-WITH {_SAVED}
+WITH {SAVED}
 SELECT selection_id,
        (SELECT count(*) FROM scopes WHERE selection_id = s.selection_id) AS selected_rows,
        NOT EXISTS (FROM scopes WHERE selection_id = s.selection_id AND value <= 0) AS log_scale_ok,
@@ -283,22 +284,22 @@ FROM saved_selections s
 """
 
 SELECTION_RANKINGS = f"""
-WITH {_SAVED}
+WITH {SAVED}
 SELECT selection_id, side, position, country_code, value, {scaled("value")} AS value_scaled
 FROM ({_extremes(f"all_countries WHERE {IS_LATEST}", "value", "PARTITION BY selection_id")})
 """
 
 SELECTION_TOP_MOVERS = f"""
-WITH {_SAVED} FROM ({_top_movers("scopes", "selection_id, country_code, year, delta_pct")})
+WITH {SAVED} FROM ({_top_movers("scopes", "selection_id, country_code, year, delta_pct")})
 """
 
 _SAVED_RISES = _largest_rises(
     "scopes", "selection_id, position, country_code, start_year, end_year, v_start, v_end, delta"
 )
-SELECTION_START_END = f"WITH {_SAVED} FROM ({_SAVED_RISES})"
+SELECTION_START_END = f"WITH {SAVED} FROM ({_SAVED_RISES})"
 
 SELECTION_REGION_SHARES = f"""
-WITH {_SAVED},
+WITH {SAVED},
     listed AS (
         SELECT selection_id,
                unnest(list_distinct(coalesce(regions, (SELECT list(DISTINCT region_de) FROM shown))))

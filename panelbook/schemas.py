@@ -31,7 +31,6 @@ APPENDED_ROW_NO = 2**63 - 1
 
 # Payloads of the service. Leaves are text, so that bad figures reach the cleaning step.
 _NAMED = "struct<id: string, value: string>"
-PAGE_META = "pages string"
 COUNTRY_RECORD = f"""
     id string, iso2Code string, name string, region {_NAMED}, incomeLevel {_NAMED},
     capitalCity string, latitude string, longitude string"""

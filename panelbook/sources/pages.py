@@ -11,7 +11,6 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelbook import schemas
 from panelbook.operators.joins import lookup, with_group_values
 from panelbook.operators.ordering import number_rows
 from panelbook.scratch import stage
@@ -26,6 +25,8 @@ PAGE = ("pull_id", "page_no")
 RECORD = (*PAGE, "record_no")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FLAT_META = rf'(?s)\A\s*\[\s*\{{(?:[^{{}}"]++|{_JSON_STRING})*+\}}\s*,\s*(?=\[)'
 # A JSON array has fewer than 2**31 elements, so page and record number fit into one bigint.
 _RECORD_NO_BITS = 31
 
@@ -49,9 +50,9 @@ def is_success() -> Column:
     return F.coalesce((F.col("http_status") == 200) & parsed, F.lit(False))
 
 
-def _elements() -> Column:
-    """The elements of a body as JSON text, since meta and records differ in type."""
-    return F.from_json("body", "array<string>", _STRICT_JSON)
+def _has_records() -> Column:
+    """Whether the second element of a valid body is an array with something in it."""
+    return F.get_json_object("body", "$[1][0]").isNotNull()
 
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
@@ -59,35 +60,34 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
 
     ``declared_pages`` is null unless the response is a good first page with a readable count.
     """
-    parsed = responses.select(
-        "response_id", *PAGE, "endpoint", is_success().alias("ok"), _elements().alias("elements")
+    declares = F.col("ok") & (F.col("page_no") == 1) & (F.json_array_length("body") >= 2)
+    count = F.get_json_object("body", "$[0].pages").try_cast("bigint")
+    return responses.withColumn("ok", is_success()).select(
+        "response_id",
+        *PAGE,
+        "endpoint",
+        "ok",
+        F.when(declares, count).alias("declared_pages"),
+        _has_records().alias("has_records"),
     )
-    count = F.from_json(F.get("elements", 0), schemas.PAGE_META)["pages"].try_cast("bigint")
-    declares = (F.col("page_no") == 1) & F.col("ok") & (F.size("elements") >= 2)
-    records = F.get("elements", 1)
-    return parsed.withColumns(
-        {
-            "declared_pages": F.when(declares, count),
-            "has_records": records.startswith("[") & (records != "[]"),
-        }
-    ).drop("elements")
 
 
 def explode_records(responses: DataFrame, record_schema: str) -> DataFrame:
     """Replace each valid body with one row per record, numbered by ``record_no`` from 1."""
-    text = F.get(_elements(), 1)
-    all_at_once = F.from_json("records", f"array<struct<{record_schema}>>")
+    # Meta and records differ in type, so no schema fits the whole body. Cutting off a flat meta
+    # object saves a parse; any other body is taken apart by the JSON reader first.
+    after_meta = F.get(F.split("body", _FLAT_META, 2), 1)
+    text = F.coalesce(after_meta, F.when(_has_records(), F.get_json_object("body", "$[1]")))
+
+    all_at_once = F.from_json(text, f"array<struct<{record_schema}>>")
     # One element that is no object fails the whole array; such pages are read record by record.
     one_by_one = F.transform(
-        F.from_json("records", "array<string>"), lambda record: F.from_json(record, record_schema)
+        F.from_json(text, "array<string>"), lambda record: F.from_json(record, record_schema)
     )
-    records = F.when(F.col("records").startswith("["), F.coalesce(all_at_once, one_by_one))
     kept = [name for name in responses.columns if name != "body"]
-    return (
-        responses.select(*kept, text.alias("records"))
-        .select(*kept, F.posexplode(records).alias("index", "record"))
-        .select(*kept, (F.col("index").cast("bigint") + 1).alias("record_no"), "record.*")
-    )
+    records = F.posexplode(F.coalesce(all_at_once, one_by_one)).alias("index", "record")
+    record_no = F.col("index").cast("bigint") + 1
+    return responses.select(*kept, records).select(*kept, record_no.alias("record_no"), "record.*")
 
 
 class LandedPages:
