@@ -15,6 +15,7 @@ from panelbook.functions.units import scaled, unit_divisor
 from panelbook.operators.joins import with_group_values
 from panelbook.operators.picking import extremes, highest_first, top_k
 from panelbook.operators.series import with_previous
+from panelbook.scratch import stage
 
 
 def scaled_extremes(scope: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +38,7 @@ def top_movers(scope: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
         .where(F.col("year") == F.col("last_year"))
         .select(*series)
     )
-    return changes(scope.join(leaders, series, "left_semi"))
+    return changes(scope.join(stage(leaders, "leaders"), series, "left_semi"))
 
 
 def largest_rises(scope: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelbook.functions.numeric import clamp
 from panelbook.operators.cross_sections import CROSS_SECTION
-from panelbook.operators.joins import lookup, with_group_values
+from panelbook.operators.joins import lookup
 from panelbook.schemas import KEY
+from panelbook.scratch import stage
 
 _PAIR = ("year", "indicator_a", "indicator_b")
 _SIDE_MOMENTS = ("mean", "squares", "low", "high")
@@ -93,11 +94,13 @@ def indicator_correlations(
     ``rows`` must have finite values. Pairs with too few countries or a constant side are left out.
     """
     # An indicator with too few countries of its own can be part of no pair.
-    eligible = rows.groupBy(*CROSS_SECTION).count().where(F.col("count") >= min_countries)
-    sized = with_group_values(eligible, ["year"], blocks=F.ceil(F.sum("count") / rows_per_block))
-    block = F.pmod(F.xxhash64("country_code"), F.col("blocks"))
+    sizes = rows.groupBy(*CROSS_SECTION).count()
+    eligible = stage(sizes.where(F.col("count") >= min_countries), "eligible")
+    yearly = eligible.groupBy("year").agg(F.sum("count").alias("rows"))
+    blocks = yearly.agg(F.ceil(F.max("rows") / rows_per_block)).scalar()
+    block = F.pmod(F.xxhash64("country_code"), blocks)
     moments = (
-        lookup(rows, sized, CROSS_SECTION)
+        lookup(rows, eligible, CROSS_SECTION, "left_semi")
         .select(*KEY, "value", block.alias("block"))
         .groupBy("year", "block")
         .applyInArrow(_block_moments, from_arrow_schema(_MOMENTS))

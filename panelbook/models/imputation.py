@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from panelbook.functions.numeric import clamp
 from panelbook.models.linear import fit_linear
-from panelbook.operators.joins import lookup
 from panelbook.operators.series import along_years
 from panelbook.schemas import COUNTRY_YEAR
 from panelbook.scratch import stage
@@ -42,7 +41,8 @@ def _with_baseline(grid: DataFrame) -> DataFrame:
     above_level = clamp(F.col("log_rate") - F.col("level"), -_LARGEST_DEVIATION, _LARGEST_DEVIATION)
     shocks = levelled.groupBy("year").agg(F.coalesce(F.avg(above_level), F.lit(0.0)).alias("shock"))
     usual_level = levelled.agg(F.avg("log_rate")).scalar()
-    return lookup(levelled, shocks, ["year"]).withColumns(
+    # There is one shock per calendar year.
+    return levelled.join(F.broadcast(shocks), "year").withColumns(
         {
             "baseline": F.coalesce("level", usual_level) + F.col("shock"),
             "deviation": above_level - F.col("shock"),

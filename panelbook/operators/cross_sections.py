@@ -49,10 +49,9 @@ def outlying_changes(rows: DataFrame, threshold: float = 3.5, min_changes: int =
         .select(*KEY, percent_change(previous, F.col("value")).alias("delta_pct"))
     )
     deviation = F.col("delta_pct") - F.col("median_pct")
-    centred = with_median(yearly, "delta_pct", "median_pct", CROSS_SECTION, "country_code")
-    distances = centred.where(F.col("median_pct_of") >= min_changes).select(
-        *KEY, "delta_pct", "median_pct", F.abs(deviation).alias("distance")
-    )
+    distances = with_median(
+        yearly, "delta_pct", "median_pct", CROSS_SECTION, "country_code", min_rows=min_changes
+    ).withColumn("distance", F.abs(deviation))
     score = F.try_divide(_NORMAL_MAD * deviation, F.col("mad_pct"))
     return (
         with_median(distances, "distance", "mad_pct", CROSS_SECTION, "country_code")

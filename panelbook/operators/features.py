@@ -22,9 +22,7 @@ def pivot_indicators(panel: DataFrame, columns: Mapping[str, str] = WIDE_COLUMNS
 
 
 def _has_gdp_and_population(panel: DataFrame) -> Column:
-    inputs = panel.where(is_indicator(GDP, POPULATION))
-    has_both = (F.count_if(is_indicator(GDP)) > 0) & (F.count_if(is_indicator(POPULATION)) > 0)
-    return inputs.agg(has_both).scalar()
+    return panel.agg(F.bool_or(is_indicator(GDP)) & F.bool_or(is_indicator(POPULATION))).scalar()
 
 
 def gdp_per_capita_figures(panel: DataFrame) -> DataFrame:

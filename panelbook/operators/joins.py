@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelbook.scratch import stage
+
 
 def lookup(
     rows: DataFrame,
@@ -20,6 +22,9 @@ def lookup(
     and adaptive execution splits the partition of a hot key over many tasks. It only does so if
     neither the table's own aggregation nor a later step shares the join's partitioning, and a
     null-safe comparison guarantees that, because Spark hashes it differently from the bare key.
+
+    Stage a small table that is derived from a large one. Spark would otherwise take it for large
+    too, and shuffle ``rows`` before it finds out.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
     keyed = table if nulls_match else table.dropna(subset=list(on))
@@ -34,6 +39,6 @@ def with_group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column)
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     if by:
-        return lookup(rows, rows.groupBy(*by).agg(*named), by, nulls_match=True)
+        return lookup(rows, stage(rows.groupBy(*by).agg(*named), "groups"), by, nulls_match=True)
     totals = rows.agg(F.struct(*named)).scalar()
     return rows.withColumns({name: totals[name] for name in aggregates})

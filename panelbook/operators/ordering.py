@@ -18,6 +18,7 @@ from panelbook.scratch import stage
 
 _SLICE = "_slice"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -36,6 +37,20 @@ def _pieces(slices: DataFrame, within: Sequence[str], *summaries: Column) -> Dat
     )
 
 
+def _sorted_slices(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str | Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``_serial`` that counts up by one within each slice, and their pieces.
+
+    A row's place in its group is its serial plus the ``_offset`` of its piece.
+    """
+    keys = [*within, *order]
+    in_order = _sliced(rows, keys).sortWithinPartitions(*keys)
+    slices = stage(in_order.withColumn("_serial", F.monotonically_increasing_id()), "sorted")
+    pieces = _pieces(slices, within, F.min("_serial").alias("_first"))
+    return slices, pieces.withColumn("_offset", F.col("_before") + 1 - F.col("_first"))
+
+
 def number_rows(
     rows: DataFrame,
     order: Sequence[str | Column],
@@ -48,32 +63,39 @@ def number_rows(
     ``order`` should tell all rows of a group apart. If ``group_size`` is given, a column of that
     name holds the number of rows in the group.
     """
-    keys = [*within, *order]
-    in_order = _sliced(rows, keys).sortWithinPartitions(*keys)
-    slices = stage(in_order.withColumn(name, F.monotonically_increasing_id()), "numbering")
-    offsets = _pieces(slices, within, F.min(name).alias("_first")).select(
-        *within,
-        _SLICE,
-        (F.col("_before") + 1 - F.col("_first")).alias("_offset"),
-        *([F.col("_group_rows").alias(group_size)] if group_size else []),
+    slices, pieces = _sorted_slices(rows, within, order)
+    sizes = [F.col("_group_rows").alias(group_size)] if group_size else []
+    offsets = pieces.select(*within, _SLICE, "_offset", *sizes)
+    # Without groups there is one piece per slice, and so at most one per shuffle partition.
+    offsets = stage(offsets, "offsets") if within else F.broadcast(offsets)
+    return (
+        lookup(slices, offsets, [*within, _SLICE], nulls_match=True)
+        .withColumn(name, F.col("_serial") + F.col("_offset"))
+        .drop(_SLICE, "_serial", "_offset")
     )
-    numbered = lookup(slices, offsets, [*within, _SLICE], nulls_match=True)
-    return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop(_SLICE, "_offset")
 
 
 def with_median(
-    rows: DataFrame, measure: str, name: str, within: Sequence[str], member: str
+    rows: DataFrame, measure: str, name: str, within: Sequence[str], member: str, min_rows: int = 1
 ) -> DataFrame:
-    """Add the exact median of a non-null ``measure`` over each row's group.
+    """Add the exact median of a non-null ``measure``, to the groups with at least ``min_rows``.
 
-    ``<name>_of`` counts the group's rows. ``member`` tells them apart, so that even equal measures
-    spread over slices.
+    ``member`` tells a group's rows apart, so that even equal measures spread over slices.
     """
-    size = f"{name}_of"
-    numbered = number_rows(rows, [measure, member], "_place", within, group_size=size)
-    middle = numbered.where(F.abs(2 * F.col("_place") - F.col(size) - 1) <= 1)
-    medians = middle.groupBy(*within).agg(F.avg(measure).alias(name))
-    return lookup(numbered.drop("_place"), medians, within, nulls_match=True)
+    slices, pieces = _sorted_slices(rows, within, [measure, member])
+    size, first = F.col("_group_rows"), F.col("_first")
+    middle = F.array(*[F.shiftright(size + step, 1) - F.col("_offset") for step in (1, 2)])
+    wanted = (
+        pieces.where(size >= min_rows)
+        .withColumn("_serial", F.explode(middle))
+        .where(F.col("_serial").between(first, first + F.col("_rows") - 1))
+    )
+    medians = (
+        slices.join(stage(wanted.select("_serial"), "middles"), "_serial", "left_semi")
+        .groupBy(*within)
+        .agg(F.avg(measure).alias(name))
+    )
+    return lookup(slices.select(*rows.columns), stage(medians, "medians"), within, nulls_match=True)
 
 
 def rank_descending(
@@ -86,29 +108,34 @@ def rank_descending(
     """Rank rows by a non-null ``measure``, highest first. Ties share a rank and leave a gap.
 
     ``ranks`` maps each rank column to the columns that subdivide ``within`` for it; all ranks
-    share one sort. Beside each rank, ``<rank>_of`` counts the rows that competed. ``member`` tells
-    a group's rows apart, so that even a long tie spreads over slices.
+    share the same slices. Beside each rank, ``<rank>_of`` counts the rows that competed.
+    ``member`` tells a group's rows apart, so that even a long tie spreads over slices.
     """
     groups = {name: [*within, *subgroup] for name, subgroup in ranks.items()}
-    local_ranks = {
-        name: F.rank().over(Window.partitionBy(_SLICE, *group).orderBy(F.desc(measure)))
-        for name, group in groups.items()
-    }
+    local = {}
+    for name, group in groups.items():
+        piece = Window.partitionBy(_SLICE, *group).orderBy(F.desc(measure))
+        local[name] = F.rank().over(piece)
+        local[f"{name}_of"] = F.count("*").over(piece.rowsBetween(*_ALL_ROWS))
     sliced = _sliced(rows, [*within, F.desc(measure), member])
-    ranked = slices = stage(sliced.withColumns(local_ranks), "ranking")
+    ranked = slices = stage(sliced.withColumns(local), "ranked")
     for name, group in groups.items():
-        offsets = _rank_offsets(slices, measure, group, name)
+        offsets = stage(_rank_offsets(slices, measure, group, name), "offsets")
         offset = F.when(F.col(name) == 1, F.col("_above_highest")).otherwise(F.col("_before"))
+        corrected = {
+            name: F.col(name) + F.coalesce(offset, F.lit(0)),
+            f"{name}_of": F.coalesce("_group_rows", f"{name}_of"),
+        }
         ranked = (
-            lookup(ranked, offsets, [*group, _SLICE], nulls_match=True)
-            .withColumn(name, F.col(name) + offset)
-            .drop("_above_highest", "_before")
+            lookup(ranked, offsets, [*group, _SLICE], "left", nulls_match=True)
+            .withColumns(corrected)
+            .select(*slices.columns)
         )
     return ranked.drop(_SLICE)
 
 
 def _rank_offsets(slices: DataFrame, measure: str, group: Sequence[str], rank: str) -> DataFrame:
-    """Per piece, the rows before it, and those strictly above its highest measure.
+    """For the pieces of split groups: the rows before each, and those above its highest measure.
 
     The two differ when a tie began in an earlier slice.
     """
@@ -118,7 +145,7 @@ def _rank_offsets(slices: DataFrame, measure: str, group: Sequence[str], rank: s
         F.max(measure).alias("_highest"),
         F.min(measure).alias("_lowest"),
         F.max(rank).alias("_lowest_rank"),
-    )
+    ).where(F.col("_rows") < F.col("_group_rows"))
     same_lowest = Window.partitionBy(*group, "_lowest")
     above_lowest = F.min(F.col("_before") + F.col("_lowest_rank") - 1).over(same_lowest)
     in_order = Window.partitionBy(*group).orderBy(_SLICE)
@@ -128,8 +155,8 @@ def _rank_offsets(slices: DataFrame, measure: str, group: Sequence[str], rank: s
         *group,
         _SLICE,
         "_before",
+        "_group_rows",
         F.coalesce(above_tie, F.col("_before")).alias("_above_highest"),
-        F.col("_group_rows").alias(f"{rank}_of"),
     )
 
 

@@ -48,7 +48,7 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] =
 
 
 def extremes(rows: DataFrame, measure: str, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` highest and the ``k`` lowest countries, told apart by ``side``. They may overlap."""
+    """The ``k`` highest and ``k`` lowest countries, told apart by ``side``. They may overlap."""
     top = top_k(rows, highest_first(measure), k, by).withColumn("side", F.lit("top"))
     bottom = top_k(rows, lowest_first(measure), k, by).withColumn("side", F.lit("bottom"))
     return top.unionByName(bottom)

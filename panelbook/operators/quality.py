@@ -40,9 +40,9 @@ def check_panel(panel: DataFrame, years: YearRange) -> DataFrame:
 
 
 def check_processing(raw: DataFrame, years: YearRange) -> DataFrame:
-    """Run the checks on a raw panel (``stage`` ``raw``) and on its processed form (``featured``)."""
-    typed = stage(coerce_figures(raw.select("row_no", *KEY, "value")), "typed")
-    processed = with_gdp_per_capita_figures(first_valid_rows(typed))
+    """Check a raw panel (``stage`` is ``raw``) and its processed form (``featured``)."""
+    typed = coerce_figures(raw.select("row_no", *KEY, "value"))
+    processed = with_gdp_per_capita_figures(stage(first_valid_rows(typed), "clean"))
     before, after = (
         check_panel(panel, years).select(F.lit(name).alias("stage"), "*")
         for name, panel in (("raw", typed), ("featured", processed))

@@ -10,6 +10,7 @@ from panelbook.operators.cleaning import with_display_name
 from panelbook.operators.features import gdp_per_capita_figures
 from panelbook.operators.joins import with_group_values
 from panelbook.operators.picking import RANKING_SIZE, highest_first, lowest_first, top_k
+from panelbook.scratch import stage
 
 
 def _ascending(rows: DataFrame, measure: str, k: int, *details: str) -> DataFrame:
@@ -35,14 +36,15 @@ def top_gdp_per_capita(panel: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     Only that year's ratios are derived, and names are looked up for the ``k`` winners alone.
     """
     current = gdp_per_capita_figures(panel).where(F.col("year") == latest_year(panel))
-    best = top_k(current, highest_first("value"), k)
+    best = stage(top_k(current, highest_first("value"), k), "richest")
+    # As a list of literals, the few winners filter the scan itself, before any cleaning.
+    winners = best.agg(F.collect_list("country_code")).first()[0]
     names = (
-        with_display_name(panel)
-        .join(F.broadcast(best.select("country_code")), "country_code", "left_semi")
+        with_display_name(panel.where(F.col("country_code").isin(winners)))
         .groupBy("country_code")
         .agg(F.min_by("country_name_de", "row_no").alias("country_name_de"))
     )
-    return _ascending(best.join(F.broadcast(names), "country_code", "left"), "value", k, "year")
+    return _ascending(names.join(best, "country_code"), "value", k, "year")
 
 
 def population_change(panel: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from panelbook.operators.descriptions import descriptions
 from panelbook.operators.joins import lookup, with_group_values
 from panelbook.operators.ordering import number_rows
 from panelbook.operators.picking import first_per_key
+from panelbook.scratch import stage
 from panelbook.session import run_together
 
 FACT_KEY = ("country_id", "indicator_id", "year")
@@ -101,8 +102,8 @@ def build_star(panel: DataFrame, catalog: DataFrame | None = None) -> Star:
     """Normalize a panel. Long country codes are filled in if a ``catalog`` is given."""
     countries, indicators = run_together(
         panel.sparkSession,
-        partial(build_dimension, panel, COUNTRY),
-        partial(build_dimension, panel, INDICATOR),
+        lambda: stage(build_dimension(panel, COUNTRY), "countries"),
+        lambda: stage(build_dimension(panel, INDICATOR), "indicators"),
     )
     facts = resolve_keys(panel, countries, indicators)
     if catalog is None:
@@ -133,16 +134,22 @@ def facts_with_codes(star: Star) -> DataFrame:
 
 def description_conflicts(panel: DataFrame) -> DataFrame:
     """All descriptions of those codes that have several, which would make a star load fail."""
-    parts = [
-        dimension.members(panel)
-        .withColumnRenamed(dimension.code, "code")
-        .withColumn("dimension", F.lit(dimension.name))
-        for dimension in (COUNTRY, INDICATOR)
-    ]
-    members = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    attributes = list(COUNTRY.attributes.values())
+
+    def description(dimension: Dimension) -> Column:
+        fields = {
+            "dimension": F.lit(dimension.name),
+            "code": F.col(dimension.panel_code),
+            **dict.fromkeys(attributes, F.lit(None)),
+            **{stored: F.col(name) for name, stored in dimension.attributes.items()},
+        }
+        return F.struct(*[field.alias(name) for name, field in fields.items()])
+
+    both = panel.select("row_no", F.inline(F.array(description(COUNTRY), description(INDICATOR))))
+    members = stage(descriptions(both, "code", ["dimension", *attributes]), "members")
     counted = with_group_values(members, ["dimension", "code"], variants=F.count("*"))
     return counted.where(F.col("variants") > 1).select(
-        "dimension", "code", "first_row_no", *COUNTRY.attributes.values(), "row_count", "variants"
+        "dimension", "code", "first_row_no", *attributes, "row_count", "variants"
     )
 
 
@@ -201,7 +208,7 @@ def _with_new_members(
     used_ids = table.select("id").union(facts.select(dimension.foreign_key))
     highest = used_ids.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new = _numbered(unknown, dimension).withColumn("id", F.col("id") + highest)
-    return table.unionByName(new, allowMissingColumns=True)
+    return stage(table.unionByName(new, allowMissingColumns=True), dimension.name)
 
 
 def merge_into_star(star: Star, panel: DataFrame) -> Star:

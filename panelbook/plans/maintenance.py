@@ -16,17 +16,24 @@ from panelbook.sources.panel_table import PanelTable
 from panelbook.sources.star_store import StarStore
 
 
-def upsert_feed(table: PanelTable, feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Merge the feed's newest figures for listed countries into a stored panel.
+def merge_feed(
+    panel: DataFrame, feed: DataFrame, catalog: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the feed's newest figures for listed countries into a panel.
 
-    GDP per capita is recomputed wherever a figure arrived. Returns the keys that were ``inserted``
-    or ``updated``, with their new values.
+    GDP per capita is recomputed wherever a figure arrived. Returns the merged panel, and the keys
+    that were ``inserted`` or ``updated`` with their new values.
     """
     winners = attach_catalog(newest_figures(valid_observations(feed)), catalog)
     arrivals = stage(with_display_name(winners).withColumnRenamed("record_id", "row_no"), "feed")
-    panel = table.read()
     changes = stage(merge_changes(panel, arrivals), "changes")
-    table.rewrite(apply_changes(panel, changes, arrivals), changes)
+    return apply_changes(panel, changes, arrivals), changes
+
+
+def upsert_feed(table: PanelTable, feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Apply :func:`merge_feed` to a stored panel in place, and return the changes."""
+    merged, changes = merge_feed(table.read(), feed, catalog)
+    table.rewrite(merged, changes)
     return changes
 
 

@@ -17,7 +17,7 @@ from panelbook.operators.quality import check_panel
 from panelbook.operators.star import build_star
 from panelbook.plans.edition import STEPS, Edition
 from panelbook.plans.ingest import read_catalog, read_raw_panel, write_raw_snapshot
-from panelbook.scratch import new_path, stage
+from panelbook.scratch import stage
 from panelbook.session import run_together
 from panelbook.sources.pages import LandedPages
 from panelbook.sources.snapshots import write_csv
@@ -122,8 +122,7 @@ def _fingerprint(responses: DataFrame, names: DataFrame, years: YearRange) -> st
 
 def _whole_pulls(responses: DataFrame) -> LandedPages:
     landed = LandedPages(responses)
-    aborted = landed.report_aborted(new_path(responses.sparkSession, "aborted_pulls"))
-    if aborted:
+    if aborted := landed.report_aborted():
         raise AbortedPullsError(f"{aborted} pulls were aborted. Fetch them again first.")
     return landed
 
@@ -133,7 +132,8 @@ def _ingest(landed: LandedPages, names: DataFrame, edition: Edition) -> None:
     raw = stage(read_raw_panel(landed, catalog), "raw")
     run_together(
         edition.spark,
-        lambda: landed.report_aborted(edition.path("aborted_pulls")),
+        landed.report_aborted,
+        lambda: write_table(landed.aborted(), edition.path("aborted_pulls")),
         lambda: write_raw_snapshot(raw, edition.path("raw_snapshot")),
         lambda: edition.panel.publish(process(raw, names)),
     )

@@ -301,9 +301,8 @@ SELECTION_START_END = f"WITH {SAVED} FROM ({_SAVED_RISES})"
 SELECTION_REGION_SHARES = f"""
 WITH {SAVED},
     listed AS (
-        SELECT selection_id,
-               unnest(list_distinct(coalesce(regions, (SELECT list(DISTINCT region_de) FROM shown))))
-                   AS region_de
+        SELECT selection_id, unnest(list_distinct(
+                   coalesce(regions, (SELECT list(DISTINCT region_de) FROM shown)))) AS region_de
         FROM saved_selections),
     sums AS (
         SELECT *, {defined("sum(value_scaled) OVER (PARTITION BY selection_id)")} AS total

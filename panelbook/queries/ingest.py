@@ -19,7 +19,7 @@ _ANY_RECORD = f"iso2Code string, {schemas.OBSERVATION_RECORD}"
 
 def _reported_pages(spark: SparkSession, folder: str) -> LandedPages:
     landed = LandedPages(read_table(spark, folder, "api_pages"))
-    landed.report_aborted(new_path(spark, "aborted_pulls"))
+    landed.report_aborted()
     return landed
 
 
@@ -61,7 +61,8 @@ def ingest_country_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the landed observations as the raw CSV snapshot; return them with a typed value."""
     landed = _reported_pages(spark, folder)
-    raw = stage(read_raw_panel(landed, read_catalog(landed)).drop("row_no"), "raw")
+    countries = stage(read_catalog(landed), "catalog")
+    raw = stage(read_raw_panel(landed, countries).drop("row_no"), "raw")
     write_raw_snapshot(raw, new_path(spark, "raw_snapshot"))
     return raw.withColumn("value_number", parse_decimal(F.col("value")))
 

@@ -125,13 +125,16 @@ FEED = f"""
             PARTITION BY {KEY} ORDER BY fetched_at DESC, record_id DESC) = 1)"""
 
 # Defines ``responses``: every response, with its body as ``doc`` and ``items`` if it is good.
-RESPONSES = """
+# DuckDB's reader also takes NaN, infinities and trailing commas, which JSON does not allow.
+RESPONSES = r"""
     responses AS (
         SELECT * EXCLUDE (body),
+               CASE WHEN http_status = 200 AND json_valid(body) AND NOT regexp_matches(
+                        regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
+                    THEN body END AS doc,
                CASE WHEN json_type(doc, '$[1]') = 'ARRAY' THEN json_extract(doc, '$[1][*]') END
                    AS items
-        FROM (SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS doc
-              FROM api_pages))"""
+        FROM api_pages)"""
 
 # Defines ``pages`` (each page's last response), ``pulls`` and ``records`` (of whole pulls).
 PAGES = f"""{RESPONSES},

@@ -118,24 +118,21 @@ def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     return updates.compare_editions(stored_panel(spark, folder), clean_fetch(spark, folder))
 
 
-def _stored_panel_table(spark: SparkSession, folder: str) -> PanelTable:
-    table = PanelTable(spark, new_path(spark, "panel"))
-    table.publish(stored_panel(spark, folder))
-    return table
-
-
 def panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed into a copy of the stored panel; return it with what happened to each row."""
-    table = _stored_panel_table(spark, folder)
+    """Write the stored panel with the feed merged in; return it with what happened to each row."""
     feed = read_table(spark, folder, "observation_feed")
-    changes = maintenance.upsert_feed(table, feed, current_catalog(spark, folder))
+    catalog = current_catalog(spark, folder)
+    merged, changes = maintenance.merge_feed(stored_panel(spark, folder), feed, catalog)
+    table = PanelTable(spark, new_path(spark, "panel"))
+    table.publish(merged)
     figures = table.read().select(*schemas.KEY, "value")
     return figures.join(changes.drop("value"), list(schemas.KEY), "left").fillna({"action": "kept"})
 
 
 def indicator_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Replace GDP in a copy of the stored panel with the new fetch; return each row's origin."""
-    table = _stored_panel_table(spark, folder)
+    table = PanelTable(spark, new_path(spark, "panel"))
+    table.publish(stored_panel(spark, folder))
     maintenance.backfill_indicator(table, clean_fetch(spark, folder), GDP)
     origin = (
         F.when(is_indicator(GDP), "fetched")

@@ -11,10 +11,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.operators.joins import lookup, with_group_values
+from panelbook.operators.joins import lookup
 from panelbook.operators.ordering import number_rows
 from panelbook.scratch import stage
-from panelbook.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -90,72 +89,78 @@ def explode_records(responses: DataFrame, record_schema: str) -> DataFrame:
     return responses.select(*kept, records).select(*kept, record_no.alias("record_no"), "record.*")
 
 
+def _page_slots(responses: DataFrame) -> DataFrame:
+    """One row per landed page, and an empty row wherever a run of missing pages could start.
+
+    That finds the first gap without listing every page of a possibly absurd declared count.
+    """
+    next_page = F.col("page_no").cast("bigint") + 1
+    gaps = responses.select("pull_id", F.explode(F.array(F.lit(1), next_page)).alias("page_no"))
+    findings = ("ok", "declared_pages", "has_records")
+    return (
+        inspect_responses(responses)
+        .unionByName(gaps, allowMissingColumns=True)
+        .groupBy(*PAGE)
+        .agg(
+            F.count("response_id").alias("responses"),
+            F.min("response_id").alias("first_response_id"),
+            F.min_by("endpoint", "response_id").alias("endpoint"),
+            F.max("response_id").alias("response_id"),
+            *[F.max_by(name, "response_id").alias(name) for name in findings],
+        )
+    )
+
+
+def _audit(slots: DataFrame) -> DataFrame:
+    counts = slots.where(F.col("page_no") == 1).select(
+        "pull_id", F.greatest("declared_pages", F.lit(1)).alias("pages_needed")
+    )
+    needed = F.col("page_no").between(1, F.col("pages_needed"))
+    landed, good = F.col("responses") > 0, F.col("ok").eqNullSafe(True)
+    resume_page = F.min(F.when(needed & ~good, F.col("page_no")))
+    status = (
+        F.when(resume_page.isNotNull(), "aborted")
+        .when(F.count_if(needed & F.col("has_records")) == 0, "empty")
+        .otherwise("complete")
+    )
+    pulls = lookup(slots, counts, ["pull_id"]).groupBy("pull_id")
+    return pulls.agg(
+        F.min_by("endpoint", "first_response_id").alias("endpoint"),
+        F.sum("responses").alias("responses"),
+        F.max("pages_needed").alias("pages_needed"),
+        (F.max("pages_needed") - F.count_if(needed & landed)).alias("pages_missing"),
+        F.count_if(needed & landed & ~good).alias("pages_failed"),
+        F.count_if(~needed & landed).alias("pages_ignored"),
+        resume_page.alias("resume_page"),
+        status.alias("status"),
+    )
+
+
 class LandedPages:
     """The pulls in a table of responses.
 
     Bodies are inspected once, where they lie. All decisions are then taken on a staged table of a
-    few numbers per page, and only accepted bodies are read again to be decoded.
+    few numbers per page, and only the bodies of accepted pages are decoded.
     """
 
     def __init__(self, responses: DataFrame):
         self._responses = responses
-        slots = stage(self._page_slots(responses), "pages")
-        self._pages = with_group_values(
-            slots, ["pull_id"], pages_needed=F.greatest(F.max("declared_pages"), F.lit(1))
-        ).withColumn("needed", F.col("page_no").between(1, F.col("pages_needed")))
-
-    @staticmethod
-    def _page_slots(responses: DataFrame) -> DataFrame:
-        """One row per landed page, and an empty row wherever a run of missing pages could start.
-
-        That finds the first gap without listing every page of a possibly absurd declared count.
-        """
-        next_page = F.col("page_no").cast("bigint") + 1
-        gaps = responses.select("pull_id", F.explode(F.array(F.lit(1), next_page)).alias("page_no"))
-        findings = ("ok", "declared_pages", "has_records")
-        return (
-            inspect_responses(responses)
-            .unionByName(gaps, allowMissingColumns=True)
-            .groupBy(*PAGE)
-            .agg(
-                F.count("response_id").alias("responses"),
-                F.min("response_id").alias("first_response_id"),
-                F.min_by("endpoint", "response_id").alias("endpoint"),
-                F.max("response_id").alias("response_id"),
-                *[F.max_by(name, "response_id").alias(name) for name in findings],
-            )
-        )
+        self._slots = stage(_page_slots(responses), "pages")
+        self._pulls = stage(_audit(self._slots), "pulls")
 
     def audit(self) -> DataFrame:
         """One row per pull: its missing, failed and surplus pages, and where to fetch again."""
-        needed, landed = F.col("needed"), F.col("responses") > 0
-        good = F.col("ok").eqNullSafe(True)
-        resume_page = F.min(F.when(needed & ~good, F.col("page_no")))
-        status = (
-            F.when(resume_page.isNotNull(), "aborted")
-            .when(F.count_if(needed & F.col("has_records")) == 0, "empty")
-            .otherwise("complete")
-        )
-        return self._pages.groupBy("pull_id").agg(
-            F.min_by("endpoint", "first_response_id").alias("endpoint"),
-            F.sum("responses").alias("responses"),
-            F.max("pages_needed").alias("pages_needed"),
-            (F.max("pages_needed") - F.count_if(needed & landed)).alias("pages_missing"),
-            F.count_if(needed & landed & ~good).alias("pages_failed"),
-            F.count_if(~needed & landed).alias("pages_ignored"),
-            resume_page.alias("resume_page"),
-            status.alias("status"),
-        )
+        return self._pulls
 
     def aborted(self) -> DataFrame:
         """The audit rows of the pulls that give no records because a page is absent or failed."""
-        return self.audit().where(F.col("resume_page").isNotNull())
+        return self._pulls.where(F.col("status") == "aborted")
 
-    def report_aborted(self, path: str) -> int:
-        """Write the aborted pulls to a table, warn if there are any, and return their number."""
-        count = write_table(self.aborted(), path).count()
+    def report_aborted(self) -> int:
+        """Warn about aborted pulls, naming the first, and return their number."""
+        count, first = self.aborted().agg(F.count("*"), F.min("pull_id")).first()
         if count:
-            log.warning("%d aborted pulls give no records; they are listed in %s", count, path)
+            log.warning("%d aborted pulls give no records; the first is pull %d", count, first)
         return count
 
     def records(self, record_schema: str, pages: Column | None = None) -> DataFrame:
@@ -170,10 +175,17 @@ class LandedPages:
         return decoded.withColumn("row_no", row_no).drop("page_rank")
 
     def _accepted(self) -> DataFrame:
-        needed = self._pages.where("needed").select("response_id", *PAGE)
-        return lookup(needed, self.aborted().select("pull_id"), ["pull_id"], "left_anti")
+        whole = self._pulls.where(F.col("status") == "complete").select("pull_id", "pages_needed")
+        return (
+            lookup(self._slots.where("has_records"), whole, ["pull_id"])
+            .where(F.col("page_no").between(1, F.col("pages_needed")))
+            .select("response_id", *PAGE)
+        )
 
     def _decode(self, accepted: DataFrame, record_schema: str, pages: Column | None) -> DataFrame:
         wanted = self._responses if pages is None else self._responses.where(pages)
         bodies = wanted.select("response_id", *PAGE, "endpoint", "body")
-        return explode_records(bodies.join(accepted.drop(*PAGE), "response_id"), record_schema)
+        # JSON compresses so well that a scan packs far too much decoding into one task. A shuffled
+        # join spreads the pages evenly, and a hash join does so without sorting them.
+        chosen = bodies.join(accepted.drop(*PAGE).hint("shuffle_hash"), "response_id")
+        return explode_records(chosen, record_schema)

@@ -49,7 +49,7 @@ class PanelTable:
         self._write(panel, "static")
 
     def rewrite(self, panel: DataFrame, changes: DataFrame) -> None:
-        """Store a new state of the whole ``panel``, writing only the partitions with ``changes``."""
+        """Store a new state of the whole ``panel``, writing only partitions with ``changes``."""
         touched = _partitions_in(changes)
         if touched:
             self._write(panel.where(_partition_of_row().isin(touched)), "dynamic")

@@ -36,6 +36,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

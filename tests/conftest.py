@@ -27,11 +27,6 @@ def spark() -> Iterator[SparkSession]:
         yield session
 
 
-@pytest.fixture(scope="session")
-def tiny_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -77,7 +77,9 @@ def test_ranking_ignores_the_chosen_countries(rows):
     ]
 
 
-@pytest.mark.parametrize("selection", [Selection(UNEMPLOYMENT), Selection(years=YearRange(0, 2021))])
+@pytest.mark.parametrize(
+    "selection", [Selection(UNEMPLOYMENT), Selection(years=YearRange(2000, 2021))]
+)
 def test_latest_year_views_are_empty_if_the_selection_ends_earlier(rows, selection):
     assert views.latest_ranking(rows, selection).isEmpty()
     assert views.region_share(rows, selection).isEmpty()

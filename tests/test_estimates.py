@@ -50,7 +50,7 @@ def true_points(folder: str) -> pd.DataFrame:
 
 
 def as_points(spark, coordinates) -> tuple:
-    points = pd.DataFrame(coordinates, index=[f"C{n}" for n in range(len(coordinates))], dtype=float)
+    points = pd.DataFrame(coordinates, dtype=float).rename(index="C{}".format)
     return points, frame(spark, points.itertuples(), POINTS)
 
 

@@ -26,7 +26,8 @@ def either_mode(spark, request):
 
 def test_decimals_allow_sign_exponent_and_outer_spaces_only(either_mode):
     readable = {"12": 12.0, " -1.5 ": -1.5, "+2E+3": 2000.0, ".5": 0.5, "5.": 5.0, "1e-999": 0.0}
-    unreadable = ["", " ", "NaN", "inf", "1e999", "12d", "1f", "0x1p3", "1,234.5", "1 2", "4\n", None]
+    unreadable = ["", " ", "NaN", "inf", "1e999", "12d", "1f", "0x1p3", "1,234.5", "1 2", "4\n"]
+    unreadable.append(None)
     found = evaluate(either_mode, numeric.parse_decimal, "x string", [*readable, *unreadable])
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
@@ -63,7 +64,8 @@ def test_division_by_zero_is_signed_infinity_and_undefined_is_null(either_mode):
 
 def test_percent_change_keeps_the_sign_of_a_negative_base(spark):
     inputs = [(-4.0, -2.0), (0.0, -1.0), (INF, 1.0)]
-    assert evaluate(spark, numeric.percent_change, "a double, b double", inputs) == [-50, -INF, None]
+    found = evaluate(spark, numeric.percent_change, "a double, b double", inputs)
+    assert found == [-50, -INF, None]
 
 
 def test_two_decimals_agree_with_numpy_on_near_ties(spark):

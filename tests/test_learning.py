@@ -29,8 +29,8 @@ def unemployment(spark, folder):
 
 def test_the_nowcast_beats_repeating_last_year(spark, folder):
     found = local(analysis.gdp_nowcast(spark, folder)).dropna()
-    error, naive = (np.abs(np.log(found[c] / found.actual)).mean() for c in ("predicted", "previous"))
-    assert error <= 0.6 * naive
+    errors = np.log(found[["predicted", "previous"]].div(found.actual, axis=0)).abs().mean()
+    assert errors.predicted <= 0.6 * errors.previous
 
 
 def test_the_nowcast_does_not_see_the_year_that_it_predicts(spark, small_folder):

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, against DuckDB on ordinary, odd and empty tables."""
 
+import re
 from functools import partial
 from importlib import import_module
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelbook.queries import Query, all_queries, ingest, ingest_sql
 from panelbook.session import run_together
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 
 def _raw_snapshot_without_number_spellings(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,9 @@ def test_query_matches_its_sql(spark, name, small_folder, odd_folder, empty_fold
     query, statement = STATED[name]
 
     def check(folder: str) -> None:
-        assert_matches_sql(query(spark, folder), statement, folder)
+        result = query(spark, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, statement, folder)
 
     folders = (small_folder, odd_folder, empty_folder)
     run_together(spark, *[partial(check, folder) for folder in folders])

@@ -46,7 +46,8 @@ def pages(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def published(spark, pages, tmp_path_factory):
-    edition = refresh.run_refresh(spark, pages, str(tmp_path_factory.mktemp("edition")), strict=True)
+    output = str(tmp_path_factory.mktemp("edition"))
+    edition = refresh.run_refresh(spark, pages, output, strict=True)
     assert edition.pending_steps() == []
     return contents(edition)
 
@@ -59,7 +60,11 @@ def test_catalog_has_the_last_record_of_each_territory(published):
 def test_snapshots_hold_all_delivered_and_all_derived_rows(published):
     assert len(published["raw_snapshot"]) == 18
     assert len(published["processed_snapshot"]) == 25
-    derived = {(r[0], r[7]): r[8] for r in published["processed_snapshot"] if r[5] == GDP_PER_CAPITA}
+    derived = {
+        (country, year): value
+        for country, *_, indicator, _, year, value in published["processed_snapshot"]
+        if indicator == GDP_PER_CAPITA
+    }
     assert len(derived) == 11
     known = {key: value for key, value in derived.items() if value is not None}
     assert known == {("DE", 2022): 50_000, ("AT", 2022): 60_000, ("JG", 2021): math.inf}

@@ -27,7 +27,7 @@ def test_snapshots_survive_both_our_reader_and_a_standard_one(spark, tmp_path_fa
     snapshots.write_csv(frame(spark, rows, SCHEMA), str(folder))
 
     ours = rows_of(snapshots.read_csv(spark, str(folder), SCHEMA))
-    assert set(ours) == {(text or None, place, value, text or None) for text, place, value, _ in rows}
+    assert set(ours) == {tuple(None if cell == "" else cell for cell in row) for row in rows}
     standard = set()
     for path in folder.glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:

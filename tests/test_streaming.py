@@ -42,7 +42,9 @@ def feed_batch(job, spark, releases, batch_id):
 
 
 @pytest.mark.parametrize(("kind", "argument", "statement"), JOBS, ids=[j[0].__name__ for j in JOBS])
-def test_a_crash_and_a_restart_change_nothing(spark, odd_folder, tmp_path, kind, argument, statement):
+def test_a_crash_and_a_restart_change_nothing(
+    spark, odd_folder, tmp_path, kind, argument, statement
+):
     class CrashesAfterWriting(kind):
         def write_batch(self, rows, batch_id):
             super().write_batch(rows, batch_id)
