@@ -14,12 +14,11 @@ from panelbook.operators.cleaning import clean
 from panelbook.plans import fetch, maintenance
 from panelbook.plans.dashboard import build_dashboard, control_totals
 from panelbook.plans.edition import STEPS, Edition
-from panelbook.plans.refresh import AbortedPullsError, run_refresh
+from panelbook.plans.refresh import AbortedPullsError, run_refresh, updating
 from panelbook.queries import all_queries
 from panelbook.session import build_session
 from panelbook.sources.pages import LandedPages
 from panelbook.sources.service import HttpService
-from panelbook.sources.snapshots import MissingSnapshotError
 from panelbook.sources.star_store import StarStore
 from panelbook.sources.tables import read_parquet, stream_parquet, write_table
 from panelbook.streaming.figures import GdpPerCapita, LatestValues, RegionShares
@@ -72,11 +71,11 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
-    """Merge an observation feed into the panel table of an edition."""
+    """Merge an observation feed into an edition."""
     edition = Edition(spark, args.edition)
     feed = read_parquet(spark, args.feed, schemas.OBSERVATION_FEED)
-    changes = maintenance.upsert_feed(edition.panel, feed, edition.catalog())
-    changes.groupBy("action").count().show()
+    with updating(edition) as table:
+        maintenance.upsert_feed(table, feed, edition.catalog()).groupBy("action").count().show()
 
 
 def _clean_fetch(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -84,9 +83,10 @@ def _clean_fetch(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Replace one indicator in the panel table of an edition."""
-    table = Edition(spark, args.edition).panel
-    maintenance.backfill_indicator(table, _clean_fetch(spark, args), args.indicator)
+    """Replace one indicator in an edition."""
+    fetched = _clean_fetch(spark, args)
+    with updating(Edition(spark, args.edition)) as table:
+        maintenance.backfill_indicator(table, fetched, args.indicator)
 
 
 def _star_upsert(spark: SparkSession, args: Arguments) -> None:
@@ -208,5 +208,5 @@ def main() -> None:
     with build_session("panelbook") as spark:
         try:
             args.run(spark, args)
-        except (AbortedPullsError, MissingSnapshotError) as error:
+        except (AbortedPullsError, FileExistsError, FileNotFoundError) as error:
             raise SystemExit(str(error)) from error

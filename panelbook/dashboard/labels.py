@@ -7,6 +7,7 @@ from panelbook import schemas
 from panelbook.functions.text import or_null
 from panelbook.indicators import GDP, GDP_PER_CAPITA, POPULATION, UNEMPLOYMENT
 from panelbook.operators.cleaning import present_figures
+from panelbook.sources.tables import small_table
 
 # The dashboard's standard labels by kind, keyed by the service's own terms.
 STANDARD_LABELS = {
@@ -44,7 +45,7 @@ def standard_labels(spark: SparkSession) -> DataFrame:
         for kind, terms in STANDARD_LABELS.items()
         for term, label in terms.items()
     ]
-    return spark.createDataFrame(entries, schemas.LABELS)
+    return small_table(spark, entries, schemas.LABELS)
 
 
 def _translate(

@@ -18,6 +18,7 @@ from panelbook.operators.ordering import number_rows
 from panelbook.operators.picking import RANKING_SIZE, extremes, top_k
 from panelbook.operators.reports import population_change
 from panelbook.schemas import PANEL_COLUMNS
+from panelbook.sources.tables import small_table
 
 NO_DATA_TEXT = "Keine Daten verfuegbar"
 
@@ -114,7 +115,7 @@ def region_share(rows: DataFrame, selection: Selection = DEFAULT_SELECTION) -> D
         listed = rows
     else:
         chosen = [(region,) for region in selection.regions]
-        listed = rows.sparkSession.createDataFrame(chosen, "region_de string")
+        listed = small_table(rows.sparkSession, chosen, "region_de string")
     scope = current_rows(rows).where(selection.in_scope())
     shares = measures.region_shares(scope, occurring_regions(listed))
     share = F.col("anteil_pct")

@@ -1,6 +1,9 @@
 """Small file operations on any storage that Spark can reach (local, HDFS, object stores)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +57,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def create_until_exit(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def create_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a new folder below ``parent`` that is removed again when the application ends."""
+    path = f"{parent.rstrip('/')}/panelbook-{uuid4().hex}"
     storage, location = _resolve(spark, path)
-    if storage.exists(location):
-        raise FileExistsError(path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder below ``parent`` that is removed again at the end of the block."""
+    path = create_until_exit(spark, parent)
+    try:
+        yield path
+    finally:
+        storage, location = _resolve(spark, path)
+        storage.delete(location, True)

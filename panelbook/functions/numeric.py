@@ -29,11 +29,6 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
-def is_positive(number: Column) -> Column:
-    """True for finite numbers above zero, which are those that have a logarithm."""
-    return (number > 0) & is_finite(number)
-
-
 def parse_decimal(text: Column) -> Column:
     """Read finite decimal text, allowing a sign, an exponent and outer spaces; else null.
 

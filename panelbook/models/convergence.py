@@ -12,6 +12,7 @@ from panelbook.models.profiles import standardize
 from panelbook.models.trends import figures_by_year, log_path, smoothed
 from panelbook.operators.joins import with_group_values
 from panelbook.scratch import stage
+from panelbook.sources.tables import small_table
 
 _MIN_COVERAGE = 2 / 3
 # The grid of similar paths spans this many standard deviations to either side.
@@ -98,8 +99,8 @@ def convergence_clubs(rows: DataFrame, grid: int = 32) -> DataFrame:
     covered = figures_by_year(rows).where(F.size("figures") >= needed)
     paths = _with_cell(stage(covered.select("country_code", path.alias("path")), "paths"), grid)
 
-    clubs = rows.sparkSession.createDataFrame(_clubs_of_cells(paths, years), _CLUBS)
-    placed = paths.select("country_code", "cell").join(F.broadcast(clubs), "cell", "left")
+    clubs = small_table(rows.sparkSession, _clubs_of_cells(paths, years), _CLUBS)
+    placed = paths.select("country_code", "cell").join(clubs, "cell", "left")
     status = (
         F.when(F.col("cell").isNull(), "too_few_years")
         .when(F.col("club_id").isNull(), "divergent")

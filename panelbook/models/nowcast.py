@@ -72,7 +72,7 @@ def nowcast_gdp(panel: DataFrame, year: int | None = None) -> DataFrame:
     gdp = positive_figures(panel, GDP)
     target = latest_year(gdp) if year is None else F.lit(year)
     history = finite_figures(panel).where(is_indicator(GDP, POPULATION) & (F.col("year") < target))
-    examples = stage(_examples(history.repartition(*_COUNTRY)), "nowcast")
+    examples = stage(_examples(history), "nowcast")
     growth = fit_linear(examples, _FEATURES, "next_growth")
     predictions = examples.where(F.col("year") == target - 1).select(
         "country_code",

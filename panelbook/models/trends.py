@@ -14,19 +14,21 @@ _MATRIX_CELLS_PER_SOLVE = 2**22
 
 def linear_forecast(rows: DataFrame, horizon: int = 3, min_observations: int = 5) -> DataFrame:
     """Extend the least-squares line of every series of finite values past its own last year."""
+    is_constant = F.min("value") == F.max("value")
     fits = (
         rows.groupBy(*SERIES)
         .agg(
             F.count("*").alias("observations"),
             F.max("year").alias("last_year"),
             F.regr_slope("value", "year").alias("slope"),
-            F.regr_intercept("value", "year").alias("intercept"),
+            F.avg("year").alias("mean_year"),
+            F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
         )
         .where(F.col("observations") >= min_observations)
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     )
     year = F.col("last_year") + F.col("horizon")
-    forecast = F.col("intercept") + F.col("slope") * year
+    forecast = F.col("mean") + F.col("slope") * (year - F.col("mean_year"))
     return fits.select(
         *SERIES, year.alias("year"), "horizon", forecast.alias("forecast"), "observations"
     )

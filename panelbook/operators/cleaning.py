@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.functions.numeric import (
-    is_finite,
-    is_positive,
-    is_present,
-    parse_decimal,
-    parse_whole,
-)
+from panelbook.functions.numeric import is_finite, is_present, parse_decimal, parse_whole
 from panelbook.functions.panel import is_indicator
 from panelbook.operators.joins import lookup
 from panelbook.operators.picking import first_per_key
@@ -119,6 +113,14 @@ def finite_figures(panel: DataFrame) -> DataFrame:
     return panel.where(is_finite(F.col("value")))
 
 
+def indicator_figures(panel: DataFrame, indicator: str) -> DataFrame:
+    """The finite figures of one indicator, for models that gather each country's years.
+
+    Should the panel repeat a key, the first row counts, so the calendar bounds what is gathered.
+    """
+    return first_per_key(finite_figures(panel).where(is_indicator(indicator)), KEY, ["row_no"])
+
+
 def positive_figures(panel: DataFrame, indicator: str) -> DataFrame:
-    """The rows of one indicator whose value has a logarithm."""
-    return panel.where(is_indicator(indicator) & is_positive(F.col("value")))
+    """Like :func:`indicator_figures`, for the figures that have a logarithm."""
+    return indicator_figures(panel.where(F.col("value") > 0), indicator)

@@ -75,7 +75,7 @@ def interpolate_gaps(rows: DataFrame) -> DataFrame:
         *SERIES, observation.alias("start"), F.lead(observation).over(along_years()).alias("end")
     )
     start, end = F.col("start"), F.col("end")
-    years = F.sequence(start["year"], F.coalesce(end["year"] - 1, start["year"]))
+    years = F.sequence(start["year"], F.greatest(end["year"] - 1, start["year"]))
     is_filled = F.col("year") > start["year"]
     progress = (F.col("year") - start["year"]) / (end["year"] - start["year"])
     on_line = start["value"] + (end["value"] - start["value"]) * progress

@@ -15,7 +15,7 @@ from panelbook.functions.numeric import is_finite
 from panelbook.operators.picking import first_per_key
 from panelbook.plans.edition import Edition
 from panelbook.plans.refresh import run_refresh
-from panelbook.scratch import stage
+from panelbook.scratch import job_scratch, stage
 from panelbook.session import run_together
 from panelbook.sources.snapshots import load_snapshot, read_csv, write_csv
 from panelbook.sources.tables import write_table
@@ -61,14 +61,16 @@ def build_dashboard(
 
     The CSV text is parsed once for all views. If it repeats a key, the first line counts.
     """
-    lines = load_snapshot(spark, snapshot).withColumnRenamed("line_no", "row_no")
-    rows = stage(dashboard_rows(first_per_key(lines, schemas.KEY, ["row_no"]), labels), "dashboard")
 
-    def publish(name: str) -> DataFrame:
+    def publish(name: str, rows: DataFrame) -> DataFrame:
         write = write_export if name == EXPORT_VIEW else write_table
         return write(VIEWS[name].compute(rows, selection), f"{output}/{name}")
 
-    written = run_together(spark, *[partial(publish, name) for name in VIEWS])
+    lines = load_snapshot(spark, snapshot).withColumnRenamed("line_no", "row_no")
+    panel = first_per_key(lines, schemas.KEY, ["row_no"])
+    with job_scratch(spark):
+        rows = stage(dashboard_rows(panel, labels), "dashboard")
+        written = run_together(spark, *[partial(publish, name, rows) for name in VIEWS])
     return dict(zip(VIEWS, written, strict=True))
 
 

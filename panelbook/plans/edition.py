@@ -10,7 +10,8 @@ from panelbook.sources.panel_table import PanelTable
 from panelbook.sources.star_store import StarStore
 from panelbook.sources.tables import read_parquet
 
-STEPS = ("ingest", "checks", "processed_snapshot", "star", "reports")
+INGEST = "ingest"
+STEPS = (INGEST, "checks", "processed_snapshot", "star", "reports")
 _CURRENT_RUN = "run"
 
 

@@ -15,7 +15,7 @@ from panelbook.sources.pages import (
     inspect_responses,
 )
 from panelbook.sources.service import Service
-from panelbook.sources.tables import empty_table, read_parquet
+from panelbook.sources.tables import read_if_present, small_table
 
 # A pull stops at the first wave with a failed page, so this bounds the requests that are wasted.
 PAGES_PER_WAVE = 2_000
@@ -24,24 +24,24 @@ PAGES_PER_WAVE = 2_000
 def configured_pulls(spark: SparkSession, indicators: Sequence[str] = FETCHED) -> DataFrame:
     """One pull for the country catalog and one for each indicator."""
     endpoints = [CATALOG_ENDPOINT, *(INDICATOR_ENDPOINT + code for code in indicators)]
-    return spark.createDataFrame(enumerate(endpoints, start=1), "pull_id bigint, endpoint string")
+    return small_table(spark, enumerate(endpoints, start=1), "pull_id bigint, endpoint string")
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """All responses that have landed in a folder so far."""
-    if not files.exists(spark, landing):
-        return empty_table(spark, schemas.RESPONSES)
-    return read_parquet(spark, landing, schemas.RESPONSES)
+    return read_if_present(spark, landing, schemas.RESPONSES)
 
 
 def fetch_pulls(
     pulls: DataFrame, service: Service, landing: str, pages_per_wave: int = PAGES_PER_WAVE
 ) -> None:
-    """Fetch all pages of ``pulls`` (``pull_id``, ``endpoint``) and append them to ``landing``.
+    """Fetch all pages of ``pulls`` (``pull_id``, ``endpoint``) into the new folder ``landing``.
 
     The first wave asks for every first page, which declares the page count. Later waves fetch the
     remaining pages in parallel, also those of one and the same pull.
     """
+    if files.child_names(pulls.sparkSession, landing):
+        raise FileExistsError(f"{landing} holds another fetch. Resume that, or land elsewhere.")
     first_pages = pulls.withColumns({"resume_page": F.lit(1), "pages_needed": F.lit(1)})
     _fetch_in_waves(first_pages, service, landing, pages_per_wave)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from panelbook import schemas
-from panelbook.operators.catalog import attach_catalog, build_catalog, flatten_observations
+from panelbook.operators.catalog import build_catalog, flatten_observations
 from panelbook.sources.pages import RECORD, LandedPages, is_catalog_page, is_indicator_page
 from panelbook.sources.snapshots import write_csv
 
@@ -13,12 +13,10 @@ def read_catalog(landed: LandedPages) -> DataFrame:
     return build_catalog(landed.records(schemas.COUNTRY_RECORD, is_catalog_page()), RECORD)
 
 
-def read_raw_panel(landed: LandedPages, catalog: DataFrame) -> DataFrame:
-    """The observations of listed countries as delivered, each with its place in the pages."""
+def read_observations(landed: LandedPages) -> DataFrame:
+    """All observations as delivered, flat, each with its place in the pages."""
     records = landed.ordered_records(schemas.OBSERVATION_RECORD, is_indicator_page())
-    place = ["row_no", *RECORD]
-    observations = attach_catalog(flatten_observations(records, place), catalog)
-    return observations.select(*place, *schemas.RAW_COLUMNS)
+    return flatten_observations(records, ["row_no", *RECORD])
 
 
 def write_raw_snapshot(raw: DataFrame, path: str) -> None:

@@ -1,7 +1,8 @@
 """The full refresh: from landed pages to snapshots, checks, a star schema and report tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,17 @@ from panelbook import schemas
 from panelbook.functions.panel import latest_year
 from panelbook.indicators import GDP_PER_CAPITA, POPULATION, YearRange, reporting_years
 from panelbook.operators import reports
-from panelbook.operators.cleaning import clean, localize_names
+from panelbook.operators.catalog import attach_catalog
+from panelbook.operators.cleaning import clean, coerce_figures, localize_names
 from panelbook.operators.features import add_gdp_per_capita
 from panelbook.operators.quality import check_panel
 from panelbook.operators.star import build_star
-from panelbook.plans.edition import STEPS, Edition
-from panelbook.plans.ingest import read_catalog, read_raw_panel, write_raw_snapshot
-from panelbook.scratch import stage
+from panelbook.plans.edition import INGEST, STEPS, Edition
+from panelbook.plans.ingest import read_catalog, read_observations, write_raw_snapshot
+from panelbook.scratch import job_scratch, stage
 from panelbook.session import run_together
 from panelbook.sources.pages import LandedPages
+from panelbook.sources.panel_table import PanelTable
 from panelbook.sources.snapshots import write_csv
 from panelbook.sources.tables import read_parquet, write_table
 from panelbook.sources.territories import german_territory_names
@@ -33,8 +36,7 @@ class AbortedPullsError(RuntimeError):
 
 def process(raw: DataFrame, names: DataFrame) -> DataFrame:
     """Clean a raw panel, add German names and append GDP per capita."""
-    cleaned = localize_names(clean(raw.select("row_no", *schemas.RAW_COLUMNS)), names)
-    return add_gdp_per_capita(stage(cleaned, "clean"))
+    return add_gdp_per_capita(stage(localize_names(clean(raw), names), "clean"))
 
 
 def write_processed_snapshot(panel: DataFrame, path: str) -> None:
@@ -68,47 +70,62 @@ def run_refresh(
         names = german_territory_names(spark)
     else:
         names = read_parquet(spark, names_path, schemas.TERRITORY_NAMES)
-    landed = _whole_pulls(responses) if strict else None
-
     edition = Edition(spark, output)
-    edition.start_run(_fingerprint(responses, names, years))
-    pending = [step for step in edition.pending_steps() if step in wanted]
-    if "ingest" in pending:
-        _ingest(landed or LandedPages(responses), names, edition)
-        edition.finish("ingest")
-
-    panel = edition.panel.read()
-    outputs = {
-        "checks": partial(_write_checks, panel, years, edition),
-        "processed_snapshot": partial(write_processed_snapshot, panel, edition.processed_snapshot),
-        "star": partial(_load_star, panel, edition.catalog(), edition),
-        "reports": partial(_write_reports, edition),
-    }
-    _run_steps(edition, {step: action for step, action in outputs.items() if step in pending})
+    with job_scratch(spark):
+        landed = _whole_pulls(responses) if strict else None
+        edition.start_run(_fingerprint(responses, names, years))
+        if INGEST in edition.pending_steps():
+            _ingest(landed or LandedPages(responses), names, years, edition)
+            edition.finish(INGEST)
+    remaining = [step for step in edition.pending_steps() if step in wanted]
+    _publish_from_panel(edition, years, remaining)
     return edition
 
 
+@contextmanager
+def updating(edition: Edition, years: YearRange | None = None) -> Iterator[PanelTable]:
+    """Hand out the edition's panel for an update, then bring all later outputs in line with it."""
+    if INGEST in edition.pending_steps():
+        raise FileNotFoundError(f"There is no whole panel in {edition.root}. Run a refresh first.")
+    edition.start_run()
+    edition.finish(INGEST)
+    with job_scratch(edition.spark):
+        yield edition.panel
+    _publish_from_panel(edition, years or reporting_years(), edition.pending_steps())
+
+
 def publish_panel(
     panel: DataFrame, output: str, steps: Sequence[str] = ("processed_snapshot", "star")
 ) -> Edition:
     """Publish an already processed panel, such as an archived one, as snapshot, star or both."""
     edition = Edition(panel.sparkSession, output)
-    outputs = {
+    actions = {
         "processed_snapshot": partial(write_processed_snapshot, panel, edition.processed_snapshot),
         "star": partial(_load_star, panel, None, edition),
     }
-    actions = {step: outputs[step] for step in steps}
     edition.start_run()
-    _run_steps(edition, actions)
+    _run_steps(edition, actions, steps)
     return edition
 
 
-def _run_steps(edition: Edition, actions: dict[str, Callable[[], None]]) -> None:
+def _publish_from_panel(edition: Edition, years: YearRange, steps: Sequence[str]) -> None:
+    panel = edition.panel.read()
+    actions = {
+        "checks": partial(_write_checks, panel, "featured", years, edition),
+        "processed_snapshot": partial(write_processed_snapshot, panel, edition.processed_snapshot),
+        "star": partial(_load_star, panel, edition.catalog(), edition),
+        "reports": partial(_write_reports, edition),
+    }
+    _run_steps(edition, actions, steps)
+
+
+def _run_steps(edition: Edition, actions: Mapping[str, Callable], steps: Sequence[str]) -> None:
     def run(step: str) -> None:
         actions[step]()
         edition.finish(step)
 
-    run_together(edition.spark, *[partial(run, step) for step in actions])
+    with job_scratch(edition.spark):
+        run_together(edition.spark, *[partial(run, step) for step in steps])
 
 
 def _fingerprint(responses: DataFrame, names: DataFrame, years: YearRange) -> str:
@@ -127,22 +144,27 @@ def _whole_pulls(responses: DataFrame) -> LandedPages:
     return landed
 
 
-def _ingest(landed: LandedPages, names: DataFrame, edition: Edition) -> None:
-    catalog = write_table(read_catalog(landed), edition.path("catalog"))
-    raw = stage(read_raw_panel(landed, catalog), "raw")
+def _ingest(landed: LandedPages, names: DataFrame, years: YearRange, edition: Edition) -> None:
+    catalog, observations = run_together(
+        edition.spark,
+        lambda: write_table(read_catalog(landed), edition.path("catalog")),
+        lambda: read_observations(landed),
+    )
+    raw = stage(attach_catalog(observations, catalog).select("row_no", *schemas.RAW_COLUMNS), "raw")
     run_together(
         edition.spark,
-        landed.report_aborted,
-        lambda: write_table(landed.aborted(), edition.path("aborted_pulls")),
-        lambda: write_raw_snapshot(raw, edition.path("raw_snapshot")),
         lambda: edition.panel.publish(process(raw, names)),
+        lambda: write_raw_snapshot(raw, edition.path("raw_snapshot")),
+        lambda: _write_checks(coerce_figures(raw), "raw", years, edition),
+        lambda: write_table(landed.aborted(), edition.path("aborted_pulls")),
+        landed.report_aborted,
     )
 
 
-def _write_checks(panel: DataFrame, years: YearRange, edition: Edition) -> None:
-    checks = write_table(check_panel(panel, years), edition.path("checks"))
+def _write_checks(panel: DataFrame, stage_name: str, years: YearRange, edition: Edition) -> None:
+    checks = write_table(check_panel(panel, years), edition.path(f"checks/stage={stage_name}"))
     for check in checks.where(~F.col("passed")).collect():
-        log.warning("Check %s failed for %d rows", check.check_name, check.violations)
+        log.warning("%d %s rows fail the check %s", check.violations, stage_name, check.check_name)
 
 
 def _load_star(panel: DataFrame, catalog: DataFrame | None, edition: Edition) -> None:

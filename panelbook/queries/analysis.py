@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbook.functions.panel import is_indicator
 from panelbook.indicators import GDP, GDP_PER_CAPITA, UNEMPLOYMENT
 from panelbook.models import (
     clusters,
@@ -18,7 +17,12 @@ from panelbook.models import (
     trends,
 )
 from panelbook.operators import cross_sections, rollups, series
-from panelbook.operators.cleaning import finite_figures, positive_figures, present_figures
+from panelbook.operators.cleaning import (
+    finite_figures,
+    indicator_figures,
+    positive_figures,
+    present_figures,
+)
 from panelbook.queries.inputs import clean_fetch, stored_panel
 from panelbook.scratch import new_path
 from panelbook.sources.tables import write_table
@@ -118,5 +122,5 @@ def income_level_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for all missing unemployment rates, and for a held-out seventh of the known."""
-    known = finite_figures(stored_panel(spark, folder)).where(is_indicator(UNEMPLOYMENT))
+    known = indicator_figures(stored_panel(spark, folder), UNEMPLOYMENT)
     return imputation.estimate_missing_rates(known, hidden=F.col("row_no") % _HOLD_OUT_EVERY == 0)

@@ -7,9 +7,10 @@ from panelbook import schemas
 from panelbook.functions.numeric import parse_decimal
 from panelbook.operators import catalog, revisions
 from panelbook.plans.fetch import fetch_pulls, read_landing
-from panelbook.plans.ingest import read_catalog, read_raw_panel, write_raw_snapshot
+from panelbook.plans.ingest import read_catalog, read_observations, write_raw_snapshot
 from panelbook.queries.inputs import current_catalog
 from panelbook.scratch import new_path, stage
+from panelbook.session import run_together
 from panelbook.sources.pages import RECORD, LandedPages
 from panelbook.sources.service import ArchivedService
 from panelbook.sources.tables import read_table
@@ -61,8 +62,11 @@ def ingest_country_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the landed observations as the raw CSV snapshot; return them with a typed value."""
     landed = _reported_pages(spark, folder)
-    countries = stage(read_catalog(landed), "catalog")
-    raw = stage(read_raw_panel(landed, countries).drop("row_no"), "raw")
+    countries, observations = run_together(
+        spark, lambda: stage(read_catalog(landed), "catalog"), lambda: read_observations(landed)
+    )
+    listed = catalog.attach_catalog(observations, countries)
+    raw = stage(listed.select(*RECORD, *schemas.RAW_COLUMNS), "raw")
     write_raw_snapshot(raw, new_path(spark, "raw_snapshot"))
     return raw.withColumn("value_number", parse_decimal(F.col("value")))
 

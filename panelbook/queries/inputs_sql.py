@@ -142,9 +142,8 @@ PAGES = f"""{RESPONSES},
         FROM responses
         QUALIFY row_number() OVER (PARTITION BY pull_id, page_no ORDER BY response_id DESC) = 1),
     pulls AS (
-        SELECT pull_id, greatest(1, max(TRY_CAST(doc ->> '$[0].pages' AS BIGINT)) FILTER (
-                   page_no = 1 AND json_array_length(doc) >= 2
-                   AND regexp_full_match(doc ->> '$[0].pages', ' *[+-]?[0-9]+ *'))) AS pages_needed
+        SELECT pull_id, greatest(1, max({whole("(doc ->> '$[0].pages')")}) FILTER (
+                   page_no = 1 AND json_array_length(doc) >= 2)) AS pages_needed
         FROM pages GROUP BY ALL),
     good_pages AS (
         FROM pages JOIN pulls USING (pull_id)

@@ -5,6 +5,9 @@ nothing else, is removed when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -14,6 +17,8 @@ from panelbook import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -27,15 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark).rstrip('/')}/panelbook-{uuid4().hex}"
-    files.create_until_exit(spark, path)
-    return path
+def _application_folder(spark: SparkSession) -> str:
+    return files.create_until_exit(spark, shared_folder(spark))
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release everything that is staged inside the block at its end, not only on exit."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
-    return f"{_own_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path on shared storage that lasts as long as the current job or application."""
+    return f"{_job_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelbook.functions.numeric import parse_whole
 from panelbook.operators.joins import lookup
 from panelbook.operators.ordering import number_rows
 from panelbook.scratch import stage
@@ -60,7 +61,7 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
     ``declared_pages`` is null unless the response is a good first page with a readable count.
     """
     declares = F.col("ok") & (F.col("page_no") == 1) & (F.json_array_length("body") >= 2)
-    count = F.get_json_object("body", "$[0].pages").try_cast("bigint")
+    count = parse_whole(F.get_json_object("body", "$[0].pages"))
     return responses.withColumn("ok", is_success()).select(
         "response_id",
         *PAGE,

@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelbook import files, schemas
+from panelbook import schemas
 from panelbook.operators.star import FACT_KEY, Star, code_violations, fact_violations
 from panelbook.scratch import stage
 from panelbook.session import run_together
-from panelbook.sources.tables import empty_table, read_parquet, write_table
+from panelbook.sources.tables import read_if_present, write_table
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +30,11 @@ class StarStore:
 
     def read(self) -> Star:
         """The stored star. Before the first load its tables are empty."""
-        return Star(**{name: self._read_table(name) for name in _SCHEMAS})
-
-    def _read_table(self, name: str) -> DataFrame:
-        path = f"{self.path}/{name}"
-        if not files.exists(self.spark, path):
-            return empty_table(self.spark, _SCHEMAS[name])
-        return read_parquet(self.spark, path, _SCHEMAS[name])
+        tables = {
+            name: read_if_present(self.spark, f"{self.path}/{name}", schema)
+            for name, schema in _SCHEMAS.items()
+        }
+        return Star(**tables)
 
     def write(self, star: Star) -> None:
         """Replace all three tables without any check. ``star`` must not be read from this store."""

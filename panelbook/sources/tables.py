@@ -1,8 +1,13 @@
 """Parquet input tables, read in batch or as a stream with their declared schemas."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from panelbook import schemas
+from panelbook import files, schemas
 
 TABLE_SCHEMAS = {
     "api_pages": schemas.RESPONSES,
@@ -56,6 +61,20 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few literal rows. Passed as Arrow data, so that the optimizer knows how few they are."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A table without rows."""
+    return small_table(spark, [], schema)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, which counts as empty until it is first written."""
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
+    return read_parquet(spark, path, schema)

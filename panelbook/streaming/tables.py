@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelbook import files
 from panelbook.operators.picking import last_per_key
-from panelbook.sources.tables import empty_table, read_parquet, write_table
+from panelbook.sources.tables import empty_table, read_if_present, write_table
 
 BATCH = "batch"
 
@@ -23,7 +24,7 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self._schema = f"{schema}, {BATCH} bigint"
-        self.columns = empty_table(spark, schema).columns
+        self.columns = StructType.fromDDL(schema).names
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
@@ -34,9 +35,9 @@ class AppendTable:
         return self._batches(before).drop(BATCH)
 
     def _batches(self, before: int | None) -> DataFrame:
-        if before == 0 or not files.exists(self.spark, self.path):
+        if before == 0:
             return empty_table(self.spark, self._schema)
-        rows = read_parquet(self.spark, self.path, self._schema)
+        rows = read_if_present(self.spark, self.path, self._schema)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
 

@@ -38,7 +38,7 @@ ODD_YEARS = ["2020.0", " 2020", "+2019", "2.02e3", "02018", "2020.5", "2020Q1",
 NOT_PAGES = ["{}", "null", "7", '"text"', "[]", '[{"pages": 3}]', '[1, "[{}]"]', "[{}, {}]"]
 ODD_PAGES = ['[{"a": {"b": 1}}, [null]]', ' [ {"a": "}, [\\""} , [ {"date": 2020.0} ] , 3 ]']
 NOT_JSON = ["", "[1,", "[1] 2", "['a', []]", "[NaN, []]", "<html>", None]
-PAGE_COUNTS = [1, 2, 2, "2", 3, 0, -1, None, "many", 2.5, 10**12]
+PAGE_COUNTS = [1, 2, 2.0, "2", 3, 0, -1, None, "many", 2.5, 10**12]
 
 
 class _Inventor:

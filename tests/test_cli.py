@@ -3,8 +3,10 @@
 import pytest
 
 from panelbook import cli, schemas
-from panelbook.indicators import GDP, GDP_PER_CAPITA
+from panelbook.indicators import GDP
+from panelbook.operators.star import facts_with_codes
 from panelbook.plans.edition import Edition
+from panelbook.sources.star_store import StarStore
 from tests import worked_example
 from tests.builders import figure, release, write_parquet
 from tests.compare import rows_of
@@ -29,8 +31,9 @@ def test_dashboard_tables_follow_the_options(spark, edition, tmp_path):
 
 def test_alerts_and_updates_work_on_a_published_edition(spark, edition, tmp_path):
     def wealth():
-        rows = edition.panel.read(GDP_PER_CAPITA).where("country_code = 'AT' AND year = 2022")
-        return rows.first().value
+        assert edition.pending_steps() == []
+        report = spark.read.parquet(edition.path("reports/top_gdp_per_capita"))
+        return report.where("country_code = 'AT'").first().value
 
     revised = [release(1, 0, "AT", GDP, "2022", "900e9")]
     feed = write_parquet(tmp_path / "feed.parquet", revised, schemas.OBSERVATION_FEED)
@@ -45,8 +48,15 @@ def test_alerts_and_updates_work_on_a_published_edition(spark, edition, tmp_path
     cli.run(spark, ["backfill", GDP, raw, edition.root])
     assert wealth() == 10_000
 
-    cli.run(spark, ["star-upsert", raw, edition.star.path, str(tmp_path / "star")])
-    assert (2, 2, 2022, 90e9) in rows_of(spark.read.parquet(str(tmp_path / "star/facts")))
+
+def test_a_fetch_is_merged_into_a_copy_of_the_star(spark, edition, tmp_path):
+    fetched = [figure("AT", GDP, "2023", "7", row_no=1)]
+    raw = write_parquet(tmp_path / "raw.parquet", fetched, schemas.RAW_PANEL)
+    target = StarStore(spark, str(tmp_path / "star"))
+    cli.run(spark, ["star-upsert", raw, edition.star.path, target.path])
+    before, after = (set(rows_of(facts_with_codes(s.read()))) for s in (edition.star, target))
+    assert before < after
+    assert [fact[2:] for fact in after - before] == [(2023, 7.0, "AT", GDP)]
 
 
 def test_a_query_is_run_by_name(spark, small_folder, tmp_path):

@@ -8,6 +8,8 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
+import pytest
+
 from panelbook import schemas
 from panelbook.indicators import GDP, POPULATION, YearRange
 from panelbook.plans.fetch import configured_pulls, fetch_pulls, read_landing, resume_aborted
@@ -66,6 +68,9 @@ def test_every_page_is_requested_once_with_the_settings(spark, tmp_path):
     assert all(b["at"] - a["at"] >= 0.05 for a, b in zip(requests, requests[1:], strict=False))
     assert statuses(spark, landing) == [("complete", None)] * 3
 
+    with pytest.raises(FileExistsError):
+        fetch_pulls(configured_pulls(spark), live, landing)
+
 
 def test_failures_are_retried_landed_and_resumed(spark, tmp_path):
     landing = str(tmp_path / "landing")

@@ -72,10 +72,14 @@ def test_snapshots_hold_all_delivered_and_all_derived_rows(published):
 
 def test_a_failed_check_is_reported_and_does_not_stop_the_run(published):
     assert published["checks"] == [
-        ("no_duplicates", 0, True),
-        ("no_missing_country", 0, True),
-        ("values_non_negative", 8, False),
-        ("year_in_range", 0, True),
+        ("no_duplicates", 0, True, "featured"),
+        ("no_duplicates", 2, False, "raw"),
+        ("no_missing_country", 0, True, "featured"),
+        ("no_missing_country", 0, True, "raw"),
+        ("values_non_negative", 2, False, "raw"),
+        ("values_non_negative", 8, False, "featured"),
+        ("year_in_range", 0, True, "featured"),
+        ("year_in_range", 1, False, "raw"),
     ]
 
 
@@ -140,6 +144,12 @@ def test_a_strict_run_writes_nothing_if_a_pull_was_aborted(spark, tmp_path):
     assert not (tmp_path / "edition").exists()
 
 
+def test_an_edition_without_a_whole_panel_cannot_be_updated(spark, tmp_path):
+    update = refresh.updating(Edition(spark, str(tmp_path)))
+    with pytest.raises(FileNotFoundError, match="Run a refresh first"), update:
+        pass
+
+
 def test_a_refused_star_load_keeps_the_old_star_and_all_other_outputs_go_ahead(spark, tmp_path):
     renamed = observation("DE", GDP, "2020", 1) | {"indicator": {"id": GDP, "value": "Other"}}
     pages = worked_example.land(tmp_path, extra_responses=[response(3, 1, body([renamed]))])

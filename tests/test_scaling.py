@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from panelbook import scratch
+from panelbook import files, scratch
 from panelbook.indicators import GDP, POPULATION
 from panelbook.operators import ordering
 from panelbook.operators.joins import lookup
 from panelbook.queries import all_queries
+from panelbook.session import run_together
 from panelbook.sources.panel_table import PanelTable
 from tests.builders import panel, settings
 from tests.compare import plan_of
@@ -72,6 +73,14 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark) in file for file in staged.inputFiles())
 
 
+def test_a_job_releases_its_own_staged_tables_and_no_others(spark):
+    earlier = scratch.stage(spark.range(3), "earlier")
+    with scratch.job_scratch(spark):
+        (own,) = run_together(spark, lambda: scratch.stage(spark.range(3), "own").inputFiles())
+    assert not any(files.exists(spark, file) for file in own)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
