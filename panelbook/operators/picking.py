@@ -11,10 +11,16 @@ RANKING_SIZE = 10
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    # One aggregate per column lets Spark prune the columns that no later step reads.
+    # Aggregating text forces a sort, so all text travels in one struct and numbers travel apart.
+    # Where no later step reads the text, Spark prunes the struct and can hash instead.
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picked).select(*rows.columns)
+    payload = {name: kind for name, kind in rows.dtypes if name not in key}
+    texts = [name for name, kind in payload.items() if kind == "string"]
+    picked = [pick(name, rank).alias(name) for name in payload if name not in texts]
+    if texts:
+        picked.append(pick(F.struct(*texts), rank).alias("_texts"))
+    unpacked = [f"_texts.{name}" if name in texts else name for name in rows.columns]
+    return rows.groupBy(*key).agg(*picked).select(*unpacked)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

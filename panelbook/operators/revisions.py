@@ -1,6 +1,6 @@
 """The observation feed, in which a figure may be delivered, repeated and revised many times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelbook.functions.numeric import percent_change
@@ -49,6 +49,25 @@ def revision_summary(observations: DataFrame) -> DataFrame:
     return summary.withColumn("revision_pct", overall)
 
 
+def quarterly_vintages(observations: DataFrame) -> DataFrame:
+    """Every figure as it was known at the end of each quarter, from its first release onwards.
+
+    ``quarter`` is the quarter's first day. Picking one reproduces a report as it stood back then.
+    """
+    quarter = F.trunc(F.col("fetched_at").cast("date"), "quarter")
+    releases = observations.select(*KEY, *RELEASE_ORDER, "value", quarter.alias("released"))
+    following = F.lead("released").over(Window.partitionBy(*KEY).orderBy("released"))
+    current_quarter = releases.agg(F.max("released")).scalar()
+    last_quarter = F.coalesce(F.add_months("following", -3), current_quarter)
+    quarters = F.sequence("released", last_quarter, F.expr("INTERVAL 3 MONTHS"))
+    return (
+        last_per_key(releases, [*KEY, "released"], RELEASE_ORDER)
+        .withColumn("following", following)
+        .withColumn("quarters", quarters)
+        .select(*KEY, F.explode("quarters").alias("quarter"), "value", "record_id")
+    )
+
+
 def departures(observations: DataFrame, published: DataFrame, tolerance: float) -> DataFrame:
     """Observations that differ from the published figure by more than ``tolerance`` of it."""
     stored_value = F.col("stored_value")

@@ -16,7 +16,7 @@ from panelbook.models import (
     profiles,
     trends,
 )
-from panelbook.operators import cross_sections, rollups, series
+from panelbook.operators import cross_sections, rollups, series, weighted
 from panelbook.operators.cleaning import (
     finite_figures,
     indicator_figures,
@@ -66,6 +66,16 @@ def approx_overview_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.estimate_counts_by_level(write_table(sketches, new_path(spark, "sketches")))
 
 
+def weighted_region_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's population-weighted unemployment rate per year, and how many it covers."""
+    return weighted.regional_rates(stored_panel(spark, folder))
+
+
+def income_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    """How unequal GDP per capita is across countries per year, between and within regions."""
+    return weighted.income_inequality(stored_panel(spark, folder))
+
+
 def indicator_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every two indicators across countries, per year."""
     return correlations.indicator_correlations(finite_figures(stored_panel(spark, folder)))

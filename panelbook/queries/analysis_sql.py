@@ -1,6 +1,17 @@
 """DuckDB statements of the exact results in :mod:`panelbook.queries.analysis`."""
 
-from panelbook.queries.inputs_sql import CLEAN, FINITE, GPC, KEY, PRESENT, defined, percent_change
+from panelbook.queries.inputs_sql import (
+    CLEAN,
+    FINITE,
+    GDP,
+    GPC,
+    KEY,
+    POP,
+    PRESENT,
+    UEM,
+    defined,
+    percent_change,
+)
 
 _SERIES = "(PARTITION BY country_code, indicator_code ORDER BY year)"
 
@@ -111,3 +122,33 @@ SELECT region, count(*) AS countries,
        CASE WHEN slope IS NOT NULL AND min(y) < max(y) THEN corr(x, y) ** 2 END AS r_squared
 FROM points GROUP BY region
 """
+
+_PEOPLE = f"""{FINITE},
+    people AS (
+        SELECT country_code, year, coalesce(region, '') AS region, value AS population FROM finite
+        WHERE indicator_code = {POP} AND value > 0)"""
+
+WEIGHTED_REGION_RATES = f"""
+WITH {_PEOPLE}
+SELECT year, p.region, count(value) AS countries,
+       sum(value * population) / sum(population) FILTER (value IS NOT NULL) AS rate,
+       coalesce(sum(population) FILTER (value IS NOT NULL), 0) / sum(population) * 100
+           AS coverage_pct
+FROM people p LEFT JOIN (FROM finite WHERE indicator_code = {UEM}) USING (country_code, year)
+GROUP BY ALL
+"""
+
+INCOME_INEQUALITY = f"""
+WITH {_PEOPLE},
+    levels AS (
+        SELECT year, value / sum(value) OVER world AS weight, value / population AS own,
+               sum(value) OVER regions / sum(population) OVER regions AS regional,
+               sum(value) OVER world / sum(population) OVER world AS overall
+        FROM people p JOIN finite USING (country_code, year)
+        WHERE indicator_code = {GDP} AND value > 0
+        WINDOW world AS (PARTITION BY year), regions AS (PARTITION BY year, p.region))
+SELECT year, count(*) AS countries, sum(weight * ln(own / overall)) AS theil,
+       sum(weight * ln(regional / overall)) AS between_regions,
+       sum(weight * ln(own / regional)) AS within_regions
+FROM levels GROUP BY year
+"""

@@ -100,3 +100,9 @@ def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """How each figure in the feed was revised between its first and its latest release."""
     feed = read_table(spark, folder, "observation_feed")
     return revisions.revision_summary(revisions.valid_observations(feed))
+
+
+def figure_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each figure in the feed as it was known at the end of every quarter."""
+    feed = read_table(spark, folder, "observation_feed")
+    return revisions.quarterly_vintages(revisions.valid_observations(feed))

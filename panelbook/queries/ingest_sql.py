@@ -79,3 +79,14 @@ SELECT {KEY}, count(*) AS versions, count(*) FILTER (revised) AS revisions,
        {percent_change("initial_value", "latest_value")} AS revision_pct
 FROM releases GROUP BY {KEY}
 """
+
+FIGURE_VINTAGES = f"""
+WITH {FEED},
+    quarters AS (
+        SELECT unnest(generate_series(
+            date_trunc('quarter', min(fetched_at)), max(fetched_at), INTERVAL 3 MONTH)) AS start
+        FROM valid)
+SELECT {KEY}, start::DATE AS quarter, value, record_id
+FROM valid JOIN quarters ON fetched_at < start + INTERVAL 3 MONTH
+QUALIFY row_number() OVER (PARTITION BY {KEY}, start ORDER BY fetched_at DESC, record_id DESC) = 1
+"""

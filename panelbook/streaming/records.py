@@ -8,6 +8,8 @@ from panelbook.operators.catalog import attach_catalog, flatten_observations
 from panelbook.operators.cleaning import coerce_keeping_text
 from panelbook.operators.quality import year_outside
 from panelbook.operators.revisions import departures, typed_observations, valid_observations
+from panelbook.schemas import KEY
+from panelbook.scratch import job_scratch, stage
 from panelbook.streaming.job import StreamJob
 from panelbook.streaming.tables import AppendTable, UpsertTable, unseen_records
 
@@ -46,12 +48,10 @@ class ObservationCleaning(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store the records of a batch that no earlier batch has stored."""
-        unseen = unseen_records(rows, self.read(before=batch_id)).persist()
-        try:
+        with job_scratch(self.accepted.spark):
+            unseen = stage(unseen_records(rows, self.read(before=batch_id)), "unseen")
             self.accepted.write(unseen.where(F.col("status") == "ok"), batch_id)
             self.quarantine.write(unseen.where(F.col("status") != "ok"), batch_id)
-        finally:
-            unseen.unpersist()
 
     def read(self, before: int | None = None) -> DataFrame:
         """Every record with its ``status``: ``ok``, or the reason for its quarantine."""
@@ -71,11 +71,12 @@ class RevisionAlerts(StreamJob):
         self._alerts = AppendTable(spark, f"{output}/alerts", _ALERTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return departures(valid_observations(stream), self._published, self._tolerance)
+        return valid_observations(stream).select("record_id", *KEY, "value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store the alerts of a batch that no earlier batch has raised."""
-        self._alerts.write(unseen_records(rows, self._alerts.read(before=batch_id)), batch_id)
+        unseen = unseen_records(rows, self._alerts.read(before=batch_id))
+        self._alerts.write(departures(unseen, self._published, self._tolerance), batch_id)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
