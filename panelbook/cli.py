@@ -20,7 +20,7 @@ from panelbook.session import build_session
 from panelbook.sources.pages import LandedPages
 from panelbook.sources.service import HttpService
 from panelbook.sources.star_store import StarStore
-from panelbook.sources.tables import read_parquet, stream_parquet, write_table
+from panelbook.sources.tables import read_parquet, stream_parquet
 from panelbook.streaming.figures import GdpPerCapita, LatestValues, RegionShares
 from panelbook.streaming.job import StreamJob
 from panelbook.streaming.pages import PageIngest
@@ -129,7 +129,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
     if args.output:
-        write_table(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
@@ -191,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("query", _query)
     option("name", choices=all_queries(), metavar="name")
     option("tables")
-    option("--output", help="write Parquet here instead of showing the first rows")
+    option("--output", help="write Parquet to this new folder instead of showing some rows")
     return parser
 
 

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Data files, markers, hidden files and partition folders.
+_TABLE_FILES = "{part-*,_*,.*,*=*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is free or holds only what a Spark job writes.
+
+    An overwrite clears its whole target, so a mistyped path would otherwise cost foreign files.
+    """
+    storage, location = _resolve(spark, path)
+    if not storage.exists(location):
+        return
+    _, table_files = _resolve(spark, f"{path}/{_TABLE_FILES}")
+    if len(storage.globStatus(table_files)) < len(storage.listStatus(location)):
+        raise FileExistsError(f"{path} holds other files than a table's, so it is not replaced.")
+
+
 def is_read_from(rows: DataFrame, path: str) -> bool:
     """Whether computing ``rows`` reads a file below ``path``, however that path is spelled."""
     storage, location = _resolve(rows.sparkSession, path)

@@ -175,6 +175,7 @@ def _load_star(panel: DataFrame, catalog: DataFrame | None, edition: Edition) ->
 def _write_reports(edition: Edition) -> None:
     year = latest_year(edition.panel.read())
     population = edition.panel.read(POPULATION)
+    # The service might deliver rows under the derived code too; only our own are ranked.
     derived = edition.panel.read(GDP_PER_CAPITA).where(F.col("row_no") == schemas.APPENDED_ROW_NO)
     tables = {
         "top_population": reports.top_values(population, year),

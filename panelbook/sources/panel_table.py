@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbook import schemas
+from panelbook import files, schemas
 from panelbook.functions.numeric import defined
 from panelbook.functions.panel import is_indicator
 from panelbook.indicators import FETCHED, GDP_PER_CAPITA
@@ -46,6 +46,7 @@ class PanelTable:
 
     def publish(self, panel: DataFrame) -> None:
         """Replace the whole table. NaN is stored as null."""
+        files.require_replaceable(self.spark, self.path)
         self._write(panel, "static")
 
     def rewrite(self, panel: DataFrame, changes: DataFrame) -> None:

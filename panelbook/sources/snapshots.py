@@ -50,6 +50,7 @@ def _read_number(text: Column) -> Column:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV files at ``path``. Each file starts with a header."""
+    files.require_replaceable(rows.sparkSession, path)
     doubles = {name: _spell_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
     writer = rows.withColumns(doubles).write.mode("overwrite").options(**_DIALECT)
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, header=True, emptyValue="")

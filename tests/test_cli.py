@@ -60,5 +60,6 @@ def test_a_fetch_is_merged_into_a_copy_of_the_star(spark, edition, tmp_path):
 
 
 def test_a_query_is_run_by_name(spark, small_folder, tmp_path):
-    cli.run(spark, ["query", "latest_ranking", small_folder, "--output", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).count() == 20
+    output = str(tmp_path / "ranking")
+    cli.run(spark, ["query", "latest_ranking", small_folder, "--output", output])
+    assert spark.read.parquet(output).count() == 20

@@ -44,6 +44,14 @@ def test_writing_replaces_the_earlier_snapshot(spark, tmp_path):
     assert rows_of(snapshots.read_csv(spark, path, "id bigint")) == [(0,)]
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_writing_never_replaces_foreign_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        snapshots.write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_only_well_formed_lines_with_a_key_and_a_value_are_loaded(spark):
     lines = [
         ",".join(schemas.PANEL_COLUMNS),
