@@ -14,10 +14,10 @@ from panelbook.operators.cleaning import clean
 from panelbook.plans import fetch, maintenance
 from panelbook.plans.dashboard import build_dashboard, control_totals
 from panelbook.plans.edition import STEPS, Edition
-from panelbook.plans.refresh import AbortedPullsError, run_refresh, updating
+from panelbook.plans.refresh import run_refresh, updating
 from panelbook.queries import all_queries
 from panelbook.session import build_session
-from panelbook.sources.pages import LandedPages
+from panelbook.sources.pages import AbortedPullsError, LandedPages
 from panelbook.sources.service import HttpService
 from panelbook.sources.star_store import StarStore
 from panelbook.sources.tables import read_parquet, stream_parquet
@@ -43,7 +43,9 @@ def _fetch(spark: SparkSession, args: Arguments) -> None:
         fetch.resume_aborted(spark, service, args.landing)
     else:
         fetch.fetch_pulls(fetch.configured_pulls(spark, args.indicators), service, args.landing)
-    LandedPages(fetch.read_landing(spark, args.landing)).audit().show(truncate=False)
+    landed = LandedPages(fetch.read_landing(spark, args.landing))
+    landed.audit().show(truncate=False)
+    landed.require_whole()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:

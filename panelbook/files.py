@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file and not a folder."""
+    storage, location = _resolve(spark, path)
+    return storage.getFileStatus(location).isFile()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is free or holds only what a Spark job writes.
 
@@ -73,21 +79,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _new_folder(spark: SparkSession, parent: str):
+    storage, location = _resolve(spark, f"{parent}/panelbook-{uuid4().hex}")
+    storage.mkdirs(location)
+    return storage, location
+
+
 def create_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a new folder below ``parent`` that is removed again when the application ends."""
-    path = f"{parent.rstrip('/')}/panelbook-{uuid4().hex}"
-    storage, location = _resolve(spark, path)
-    storage.mkdirs(location)
-    storage.deleteOnExit(location)
-    return path
+    storage, created = _new_folder(spark, parent)
+    storage.deleteOnExit(created)
+    return created.toString()
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a new folder below ``parent`` that is removed again at the end of the block."""
-    path = create_until_exit(spark, parent)
+    storage, created = _new_folder(spark, parent)
     try:
-        yield path
+        yield created.toString()
     finally:
-        storage, location = _resolve(spark, path)
-        storage.delete(location, True)
+        storage.delete(created, True)

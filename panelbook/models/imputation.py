@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelbook.functions.numeric import clamp
-from panelbook.models.linear import fit_linear
+from panelbook.models.linear import fit_linear, learned_mean
 from panelbook.operators.series import along_years
 from panelbook.schemas import COUNTRY_YEAR
 from panelbook.scratch import stage
@@ -39,8 +39,8 @@ def _with_baseline(grid: DataFrame) -> DataFrame:
     levelled = stage(grid.withColumns({"log_rate": log_rate, "level": level}), "rates")
 
     above_level = clamp(F.col("log_rate") - F.col("level"), -_LARGEST_DEVIATION, _LARGEST_DEVIATION)
-    shocks = levelled.groupBy("year").agg(F.coalesce(F.avg(above_level), F.lit(0.0)).alias("shock"))
-    usual_level = levelled.agg(F.avg("log_rate")).scalar()
+    shocks = levelled.groupBy("year").agg(learned_mean(above_level).alias("shock")).fillna(0.0)
+    usual_level = levelled.agg(learned_mean("log_rate")).scalar()
     # There is one shock per calendar year.
     return levelled.join(F.broadcast(shocks), "year").withColumns(
         {

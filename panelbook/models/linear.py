@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 # Just enough shrinkage to keep the normal equations solvable when features coincide.
 _RIDGE = 1e-6
+# The last bits of a distributed sum depend on the order of the tasks. Learned numbers are cut to
+# this many decimals, so that the same figures give the very same predictions.
+_DECIMALS = 8
+
+
+def learned_mean(column: Column | str) -> Column:
+    """Aggregate: a mean that comes out the same in every run."""
+    return F.round(F.avg(column), _DECIMALS)
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -22,5 +30,6 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Colu
     if labelled.isEmpty():
         return F.lit(0.0)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(labelled)
-    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    weights = zip(features, model.coefficients.toArray().round(_DECIMALS).tolist(), strict=True)
+    intercept = F.lit(round(model.intercept, _DECIMALS))
+    return sum((F.col(name) * weight for name, weight in weights), intercept)

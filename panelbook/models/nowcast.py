@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelbook.functions.panel import is_indicator, latest_year, value_of
 from panelbook.indicators import GDP, POPULATION
-from panelbook.models.linear import fit_linear
+from panelbook.models.linear import fit_linear, learned_mean
 from panelbook.operators.cleaning import finite_figures, positive_figures
 from panelbook.operators.joins import with_group_values
 from panelbook.operators.series import along_years, year_before
@@ -45,7 +45,10 @@ def _examples(history: DataFrame) -> DataFrame:
         _plausible(_log_growth("population")).alias("population_growth"),
     )
     compared = with_group_values(
-        rates, ["year"], common=F.avg("growth"), population_common=F.avg("population_growth")
+        stage(rates, "growth"),
+        ["year"],
+        common=learned_mean("growth"),
+        population_common=learned_mean("population_growth"),
     )
     years = along_years(_COUNTRY)
     excess = F.col("growth") - F.col("common")

@@ -30,10 +30,6 @@ from panelbook.sources.territories import german_territory_names
 log = logging.getLogger(__name__)
 
 
-class AbortedPullsError(RuntimeError):
-    """A strict refresh found pulls with absent or failed pages."""
-
-
 def process(raw: DataFrame, names: DataFrame) -> DataFrame:
     """Clean a raw panel, add German names and append GDP per capita."""
     return add_gdp_per_capita(stage(localize_names(clean(raw), names), "clean"))
@@ -72,7 +68,7 @@ def run_refresh(
         names = read_parquet(spark, names_path, schemas.TERRITORY_NAMES)
     edition = Edition(spark, output)
     with job_scratch(spark):
-        landed = _whole_pulls(responses) if strict else None
+        landed = LandedPages(responses).require_whole() if strict else None
         edition.start_run(_fingerprint(responses, names, years))
         if INGEST in edition.pending_steps():
             _ingest(landed or LandedPages(responses), names, years, edition)
@@ -137,13 +133,6 @@ def _fingerprint(responses: DataFrame, names: DataFrame, years: YearRange) -> st
     return f"{hashes.agg(F.bit_xor('hash')).first()[0]}:{years.first}:{years.last}"
 
 
-def _whole_pulls(responses: DataFrame) -> LandedPages:
-    landed = LandedPages(responses)
-    if aborted := landed.report_aborted():
-        raise AbortedPullsError(f"{aborted} pulls were aborted. Fetch them again first.")
-    return landed
-
-
 def _ingest(landed: LandedPages, names: DataFrame, years: YearRange, edition: Edition) -> None:
     catalog, observations = run_together(
         edition.spark,

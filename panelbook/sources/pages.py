@@ -31,6 +31,10 @@ _FLAT_META = rf'(?s)\A\s*\[\s*\{{(?:[^{{}}"]++|{_JSON_STRING})*+\}}\s*,\s*(?=\[)
 _RECORD_NO_BITS = 31
 
 
+class AbortedPullsError(RuntimeError):
+    """Some pulls have absent or failed pages."""
+
+
 def is_catalog_page() -> Column:
     """Whether a response holds country records."""
     return F.col("endpoint") == CATALOG_ENDPOINT
@@ -164,6 +168,12 @@ class LandedPages:
             log.warning("%d aborted pulls give no records; the first is pull %d", count, first)
         return count
 
+    def require_whole(self) -> "LandedPages":
+        """Return these pages, or raise if any pull was aborted."""
+        if count := self.report_aborted():
+            raise AbortedPullsError(f"{count} pulls were aborted. Resume the fetch first.")
+        return self
+
     def records(self, record_schema: str, pages: Column | None = None) -> DataFrame:
         """The records of all whole pulls, or of those responses that meet the ``pages`` filter."""
         return self._decode(self._accepted(), record_schema, pages)

@@ -56,8 +56,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, header=True, emptyValue="")
 
 
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, of any size, in which every line closes its quotes."""
+    if not files.is_file(spark, path):
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the files that :func:`write_csv` wrote. A header that names other columns fails."""
+    """Read a CSV file or a folder of them. A header that names other columns fails."""
     _require(spark, path)
     positive, negative = _INFINITIES
     return spark.read.options(**_DIALECT).csv(
@@ -65,7 +72,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         schema,
         header=True,
         enforceSchema=False,
-        multiLine=True,
+        multiLine=not _can_split(spark, path),
         positiveInf=positive,
         negativeInf=negative,
     )

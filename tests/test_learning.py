@@ -36,9 +36,10 @@ def test_the_nowcast_beats_repeating_last_year(spark, folder):
 def test_the_nowcast_does_not_see_the_year_that_it_predicts(spark, small_folder):
     stored = stored_panel(spark, small_folder)
     changed = stored.withColumn("value", F.expr("IF(year >= 2020, value * 3 + row_no, value)"))
-    before, after = (nowcast.nowcast_gdp(rows, year=2020) for rows in (stored, changed))
+    reordered = changed.repartition(7, "value")
+    before, after = (nowcast.nowcast_gdp(rows, year=2020) for rows in (stored, reordered))
     columns = ("country_code", "predicted")
-    assert_same_rows(rows_of(after, *columns), rows_of(before, *columns))
+    assert sorted(rows_of(after, *columns)) == sorted(rows_of(before, *columns))
 
 
 def test_the_nowcast_sees_through_a_slipped_unit(spark):
@@ -69,7 +70,7 @@ def test_hidden_rates_do_not_reach_the_estimates(spark, small_folder):
     known, hidden = unemployment(spark, small_folder), F.col("row_no") % 7 == 0
     changed = known.withColumn("value", F.when(hidden, 55.0).otherwise(F.col("value")))
     before, after = (imputation.estimate_missing_rates(rows, hidden) for rows in (known, changed))
-    assert_same_rows(rows_of(after.drop("actual")), rows_of(before.drop("actual")))
+    assert sorted(rows_of(after.drop("actual"))) == sorted(rows_of(before.drop("actual")))
 
 
 def test_income_groups_are_predicted_far_better_than_by_the_commonest(spark, folder):

@@ -9,6 +9,7 @@ from panelbook import schemas
 from panelbook.indicators import GDP, GDP_PER_CAPITA, POPULATION, UNEMPLOYMENT
 from panelbook.plans import refresh
 from panelbook.plans.edition import STEPS, Edition
+from panelbook.sources.pages import AbortedPullsError
 from panelbook.sources.snapshots import read_csv
 from tests import worked_example
 from tests.builders import body, observation, panel, response
@@ -139,7 +140,7 @@ def test_a_stopped_run_is_not_resumed_with_other_pages(spark, published, tmp_pat
 
 def test_a_strict_run_writes_nothing_if_a_pull_was_aborted(spark, tmp_path):
     pages = worked_example.land(tmp_path, extra_responses=[response(3, 1, None, status=503)])
-    with pytest.raises(refresh.AbortedPullsError):
+    with pytest.raises(AbortedPullsError):
         refresh.run_refresh(spark, pages, str(tmp_path / "edition"), strict=True)
     assert not (tmp_path / "edition").exists()
 

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelbook import schemas
 from panelbook.sources import snapshots
-from tests.builders import frame
+from tests.builders import frame, settings
 from tests.compare import rows_of
 
 AWKWARD = st.text(alphabet='a ,"\\\n\r\t#ä𝒳', max_size=6)
@@ -75,6 +76,17 @@ def test_a_single_file_with_windows_line_ends_is_loaded(spark, tmp_path):
     assert rows_of(loaded, "country_code", "year", "value") == [("NA", 2020, 1.5)]
 
 
+@pytest.mark.parametrize(("name", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_a_large_single_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    path = tmp_path / "large.csv"
+    path.write_text("id,name\n" + "".join(f'{n},"{name}"\n' for n in range(1000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = snapshots.read_csv(spark, str(path), "id int, name string")
+        rows = rows_of(loaded.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in rows) == [(n, name) for n in range(1000)]
+    assert (len({row[2] for row in rows}) > 1) == is_split
+
+
 @pytest.mark.parametrize("name", ["absent", "absent.parquet"])
 def test_a_missing_snapshot_is_reported_clearly(spark, tmp_path, name):
     with pytest.raises(snapshots.MissingSnapshotError, match="Run a refresh first"):
