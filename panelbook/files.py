@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(location).isFile()
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with more in it than markers and hidden files."""
+    storage, visible = _resolve(spark, f"{path}/[^_.]*")
+    return exists(spark, path) and (is_file(spark, path) or len(storage.globStatus(visible)) > 0)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is free or holds only what a Spark job writes.
 

@@ -9,8 +9,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
+# The characters that a number may consist of. Whether they form one is left to the cast.
+_DECIMAL = r"\A[-+.0-9eE ]++\z"
+_INTEGER = r"\A[-+0-9 ]++\z"
 _INT64_LIMIT = 2.0**63
 
 

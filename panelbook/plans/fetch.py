@@ -40,7 +40,7 @@ def fetch_pulls(
     The first wave asks for every first page, which declares the page count. Later waves fetch the
     remaining pages in parallel, also those of one and the same pull.
     """
-    if files.child_names(pulls.sparkSession, landing):
+    if files.has_data(pulls.sparkSession, landing):
         raise FileExistsError(f"{landing} holds another fetch. Resume that, or land elsewhere.")
     first_pages = pulls.withColumns({"resume_page": F.lit(1), "pages_needed": F.lit(1)})
     _fetch_in_waves(first_pages, service, landing, pages_per_wave)

@@ -34,7 +34,7 @@ class MissingSnapshotError(FileNotFoundError):
 
 
 def _require(spark: SparkSession, path: str) -> None:
-    if not files.exists(spark, path):
+    if not files.has_data(spark, path):
         raise MissingSnapshotError(f"There is no snapshot at {path}. Run a refresh first.")
 
 

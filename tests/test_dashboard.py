@@ -1,4 +1,4 @@
-"""Which filters each view obeys, and serving views across a refresh."""
+"""Which filters each view obeys, and serving views across a refresh. Figures are made up."""
 
 import math
 

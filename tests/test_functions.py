@@ -1,6 +1,8 @@
 """Number parsing, arithmetic and display formats."""
 
 import math
+import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -32,6 +34,15 @@ def test_decimals_allow_sign_exponent_and_outer_spaces_only(either_mode):
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_every_short_text_is_read_as_the_decimal_grammar_says(spark):
+    grammar = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    texts = ["".join(chars) for size in range(6) for chars in product("-+.1e d", repeat=size)]
+    decimals = [float(text) if grammar.fullmatch(text) else None for text in texts]
+    wholes = [int(x) if x and x.is_integer() and abs(x) < 2**63 else None for x in decimals]
+    assert evaluate(spark, numeric.parse_decimal, "x string", texts) == decimals
+    assert evaluate(spark, numeric.parse_whole, "x string", texts) == wholes
+
+
 def test_whole_numbers_are_exact_over_64_bits(either_mode):
     cases = {
         " 2020 ": 2020,

@@ -87,7 +87,8 @@ def test_a_large_single_file_is_split_unless_a_field_spans_lines(spark, tmp_path
     assert (len({row[2] for row in rows}) > 1) == is_split
 
 
-@pytest.mark.parametrize("name", ["absent", "absent.parquet"])
+@pytest.mark.parametrize("name", ["absent", "absent.parquet", "being_written"])
 def test_a_missing_snapshot_is_reported_clearly(spark, tmp_path, name):
+    (tmp_path / "being_written" / "_temporary").mkdir(parents=True)
     with pytest.raises(snapshots.MissingSnapshotError, match="Run a refresh first"):
         snapshots.load_snapshot(spark, str(tmp_path / name))
