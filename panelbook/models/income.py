@@ -1,20 +1,22 @@
 """Learning income groups from indicator values."""
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.models.profiles import AXES, standardize, yearly_profiles
+from panelbook.functions.panel import is_indicator
+from panelbook.indicators import GDP_PER_CAPITA
+from panelbook.models.profiles import standardize
+from panelbook.operators.cleaning import finite_figures
 from panelbook.operators.descriptions import descriptions
 from panelbook.operators.picking import first_per_key
 from panelbook.scratch import stage
 
 INCOME_GROUPS = ("Low income", "Lower middle income", "Upper middle income", "High income")
 
-_FEATURES = (*AXES, "recent_wealth")
-_RECENT_YEARS = 5
-
 
 def _roles(panel: DataFrame, test_every: int) -> DataFrame:
     described = descriptions(panel, "country_code", ["income_level"])
@@ -25,35 +27,43 @@ def _roles(panel: DataFrame, test_every: int) -> DataFrame:
     return first.select("country_code", "income_level", role.alias("role"))
 
 
-def _features(panel: DataFrame) -> DataFrame:
-    """Medians over each country's years, which a single slipped unit does not move."""
-    dated = F.when(F.col("wealth").isNotNull(), F.struct("year", "wealth"))
-    newest_first = F.sort_array(F.collect_list(dated), asc=False)
-    recent = F.sort_array(F.slice(newest_first, 1, _RECENT_YEARS)["wealth"])
-    return (
-        yearly_profiles(panel)
-        .groupBy("country_code")
-        .agg(
-            *[F.median(axis).alias(axis) for axis in AXES],
-            F.get(recent, F.shiftright(F.size(recent), 1)).alias("recent_wealth"),
-        )
+def _most_reported(figures: DataFrame, count: int) -> list[str]:
+    sizes = figures.groupBy("indicator_code").count().orderBy(F.desc("count"), "indicator_code")
+    return [size.indicator_code for size in sizes.head(count)]
+
+
+def _latest_levels(figures: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Each country's latest figure of some indicators, on a log-like scale that allows any sign."""
+    levels = [
+        F.asinh(F.max_by("value", F.when(is_indicator(code), F.col("year")))).alias(name)
+        for code, name in columns.items()
+    ]
+    return figures.where(is_indicator(*columns)).groupBy("country_code").agg(*levels)
+
+
+def _with_features(countries: DataFrame, figures: DataFrame, stand_ins: int) -> DataFrame:
+    """GDP per capita all but decides the group, so other indicators count only in its absence."""
+    others = _most_reported(figures.where(~is_indicator(GDP_PER_CAPITA)), stand_ins)
+    columns = {code: f"stand_in_{place}" for place, code in enumerate(others)}
+    levels = _latest_levels(figures, {GDP_PER_CAPITA: "wealth", **columns})
+    described = countries.join(levels, "country_code", "left").withColumn(
+        "lacks_wealth", F.col("wealth").isNull().cast("double")
     )
+    in_absence = [F.col(name) * F.col("lacks_wealth") for name in columns.values()]
+    features = array_to_vector(F.array("wealth", "lacks_wealth", *in_absence))
+    standardized = standardize(stage(described, "countries"), "wealth", *columns.values())
+    return stage(standardized.select(*countries.columns, features.alias("features")), "features")
 
 
-def classify_income(panel: DataFrame, test_every: int = 5) -> DataFrame:
+def classify_income(panel: DataFrame, test_every: int = 5, stand_ins: int = 12) -> DataFrame:
     """Predict an income group for every country by multinomial logistic regression.
 
+    It learns from GDP per capita and the ``stand_ins`` most widely reported other indicators.
     Countries in none of the four groups have the ``role`` ``unlabelled``. Of the others, those
     whose first ``row_no`` is divisible by ``test_every`` are held out as ``test``, and the rest
     ``train``. Without any training country, nothing is predicted.
     """
-    described = _roles(panel, test_every).join(_features(panel), "country_code", "left")
-    countries = standardize(stage(described, "countries"), *_FEATURES).select(
-        "country_code",
-        "income_level",
-        "role",
-        array_to_vector(F.array(*_FEATURES)).alias("features"),
-    )
+    countries = _with_features(_roles(panel, test_every), finite_figures(panel), stand_ins)
     training = countries.where(F.col("role") == "train")
     seen = sorted(training.agg(F.collect_set("income_level")).first()[0])
     groups = F.lit(seen).cast("array<string>")

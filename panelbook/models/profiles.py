@@ -13,7 +13,7 @@ from panelbook.scratch import stage
 AXES = ("size", "wealth", "unemployment")
 
 
-def yearly_profiles(panel: DataFrame) -> DataFrame:
+def _yearly_profiles(panel: DataFrame) -> DataFrame:
     """Per country and year: log population, log GDP per capita and unemployment, or null."""
     figures = finite_figures(panel).where(is_indicator(POPULATION, GDP_PER_CAPITA, UNEMPLOYMENT))
     return figures.groupBy(*COUNTRY_YEAR).agg(
@@ -40,6 +40,6 @@ def standardize(rows: DataFrame, *columns: str) -> DataFrame:
 
 def country_points(panel: DataFrame) -> DataFrame:
     """The standardized profiles of the latest year in which any country has a complete one."""
-    complete = yearly_profiles(panel).dropna()
+    complete = _yearly_profiles(panel).dropna()
     current = stage(complete.where(F.col("year") == latest_year(complete)).drop("year"), "profiles")
     return standardize(current, *AXES)
