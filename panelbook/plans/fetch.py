@@ -17,7 +17,8 @@ from panelbook.sources.pages import (
 from panelbook.sources.service import Service
 from panelbook.sources.tables import read_if_present, small_table
 
-# A pull stops at the first wave with a failed page, so this bounds the requests that are wasted.
+# A wave asks for this many pages of a pull, or for as many as have succeeded if that is more. Long
+# pulls thus need few waves, and one that fails or declares an absurd count wastes few requests.
 PAGES_PER_WAVE = 2_000
 
 
@@ -55,7 +56,8 @@ def resume_aborted(
 
 
 def _fetch_in_waves(pulls: DataFrame, service: Service, landing: str, pages_per_wave: int) -> None:
-    last_page = F.least(F.col("pages_needed"), F.col("resume_page") + (pages_per_wave - 1))
+    succeeded = F.col("resume_page").cast("bigint") - 1
+    last_page = F.least("pages_needed", succeeded + F.greatest(succeeded, F.lit(pages_per_wave)))
     pages = F.sequence(F.col("resume_page").cast("int"), last_page.cast("int"))
     pending = stage(pulls.select("pull_id", "endpoint", "resume_page", "pages_needed"), "pulls")
     while not pending.isEmpty():

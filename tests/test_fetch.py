@@ -15,7 +15,8 @@ from panelbook.indicators import GDP, POPULATION, YearRange
 from panelbook.plans.fetch import configured_pulls, fetch_pulls, read_landing, resume_aborted
 from panelbook.queries import ingest
 from panelbook.sources.pages import LandedPages
-from panelbook.sources.service import HttpService
+from panelbook.sources.service import ArchivedService, HttpService
+from tests.builders import body, frame, landed, response
 from tests.compare import rows_of
 
 BASE_URL = "https://statistics.invalid/v2"
@@ -89,6 +90,15 @@ def test_failures_are_retried_landed_and_resumed(spark, tmp_path):
     assert LandedPages(responses).records(schemas.OBSERVATION_RECORD).count() == 10
 
 
+def test_waves_grow_and_an_absurd_page_count_is_not_followed(spark, tmp_path):
+    pages = landed(response(1, page_no, body([], pages=10**15)) for page_no in range(1, 21))
+    archive = frame(spark, pages, schemas.RESPONSES)
+    pulls, landing = archive.select("pull_id", "endpoint").distinct(), str(tmp_path)
+    fetch_pulls(pulls, ArchivedService(archive), landing, pages_per_wave=7)
+    assert read_landing(spark, landing).count() == 1 + 7 + 8 + 16
+    assert statuses(spark, landing) == [("aborted", 21)]
+
+
 def test_fetching_from_the_archive_gives_the_archived_outcome(spark, small_folder):
     outcome = ("pull_id", "endpoint", "pages_needed", "resume_page", "status")
     fetched = rows_of(ingest.live_service_fetch(spark, small_folder), *outcome)
