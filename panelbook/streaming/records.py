@@ -35,6 +35,10 @@ class ObservationCleaning(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = coerce_keeping_text(flatten_observations(stream, ["record_id"]))
+        return typed.drop("country_name", "indicator_name")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the records of a batch that no earlier batch has stored."""
         lacks_code = F.col("country_code").isNull() | F.col("indicator_code").isNull()
         status = (
             F.when(lacks_code, "missing_code")
@@ -43,15 +47,12 @@ class ObservationCleaning(StreamJob):
             .when(F.col("value").isNull(), "bad_value")
             .otherwise("ok")
         )
-        judged = attach_catalog(typed, self._catalog, "left").withColumn("status", status)
-        return judged.select(*self.quarantine.columns)
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the records of a batch that no earlier batch has stored."""
+        unseen = unseen_records(rows, self.read(before=batch_id))
+        enriched = attach_catalog(unseen, self._catalog, "left").withColumn("status", status)
         with job_scratch(self.accepted.spark):
-            unseen = stage(unseen_records(rows, self.read(before=batch_id)), "unseen")
-            self.accepted.write(unseen.where(F.col("status") == "ok"), batch_id)
-            self.quarantine.write(unseen.where(F.col("status") != "ok"), batch_id)
+            records = stage(enriched, "records")
+            self.accepted.write(records.where(F.col("status") == "ok"), batch_id)
+            self.quarantine.write(records.where(F.col("status") != "ok"), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Every record with its ``status``: ``ok``, or the reason for its quarantine."""

@@ -28,17 +28,15 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        return write_table(rows.select(*self.columns), f"{self.path}/{BATCH}={batch_id}")
+        return write_table(rows.select(*self.columns), self._partition(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a batch."""
-        return self._batches(before).drop(BATCH)
-
-    def _batches(self, before: int | None) -> DataFrame:
-        if before == 0:
-            return empty_table(self.spark, self._schema)
         rows = read_if_present(self.spark, self.path, self._schema)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
+
+    def _partition(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
 
 class UpsertTable(AppendTable):
@@ -77,16 +75,20 @@ class UpsertTable(AppendTable):
         return last_per_key(versions, self._key, self._order).drop(BATCH)
 
     def _live_batches(self, before: int | None) -> DataFrame:
-        # The newest partition may be half written. One that has a successor is certainly whole.
-        newest = self._newest_batch() if before is None else before
-        consolidated = max(newest - 1, 0) // self._period * self._period
-        return self._batches(before).where(F.col(BATCH) >= consolidated)
+        written = self._batch_count() if before is None else before
+        if written == 0:
+            return empty_table(self.spark, self._schema)
+        # Seen from outside the stream, the newest partition may be half written.
+        whole = written - 1 if before is None else written
+        consolidated = max(whole - 1, 0) // self._period * self._period
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*map(self._partition, range(consolidated, written)))
 
-    def _newest_batch(self) -> int:
+    def _batch_count(self) -> int:
         prefix = f"{BATCH}="
         names = files.child_names(self.spark, self.path)
         batch_ids = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        return max(batch_ids, default=0)
+        return max(batch_ids, default=-1) + 1
 
 
 def unseen_records(rows: DataFrame, stored: DataFrame) -> DataFrame:

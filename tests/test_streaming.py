@@ -16,7 +16,7 @@ from panelbook.streaming.figures import GdpPerCapita, LatestValues, RegionShares
 from panelbook.streaming.pages import PageIngest
 from panelbook.streaming.records import DailyQuality, ObservationCleaning, RevisionAlerts
 from panelbook.streaming.tables import UpsertTable
-from tests.builders import body, frame, landed, observation, release, response
+from tests.builders import body, frame, landed, observation, release, response, write_parquet
 from tests.compare import assert_matches_sql, rows_of
 
 # Job, its further argument from a folder of tables, and the statement of its final result.
@@ -66,6 +66,29 @@ def test_a_crash_and_a_restart_change_nothing(
     assert_matches_sql(kind(*arguments).catch_up(stream), statement, odd_folder)
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    def deliver(record_id, fetched_on, value):
+        records = [release(record_id, fetched_on, "AA", POPULATION, "2020", value)]
+        written = write_parquet(tmp_path / "next.parquet", records, schemas.OBSERVATION_FEED)
+        Path(written).rename(source / f"{record_id}.parquet")
+        # The first call may return after a trigger that listed the folder before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return rows_of(LatestValues(spark, output).read(), "value")
+
+    source, output = tmp_path / "source", str(tmp_path / "out")
+    source.mkdir()
+    feed = stream_parquet(spark, str(source), schemas.OBSERVATION_FEED)
+    query = LatestValues(spark, output).start(feed, interval="100 milliseconds")
+    try:
+        assert deliver(1, fetched_on=5, value="n/a") == []
+        assert deliver(2, fetched_on=5, value="10") == [(10.0,)]
+        assert deliver(3, fetched_on=1, value="99") == [(10.0,)]
+        assert deliver(4, fetched_on=9, value="11") == [(11.0,)]
+    finally:
+        query.stop()
+
+
 def test_an_empty_page_replaces_rows_but_a_failed_or_older_one_does_not(spark, tmp_path):
     def deliver(responses, first_id, batch_id):
         job.write_batch(frame(spark, landed(responses, first_id), schemas.RESPONSES), batch_id)
