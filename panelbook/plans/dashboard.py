@@ -1,6 +1,7 @@
 """Publishing the dashboard's tables in one job, and serving them from a long-lived session."""
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from panelbook.functions.numeric import is_finite
 from panelbook.operators.picking import first_per_key
 from panelbook.plans.edition import Edition
 from panelbook.plans.refresh import run_refresh
-from panelbook.scratch import job_scratch, stage
+from panelbook.scratch import job_scratch, stage, staging_in, temporary_folder
 from panelbook.session import run_together
 from panelbook.sources.snapshots import load_snapshot, read_csv, write_csv
 from panelbook.sources.tables import write_table
@@ -88,15 +89,17 @@ def control_totals(written: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class Dashboard:
-    """Serves views of a published edition from memory, and can refresh it while running.
+    """Serves views of a published edition, and can refresh it while running.
 
-    Use it as a context manager to release the memory afterwards.
+    Views read a parsed copy of the snapshot, so they keep working while a refresh rewrites the
+    edition, and after one that failed. Use it as a context manager to release the copy afterwards.
     """
 
     def __init__(self, edition: Edition, labels: DataFrame | None = None):
         self._edition = edition
         self._labels = labels
-        self._rows: DataFrame | None = None
+        self._loaded: tuple[str, DataFrame] | None = None
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> "Dashboard":
         return self
@@ -105,20 +108,26 @@ class Dashboard:
         self.discard()
 
     def view(self, name: str, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-        """One of :data:`VIEWS`. Consume it before the next refresh, which replaces its files."""
-        if self._rows is None:
-            lines = load_snapshot(self._edition.spark, self._edition.processed_snapshot)
-            panel = lines.withColumnRenamed("line_no", "row_no")
-            self._rows = dashboard_rows(panel, self._labels).persist()
-        return VIEWS[name].compute(self._rows, selection)
+        """One of :data:`VIEWS`. It stays valid until the loaded snapshot is discarded."""
+        self._loaded = self._loaded or self._load()
+        folder, rows = self._loaded
+        with staging_in(folder):
+            return VIEWS[name].compute(rows, selection)
 
     def refresh(self, pages_path: str, **settings: object) -> None:
         """Run a full refresh with the ``settings`` of ``run_refresh``; later views show it."""
-        self.discard()
         run_refresh(self._edition.spark, pages_path, self._edition.root, **settings)
+        self.discard()
 
     def discard(self) -> None:
-        """Forget the loaded snapshot, so that the next view reads the files again."""
-        if self._rows is not None:
-            self._rows.unpersist()
-            self._rows = None
+        """Drop the loaded snapshot, so that the next view reads the edition again."""
+        self._loaded = None
+        self._cleanup.close()
+
+    def _load(self) -> tuple[str, DataFrame]:
+        spark = self._edition.spark
+        lines = load_snapshot(spark, self._edition.processed_snapshot)
+        folder = self._cleanup.enter_context(temporary_folder(spark))
+        with staging_in(folder):
+            panel = stage(lines.withColumnRenamed("line_no", "row_no"), "snapshot")
+        return folder, dashboard_rows(panel, self._labels)

@@ -6,7 +6,7 @@ nothing else, is removed when the application ends.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
@@ -36,15 +36,26 @@ def _application_folder(spark: SparkSession) -> str:
     return files.create_until_exit(spark, shared_folder(spark))
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder on shared storage that is removed at the end of the block."""
+    return files.temporary_folder(spark, _application_folder(spark))
+
+
+@contextmanager
+def staging_in(folder: str) -> Iterator[None]:
+    """Put everything that is staged inside the block into ``folder``."""
+    outer = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+
+
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
     """Release everything that is staged inside the block at its end, not only on exit."""
-    with files.temporary_folder(spark, _application_folder(spark)) as folder:
-        outer = _job_folder.set(folder)
-        try:
-            yield
-        finally:
-            _job_folder.reset(outer)
+    with temporary_folder(spark) as folder, staging_in(folder):
+        yield
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:

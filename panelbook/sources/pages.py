@@ -76,8 +76,12 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(responses: DataFrame, record_schema: str) -> DataFrame:
-    """Replace each valid body with one row per record, numbered by ``record_no`` from 1."""
+def explode_records(responses: DataFrame, chosen: DataFrame, record_schema: str) -> DataFrame:
+    """The records of the good responses whose ``response_id`` is ``chosen``, numbered per page."""
+    # JSON compresses so well that a scan packs far too much decoding into one task. A shuffled join
+    # spreads the pages evenly, and a hash join does so without sorting them.
+    pages = responses.join(chosen.hint("shuffle_hash"), "response_id")
+
     # Meta and records differ in type, so no schema fits the whole body. Cutting off a flat meta
     # object saves a parse; any other body is taken apart by the JSON reader first.
     after_meta = F.get(F.split("body", _FLAT_META, 2), 1)
@@ -88,10 +92,10 @@ def explode_records(responses: DataFrame, record_schema: str) -> DataFrame:
     one_by_one = F.transform(
         F.from_json(text, "array<string>"), lambda record: F.from_json(record, record_schema)
     )
-    kept = [name for name in responses.columns if name != "body"]
+    kept = [name for name in pages.columns if name != "body"]
     records = F.posexplode(F.coalesce(all_at_once, one_by_one)).alias("index", "record")
     record_no = F.col("index").cast("bigint") + 1
-    return responses.select(*kept, records).select(*kept, record_no.alias("record_no"), "record.*")
+    return pages.select(*kept, records).select(*kept, record_no.alias("record_no"), "record.*")
 
 
 def _page_slots(responses: DataFrame) -> DataFrame:
@@ -196,7 +200,4 @@ class LandedPages:
     def _decode(self, accepted: DataFrame, record_schema: str, pages: Column | None) -> DataFrame:
         wanted = self._responses if pages is None else self._responses.where(pages)
         bodies = wanted.select("response_id", *PAGE, "endpoint", "body")
-        # JSON compresses so well that a scan packs far too much decoding into one task. A shuffled
-        # join spreads the pages evenly, and a hash join does so without sorting them.
-        chosen = bodies.join(accepted.drop(*PAGE).hint("shuffle_hash"), "response_id")
-        return explode_records(chosen, record_schema)
+        return explode_records(bodies, accepted.drop(*PAGE), record_schema)

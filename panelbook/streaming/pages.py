@@ -49,8 +49,7 @@ class PageIngest(StreamJob):
             .groupBy(*PAGE)
             .agg(F.max("response_id").alias("response_id"))
         )
-        bodies = rows.join(latest.select("response_id"), "response_id", "left_semi")
-        records = explode_records(bodies, schemas.OBSERVATION_RECORD)
+        records = explode_records(rows, latest.select("response_id"), schemas.OBSERVATION_RECORD)
         observations = coerce_figures(flatten_observations(records, [*RECORD, "response_id"]))
         self._observations.write(observations, batch_id)
         self._pages.write(latest, batch_id)

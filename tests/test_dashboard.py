@@ -149,7 +149,7 @@ def test_saved_and_single_selections_have_the_same_scope(spark, odd_folder):
     assert_same_rows(rows_of(saved.scopes(rows, selections), "selection_id", "row_no"), single)
 
 
-def test_a_running_dashboard_serves_the_refreshed_edition(spark, tmp_path):
+def test_a_running_dashboard_serves_what_it_loaded_until_it_refreshes(spark, tmp_path):
     def leader(dashboard):
         top = dashboard.view("latest_ranking").where("side = 'top' AND position = 1")
         return rows_of(top, "country_code", "year")
@@ -161,5 +161,7 @@ def test_a_running_dashboard_serves_the_refreshed_edition(spark, tmp_path):
         older = panel(spark, [("ZZ", POPULATION, 2030, 1.0)])
         publish_panel(older, edition.root, steps=["processed_snapshot"])
         assert leader(dashboard) == [("ZZ", 2030)]
+        publish_panel(older.limit(0), edition.root, steps=["processed_snapshot"])
+        assert leader(dashboard) == [("ZZ", 2030)]
         dashboard.refresh(worked_example.land(tmp_path))
         assert leader(dashboard) == [("DE", 2022)]
