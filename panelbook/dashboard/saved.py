@@ -1,4 +1,4 @@
-"""The dashboard's views for a whole table of saved selections, each in one Spark plan.
+"""The dashboard's views for a whole table of saved selections at once.
 
 Selections are joined to the panel rather than looped over, so the panel is read a fixed number of
 times however many there are. Their lists mean the same as in

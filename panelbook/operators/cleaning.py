@@ -43,7 +43,7 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 
 def first_valid_rows(typed: DataFrame) -> DataFrame:
-    """One row per key. Invalid rows go first, so a bad early row never hides a good later one."""
+    """The first valid row of every key, so that a bad early row never hides a good later one."""
     return first_per_key(drop_incomplete(typed), KEY, ["row_no"])
 
 

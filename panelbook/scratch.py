@@ -1,7 +1,7 @@
 """Intermediate tables on shared storage, where they survive the loss of any executor.
 
-Each application makes one folder of its own below ``spark.checkpoint.dir``. That folder, and
-nothing else, is removed when the application ends.
+Each application makes one folder of its own below ``spark.checkpoint.dir``. Nothing outside that
+folder is ever removed. It goes when the application ends, and a job can release its part earlier.
 """
 
 import tempfile

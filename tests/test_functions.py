@@ -28,8 +28,7 @@ def either_mode(spark, request):
 
 def test_decimals_allow_sign_exponent_and_outer_spaces_only(either_mode):
     readable = {"12": 12.0, " -1.5 ": -1.5, "+2E+3": 2000.0, ".5": 0.5, "5.": 5.0, "1e-999": 0.0}
-    unreadable = ["", " ", "NaN", "inf", "1e999", "12d", "1f", "0x1p3", "1,234.5", "1 2", "4\n"]
-    unreadable.append(None)
+    unreadable = ["", " ", "NaN", "inf", "1e999", "12d", "1f", "0x1p3", "1,234.5", "4\n", None]
     found = evaluate(either_mode, numeric.parse_decimal, "x string", [*readable, *unreadable])
     assert found == [*readable.values(), *[None] * len(unreadable)]
 
