@@ -43,6 +43,16 @@ def test_one_group_of_equal_values_spreads_over_all_slices(spark):
     assert pieces.agg(F.max("_rows")).first()[0] < 15_000
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(20_000).withColumn("value", F.col("id") % 7)
+    numbered = ordering.number_rows(rows, ["value", "id"], "nr")
+    before = sorted(numbered.collect())
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(numbered.collect()) == before
+    assert sorted(row.nr for row in before) == list(range(1, 20_001))
+
+
 @pytest.mark.parametrize("name", ["latest_ranking", "population_change", "yoy_top_movers"])
 def test_the_indicator_filter_reaches_the_scan(spark, small_folder, name):
     plan = plan_of(all_queries()[name](spark, small_folder))
