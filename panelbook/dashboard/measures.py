@@ -38,7 +38,9 @@ def top_movers(scope: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
         .where(F.col("year") == F.col("last_year"))
         .select(*series)
     )
-    return changes(scope.join(stage(leaders, "leaders"), series, "left_semi"))
+    # One selection has at most k leaders. For many, staging tells Spark how many there are.
+    leaders = stage(leaders, "leaders") if by else F.broadcast(leaders)
+    return changes(scope.join(leaders, series, "left_semi"))
 
 
 def largest_rises(scope: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from panelbook.operators.cleaning import with_display_name
 from panelbook.operators.features import gdp_per_capita_figures
 from panelbook.operators.joins import with_group_values
 from panelbook.operators.picking import RANKING_SIZE, highest_first, lowest_first, top_k
-from panelbook.scratch import stage
+from panelbook.sources.tables import small_table
 
 
 def _ascending(rows: DataFrame, measure: str, k: int, *details: str) -> DataFrame:
@@ -36,11 +36,13 @@ def top_gdp_per_capita(panel: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     Only that year's ratios are derived, and names are looked up for the ``k`` winners alone.
     """
     current = gdp_per_capita_figures(panel).where(F.col("year") == latest_year(panel))
-    best = stage(top_k(current, highest_first("value"), k), "richest")
-    # As a list of literals, the few winners filter the scan itself, before any cleaning.
-    winners = best.agg(F.collect_list("country_code")).first()[0]
+    ranked = top_k(current, highest_first("value"), k).select("country_code", "year", "value")
+    # As a list of k literals, the winners filter the scan itself, before any cleaning.
+    winners = ranked.collect()
+    best = small_table(panel.sparkSession, winners, ranked.schema.toDDL())
+    is_winner = F.col("country_code").isin([winner.country_code for winner in winners])
     names = (
-        with_display_name(panel.where(F.col("country_code").isin(winners)))
+        with_display_name(panel.where(is_winner))
         .groupBy("country_code")
         .agg(F.min_by("country_name_de", "row_no").alias("country_name_de"))
     )
