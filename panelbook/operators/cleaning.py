@@ -53,7 +53,7 @@ def clean(raw: DataFrame) -> DataFrame:
 
 
 def localize_names(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``country_name_de`` from a table of German names, falling back to ``country_name``."""
+    """Add ``country_name_de`` from one German name per code, falling back to ``country_name``."""
     named = lookup(rows, names.select("country_code", "name_de"), ["country_code"], "left")
     german = F.coalesce("name_de", "country_name")
     return named.withColumn("country_name_de", german).drop("name_de")

@@ -48,10 +48,12 @@ def is_indicator_page() -> Column:
 def is_success() -> Column:
     """Whether a response has status 200 and a body of valid JSON. Never null."""
     # Spark's JSON readers stop after the first value and hide errors as nulls. A marker behind the
-    # body is reached only if the whole body parsed and nothing trails it.
+    # body is reached only if the whole body parsed. What could trail it unnoticed inside an object
+    # cannot inside an array.
     marked = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"parsed":true}'))
     parsed = F.from_json(marked, "parsed boolean", _STRICT_JSON)["parsed"]
-    return F.coalesce((F.col("http_status") == 200) & parsed, F.lit(False))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    return F.coalesce((F.col("http_status") == 200) & parsed & is_one_value, F.lit(False))
 
 
 def _has_records() -> Column:
