@@ -1,10 +1,11 @@
 """Small file operations on any storage that Spark can reach (local, HDFS, object stores)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # Data files, markers, hidden files and partition folders.
@@ -16,6 +17,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def storage_at(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder as Spark spells it, for use inside Python tasks."""
+    if (parts := urlsplit(folder)).scheme in ("", "file"):
+        return LocalFileSystem(), parts.path
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     storage, location = _resolve(spark, path)
@@ -85,6 +93,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+class OwnFolders:
+    """Folders that this run has created, and which alone it may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def claim(self, path: str) -> None:
+        """Note a folder that is about to be written, unless it exists already."""
+        if not exists(self._spark, path):
+            self._created.add(path)
+
+    def keep_only(self, needed: Iterable[str]) -> None:
+        """Remove the claimed folders that are not ``needed`` any more."""
+        for path in self._created - set(needed):
+            storage, location = _resolve(self._spark, path)
+            storage.delete(location, True)
+            self._created.remove(path)
+
+
 def _new_folder(spark: SparkSession, parent: str):
     storage, location = _resolve(spark, f"{parent}/panelbook-{uuid4().hex}")
     storage.mkdirs(location)
