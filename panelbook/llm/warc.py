@@ -12,17 +12,17 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, count, groupby
 from operator import itemgetter
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelbook.files import storage_at
 from panelbook.llm.blocks import whole_text
 from panelbook.scratch import stage
 
@@ -38,13 +38,6 @@ _RECORDS_PER_READ = 256
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
 
 
-def storage_at(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder as Spark spells it."""
-    if (parts := urlsplit(folder)).scheme in ("", "file"):
-        return LocalFileSystem(), parts.path
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def map_rows(
     rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
