@@ -54,6 +54,7 @@ FILLERS = " *,-./_~"
 _LEET_PRICE = 2.5
 _SIGN_PRICE = 7.0
 _PUNCTUATION_PRICE = 2.0
+_SPACING_PRICE = 2.0
 _GAP_PRICE = 4.0
 _DOUBLING_PRICE = 4.0
 _RUN_PRICE = 0.5
@@ -121,9 +122,10 @@ class _AsWritten:
             self.grams += earlier * np.int32(_ALPHABET**back)
 
 
-def _any_within(mask: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether ``mask`` holds anywhere from each start up to the next."""
-    return np.logical_or.reduceat(mask, starts)
+def _count_within(mask: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How often ``mask`` holds from each start up to the next."""
+    following = np.searchsorted(starts, np.flatnonzero(mask), "right")
+    return np.bincount(following, minlength=len(starts) + 1)[1:]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in block_rows(batch["text"]):
             written = _AsWritten(Characters.lowered(Block(batch["text"][rows])))
-            distorted = _any_within(written.is_leet | written.in_run, written.starts)
+            distorted = _count_within(written.is_leet | written.in_run, written.starts) > 0
             written.grams[spread(written.starts[distorted], written.ends[distorted] + 1)[1]] = 0
             np.add.at(counts, written.grams, 1)
     grams = np.flatnonzero(counts[1:]) + 1
@@ -199,21 +201,23 @@ def _doubtful_stretches(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The words, joined over gaps that may be inserted, that can be read in more than one way."""
     starts, ends = written.starts, written.ends
-    suspicious = _any_within(model[written.grams] > _SUSPICIOUS, starts)
-    doubtful = _any_within(written.is_leet | written.in_run, starts)
-    doubtful |= suspicious & _any_within(written.doubled, starts)
-
-    single = ends - starts == 1
-    gaps = np.flatnonzero(single[:-1] & single[1:] | suspicious[:-1] | suspicious[1:])
+    signs, repeats = _count_within(written.is_leet, starts), _count_within(written.doubled, starts)
+    suspicious = _count_within(model[written.grams] > _SUSPICIOUS, starts) > 0
+    doubtful = (signs + _count_within(written.in_run, starts) > 0) | suspicious & (repeats > 0)
+
+    single, has_letter = ends - starts - repeats == 1, ends - starts > signs
+    is_number = ~single & ~has_letter
+    may_be_split = single[:-1] & single[1:] | suspicious[:-1] | suspicious[1:]
+    gaps = np.flatnonzero(may_be_split & ~is_number[:-1] & ~is_number[1:])
     first, last = ends[gaps], starts[gaps + 1] - 1
     filled = _IS_FILLER.take(points[[first, (first + last) // 2, last]], mode="clip").all(0)
     begins = np.ones(len(starts), bool)
     begins[gaps[filled & (last - first < 3)] + 1] = False
 
-    starts, ends = starts[begins], ends[np.roll(begins, -1)]
-    wanted = _any_within(doubtful | ~begins, np.flatnonzero(begins))
-    wanted &= _any_within(written.is_letter, starts)
-    return starts[wanted], ends[wanted]
+    firsts = np.flatnonzero(begins)
+    wanted = _count_within(doubtful | ~begins, firsts) > 0
+    wanted &= _count_within(~has_letter, firsts) < np.diff(firsts, append=len(starts))
+    return starts[begins][wanted], ends[np.roll(begins, -1)][wanted]
 
 
 def restore(model: np.ndarray, block: Block) -> Characters:
@@ -224,14 +228,16 @@ def restore(model: np.ndarray, block: Block) -> Characters:
     stretches, at = spread(starts, ends + 1)
     points, is_letter, is_leet = characters.points[at], written.is_letter[at], written.is_leet[at]
     in_gap = ~is_letter & ~is_leet & (at < ends[stretches])
-    doubled, letters = written.doubled[at], _LEET.take(points, 0, mode="clip")
+    in_run, letters = written.in_run[at], _LEET.take(points, 0, mode="clip")
+    is_mark = (points == ord("!")) | in_gap & (points != ord(" "))
+    after_single = in_gap & ~(written.is_letter[at - 2] | written.is_leet[at - 2])
 
     keeping = np.select(
-        [~is_leet, doubled, points == ord("!")], [0, _RUN_PRICE, _PUNCTUATION_PRICE], _SIGN_PRICE
+        [is_leet & in_run, is_mark, is_leet], [_RUN_PRICE, _PUNCTUATION_PRICE, _SIGN_PRICE]
     )
     dropping = np.select(
-        [written.in_run[at] | in_gap & np.roll(in_gap, 1), doubled, in_gap],
-        [_RUN_PRICE, _DOUBLING_PRICE, _GAP_PRICE],
+        [in_run | in_gap & np.roll(in_gap, 1), written.doubled[at], after_single, in_gap],
+        [_RUN_PRICE, _DOUBLING_PRICE, _SPACING_PRICE, _GAP_PRICE],
         np.inf,
     )
     readings = np.column_stack([points, np.full(len(at), _DROPPED), letters])

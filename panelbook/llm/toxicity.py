@@ -1,8 +1,9 @@
 """Scoring texts for toxicity after their obfuscation is undone.
 
-A few words make a long text toxic, so the score is a noisy OR: each *cue* in the restored text, a
-word or a word's beginning, makes it toxic with a chance of its own. Harmless words do not dilute
-that. Cues and chances are learned from labelled texts; no word list is built in.
+A few words make a long text toxic, so the score is a noisy OR. Each use of a *cue* in the restored
+text, a word or a word's beginning, adds the cue's *hazard*, and the text is harmless with the
+chance exp(-total hazard). Other words do not dilute that. Cues and hazards are learned from
+labelled texts; no word list is built in.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import WHITESPACE, Block, runs, spread, with_measures
+from panelbook.llm.blocks import WHITESPACE, Block, records, runs, spread, with_measures
 from panelbook.llm.deobfuscation import restore
 from panelbook.llm.seeded_order import sample_examples
 from panelbook.scratch import stage
@@ -22,85 +23,95 @@ from panelbook.scratch import stage
 TRAINING_BYTES = 32 << 20
 
 _STEM_LETTERS = range(3, 9)
+# From this many uses on, repeating a cue says nothing more about a text.
+_SATURATION = 3
 # The log-likelihood ratio, against being unrelated to the label, from which a cue is considered.
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 4.0
 # Each cue is taken to occur in this many more harmless texts, so that coincidences fade out.
 _DOUBT = 2.0
-_PASSES = 12
+_PASSES = 15
+_TELLING = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the cues with their chances, and the chance of a text without any.
+    """The character model, the cues with their hazards, and the hazard that every text has.
 
     A whole word ends in a space, which tells it from a beginning.
     """
 
     characters: np.ndarray
     cues: pa.Array
-    chances: np.ndarray
-    base_chance: float
+    hazards: np.ndarray
+    base_hazard: float
 
 
 def _find_cues(
     characters: np.ndarray, known: pa.Array | None, block: Block
-) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text and the number of a cue, among the ``known`` or among all."""
+) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """Each pair of a text and a cue in it, among the ``known`` or among all, and its uses."""
     letters = Block(restore(characters, block).texts(letters_only=True))
     starts, ends = runs(~WHITESPACE[letters.data])
     encoded = letters.pieces(starts, ends).dictionary_encode()
     words = pc.binary_join_element_wise(encoded.dictionary, "", " ")
-    forms = [words, *[pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LETTERS]]
-    known = pa.concat_arrays(forms).unique() if known is None else known
-    numbers = pc.index_in(pa.concat_arrays(forms), known).fill_null(-1).to_numpy()
-
-    by_word = numbers.reshape(len(forms), len(words)).T
+    lengths = pc.utf8_length(encoded.dictionary)
+    stems = [
+        pc.if_else(pc.less(lengths, length), None, pc.utf8_slice_codeunits(words, 0, length))
+        for length in _STEM_LETTERS
+    ]
+    forms = pa.concat_arrays([words, *stems])
+    known = forms.drop_null().unique() if known is None else known
+    numbers = pc.index_in(forms, known).fill_null(-1).to_numpy()
+
+    by_word = numbers.reshape(1 + len(stems), len(words)).T
     bounds = np.searchsorted(np.nonzero(by_word >= 0)[0], np.arange(len(words) + 1))
     used = encoded.indices.to_numpy()
     occurrences, at = spread(bounds[used], bounds[used + 1])
-    pairs = np.sort(letters.owners(starts)[occurrences] << 32 | by_word[by_word >= 0][at])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, known
+    pairs = letters.owners(starts)[occurrences] << 32 | by_word[by_word >= 0][at]
+    pairs, uses = np.unique(pairs, return_counts=True)
+    cues = pa.DictionaryArray.from_arrays(pairs & 0xFFFFFFFF, known)
+    return pairs >> 32, cues, np.minimum(uses, _SATURATION)
 
 
 def _cue_lists(characters: np.ndarray, block: Block) -> dict[str, pa.Array]:
-    owners, numbers, cues = _find_cues(characters, None, block)
-    return {"cues": block.list_per_text(owners, cues.take(numbers))}
+    owners, cues, uses = _find_cues(characters, None, block)
+    return {"cues": block.list_per_text(owners, records(cue=cues.dictionary_decode(), uses=uses))}
 
 
 def _candidates(described: DataFrame) -> DataFrame:
     """The cues that toxic texts hold clearly more often than their share of all cues explains."""
-    toxic, harmless = F.col("toxic"), F.col("harmless")
+    toxic, harmless, label = F.col("toxic"), F.col("harmless"), F.col("label")
     sizes = F.size("cues")
-    share = described.agg(F.try_divide(F.sum(sizes * F.col("label")), F.sum(sizes))).scalar()
+    share = described.agg(F.try_divide(F.sum(sizes * label), F.sum(sizes))).scalar()
     precision = toxic / (toxic + harmless)
     evidence = toxic * F.log(F.try_divide(precision, share)) + harmless * F.coalesce(
         F.log(F.try_divide(1 - precision, 1 - share)), F.lit(0)
     )
+    counts = {"toxic": F.sum(label), "harmless": F.sum(1 - label), "all_uses": F.sum("uses")}
     return (
-        described.select(F.explode("cues").alias("cue"), "label")
+        described.select(label, F.inline("cues"))
         .groupBy("cue")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
         .where((precision > share) & (evidence >= _MIN_EVIDENCE))
     )
 
 
-def fit_noisy_or(
-    texts: np.ndarray, cues: np.ndarray, seen: np.ndarray, toxic: int, total: int
+def fit_hazards(
+    texts: np.ndarray, cues: np.ndarray, uses: np.ndarray, all_uses: np.ndarray, labels: Row
 ) -> tuple[np.ndarray, float]:
-    """The chance of each cue and the base chance, by expectation maximisation.
+    """The hazard of each cue and the base hazard, by expectation maximisation.
 
-    ``texts`` and ``cues`` pair the ``toxic`` texts, among ``total``, with their cues. ``seen``
-    counts the texts of either label that hold each cue. Every pass lets each toxic text credit its
-    cues by their chances, so a cue that only accompanies stronger ones loses its own.
+    ``texts``, ``cues`` and ``uses`` describe the toxic texts. ``all_uses`` counts each cue in the
+    texts of either label, and ``labels`` the ``toxic`` and ``total`` texts. In every pass a toxic
+    text credits its cues by their hazards, so a cue that only accompanies stronger ones fades.
     """
-    chances = np.bincount(cues, minlength=len(seen)) / (seen + _DOUBT)
-    base = toxic / (total + _DOUBT)
+    hazards = np.bincount(cues, minlength=len(all_uses)) / (all_uses + _DOUBT)
+    base = labels.toxic / (labels.total + _DOUBT)
     for _ in range(_PASSES):
-        explained = 1 - (1 - base) * np.exp(np.bincount(texts, np.log1p(-chances)[cues], toxic))
-        chances = chances * np.bincount(cues, 1 / explained[texts], len(seen)) / (seen + _DOUBT)
-        base = base * np.sort(1 / explained).sum() / (total + _DOUBT)
-    return chances, float(base)
+        credit = -1 / np.expm1(-base - np.bincount(texts, hazards[cues] * uses, labels.toxic))
+        hazards *= np.bincount(cues, uses * credit[texts], len(all_uses)) / (all_uses + _DOUBT)
+        base *= credit.sum() / (labels.total + _DOUBT)
+    return hazards, float(base)
 
 
 def fit_toxicity(
@@ -119,46 +130,45 @@ def fit_toxicity(
     shared = examples.sparkSession.sparkContext.broadcast(characters)
     marked = examples.select((F.col(label).cast("int") > 0).cast("int").alias("label"), "text")
     sample = sample_examples(marked, "label", training_bytes, per_label=False)
-    described = with_measures(
-        sample, lambda: partial(_cue_lists, shared.value), "cues array<string>"
-    )
+    schema = "cues array<struct<cue: string, uses: long>>"
+    described = with_measures(sample, lambda: partial(_cue_lists, shared.value), schema)
     described = stage(described.select(F.xxhash64("text").alias("text"), "label", "cues"), "cues")
-    toxic, total = described.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    is_toxic = F.col("label") == 1
+    labels = described.agg(F.count_if(is_toxic).alias("toxic"), F.count("*").alias("total")).first()
     pairs = (
-        described.where(F.col("label") == 1)
-        .select("text", F.explode("cues").alias("cue"))
-        .join(_candidates(described), "cue")
-        .select("text", "cue", (F.col("toxic") + F.col("harmless")).alias("seen"))
+        described.where(is_toxic)
+        .select("text", F.inline("cues"))
+        .join(_candidates(described).select("cue", "all_uses"), "cue")
         .toArrow()
         .sort_by([("cue", "ascending"), ("text", "ascending")])
     )
     cues = pairs["cue"].combine_chunks().dictionary_encode()
     numbers = cues.indices.to_numpy()
-    seen = pairs["seen"].to_numpy()[np.unique(numbers, return_index=True)[1]]
+    all_uses = pairs["all_uses"].to_numpy()[np.unique(numbers, return_index=True)[1]]
     texts = np.unique(pairs["text"].to_numpy(), return_inverse=True)[1]
-    chances, base_chance = fit_noisy_or(texts, numbers, seen, toxic, total)
-    return ToxicityModel(characters, cues.dictionary, chances, base_chance)
+    hazards = fit_hazards(texts, numbers, pairs["uses"].to_numpy(), all_uses, labels)
+    return ToxicityModel(characters, cues.dictionary, *hazards)
 
 
 def _score(model: tuple, block: Block) -> dict[str, object]:
-    characters, cues, chances, base_chance = model
-    owners, numbers, _ = _find_cues(characters, cues, block)
-    harmless = np.exp(np.bincount(owners, np.log1p(-chances)[numbers], len(block)))
-    telling = chances[numbers] >= 0.1
+    characters, known, hazards, base_hazard = model
+    owners, cues, uses = _find_cues(characters, known, block)
+    added = hazards[cues.indices.to_numpy()] * uses
+    telling = added >= _TELLING
     return {
-        "score": 1 - (1 - base_chance) * harmless,
-        "cues": block.list_per_text(owners[telling], cues.take(numbers[telling])),
+        "score": -np.expm1(-base_hazard - np.bincount(owners, added, len(block))),
+        "cues": block.list_per_text(owners[telling], cues.filter(telling).dictionary_decode()),
     }
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Restore every whole text and add its ``score``, the chance from 0 to 1 that it is toxic.
 
-    Also adds the ``cues`` in it that have a chance of a tenth or more. Only the text matters, so
-    repeated rows get equal scores. A null or empty text gets the base chance. Columns with the
-    added names are replaced; no rows give no rows.
+    Also adds the ``cues`` that noticeably raise the score. Only the text matters, so repeated rows
+    get equal scores. A null or empty text has the base hazard alone. Columns with the added names
+    are replaced; no rows give no rows.
     """
-    parts = model.characters, model.cues, model.chances, model.base_chance
+    parts = model.characters, model.cues, model.hazards, model.base_hazard
     shared = docs.sparkSession.sparkContext.broadcast(parts)
     schema = "score double, cues array<string>"
     return with_measures(docs, lambda: partial(_score, shared.value), schema)
