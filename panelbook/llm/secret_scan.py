@@ -28,7 +28,7 @@ BASE_PATTERNS = {
 NOVEL = "novel"
 KINDS = (*BASE_PATTERNS, NOVEL)
 
-MIN_NOVELTY = 0.72
+MIN_NOVELTY = 0.9
 DICTIONARY_WORDS = 8192
 
 # What makes the string after it sensitive: a word for a credential, or the user part of a URL.
@@ -41,6 +41,8 @@ _ISSUED = r"AIza|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-"
 _STRING = r"[\w+/-]{12,}(?:\.[\w+/-]+)*=*"
 _LEAD_REACH = 48
 _CONTEXT_CHARS = 256
+# Zstandard seeks no matches in the last bytes of a block.
+_PADDING = bytes(64)
 
 _IS_LOWER = byte_set(range(ord("a"), ord("z") + 1))
 _IS_UPPER = byte_set(range(ord("A"), ord("Z") + 1))
@@ -113,8 +115,15 @@ def learn_identifiers(docs: DataFrame, words: int = DICTIONARY_WORDS) -> bytes:
 
 
 def _primed_compressor(identifiers: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        19, source_size=4 * _CONTEXT_CHARS, dict_size=len(identifiers), write_content_size=False
+    # These settings store unmatched bytes as they are. Entropy coding would set in only from some
+    # length on, and that jump would drown the few bytes to be measured.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=4,
+        hash_log=17,
+        window_log=20,
+        write_content_size=False,
     )
     primer = zstandard.ZstdCompressionDict(identifiers.rjust(8), zstandard.DICT_TYPE_RAWCONTENT)
     primer.precompute_compress(compression_params=settings)
@@ -124,12 +133,15 @@ def _primed_compressor(identifiers: bytes) -> zstandard.ZstdCompressor:
 def _novelty(compressor: zstandard.ZstdCompressor, context: str, candidate: str) -> float:
     """Bytes per character, in the cheaper of two spellings, since names come in every case."""
 
-    def added_bytes(known: str, new: str) -> int:
-        alone, joined = (len(compressor.compress(text.encode())) for text in (known, known + new))
-        return joined - alone
+    def size(known: str, new: str) -> int:
+        # In a block of its own, the candidate can refer to the context but not change its coding.
+        stream = compressor.compressobj()
+        stream.compress(known.encode())
+        stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return len(stream.compress(f" {new}".encode() + _PADDING) + stream.flush())
 
-    added = min(added_bytes(context, candidate), added_bytes(context.lower(), candidate.lower()))
-    return added / len(candidate)
+    spellings = (context, candidate), (context.lower(), candidate.lower())
+    return min(size(known, new) - size(known, "") for known, new in spellings) / len(candidate)
 
 
 def _findings(
