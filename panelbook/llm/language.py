@@ -116,7 +116,8 @@ def _code_lengths(grams: DataFrame) -> DataFrame:
         .groupBy("lang", F.col("context").alias("node"))
         .agg((-F.log2(escape)).alias("escape_bits"))
     )
-    coded = grams.select("lang", F.col("gram").alias("node"), (-F.log2("chance")).alias("byte_bits"))
+    byte_bits = (-F.log2("chance")).alias("byte_bits")
+    coded = grams.select("lang", F.col("gram").alias("node"), byte_bits)
     return coded.join(contexts, ["lang", "node"], "full")
 
 

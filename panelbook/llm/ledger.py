@@ -1,4 +1,4 @@
-"""Deciding about rows without moving their texts, and without trusting their ids or column names."""
+"""Deciding about rows without moving their texts or trusting their ids and column names."""
 
 from collections.abc import Callable
 

@@ -150,5 +150,5 @@ def drop_repetitive(
     ngram_limits: Mapping[int, float] = NGRAM_LIMITS,
     line_limit: float = LINE_LIMIT,
 ) -> DataFrame:
-    """The rows that :func:`judge_repetition` keeps, repeats included, with all columns unchanged."""
+    """The rows that :func:`judge_repetition` keeps, repeats included and unchanged."""
     return rows_where(docs, lambda texts: judge_repetition(texts, ngram_limits, line_limit), "kept")

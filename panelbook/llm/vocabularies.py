@@ -69,7 +69,8 @@ def _piece_encoder(content: bytes) -> Encoder:
 
     pieces = SentencePieceProcessor(model_proto=content)
     return lambda block: _from_offsets(
-        pieces.encode(text, out_type="offset_mapping")["offsets"] for text in block.texts.to_pylist()
+        pieces.encode(text, out_type="offset_mapping")["offsets"]
+        for text in block.texts.to_pylist()
     )
 
 

@@ -29,7 +29,8 @@ def prose(seed: int, words: int, letters: str = "bdfgklmnprst") -> str:
     draw = random.Random(seed)
 
     def word() -> str:
-        return "".join(draw.choice(letters) + draw.choice("aeiou") for _ in range(draw.randint(1, 4)))
+        syllables = range(draw.randint(1, 4))
+        return "".join(draw.choice(letters) + draw.choice("aeiou") for _ in syllables)
 
     return "".join(word() + draw.choice([" "] * 11 + [".\n"]) for _ in range(words)).strip()
 

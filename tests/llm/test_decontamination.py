@@ -51,7 +51,7 @@ def test_matches_equal_a_plain_search_in_one_pass_or_several(spark, max_windows)
 def test_spans_point_into_the_original_text(spark):
     question = "which of these eleven little words is the very last one"
     quoted = "WHICH of -- these eleven,\nlittle words is the very last"
-    texts = [f"😀 é {prose(1, 200_000)} ({quoted}) Größe 42!", "which of these eleven little", question[29:]]
+    texts = [f"😀 é {prose(1, 200_000)} ({quoted}) Größe 42!", question[:28], question[29:]]
     benchmark = table(spark, [(1, question, "größe 42")], "item_id long, q string, a string")
     found = by_id(find_contamination(documents(spark, texts), benchmark, fields=["q", "a"]))
     assert [texts[0][span.start : span.end] for span in found[0].spans] == [f"{quoted}) Größe 42"]

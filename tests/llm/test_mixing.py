@@ -33,7 +33,10 @@ SIZED = "doc_id long, lang string, source string, size long"
         # Only when a whole domain runs out does the other one grow.
         (Recipe(total_tokens=1400, max_epochs=1), [790, 10, 100, 500]),
         (Recipe(total_tokens=10**6, max_epochs=2), [2000, 20, 200, 1000]),
-        (Recipe(weights={"domain": {"web": 3}, "lang": {"de": 0}}, total_tokens=400), [270, 30, 0, 100]),
+        (
+            Recipe(weights={"domain": {"web": 3}, "lang": {"de": 0}}, total_tokens=400),
+            [270, 30, 0, 100],
+        ),
         (Recipe(weights={"source": {"shelf": 0}}, corpus_share=0.2), [131, 30, 161, 0]),
     ],
 )

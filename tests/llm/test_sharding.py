@@ -52,7 +52,8 @@ def test_only_the_seed_changes_the_deal(docs, sharded):
 
 
 def test_repeated_rows_and_rows_without_ids_each_get_a_slot(spark):
-    rows = [(1, "copy", "en", "web")] * 600 + [(None, f"own {at}", None, "web") for at in range(597)]
+    rows = [(1, "copy", "en", "web")] * 600
+    rows += [(None, f"own {at}", None, "web") for at in range(597)]
     rows += [(None, None, None, None), (1, "", "en", "web"), (2, "long " * 300_000, "en", "web")]
     shards = in_slots(assign_shards(table(spark, rows), 4))
     assert Counter(row[:4] for shard in shards for row in shard) == Counter(rows)
