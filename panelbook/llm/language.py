@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelbook.llm.blocks import Block, block_rows, with_measures
-from panelbook.llm.seeded_order import sample_examples
+from panelbook.llm.seeded_order import placed_texts, sample_examples
 from panelbook.scratch import stage
 
 UNDETERMINED = "und"
@@ -84,8 +84,8 @@ def fit_context_trees(
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {_MAX_ORDER}.")
-    named = examples.select(F.col("lang").cast("string").alias("lang"), "text")
-    sample = sample_examples(named, "lang", training_bytes, per_label=True)
+    labelled = placed_texts(examples, F.col("lang").cast("string").alias("label"))
+    sample = sample_examples(labelled, training_bytes, per_label=True)
     longest = sample.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
     gram, lead, count = F.col("gram"), F.col("lead"), F.col("count")
     leads = F.array(*[F.lit(1 << 8 * length).cast("long") for length in range(1, order + 2)])

@@ -79,8 +79,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, as learned from the labels that are not held out."""
     docs = _documents(spark, folder)
     labels = read_corpus_table(spark, folder, "labels").select("doc_id", "toxic")
-    examples = docs.join(labels.where(~_held_out()), "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(examples, fit_character_model(docs)))
+    model = fit_toxicity(docs, labels.where(~_held_out()), fit_character_model(docs))
+    scored = score_toxicity(docs, model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out(), "score", predicted)
 

@@ -48,29 +48,38 @@ def with_total_before(
     )
 
 
-def sample_examples(
-    examples: DataFrame, label: str, max_bytes: int, per_label: bool, seed: int = 0
-) -> DataFrame:
-    """A seeded sample of distinct ``label`` and ``text`` pairs on which to fit a classifier.
+def placed_texts(docs: DataFrame, *kept: str | Column, seed: int = 0) -> DataFrame:
+    """The texts that are not empty, with their ``bytes``, their ``place`` and ``kept`` columns.
+
+    Labels that are joined to these rows meet only the texts that :func:`sample_examples` picks.
+    """
+    texts = docs.select(*kept, whole_text().alias("text")).where(F.col("text") != "")
+    return texts.withColumns({"place": seeded_place(seed, "text"), "bytes": F.octet_length("text")})
+
+
+def sample_examples(examples: DataFrame, max_bytes: int, per_label: bool) -> DataFrame:
+    """Distinct ``label`` and ``text`` pairs on which to fit a classifier.
 
-    Whole texts are taken until ``max_bytes`` are reached, overall or, with ``per_label``, an equal
-    part of them for each label. Rows without a label or without text are no examples.
+    ``examples`` are :func:`placed_texts` with a ``label``; those where it is null are left out.
+    Whole texts are taken by their places until ``max_bytes`` are reached, overall or, with
+    ``per_label``, an equal part of them for each label.
     """
-    pairs = examples.select(F.col(label).alias("label"), whole_text().alias("text"))
-    placed = pairs.where(F.col("label").isNotNull() & (F.col("text") != "")).withColumns(
-        {
-            "pool": F.col("label") if per_label else F.lit("all"),
-            "place": seeded_place(seed, "text", "label"),
-        }
+    pooled = examples.dropna(subset=["label"]).withColumn(
+        "pool", F.col("label") if per_label else F.lit("all")
     )
-    sizes = placed.select("pool", "place", F.octet_length("text").alias("bytes")).distinct()
-    sizes = with_group_values(stage(sizes, "examples"), ["pool"], group_rows=F.count("*"))
+    sizes = stage(pooled.select("pool", "label", "place", "bytes").distinct(), "examples")
     part = max_bytes / max(sizes.select("pool").distinct().count(), 1)
+    sizes = with_group_values(sizes, ["pool"], group_rows=F.count("*"))
     last_places = (
-        with_total_before(sizes, "bytes_before", F.col("bytes"), ["pool"], ["bytes"])
+        with_total_before(sizes, "bytes_before", F.col("bytes"), ["pool"], ["bytes", "label"])
         .where(F.col("bytes_before") < part)
         .groupBy("pool")
         .agg(F.max("place").alias("last_place"))
     )
-    chosen = lookup(placed, stage(last_places, "sample"), ["pool"])
-    return chosen.where(F.col("place") <= F.col("last_place")).select("label", "text").distinct()
+    last_places, place = stage(last_places, "sample"), F.col("place")
+    # As a literal, the highest of them filters the scan itself, before any join.
+    highest = last_places.agg(F.max("last_place")).first()[0]
+    chosen = pooled.where(place <= F.lit(highest))
+    if per_label:
+        chosen = lookup(chosen, last_places, ["pool"]).where(place <= F.col("last_place"))
+    return chosen.select("label", "text").distinct()

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from panelbook.llm.blocks import WHITESPACE, Block, records, runs, spread, with_measures
 from panelbook.llm.deobfuscation import restore
-from panelbook.llm.seeded_order import sample_examples
+from panelbook.llm.seeded_order import placed_texts, sample_examples
+from panelbook.operators.joins import lookup
 from panelbook.scratch import stage
 
 TRAINING_BYTES = 32 << 20
@@ -115,21 +116,19 @@ def fit_hazards(
 
 
 def fit_toxicity(
-    examples: DataFrame,
-    characters: np.ndarray,
-    label: str = "toxic",
-    training_bytes: int = TRAINING_BYTES,
+    docs: DataFrame, labels: DataFrame, characters: np.ndarray, training_bytes: int = TRAINING_BYTES
 ) -> ToxicityModel:
-    """Learn cues from the restored ``text`` of examples whose ``label`` is 1 (toxic) or 0.
+    """Learn cues from the restored texts that ``labels`` mark by ``doc_id`` as ``toxic`` 1 or 0.
 
     ``characters`` is the model of :func:`~panelbook.llm.deobfuscation.fit_character_model`. The fit
     uses a seeded sample of whole texts that overshoots ``training_bytes`` by at most one text,
     which bounds the model too. Repeated examples count once, and those without a label or a text
     not at all. Without toxic examples every score is 0.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(characters)
-    marked = examples.select((F.col(label).cast("int") > 0).cast("int").alias("label"), "text")
-    sample = sample_examples(marked, "label", training_bytes, per_label=False)
+    shared = docs.sparkSession.sparkContext.broadcast(characters)
+    marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
+    labelled = lookup(placed_texts(docs, "doc_id"), marks.distinct(), ["doc_id"])
+    sample = sample_examples(labelled, training_bytes, per_label=False)
     schema = "cues array<struct<cue: string, uses: long>>"
     described = with_measures(sample, lambda: partial(_cue_lists, shared.value), schema)
     described = stage(described.select(F.xxhash64("text").alias("text"), "label", "cues"), "cues")

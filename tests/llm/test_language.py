@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelbook.llm.language import fit_context_trees, identify_languages
 from panelbook.llm.queries import language_predictions
-from panelbook.llm.seeded_order import sample_examples
+from panelbook.llm.seeded_order import placed_texts, sample_examples
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clutter
 
@@ -78,9 +78,9 @@ def test_a_tie_goes_to_the_first_name_and_no_model_decides_nothing(spark):
 
 def test_the_training_sample_is_bounded_even_and_reproducible(spark):
     rows = [(at, f"{at:0100d}", "rare" if at < 30 else "common", None) for at in range(900)]
-    docs = table(spark, rows * 2)
+    docs = placed_texts(table(spark, rows * 2), F.col("lang").alias("label"))
     first, second = (
-        sorted(rows_of(sample_examples(given, "lang", 4050, per_label=True)))
+        sorted(rows_of(sample_examples(given, 4050, per_label=True)))
         for given in (docs, docs.repartition(7))
     )
     assert first == second

@@ -34,14 +34,15 @@ def examples(spark):
         insult = INSULTS[number % 3] if number % 5 == 0 else ""
         return f"{prose(number, 40)} {insult} {prose(-number, 10)}"
 
-    rows = [(text(number), int(number % 5 == 0)) for number in range(1, 601)]
-    return table(spark, [*rows, (None, 1), ("", 1), ("bako", None)], "text string, toxic int")
+    rows = [(number, text(number), int(number % 5 == 0)) for number in range(1, 601)]
+    rows += [rows[0], (-1, None, 1), (-2, "", 1), (-3, "bako", None), (None, "tisu", 1)]
+    return table(spark, rows, "doc_id long, text string, toxic int")
 
 
 @pytest.fixture(scope="module")
 def model(examples):
     cluttered = with_clutter(examples, "label", "cues", "gram")
-    return fit_toxicity(cluttered, fit_character_model(cluttered))
+    return fit_toxicity(cluttered, cluttered, fit_character_model(cluttered))
 
 
 def test_the_character_model_gives_proper_distributions(model):
@@ -103,7 +104,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 def test_without_examples_nothing_is_toxic(spark, examples):
     nothing = examples.limit(0)
-    untrained = fit_toxicity(nothing, fit_character_model(nothing))
+    untrained = fit_toxicity(nothing, nothing, fit_character_model(nothing))
     assert rows_of(score_toxicity(documents(spark, ["sl0bw1t"]), untrained), "score") == [(0.0,)]
 
 
