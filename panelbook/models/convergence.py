@@ -1,23 +1,17 @@
 """Whether poorer countries catch up with richer ones."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.functions.numeric import clamp, defined
+from panelbook.functions.numeric import defined
 from panelbook.functions.panel import value_where
 from panelbook.functions.text import or_empty
-from panelbook.models import log_t
-from panelbook.models.profiles import standardize
+from panelbook.indicators import YearRange
+from panelbook.models.clubs import find_clubs
+from panelbook.models.log_t import MIN_YEARS
 from panelbook.models.trends import figures_by_year, log_path, smoothed
 from panelbook.operators.joins import with_group_values
 from panelbook.scratch import stage
-from panelbook.sources.tables import small_table
-
-_MIN_COVERAGE = 2 / 3
-# The grid of similar paths spans this many standard deviations to either side.
-_GRID_REACH = 3.0
-_CLUBS = "cell bigint, club_id int, club_size bigint, speed double, t_statistic double"
 
 
 def growth_on_initial_level(rows: DataFrame, min_countries: int = 3) -> DataFrame:
@@ -49,65 +43,36 @@ def growth_on_initial_level(rows: DataFrame, min_countries: int = 3) -> DataFram
     )
 
 
-def _with_cell(paths: DataFrame, grid: int) -> DataFrame:
-    """Place each path in one of ``grid`` by ``grid`` cells by its final level and its growth."""
-
-    def band(name: str) -> Column:
-        return clamp(F.floor((F.col(name) + _GRID_REACH) / (2 * _GRID_REACH) * grid), 0, grid - 1)
+def _common_years(series: DataFrame) -> YearRange:
+    """The span of the years that have at least half as many figures as the best reported one."""
+    counts = dict(series.select(F.explode(F.map_keys("figures"))).groupBy("col").count().collect())
+    common = [year for year, count in counts.items() if 2 * count >= max(counts.values())] or [0]
+    return YearRange(min(*common, max(common) - MIN_YEARS + 1), max(common))
 
-    final = F.element_at("path", -1)
-    shapes = paths.withColumns({"level": final, "growth": final - F.element_at("path", 1)})
-    cell = band("level") * grid + band("growth")
-    return standardize(shapes, "level", "growth").select("country_code", "path", cell.alias("cell"))
 
-
-def _clubs_of_cells(paths: DataFrame, years: int) -> list[tuple]:
-    """Aggregate the moments of each cell, form clubs of cells, and list every member cell."""
-    level = F.col("level")
-    moments = (
-        paths.select("cell", F.posexplode("path").alias("step", "level"))
-        .groupBy("cell", "step")
-        .agg(F.count(level), F.sum(level), F.sum(level * level))
-        .toArrow()
-        .sort_by([("cell", "ascending"), ("step", "ascending")])
-    )
-    cells = moments["cell"].to_pylist()[::years]
-    by_cell = np.column_stack(moments.columns[2:]).reshape(len(cells), years, 3)
-    members = []
-    for club_id, club in enumerate(log_t.find_clubs(by_cell), start=1):
-        total = by_cell[club].sum(axis=0)
-        slope, t_statistic = log_t.regress(total)
-        summary = (club_id, int(log_t.countries(total)), float(slope) / 2, float(t_statistic))
-        members += [(cells[index], *summary) for index in club]
-    return members
-
-
-def convergence_clubs(rows: DataFrame, grid: int = 32) -> DataFrame:
+def convergence_clubs(rows: DataFrame) -> DataFrame:
     """Sort countries into clubs whose paths converge, numbered from the richest down.
 
-    ``rows`` are the positive figures of one indicator. Spark smooths every country's path and sums
-    similar paths into at most ``grid`` squared cells. Clubs are then grown from whole cells, whose
-    sums give the exact test statistic of their member countries.
+    ``rows`` are the positive figures of one indicator. Every country with six figures or more is
+    tested. Its path is the smooth trend of all its logarithms, taken over the commonly reported
+    years, so that a stray year in one series changes nothing for the others.
 
     ``status`` is ``member``, ``divergent`` or ``too_few_years``. Members carry their club's size,
     its ``speed`` of convergence and the ``t_statistic`` of its test.
     """
-    first, last = rows.agg(F.min("year"), F.max("year")).fillna(0).first()
-    years = last - first + 1
-    needed = max(_MIN_COVERAGE * years, log_t.MIN_YEARS)
-    path = smoothed(log_path(F.sequence(F.lit(first), F.lit(last)).cast("array<bigint>")))
-    covered = figures_by_year(rows).where(F.size("figures") >= needed)
-    paths = _with_cell(stage(covered.select("country_code", path.alias("path")), "paths"), grid)
-
-    clubs = small_table(rows.sparkSession, _clubs_of_cells(paths, years), _CLUBS)
-    placed = paths.select("country_code", "cell").join(clubs, "cell", "left")
+    series = stage(figures_by_year(rows), "series")
+    is_tested, own_years = F.size("figures") >= MIN_YEARS, F.map_keys("figures")
+    first, last = _common_years(series.where(is_tested))
+    start = F.least(F.array_min(own_years), F.lit(first))
+    trend = smoothed(log_path(F.sequence(start, F.greatest(F.array_max(own_years), F.lit(last)))))
+    path = F.slice(trend, (first - start + 1).cast("int"), last - first + 1).alias("path")
+    members = find_clubs(stage(series.where(is_tested).select("country_code", path), "paths"))
     status = (
-        F.when(F.col("cell").isNull(), "too_few_years")
+        F.when(~is_tested, "too_few_years")
         .when(F.col("club_id").isNull(), "divergent")
         .otherwise("member")
     )
-    countries = rows.select("country_code").distinct()
-    return countries.join(placed, "country_code", "left").select(
+    return series.join(members, "country_code", "left").select(
         "country_code",
         status.alias("status"),
         "club_id",

@@ -1,4 +1,4 @@
-"""The log-t convergence test and club search of Phillips and Sul (2007), on summed paths.
+"""The log-t convergence test of Phillips and Sul (2007), on summed paths.
 
 *Moments* are arrays whose last two axes are the year and (count, sum, sum of squares) over a set
 of countries. They add up, so any union of sets can be tested without seeing its countries.
@@ -14,9 +14,9 @@ _TRIMMING = 0.3
 _NO_DISPERSION = 1e-14
 
 
-def countries(moments: np.ndarray) -> np.ndarray:
-    """The number of countries behind each set of moments."""
-    return moments[..., 0, 0]
+def moments_of(paths: np.ndarray) -> np.ndarray:
+    """The moments of single countries, from one path per row."""
+    return np.stack([np.ones_like(paths), paths, paths**2], axis=-1)
 
 
 def regress(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,44 +41,6 @@ def regress(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(identical, np.nan, slope), np.where(identical, np.inf, slope / error)
 
 
-def _t(moments: np.ndarray) -> np.ndarray:
-    return regress(moments)[1]
-
-
-def _core_size(moments: np.ndarray) -> int:
-    """How many leading cells converge most clearly; 0 if the first converges with no follower."""
-    prefixes = moments.cumsum(axis=0)
-    statistics = _t(prefixes)
-    unbroken = np.logical_and.accumulate(statistics > CRITICAL_T) & (countries(prefixes) > 1)
-    return int(np.argmax(np.where(unbroken, statistics, -np.inf))) + 1 if unbroken.any() else 0
-
-
-def _grow(moments: np.ndarray, core: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Add the cells that converge with the core, best first, as far as the whole club passes."""
-    base = moments[core].sum(axis=0)
-    fit = _t(base + moments[others])
-    candidates = others[np.argsort(-fit, kind="stable")][: np.count_nonzero(fit > 0)]
-    passing = np.flatnonzero(_t(base + moments[candidates].cumsum(axis=0)) > CRITICAL_T)
-    return np.concatenate([core, candidates[: passing.max(initial=-1) + 1]])
-
-
-def find_clubs(moments: np.ndarray) -> list[np.ndarray]:
-    """Partition cells into converging clubs, richest core first. Divergent cells are in none."""
-
-    def converges(cells: np.ndarray) -> bool:
-        total = moments[cells].sum(axis=0)
-        return bool(countries(total) > 1 and _t(total) > CRITICAL_T)
-
-    clubs: list[np.ndarray] = []
-    remaining = np.argsort(-moments[:, -1, 1] / countries(moments), kind="stable")
-    while len(remaining):
-        size = len(remaining) if converges(remaining) else _core_size(moments[remaining])
-        if size == 0:
-            remaining = remaining[1:]
-            continue
-        club = _grow(moments, remaining[:size], remaining[size:])
-        remaining = remaining[~np.isin(remaining, club)]
-        while clubs and converges(np.concatenate([clubs[-1], club])):
-            club = np.concatenate([clubs.pop(), club])
-        clubs.append(club)
-    return clubs
+def statistic(moments: np.ndarray) -> np.ndarray:
+    """The t statistic alone. Where it is undefined, convergence counts as rejected."""
+    return np.fmax(regress(moments)[1], -np.inf)

@@ -9,7 +9,6 @@ from panelbook.schemas import SERIES
 
 # The customary smoothing weight of the Hodrick-Prescott filter for yearly figures.
 YEARLY_SMOOTHING = 100.0
-_MATRIX_CELLS_PER_SOLVE = 2**22
 
 
 def linear_forecast(rows: DataFrame, horizon: int = 3, min_observations: int = 5) -> DataFrame:
@@ -35,11 +34,29 @@ def linear_forecast(rows: DataFrame, horizon: int = 3, min_observations: int = 5
 
 
 def _solve_filter(series: np.ndarray, smoothing: float) -> np.ndarray:
-    """The trends of equally long series, one per row, in which NaN marks a gap."""
-    identity = np.eye(series.shape[1])
-    curvature = np.diff(identity, n=2, axis=0)
-    systems = smoothing * curvature.T @ curvature + ~np.isnan(series)[:, :, None] * identity
-    return np.linalg.solve(systems, np.nan_to_num(series)[:, :, None])[:, :, 0]
+    """The trends of equally long series, one per row, in which NaN marks a gap.
+
+    The symmetric system has five diagonals, so elimination takes time and memory in proportion to
+    the years. Extended precision carries it over very long gaps.
+    """
+    years = series.shape[1]
+    # Two extra rows that belong to no year spare the loops their special cases.
+    diagonal, beside, outer, trend = np.zeros((4, years + 2, len(series)), np.longdouble)
+    diagonal[:years], trend[:years] = ~np.isnan(series.T), np.nan_to_num(series.T)
+    # Each inner year adds the square of the second difference (1, -2, 1).
+    for band, weights in ((diagonal, (1, 4, 1)), (beside, (-2, -2)), (outer, (1,))):
+        for shift, weight in enumerate(weights):
+            band[shift : shift + years - 2] += smoothing * weight
+    for at in range(years):
+        near, far = beside[at] / diagonal[at], outer[at] / diagonal[at]
+        diagonal[at + 1] -= near * beside[at]
+        beside[at + 1] -= near * outer[at]
+        diagonal[at + 2] -= far * outer[at]
+        trend[at + 1 : at + 3] -= [near * trend[at], far * trend[at]]
+    for at in reversed(range(years)):
+        trend[at] -= beside[at] * trend[at + 1] + outer[at] * trend[at + 2]
+        trend[at] /= diagonal[at]
+    return trend[:years].T
 
 
 def smoothed(series: Column, smoothing: float = YEARLY_SMOOTHING) -> Column:
@@ -52,8 +69,7 @@ def smoothed(series: Column, smoothing: float = YEARLY_SMOOTHING) -> Column:
         trends = np.empty_like(figures)
         for length in np.unique(lengths).tolist():
             cells = offsets[:-1][lengths == length, None] + np.arange(length)
-            for part in np.array_split(cells, cells.size * length // _MATRIX_CELLS_PER_SOLVE + 1):
-                trends[part] = _solve_filter(figures[part], smoothing)
+            trends[cells] = _solve_filter(figures[cells], smoothing)
         return pa.ListArray.from_arrays(offsets, trends)
 
     return F.arrow_udf(smooth_batch, "array<double>")(series)

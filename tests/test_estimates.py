@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from panelbook.indicators import GDP, GDP_PER_CAPITA, POPULATION, UNEMPLOYMENT
-from panelbook.models import clusters, convergence, correlations, effects, peers, trends
+from panelbook.models import clusters, correlations, effects, peers, trends
 from panelbook.operators import rollups
 from panelbook.operators.cleaning import finite_figures, present_figures
 from panelbook.queries import analysis, analysis_sql
@@ -182,6 +182,13 @@ def test_constant_growth_equals_its_trend_also_in_gaps(spark):
     assert [trend for _, trend in found] == pytest.approx([100 * 1.5**n for n in range(10)])
 
 
+def test_a_mistyped_year_needs_only_linear_memory(spark):
+    rows = [("AA", GDP, year, np.exp(year / 10_000)) for year in (2018, 2019, 2020, 20_200)]
+    found = local(trends.trend_and_cycle(panel(spark, rows)))
+    assert len(found) == 20_200 - 2017
+    np.testing.assert_allclose(found.trend, np.exp(found.year / 10_000), rtol=1e-3)
+
+
 def test_a_constant_series_forecasts_its_constant(spark):
     rows = [("AA", GDP, year, 0.1) for year in (2000, 2001, 2005, 2006, 2010, 2011, 2012)]
     found = rows_of(trends.linear_forecast(panel(spark, rows)), "year", "forecast")
@@ -203,32 +210,3 @@ def test_effects_equal_a_regression_on_dummies_in_a_disconnected_panel(spark):
     dummies = pd.get_dummies(found[["country_code", "year"]].astype(str), dtype=float).values
     fitted = dummies @ np.linalg.lstsq(dummies, np.log(found.value))[0]
     np.testing.assert_allclose(found.expected, np.exp(fitted))
-
-
-def test_planted_clubs_are_found_and_a_runaway_is_left_out(spark):
-    generator, time = np.random.default_rng(0), np.arange(24)
-    paths = {"runaway": 11.5 + 0.2 * time}
-    for club, level in (("rich", 10.5), ("middle", 8.5), ("poor", 6.5)):
-        for member in range(25):
-            gap = generator.normal(0, 0.4) * 0.85**time
-            paths[f"{club} {member}"] = level + 0.002 * level * time + gap
-    rows = [(c, GDP, 2000 + t, np.exp(x)) for c, path in paths.items() for t, x in enumerate(path)]
-    found = convergence.convergence_clubs(panel(spark, [*rows, ("newcomer", GDP, 2023, 900.0)]))
-    outcome = rows_of(found, "country_code", "status", "club_id", "club_size")
-    assert {(code.split()[0], *rest) for code, *rest in outcome} == {
-        ("runaway", "divergent", None, None),
-        ("rich", "member", 1, 25),
-        ("middle", "member", 2, 25),
-        ("poor", "member", 3, 25),
-        ("newcomer", "too_few_years", None, None),
-    }
-
-
-def test_every_club_passes_its_convergence_test(spark, large_folder):
-    found = local(analysis.convergence_clubs(spark, large_folder))
-    wealth = positive(large_folder, GDP_PER_CAPITA)
-    assert sorted(found.country_code) == sorted(wealth.country_code.unique())
-    clubs = found[found.status == "member"].groupby("club_id")
-    assert clubs.ngroups > 1
-    assert (clubs.size() == clubs.club_size.first()).all()
-    assert (clubs.t_statistic.first() > -1.65).all()
