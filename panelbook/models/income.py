@@ -1,22 +1,25 @@
 """Learning income groups from indicator values."""
 
-from collections.abc import Mapping
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelbook.functions.panel import is_indicator
 from panelbook.indicators import GDP_PER_CAPITA
-from panelbook.models.profiles import standardize
 from panelbook.operators.cleaning import finite_figures
 from panelbook.operators.descriptions import descriptions
+from panelbook.operators.joins import lookup, with_group_values
 from panelbook.operators.picking import first_per_key
+from panelbook.schemas import SERIES
 from panelbook.scratch import stage
 
 INCOME_GROUPS = ("Low income", "Lower middle income", "Upper middle income", "High income")
 
+# The first features are GDP per capita and its absence. All other indicators share those behind.
+_WEALTH, _LACKS_WEALTH, _FIRST_SHARED = range(3)
+
 
 def _roles(panel: DataFrame, test_every: int) -> DataFrame:
     described = descriptions(panel, "country_code", ["income_level"])
@@ -27,43 +30,53 @@ def _roles(panel: DataFrame, test_every: int) -> DataFrame:
     return first.select("country_code", "income_level", role.alias("role"))
 
 
-def _most_reported(figures: DataFrame, count: int) -> list[str]:
-    sizes = figures.groupBy("indicator_code").count().orderBy(F.desc("count"), "indicator_code")
-    return [size.indicator_code for size in sizes.head(count)]
+def _latest_scores(figures: DataFrame) -> DataFrame:
+    """Each series' latest figure on a log-like scale, standardized within its indicator."""
+    levels = figures.groupBy(*SERIES).agg(F.asinh(F.max_by("value", "year")).alias("level"))
+    spread = F.when(F.min("level") < F.max("level"), F.stddev_pop("level"))
+    compared = with_group_values(
+        stage(levels, "levels"), ["indicator_code"], mean=F.avg("level"), spread=spread
+    )
+    score = F.coalesce((F.col("level") - F.col("mean")) / F.col("spread"), F.lit(0.0))
+    return compared.select(*SERIES, score.alias("score"))
 
 
-def _latest_levels(figures: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Each country's latest figure of some indicators, on a log-like scale that allows any sign."""
-    levels = [
-        F.asinh(F.max_by("value", F.when(is_indicator(code), F.col("year")))).alias(name)
-        for code, name in columns.items()
-    ]
-    return figures.where(is_indicator(*columns)).groupBy("country_code").agg(*levels)
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """MLlib's vector of sorted ``slot`` and ``score`` pairs. Only a reader can make one in SQL."""
+    fields = {"type": 0, "size": size, "indices": entries.slot, "values": entries.score}
+    vector = F.struct(*[F.lit(field).alias(name) for name, field in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
-def _with_features(countries: DataFrame, figures: DataFrame, stand_ins: int) -> DataFrame:
+def _with_features(countries: DataFrame, figures: DataFrame, slots: int) -> DataFrame:
     """GDP per capita all but decides the group, so other indicators count only in its absence."""
-    others = _most_reported(figures.where(~is_indicator(GDP_PER_CAPITA)), stand_ins)
-    columns = {code: f"stand_in_{place}" for place, code in enumerate(others)}
-    levels = _latest_levels(figures, {GDP_PER_CAPITA: "wealth", **columns})
-    described = countries.join(levels, "country_code", "left").withColumn(
-        "lacks_wealth", F.col("wealth").isNull().cast("double")
+    scores, code = _latest_scores(figures), F.col("country_code")
+    wealth = scores.where(is_indicator(GDP_PER_CAPITA))
+    lacking = countries.select(code).join(wealth, "country_code", "left_anti")
+    shared_slot = _FIRST_SHARED + F.pmod(F.hash("indicator_code"), F.lit(slots))
+    entries = F.sort_array(F.collect_list(F.struct("slot", "score")))
+    features = (
+        wealth.select(code, F.lit(_WEALTH).alias("slot"), "score")
+        .union(lacking.select(code, F.lit(_LACKS_WEALTH), F.lit(1.0)))
+        .union(lookup(scores, lacking, ["country_code"]).select(code, shared_slot, "score"))
+        .groupBy(code, "slot")
+        .agg(F.sum("score").alias("score"))
+        .groupBy(code)
+        .agg(_sparse_vector(_FIRST_SHARED + slots, entries).alias("features"))
     )
-    in_absence = [F.col(name) * F.col("lacks_wealth") for name in columns.values()]
-    features = array_to_vector(F.array("wealth", "lacks_wealth", *in_absence))
-    standardized = standardize(stage(described, "countries"), "wealth", *columns.values())
-    return stage(standardized.select(*countries.columns, features.alias("features")), "features")
+    return stage(countries.join(features, "country_code"), "features")
 
 
-def classify_income(panel: DataFrame, test_every: int = 5, stand_ins: int = 12) -> DataFrame:
+def classify_income(panel: DataFrame, test_every: int = 5, slots: int = 4096) -> DataFrame:
     """Predict an income group for every country by multinomial logistic regression.
 
-    It learns from GDP per capita and the ``stand_ins`` most widely reported other indicators.
+    It learns from GDP per capita and all other indicators, which are hashed into ``slots``.
     Countries in none of the four groups have the ``role`` ``unlabelled``. Of the others, those
     whose first ``row_no`` is divisible by ``test_every`` are held out as ``test``, and the rest
     ``train``. Without any training country, nothing is predicted.
     """
-    countries = _with_features(_roles(panel, test_every), finite_figures(panel), stand_ins)
+    roles = stage(_roles(panel, test_every), "roles")
+    countries = _with_features(roles, finite_figures(panel), slots)
     training = countries.where(F.col("role") == "train")
     seen = sorted(training.agg(F.collect_set("income_level")).first()[0])
     groups = F.lit(seen).cast("array<string>")

@@ -89,6 +89,17 @@ def test_test_labels_do_not_reach_the_classifier(spark, small_folder):
     assert_same_rows(rows_of(after, "country_code", "predicted"), before.values[:, [0, 3]])
 
 
+def test_even_a_rarely_reported_indicator_helps_to_classify(spark):
+    groups = ["Low income", "High income"]
+    rows = [
+        figure(f"C{number}", "RARE", 2020, 10.0 ** (number % 2), income_level=groups[number % 2])
+        for number in range(40)
+    ]
+    rows += [figure(f"C{at}", f"I{code}", 2020, 1.0) for at in range(41) for code in range(20)]
+    found = local(income.classify_income(panel(spark, rows))).query("role == 'test'")
+    assert len(found) >= 8 and (found.predicted == found.income_level).all()
+
+
 @pytest.mark.parametrize(("label", "expected"), [("Low income", "Low income"), ("Other", None)])
 def test_classifying_with_one_training_label_or_none(spark, label, expected):
     rows = [
