@@ -7,11 +7,13 @@ part of a fetch would look like countries without data.
 """
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelbook.functions.numeric import parse_whole
+from panelbook.operators.cleaning import with_parsed
 from panelbook.operators.joins import lookup
 from panelbook.operators.ordering import number_rows
 from panelbook.scratch import stage
@@ -45,50 +47,90 @@ def is_indicator_page() -> Column:
     return F.col("endpoint").startswith(INDICATOR_ENDPOINT)
 
 
+def _elements() -> Column:
+    """The elements of a body as text, from one strict parse. Null unless the response is good.
+
+    A valid body that is no array counts as its own only element.
+    """
+    # Spark's JSON readers stop after the first value and hide errors as nulls. A marker that no
+    # body can know comes second only if the whole body was exactly one value.
+    marker, is_array = uuid4().hex, F.col("body").rlike(r"\A\s*\[")
+    as_array = F.when(is_array, F.col("body")).otherwise(F.format_string("[%s]", "body"))
+    marked = F.concat(F.lit("["), as_array, F.lit(f',["{marker}"]]'))
+
+    def checked(values: Column) -> Column:
+        elements = F.get(values, 0)
+        is_whole = (F.get(values, 1) == F.lit([marker])) & (is_array | (F.size(elements) == 1))
+        return F.when(is_whole, elements)
+
+    parsed = F.array(F.from_json(marked, "array<array<string>>", _STRICT_JSON))
+    is_answered = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    return F.when(is_answered, F.get(F.transform(parsed, checked), 0))
+
+
 def is_success() -> Column:
     """Whether a response has status 200 and a body of valid JSON. Never null."""
-    # Spark's JSON readers stop after the first value and hide errors as nulls. A marker behind the
-    # body is reached only if the whole body parsed. What could trail it unnoticed inside an object
-    # cannot inside an array.
-    marked = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"parsed":true}'))
-    parsed = F.from_json(marked, "parsed boolean", _STRICT_JSON)["parsed"]
-    is_one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    return F.coalesce((F.col("http_status") == 200) & parsed & is_one_value, F.lit(False))
+    return _elements().isNotNull()
+
+
+def failure_reason() -> Column:
+    """Why a response that is no success failed."""
+    return (
+        F.when(F.col("http_status").isNull(), "no_answer")
+        .when(F.col("http_status") != 200, "error_status")
+        .otherwise("invalid_json")
+    )
 
 
 def _has_records() -> Column:
     """Whether the second element of a valid body is an array with something in it."""
-    return F.get_json_object("body", "$[1][0]").isNotNull()
+    usual_beginning = F.col("body").rlike(rf"{_FLAT_META}\[\s*+[^\]]")
+    return usual_beginning | F.get_json_object("body", "$[1][0]").isNotNull()
+
+
+def _records_text() -> Column:
+    """Text that starts with the records array of a valid body; null if it has no records."""
+    # Meta and records differ in type, so no schema fits the whole body. Cutting off a flat meta
+    # object saves a parse; any other body is taken apart by the JSON reader first.
+    after_meta = F.get(F.split("body", _FLAT_META, 2), 1)
+    return F.coalesce(after_meta, F.when(_has_records(), F.get_json_object("body", "$[1]")))
+
+
+def record_count() -> Column:
+    """The number of records in a valid body."""
+    return F.coalesce(F.json_array_length(_records_text()), F.lit(0)).cast("bigint")
 
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
-    """Replace each body with what the paging rules need to know about it.
+    """Replace each body with what the paging rules need to know, parsing a usual one once.
 
     ``declared_pages`` is null unless the response is a good first page with a readable count.
     """
-    declares = F.col("ok") & (F.col("page_no") == 1) & (F.json_array_length("body") >= 2)
-    count = parse_whole(F.get_json_object("body", "$[0].pages"))
-    return responses.withColumn("ok", is_success()).select(
+    elements, ok = F.col("elements"), F.col("elements").isNotNull()
+    declares = (F.col("page_no") == 1) & (F.size(elements) >= 2)
+    count = parse_whole(F.get_json_object(F.get(elements, 0), "$.pages"))
+    return with_parsed(responses, elements=_elements()).select(
         "response_id",
         *PAGE,
         "endpoint",
-        "ok",
+        ok.alias("ok"),
         F.when(declares, count).alias("declared_pages"),
-        _has_records().alias("has_records"),
+        (ok & _has_records()).alias("has_records"),
     )
 
 
-def explode_records(responses: DataFrame, chosen: DataFrame, record_schema: str) -> DataFrame:
-    """The records of the good responses whose ``response_id`` is ``chosen``, numbered per page."""
-    # JSON compresses so well that a scan packs far too much decoding into one task. A shuffled join
-    # spreads the pages evenly, and a hash join does so without sorting them.
-    pages = responses.join(chosen.hint("shuffle_hash"), "response_id")
+def pulls_with(responses: DataFrame, pages: Column) -> DataFrame:
+    """All responses of the pulls that have one of some ``pages``, found without any body."""
+    return responses.join(responses.where(pages).select("pull_id"), "pull_id", "left_semi")
 
-    # Meta and records differ in type, so no schema fits the whole body. Cutting off a flat meta
-    # object saves a parse; any other body is taken apart by the JSON reader first.
-    after_meta = F.get(F.split("body", _FLAT_META, 2), 1)
-    text = F.coalesce(after_meta, F.when(_has_records(), F.get_json_object("body", "$[1]")))
 
+def explode_records(responses: DataFrame, chosen: DataFrame, record_schema: str) -> DataFrame:
+    """The records of the good responses whose ``response_id`` is ``chosen``, numbered per page.
+
+    While the ids are few enough to broadcast, bodies are decoded where they are read. JSON
+    compresses well, so a low ``spark.sql.files.maxPartitionBytes`` spreads that work best.
+    """
+    pages, text = responses.join(chosen, "response_id"), _records_text()
     all_at_once = F.from_json(text, f"array<struct<{record_schema}>>")
     # One element that is no object fails the whole array; such pages are read record by record.
     one_by_one = F.transform(

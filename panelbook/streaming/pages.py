@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from panelbook import schemas
 from panelbook.operators.catalog import flatten_observations
 from panelbook.operators.cleaning import coerce_figures
-from panelbook.sources.pages import PAGE, RECORD, explode_records, is_indicator_page, is_success
+from panelbook.sources.pages import (
+    PAGE,
+    RECORD,
+    explode_records,
+    failure_reason,
+    is_indicator_page,
+    is_success,
+)
 from panelbook.streaming.job import StreamJob
 from panelbook.streaming.tables import AppendTable, UpsertTable
 
@@ -37,12 +44,7 @@ class PageIngest(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch. Its rows are written before the pages point to them."""
-        reason = (
-            F.when(F.col("http_status").isNull(), "no_answer")
-            .when(F.col("http_status") != 200, "error_status")
-            .otherwise("invalid_json")
-        )
-        failures = rows.where(~is_success()).withColumn("reason", reason)
+        failures = rows.where(~is_success()).withColumn("reason", failure_reason())
         failed = self.failed.write(failures, batch_id)
         latest = (
             rows.join(failed.select("response_id"), "response_id", "left_anti")
