@@ -5,6 +5,8 @@ revised at any time, so there is no watermark: state grows with the number of fi
 the number of records.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from panelbook.indicators import GDP, POPULATION
 from panelbook.operators.catalog import attach_catalog
 from panelbook.operators.revisions import RELEASE_ORDER, newest_figures, valid_observations
 from panelbook.schemas import COUNTRY_YEAR, KEY
+from panelbook.streaming.buckets import BUCKET, BUCKETS, BucketedTable
 from panelbook.streaming.job import StreamJob
 from panelbook.streaming.tables import UpsertTable
 
@@ -21,6 +24,10 @@ _FIGURES = """
     country_code string, indicator_code string, year bigint, value double,
     fetched_at timestamp_ntz, record_id bigint"""
 _RATIOS = "country_code string, year bigint, gdp double, population double, gdp_per_capita double"
+_PARTIAL_TOTALS = f"""
+    {BUCKET} int, catalog bigint, totals array<struct<
+        year: bigint, region: string, countries: bigint, population: double,
+        leader: struct<rank: double, country_code: string>>>"""
 _REGIONS = """
     year bigint, region string, countries bigint, population double, share_pct double,
     leader_code string"""
@@ -31,17 +38,17 @@ def _versions(feed: DataFrame) -> DataFrame:
 
 
 class LatestValues(StreamJob):
-    """Keeps the newest figure of every country, indicator and year."""
+    """Keeps the newest figure of every country, indicator and year. Its table is its only state."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(output)
-        self._figures = UpsertTable(spark, f"{output}/latest_values", _FIGURES, KEY)
+        self._figures = UpsertTable(spark, f"{output}/latest_values", _FIGURES, KEY, RELEASE_ORDER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return newest_figures(_versions(stream))
+        return _versions(stream)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._figures.write(rows, batch_id)
+        self._figures.write(newest_figures(rows), batch_id)
 
     def read(self) -> DataFrame:
         """The current figures."""
@@ -78,42 +85,67 @@ class GdpPerCapita(StreamJob):
 class RegionShares(StreamJob):
     """Keeps each region's population, share and most populous country current, per year.
 
-    A downward revision can dethrone a leader, which no running aggregate can undo. So the years
-    that a batch touches are totalled again from the stored newest figures.
+    A downward revision can dethrone a leader, which no running aggregate can undo. So the newest
+    figures lie in key buckets, each with its partial totals, and a batch totals only the buckets
+    that it touches again. After a restart with another catalog, the first batch totals them all.
     """
 
-    def __init__(self, spark: SparkSession, output: str, catalog: DataFrame):
+    def __init__(
+        self, spark: SparkSession, output: str, catalog: DataFrame, buckets: int = BUCKETS
+    ):
         super().__init__(output)
         self._catalog = catalog
-        self._figures = UpsertTable(spark, f"{output}/population", _FIGURES, KEY, RELEASE_ORDER)
+        self._figures = BucketedTable(spark, f"{output}/population", _FIGURES, KEY, buckets)
+        self._partials = UpsertTable(spark, f"{output}/bucket_totals", _PARTIAL_TOTALS, [BUCKET])
         self._totals = UpsertTable(spark, f"{output}/region_totals", _REGIONS, ["year", "region"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _versions(stream).where(is_indicator(POPULATION))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch of population figures and the new totals of their years."""
-        years = self._figures.write(newest_figures(rows), batch_id).select("year").distinct()
-        figures = self._figures.read(before=batch_id + 1).join(years, "year", "left_semi")
+        """Store a batch of population figures, the totals of their buckets, and the new totals."""
+        stale = self._partials.read(before=batch_id).where(F.col("catalog") != self._catalog_digest)
+        touched = self._figures.buckets_of(rows) | set(stale.agg(F.collect_set(BUCKET)).first()[0])
+        earlier = self._figures.read(touched, batch_id - 1)
+        self._figures.write(newest_figures(earlier.unionByName(rows)), batch_id)
+
+        figures = self._figures.read(touched, batch_id).select("*", self._figures.bucket())
+        partials = _bucket_totals(attach_catalog(figures, self._catalog, "left"))
+        self._partials.write(partials.withColumn("catalog", self._catalog_digest), batch_id)
+
+        parts = self._partials.read(before=batch_id + 1).select(F.inline("totals"))
         # Earlier regions take part, so that one that a newer catalog has emptied is set to zero.
-        earlier = self.read(before=batch_id).join(years, "year", "left_semi")
-        members = attach_catalog(figures, self._catalog).unionByName(
-            earlier.select("year", "region"), allowMissingColumns=True
-        )
-        self._totals.write(_regional_totals(members), batch_id)
+        known = self.read(before=batch_id).select("year", "region", F.lit(0).alias("countries"))
+        parts = parts.unionByName(known, allowMissingColumns=True)
+        self._totals.write(_regional_totals(parts), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current totals of every year and region."""
         return self._totals.read(before).where(F.col("countries") > 0)
 
+    @cached_property
+    def _catalog_digest(self) -> Column:
+        digest = self._catalog.agg(F.bit_xor(F.xxhash64("iso2", "region"))).first()[0]
+        return F.lit(digest or 0).cast("bigint")
 
-def _regional_totals(members: DataFrame) -> DataFrame:
+
+def _bucket_totals(figures: DataFrame) -> DataFrame:
+    """One row per bucket, with its ``totals`` by year and region. Unlisted countries add none."""
     value = F.col("value")
-    standing = F.when(value.isNotNull(), F.struct(-value, "country_code"))
-    regions = members.groupBy("year", "region").agg(
+    cells = figures.groupBy(BUCKET, "year", "region").agg(
         F.count(value).alias("countries"),
         F.sum(value).alias("population"),
-        F.min_by("country_code", standing).alias("leader_code"),
+        F.min(F.struct((-value).alias("rank"), "country_code")).alias("leader"),
+    )
+    listed = F.when(F.col("region").isNotNull(), F.struct(*cells.drop(BUCKET).columns))
+    return cells.groupBy(BUCKET).agg(F.collect_list(listed).alias("totals"))
+
+
+def _regional_totals(parts: DataFrame) -> DataFrame:
+    regions = parts.groupBy("year", "region").agg(
+        F.sum("countries").alias("countries"),
+        F.sum("population").alias("population"),
+        F.min("leader")["country_code"].alias("leader_code"),
     )
     total = F.sum("population").over(Window.partitionBy("year"))
     share = F.when(total > 0, percent_of(F.col("population"), total))

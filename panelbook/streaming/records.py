@@ -10,10 +10,12 @@ from panelbook.operators.quality import year_outside
 from panelbook.operators.revisions import departures, typed_observations, valid_observations
 from panelbook.schemas import KEY
 from panelbook.scratch import job_scratch, stage
+from panelbook.streaming.buckets import BUCKETS, BucketedTable
 from panelbook.streaming.job import StreamJob
 from panelbook.streaming.tables import AppendTable, UpsertTable, unseen_records
 
-_FIGURE = "record_id bigint, country_code string, indicator_code string, year bigint, value double"
+_PUBLISHED = "country_code string, indicator_code string, year bigint, value double"
+_FIGURE = f"record_id bigint, {_PUBLISHED}"
 _ACCEPTED = f"{_FIGURE}, region string, income_level string"
 _QUARANTINED = f"{_ACCEPTED}, status string, year_text string, value_text string"
 _ALERTS = f"{_FIGURE}, stored_value double, revision_pct double"
@@ -61,13 +63,24 @@ class ObservationCleaning(StreamJob):
 
 
 class RevisionAlerts(StreamJob):
-    """Appends an alert for each record that is more than ``tolerance`` off the published figure."""
+    """Appends an alert for each record that is more than ``tolerance`` off the published figure.
+
+    The ``published`` figures are copied into key buckets once for each ``edition``, so give other
+    figures another name. A batch then reads only the buckets that its records fall into.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, published: DataFrame, tolerance: float = 0.1
+        self,
+        spark: SparkSession,
+        output: str,
+        published: DataFrame,
+        tolerance: float = 0.1,
+        edition: str = "first",
+        buckets: int = BUCKETS,
     ):
         super().__init__(output)
         self._published = published
+        self._copy = BucketedTable(spark, f"{output}/published/{edition}", _PUBLISHED, KEY, buckets)
         self._tolerance = tolerance
         self._alerts = AppendTable(spark, f"{output}/alerts", _ALERTS)
 
@@ -76,8 +89,11 @@ class RevisionAlerts(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store the alerts of a batch that no earlier batch has raised."""
+        if not self._copy.has_state(0):
+            self._copy.write(self._published, 0)
+        published = self._copy.read(self._copy.buckets_of(rows), 0)
         unseen = unseen_records(rows, self._alerts.read(before=batch_id))
-        self._alerts.write(departures(unseen, self._published, self._tolerance), batch_id)
+        self._alerts.write(departures(unseen, published, self._tolerance), batch_id)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -44,6 +44,7 @@ class UpsertTable(AppendTable):
 
     A batch writes only its own rows, so its cost does not grow with the table. Every
     ``consolidate_every``-th batch writes the whole table instead, and readers start from there.
+    That batch also removes what this run wrote before the previous consolidation.
     """
 
     def __init__(
@@ -59,12 +60,15 @@ class UpsertTable(AppendTable):
         self._key = key
         self._order = order
         self._period = consolidate_every
+        self._own = files.OwnFolders(spark)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Upsert the rows of a batch, which must be unique by key."""
         if batch_id > 0 and batch_id % self._period == 0:
             arrived = rows.select(*self.columns, F.lit(batch_id).alias(BATCH))
             rows = self._winners(self._live_batches(batch_id).unionByName(arrived))
+            self._own.keep_only(map(self._partition, range(batch_id - self._period, batch_id + 1)))
+        self._own.claim(self._partition(batch_id))
         return super().write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

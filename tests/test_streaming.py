@@ -12,11 +12,21 @@ from panelbook.indicators import POPULATION
 from panelbook.queries import streams_sql
 from panelbook.queries.inputs import CHECKED_YEARS, current_catalog, stored_panel
 from panelbook.sources.tables import TABLE_SCHEMAS, stream_parquet, table_path
+from panelbook.streaming.buckets import BucketedTable
 from panelbook.streaming.figures import GdpPerCapita, LatestValues, RegionShares
 from panelbook.streaming.pages import PageIngest
 from panelbook.streaming.records import DailyQuality, ObservationCleaning, RevisionAlerts
 from panelbook.streaming.tables import UpsertTable
-from tests.builders import body, frame, landed, observation, release, response, write_parquet
+from tests.builders import (
+    body,
+    frame,
+    landed,
+    observation,
+    panel,
+    release,
+    response,
+    write_parquet,
+)
 from tests.compare import assert_matches_sql, rows_of
 
 # Job, its further argument from a folder of tables, and the statement of its final result.
@@ -145,3 +155,60 @@ def test_consolidation_keeps_every_key_and_spares_readers_the_older_batches(spar
     for superseded in Path(table.path).glob("batch=[01]/part-*"):
         superseded.write_bytes(b"made unreadable for the test")
     assert dict(rows_of(table.read())) == expected
+
+
+def test_a_run_removes_its_own_superseded_batches_and_no_others(spark, tmp_path):
+    def run(batch_ids):
+        schema = "key int, value int"
+        table = UpsertTable(spark, str(tmp_path), schema, ["key"], consolidate_every=2)
+        for batch_id in batch_ids:
+            table.write(frame(spark, [(batch_id, 1)], schema), batch_id)
+        return table
+
+    run([0])
+    assert run(range(1, 7)).read().count() == 7
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"batch={n}" for n in (0, 4, 5, 6)]
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """The number of rows in each read of a bucketed table."""
+    counts, read = [], BucketedTable.read
+
+    def counting(table, buckets, state):
+        rows = read(table, buckets, state)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(BucketedTable, "read", counting)
+    return counts
+
+
+def test_a_one_key_batch_reads_a_small_part_of_the_published_figures(spark, tmp_path, rows_read):
+    published = panel(spark, [(f"C{number}", POPULATION, 2020, 1.0) for number in range(3200)])
+    revised = [release(1, 0, "C7", POPULATION, "2020", "2")]
+    feed_batch(RevisionAlerts(spark, str(tmp_path), published, buckets=64), spark, [], 0)
+    unreadable = published.where("raise_error('read again') IS NULL")
+    restarted = RevisionAlerts(spark, str(tmp_path), unreadable, buckets=64)
+    feed_batch(restarted, spark, revised, 1)
+    assert rows_of(restarted.read(), "country_code", "revision_pct") == [("C7", 100.0)]
+    assert 0 < sum(rows_read) < 100
+
+
+def test_a_one_key_batch_totals_one_bucket_again(spark, tmp_path, rows_read):
+    job = RegionShares(
+        spark,
+        str(tmp_path),
+        frame(spark, [{"iso2": f"C{n}", "region": "North"} for n in range(3200)], schemas.CATALOG),
+        buckets=64,
+    )
+    releases = [release(n, 0, f"C{n}", POPULATION, "2020", "1") for n in range(3200)]
+    feed_batch(job, spark, releases, 0)
+    rows_read.clear()
+    for batch_id in (1, 2, 3):
+        revised = release(batch_id, batch_id, "C7", POPULATION, "2020", str(1 + batch_id))
+        feed_batch(job, spark, [revised], batch_id)
+    assert rows_of(job.read()) == [(2020, "North", 3200, 3203.0, 100.0, "C7")]
+    assert 0 < max(rows_read) < 100
+    states = sorted(path.name for path in (tmp_path / "population").glob("state-*"))
+    assert states == ["state-0", "state-2", "state-3"]
