@@ -2,16 +2,23 @@
 
 CSV cannot tell an empty field from a missing one, so both are read as null. No other text is
 special: in particular, ``NA`` is a country code.
+
+A line is a record, so files of any size are split over tasks and a bad line spoils no other. Fields
+that span lines have to be asked for, and then each file is read by one task. Snapshots written here
+carry a marker if they need that.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelbook import files, schemas
 from panelbook.functions.numeric import defined, parse_decimal, parse_whole
 from panelbook.operators.cleaning import drop_incomplete, with_parsed
+from panelbook.operators.joins import lookup
+from panelbook.scratch import stage
+from panelbook.session import run_together
 from panelbook.sources.tables import read_parquet
 
 _DIALECT = {
@@ -21,8 +28,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _INFINITIES = {"inf": math.inf, "-inf": -math.inf}
-# Fields may span lines, so a reader cannot split a file. Files of bounded size keep it parallel.
+_MULTILINE_MARKER = "_FIELDS_SPAN_LINES"
+# Keeps reading parallel even where files cannot be split.
 _ROWS_PER_FILE = 1_000_000
+_SPLIT = ("_file", "_split_start")
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _PANEL_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.PANEL_COLUMNS) - 1}}}\z"
@@ -49,22 +58,27 @@ def _read_number(text: Column) -> Column:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at ``path``. Each file starts with a header."""
-    files.require_replaceable(rows.sparkSession, path)
+    """Replace the CSV files at ``path``. Each has a header, and by name they keep the row order."""
+    spark = rows.sparkSession
+    files.require_replaceable(spark, path)
     doubles = {name: _spell_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    writer = rows.withColumns(doubles).write.mode("overwrite").options(**_DIALECT)
-    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, header=True, emptyValue="")
+    writer = rows.withColumns(doubles).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    texts = F.concat_ws("", F.lit(""), *[name for name, kind in rows.dtypes if kind == "string"])
+    _, spanning = run_together(
+        spark,
+        lambda: writer.csv(path, mode="overwrite", header=True, emptyValue=""),
+        rows.where(texts.contains("\n") | texts.contains("\r")).count,
+    )
+    if spanning:
+        files.write_text(spark, f"{path}/{_MULTILINE_MARKER}", "")
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, of any size, in which every line closes its quotes."""
-    if not files.is_file(spark, path):
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _is_marked_multiline(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{_MULTILINE_MARKER}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file or a folder of them. A header that names other columns fails."""
+    """Read back what :func:`write_csv` wrote. Other columns or a malformed record fail."""
     _require(spark, path)
     positive, negative = _INFINITIES
     return spark.read.options(**_DIALECT).csv(
@@ -72,37 +86,72 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         schema,
         header=True,
         enforceSchema=False,
-        multiLine=not _can_split(spark, path),
+        mode="FAILFAST",
+        multiLine=_is_marked_multiline(spark, path),
         positiveInf=positive,
         negativeInf=negative,
     )
 
 
-def _usable_rows(text_rows: DataFrame) -> DataFrame:
+def _typed(text_rows: DataFrame) -> DataFrame:
     year, value = parse_whole(F.col("year")), _read_number(F.col("value"))
-    return drop_incomplete(with_parsed(text_rows, year=year, value=value))
+    return with_parsed(text_rows, year=year, value=value)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The typed fields in place of each ``line``; all null unless it has nine well-formed ones.
+
+    Spark's CSV reader alone would pad or cut such a line, and so invent figures.
+    """
+    fields = F.when(F.col("line").rlike(_PANEL_LINE), F.from_csv("line", _PANEL_AS_TEXT, _DIALECT))
+    others = lines.drop("line").columns
+    return _typed(lines.select(*others, fields.alias("fields")).select(*others, "fields.*"))
 
 
-def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
-    """The usable rows among numbered CSV lines of a processed snapshot.
+def parse_snapshot_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """The usable rows among numbered CSV lines of a processed snapshot, with ``kept`` columns.
 
-    Lines without exactly nine well-formed fields are dropped, which Spark's CSV reader would pad
-    or cut instead. Headers fall away with the other lines that have no year.
+    Lines without exactly nine well-formed fields are dropped. Headers fall away with the other
+    lines that have no year.
     """
-    fields = F.from_csv("line", _PANEL_AS_TEXT, _DIALECT)
-    well_formed = lines.where(F.col("line").rlike(_PANEL_LINE))
-    text_rows = well_formed.select("line_no", fields.alias("fields")).select("line_no", "fields.*")
-    return _usable_rows(text_rows)
+    return drop_incomplete(_parsed(lines.select("line_no", *kept, "line")))
 
 
-def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def _with_origin(scan: DataFrame) -> DataFrame:
+    """Add the split that each row comes from, and a ``_serial`` that counts up within it."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.monotonically_increasing_id().alias("_serial"),
+        "*",
+    )
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Turn the origins into a ``line_no`` from 1: by file name, its numbers by value, and place."""
+    stored = stage(rows, "snapshot")
+    padded = F.regexp_replace("_file", r"\d+", f"{'0' * 12}$0")
+    in_order = Window.orderBy(F.regexp_replace(padded, r"0*(\d{12,})", "$1"), *_SPLIT)
+    splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
+    offset = (F.sum("n").over(in_order) - F.col("last")).alias("_offset")
+    placed = lookup(stored, stage(splits.select(*_SPLIT, offset), "splits"), _SPLIT)
+    line_no = (F.col("_serial") + F.col("_offset")).alias("line_no")
+    return placed.select(line_no, *schemas.PANEL_COLUMNS)
+
+
+def load_snapshot(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The rows of a processed snapshot that have a whole key and a value, with their ``line_no``.
 
-    ``path`` holds CSV files or, if it ends in ``.parquet``, an archive of numbered CSV lines. For
-    files, ``line_no`` is unique and rises through each file, but is not dense.
+    ``path`` is a CSV file or a folder of them, whose lines are numbered in the order of the files'
+    names and parsed at once into a copy. If it ends in ``.parquet``, it is an archive of numbered
+    lines. With ``multiline``, quoted fields may span lines and ``line_no`` counts records.
     """
+    _require(spark, path)
     if path.rstrip("/").endswith(".parquet"):
-        _require(spark, path)
         return parse_snapshot_lines(read_parquet(spark, path, schemas.SNAPSHOT_LINES))
-    text_rows = read_csv(spark, path, _PANEL_AS_TEXT)
-    return _usable_rows(text_rows.select(F.monotonically_increasing_id().alias("line_no"), "*"))
+    if multiline or _is_marked_multiline(spark, path):
+        reader = spark.read.options(**_DIALECT, multiLine=True, mode="DROPMALFORMED")
+        rows = _typed(_with_origin(reader.csv(path, _PANEL_AS_TEXT)))
+    else:
+        rows = _parsed(_with_origin(spark.read.text(path)).withColumnRenamed("value", "line"))
+    return drop_incomplete(_numbered(rows))
