@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from panelbook import schemas
 from panelbook.dashboard.labels import standard_labels
 from panelbook.dashboard.selection import Selection
-from panelbook.indicators import FETCHED, POPULATION, YearRange, reporting_years
+from panelbook.indicators import FETCHED, YearRange, reporting_years
 from panelbook.operators.cleaning import clean
 from panelbook.plans import fetch, maintenance
 from panelbook.plans.dashboard import build_dashboard, control_totals
 from panelbook.plans.edition import STEPS, Edition
-from panelbook.plans.refresh import run_refresh, updating
+from panelbook.plans.refresh import fetch_and_refresh, run_refresh, updating
 from panelbook.queries import all_queries
 from panelbook.session import build_session
 from panelbook.sources.pages import AbortedPullsError, LandedPages
 from panelbook.sources.service import HttpService
 from panelbook.sources.star_store import StarStore
-from panelbook.sources.tables import read_parquet, stream_parquet
+from panelbook.sources.tables import read_parquet, small_table, stream_parquet
+from panelbook.sources.territories import read_names
+from panelbook.streaming.buckets import BUCKETS
 from panelbook.streaming.figures import GdpPerCapita, LatestValues, RegionShares
 from panelbook.streaming.job import StreamJob
 from panelbook.streaming.pages import PageIngest
@@ -29,9 +31,8 @@ from panelbook.streaming.records import DailyQuality, ObservationCleaning, Revis
 Arguments = argparse.Namespace
 
 
-def _fetch(spark: SparkSession, args: Arguments) -> None:
-    """Fetch the catalog and the indicators from the live service and land the responses."""
-    service = HttpService(
+def _service(args: Arguments) -> HttpService:
+    return HttpService(
         args.base_url,
         years=args.years,
         page_size=args.page_size,
@@ -39,10 +40,25 @@ def _fetch(spark: SparkSession, args: Arguments) -> None:
         pause=args.pause,
         connections=args.connections,
     )
+
+
+def _pulls(spark: SparkSession, args: Arguments) -> DataFrame:
+    sources = small_table(spark, [(source,) for source in args.sources], "source_id bigint")
+    return fetch.configured_pulls(spark, args.indicators, sources)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Fetch from the live service and publish a whole edition, in one run."""
+    settings = {"names_path": args.names, "years": args.years, "strict": args.strict}
+    fetch_and_refresh(_pulls(spark, args), _service(args), args.edition, **settings)
+
+
+def _fetch(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the catalog and the indicators from the live service and land the responses."""
     if args.resume:
-        fetch.resume_aborted(spark, service, args.landing)
+        fetch.resume_aborted(spark, _service(args), args.landing)
     else:
-        fetch.fetch_pulls(fetch.configured_pulls(spark, args.indicators), service, args.landing)
+        fetch.fetch_pulls(_pulls(spark, args), _service(args), args.landing)
     landed = LandedPages(fetch.read_landing(spark, args.landing))
     landed.audit().show(truncate=False)
     landed.require_whole()
@@ -68,7 +84,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     else:
         labels = standard_labels(spark)
     selection = Selection(args.indicator, args.years, args.regions, args.incomes, args.countries)
-    written = build_dashboard(spark, args.snapshot, selection, args.output, labels)
+    written = build_dashboard(spark, args.snapshot, selection, args.output, labels, args.multiline)
     control_totals(written).show(truncate=False)
 
 
@@ -77,7 +93,9 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
     edition = Edition(spark, args.edition)
     feed = read_parquet(spark, args.feed, schemas.OBSERVATION_FEED)
     with updating(edition) as table:
-        maintenance.upsert_feed(table, feed, edition.catalog()).groupBy("action").count().show()
+        names = read_names(spark, args.names)
+        changes = maintenance.upsert_feed(table, feed, edition.catalog(), names)
+        changes.groupBy("action").count().show()
 
 
 def _clean_fetch(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -86,15 +104,15 @@ def _clean_fetch(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Replace one indicator in an edition."""
-    fetched = _clean_fetch(spark, args)
+    fetched, names = _clean_fetch(spark, args), read_names(spark, args.names)
     with updating(Edition(spark, args.edition)) as table:
-        maintenance.backfill_indicator(table, fetched, args.indicator)
+        maintenance.backfill_indicator(table, fetched, args.indicator, names)
 
 
 def _star_upsert(spark: SparkSession, args: Arguments) -> None:
     """Write a star schema with a raw panel merged into it, keeping its ids."""
-    star = StarStore(spark, args.star).read()
-    maintenance.upsert_star(star, _clean_fetch(spark, args), StarStore(spark, args.output))
+    star, target = StarStore(spark, args.star).read(), StarStore(spark, args.output)
+    maintenance.upsert_star(star, _clean_fetch(spark, args), target, read_names(spark, args.names))
 
 
 def _edition_of(spark: SparkSession, args: Arguments) -> Edition:
@@ -103,6 +121,12 @@ def _edition_of(spark: SparkSession, args: Arguments) -> Edition:
     return Edition(spark, args.edition)
 
 
+def _alerts(spark: SparkSession, args: Arguments) -> RevisionAlerts:
+    edition = _edition_of(spark, args)
+    published, name = edition.panel.read(), edition.run_id()
+    return RevisionAlerts(spark, args.output, published, args.tolerance, name, args.buckets)
+
+
 _STREAMS: dict[str, Callable[[SparkSession, Arguments], StreamJob]] = {
     "pages": lambda spark, args: PageIngest(spark, args.output),
     "latest-values": lambda spark, args: LatestValues(spark, args.output),
@@ -112,11 +136,9 @@ _STREAMS: dict[str, Callable[[SparkSession, Arguments], StreamJob]] = {
         spark, args.output, _edition_of(spark, args).catalog()
     ),
     "region-shares": lambda spark, args: RegionShares(
-        spark, args.output, _edition_of(spark, args).catalog()
-    ),
-    "alerts": lambda spark, args: RevisionAlerts(
-        spark, args.output, _edition_of(spark, args).panel.read(), args.tolerance
+        spark, args.output, _edition_of(spark, args).catalog(), args.buckets
     ),
+    "alerts": _alerts,
 }
 
 
@@ -153,33 +175,44 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     years = {"type": _year_range, "metavar": "FIRST:LAST"}
-
-    option = command("fetch", _fetch, "base_url", "landing")
-    option("--indicators", nargs="+", default=FETCHED)
-    option("--years", default=reporting_years(), **years)
-    option("--page-size", type=int, default=HttpService.page_size)
-    option("--timeout", type=float, default=HttpService.timeout, help="seconds per request")
-    option("--pause", type=float, default=HttpService.pause, help="seconds after each request")
-    option("--connections", type=int, default=HttpService.connections)
+    names = {"help": "Parquet table of German country names"}
+    strict = {"action": "store_true", "help": "publish nothing if a pull was aborted"}
+
+    def service_options(option: Callable) -> Callable:
+        option("--indicators", nargs="+", default=FETCHED)
+        option("--sources", nargs="+", type=int, default=[1], help="fill {source_id} in the URL")
+        option("--years", default=reporting_years(), **years)
+        option("--page-size", type=int, default=HttpService.page_size)
+        option("--timeout", type=float, default=HttpService.timeout, help="seconds per request")
+        option("--pause", type=float, default=HttpService.pause, help="seconds after each request")
+        option("--connections", type=int, default=HttpService.connections)
+        return option
+
+    option = service_options(command("publish", _publish, "base_url", "edition"))
+    option("--names", **names)
+    option("--strict", **strict)
+
+    option = service_options(command("fetch", _fetch, "base_url", "landing"))
     option("--resume", action="store_true", help="fetch only what aborted pulls still lack")
 
     option = command("refresh", _refresh, "landing", "edition")
-    option("--names", help="Parquet table of German country names")
+    option("--names", **names)
     option("--years", help="years that the checks accept", **years)
-    option("--strict", action="store_true", help="write nothing if a pull was aborted")
+    option("--strict", **strict)
     option("--stop-after", choices=STEPS, default=STEPS[-1])
 
     option = command("dashboard", _dashboard, "snapshot", "output")
     option("--labels", help="Parquet table of display labels")
-    option("--indicator", default=POPULATION)
+    option("--multiline", action="store_true", help="quoted fields may span lines")
+    option("--indicator", help="by default population or, if that is absent, the first")
     option("--years", **years)
     option("--regions", nargs="*", help="as displayed")
     option("--incomes", nargs="*", help="as displayed")
     option("--countries", nargs="*", default=())
 
-    command("upsert", _upsert, "feed", "edition")
-    command("backfill", _backfill, "indicator", "raw_panel", "edition")
-    command("star-upsert", _star_upsert, "raw_panel", "star", "output")
+    command("upsert", _upsert, "feed", "edition")("--names", **names)
+    command("backfill", _backfill, "indicator", "raw_panel", "edition")("--names", **names)
+    command("star-upsert", _star_upsert, "raw_panel", "star", "output")("--names", **names)
 
     option = command("stream", _stream)
     option("job", choices=_STREAMS)
@@ -189,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--interval", help='such as "1 minute"; without it, stop once caught up')
     option("--years", default=reporting_years(), help="years that the checks accept", **years)
     option("--tolerance", type=float, default=0.1, help="relative change that raises an alert")
+    option("--buckets", type=int, default=BUCKETS, help="for the figures of alerts and shares")
 
     option = command("query", _query)
     option("name", choices=all_queries(), metavar="name")

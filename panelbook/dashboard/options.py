@@ -1,57 +1,92 @@
 """What there is to choose from in the dashboard."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.dashboard.selection import DEFAULT_SELECTION
-from panelbook.functions.panel import latest_year
+from panelbook.dashboard.selection import DEFAULT_SELECTION, Selection
+from panelbook.functions.panel import is_indicator
 from panelbook.functions.units import scaled, unit_divisor, unit_label
-from panelbook.operators.descriptions import descriptions, first_description
+from panelbook.operators.joins import lookup
 from panelbook.operators.ordering import number_rows
+from panelbook.scratch import stage
 
 
-def _entry(facet: str, value: Column, label: Column) -> Column:
-    return F.struct(F.lit(facet).alias("facet"), value.alias("value"), label.alias("label"))
+def _opening_indicator() -> Column:
+    """Aggregate: population if it is there, else the first indicator by untranslated name."""
+    name, code = F.col("indicator_name"), F.col("indicator_code")
+    precedence = [~is_indicator(DEFAULT_SELECTION.indicator), name.isNull(), name, code]
+    return F.min(F.struct(*precedence, "indicator_name_de"))
 
 
-def _self_labelled(rows: DataFrame, **facets: Column) -> DataFrame:
-    """The distinct non-null values of some facets whose values are also their labels."""
-    entries = F.array(*[_entry(facet, text, text) for facet, text in facets.items()])
-    return rows.select(F.inline(entries)).dropna().distinct()
+def with_defaults(rows: DataFrame, selection: Selection) -> Selection:
+    """The selection, with the indicator that the dashboard opens with if none is chosen."""
+    if selection.indicator is not None:
+        return selection
+    opening = rows.agg(_opening_indicator()["indicator_code"]).first()[0]
+    return replace(selection, indicator=opening or DEFAULT_SELECTION.indicator)
 
 
-def filter_facets(rows: DataFrame) -> DataFrame:
-    """The values that each filter offers, with label, position and whether it is preselected.
+def opening_selections(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What the dashboard opens with for each snapshot, told apart ``by`` some columns.
 
-    Indicators are listed by their untranslated name and countries in order of appearance.
+    That is the indicator with its label, the years, the number of selected rows, and the country
+    with the highest of them in the last year.
     """
-    countries = descriptions(rows, "country_code", ["country_name_de"]).select(
-        F.lit("country").alias("facet"),
-        F.col("country_code").alias("value"),
-        F.col("country_name_de").alias("label"),
-        "first_row_no",
+    opening, value = _opening_indicator(), F.col("value")
+    settings = rows.groupBy(*by).agg(
+        opening["indicator_code"].alias("chosen"),
+        opening["indicator_name_de"].alias("label"),
+        F.min("year").alias("year_from"),
+        F.max("year").alias("year_to"),
     )
-    indicators = rows.select(
-        F.lit("indicator").alias("facet"),
-        F.col("indicator_code").alias("value"),
-        F.col("indicator_name_de").alias("label"),
-        "indicator_name",
-    ).distinct()
-    groups = _self_labelled(
-        rows.select("region_de", "income_level_de").distinct(),
-        region=F.col("region_de"),
-        income=F.col("income_level_de"),
+    selected = (F.col("indicator_code") == F.col("chosen")) & DEFAULT_SELECTION.in_groups()
+    is_current = F.col("year") == F.col("year_to")
+    standing = F.when(selected & is_current, F.struct(-value, "country_code"))
+    return (
+        lookup(rows, stage(settings, "settings"), by)
+        .groupBy(*settings.columns)
+        .agg(
+            F.count_if(selected).alias("selected_rows"),
+            F.min_by("country_code", standing).alias("leader_code"),
+        )
+        .withColumnRenamed("chosen", "indicator_code")
     )
-    years = _self_labelled(
-        rows.agg(F.min("year").alias("first"), F.max("year").alias("last")),
-        year_min=F.col("first").cast("string"),
-        year_max=F.col("last").cast("string"),
+
+
+def _facet_entries(rows: DataFrame) -> DataFrame:
+    """The distinct values of every filter, with what orders them, from one scan."""
+    country = ["country_code", "country_name_de"]
+    indicator = ["indicator_code", "indicator_name_de", "indicator_name"]
+    facets = {"country": country, "indicator": indicator}
+    facets |= {"region": ["region_de"], "income": ["income_level_de"]}
+    columns = [name for names in facets.values() for name in names]
+
+    def entry(facet: Column, value: Column, label: Column) -> Column:
+        return F.struct(facet.alias("facet"), value.alias("value"), label.alias("label"))
+
+    facet = F.coalesce(*[F.when(F.grouping(names[0]) == 0, name) for name, names in facets.items()])
+    value = F.coalesce("country_code", "indicator_code", "region_de", "income_level_de")
+    label = F.coalesce("country_name_de", "indicator_name_de", "region_de", "income_level_de")
+    first, last = F.min("year").cast("string"), F.max("year").cast("string")
+    years = F.array(entry(F.lit("year_min"), first, first), entry(F.lit("year_max"), last, last))
+    grouped = rows.groupingSets([*facets.values(), []], *columns).agg(
+        F.when(facet.isNull(), years).otherwise(F.array(entry(facet, value, label))).alias("found"),
+        F.when(facet == "country", F.min("row_no")).alias("first_row_no"),
     )
-    entries = countries
-    for facet in (indicators, groups, years):
-        entries = entries.unionByName(facet, allowMissingColumns=True)
+    entries = grouped.select(F.inline("found"), "first_row_no", "indicator_name")
+    return entries.dropna(subset=["value"])
+
+
+def filter_facets(rows: DataFrame) -> DataFrame:
+    """The values that each filter offers, with label, position and whether it is preselected.
+
+    Indicators are listed by their untranslated name and countries in order of appearance.
+    """
     order = ["first_row_no", F.asc_nulls_last("indicator_name"), "value"]
-    listed = number_rows(entries, order, "position", within=["facet"])
+    listed = number_rows(_facet_entries(rows), order, "position", within=["facet"])
 
     is_an_indicator = F.col("facet") == "indicator"
     is_preferred = is_an_indicator & (F.col("value") == DEFAULT_SELECTION.indicator)
@@ -63,36 +98,28 @@ def filter_facets(rows: DataFrame) -> DataFrame:
 
 def indicator_profile(rows: DataFrame) -> DataFrame:
     """Per indicator: label, unit, coverage, range of values and fitness for a logarithmic scale."""
-    code = F.col("indicator_code")
-    yearly = rows.groupBy(code, "year").agg(
-        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+    code, label = F.col("indicator_code"), F.col("indicator_name_de")
+    # One scan gives each indicator's years, with their figures, and its countries.
+    sets = [[code, label, "year"], [code, "country_code"]]
+    parts = rows.groupingSets(sets, code, label, "year", "country_code").agg(
+        F.when(F.grouping("year") == 0, F.count("*")).alias("rows"),
+        F.when(F.grouping("year") == 0, F.min("row_no")).alias("first_row_no"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
-    spans = yearly.groupBy(code).agg(
+    profiles = parts.groupBy(code).agg(
+        F.min_by(label, "first_row_no").alias("label"),
+        unit_label(code).alias("unit"),
+        unit_divisor(code).alias("divisor"),
         F.sum("rows").alias("row_count"),
-        F.count("*").alias("years"),
+        F.count("country_code").alias("countries"),
+        F.count_distinct("year").alias("years"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-    )
-    reach = rows.groupBy(code).agg(F.count_distinct("country_code").alias("countries"))
-    names = first_description(rows, "indicator_code", ["indicator_name_de"])
-    return (
-        spans.join(reach, "indicator_code")
-        .join(names, "indicator_code")
-        .select(
-            code,
-            F.col("indicator_name_de").alias("label"),
-            unit_label(code).alias("unit"),
-            unit_divisor(code).alias("divisor"),
-            "row_count",
-            "countries",
-            "years",
-            "first_year",
-            "last_year",
-            scaled(F.col("low"), code).alias("min_scaled"),
-            scaled(F.col("high"), code).alias("max_scaled"),
-            (F.col("low") > 0).alias("log_scale_ok"),
-            (F.col("last_year") == latest_year(rows)).alias("is_current"),
-        )
+        scaled(F.min("low"), code).alias("min_scaled"),
+        scaled(F.max("high"), code).alias("max_scaled"),
+        (F.min("low") > 0).alias("log_scale_ok"),
     )
+    profiles = stage(profiles, "profiles")
+    latest = profiles.agg(F.max("last_year")).scalar()
+    return profiles.withColumn("is_current", F.col("last_year") == latest)

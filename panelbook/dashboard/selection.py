@@ -20,9 +20,10 @@ class Selection:
 
     Regions and income groups are named as displayed. For them ``None`` means any and an empty list
     means none, and rows without a region or income group never match. No countries means all.
+    The indicator ``None`` leaves the choice to :func:`panelbook.dashboard.options.with_defaults`.
     """
 
-    indicator: str = POPULATION
+    indicator: str | None = POPULATION
     years: YearRange | None = None
     regions: Sequence[str] | None = None
     incomes: Sequence[str] | None = None
@@ -47,3 +48,4 @@ class Selection:
 
 
 DEFAULT_SELECTION = Selection()
+NOTHING_CHOSEN = Selection(indicator=None)

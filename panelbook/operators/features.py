@@ -11,6 +11,7 @@ from panelbook.indicators import GDP, GDP_PER_CAPITA, GDP_PER_CAPITA_NAME, POPUL
 from panelbook.operators.descriptions import country_attributes
 from panelbook.operators.joins import lookup
 from panelbook.schemas import APPENDED_ROW_NO, COUNTRY_YEAR, KEY, PANEL_COLUMNS
+from panelbook.scratch import stage
 
 WIDE_COLUMNS = {POPULATION: "population", GDP: "gdp", UNEMPLOYMENT: "unemployment"}
 
@@ -21,8 +22,14 @@ def pivot_indicators(panel: DataFrame, columns: Mapping[str, str] = WIDE_COLUMNS
     return panel.groupBy(*COUNTRY_YEAR).agg(*values, F.count("*").alias("indicator_count"))
 
 
-def _has_gdp_and_population(panel: DataFrame) -> Column:
-    return panel.agg(F.bool_or(is_indicator(GDP)) & F.bool_or(is_indicator(POPULATION))).scalar()
+def _ratios(panel: DataFrame) -> DataFrame:
+    """The derived figure of every country and year, and which of its inputs have a row."""
+    return panel.groupBy(*COUNTRY_YEAR).agg(
+        F.lit(GDP_PER_CAPITA).alias("indicator_code"),
+        ratio(value_of(GDP), value_of(POPULATION)).alias("value"),
+        F.bool_or(is_indicator(GDP)).alias("has_gdp"),
+        F.bool_or(is_indicator(POPULATION)).alias("has_population"),
+    )
 
 
 def gdp_per_capita_figures(panel: DataFrame) -> DataFrame:
@@ -30,36 +37,31 @@ def gdp_per_capita_figures(panel: DataFrame) -> DataFrame:
 
     There are none at all if GDP or population is absent from the whole panel.
     """
-    quotient = ratio(value_of(GDP), value_of(POPULATION))
-    return (
-        panel.groupBy(*COUNTRY_YEAR)
-        .agg(F.lit(GDP_PER_CAPITA).alias("indicator_code"), quotient.alias("value"))
-        .where(_has_gdp_and_population(panel))
-    )
+    has_both = panel.agg(F.bool_or(is_indicator(GDP)) & F.bool_or(is_indicator(POPULATION)))
+    return _ratios(panel).where(has_both.scalar()).drop("has_gdp", "has_population")
 
 
-def gdp_per_capita_rows(panel: DataFrame) -> DataFrame:
-    """The derived figures as panel rows, described like the first row of their country."""
-    figures = gdp_per_capita_figures(panel)
-    described = lookup(figures, country_attributes(panel), ["country_code"], "left").withColumns(
+def _derive(panel: DataFrame) -> tuple[DataFrame, bool]:
+    """The derived rows, computed once, and whether the panel has both of their inputs."""
+    described = lookup(_ratios(panel), country_attributes(panel), ["country_code"], "left")
+    derived = stage(described, "derived")
+    has_both = derived.agg(F.bool_or("has_gdp") & F.bool_or("has_population")).first()[0]
+    rows = derived.withColumns(
         {"row_no": F.lit(APPENDED_ROW_NO), "indicator_name": F.lit(GDP_PER_CAPITA_NAME)}
     )
-    return described.select("row_no", *PANEL_COLUMNS)
+    return rows.where(F.lit(bool(has_both))).select("row_no", *PANEL_COLUMNS), bool(has_both)
 
 
-def _append_derived(panel: DataFrame, derived: DataFrame) -> DataFrame:
-    replaced = is_indicator(GDP_PER_CAPITA) & _has_gdp_and_population(panel)
-    return panel.where(~replaced).select(*derived.columns).unionByName(derived)
+def gdp_per_capita_rows(panel: DataFrame) -> DataFrame:
+    """The derived figures as panel rows, described like the first row of their country."""
+    return _derive(panel)[0]
 
 
 def add_gdp_per_capita(panel: DataFrame) -> DataFrame:
     """The processed panel: all clean rows, and derived rows in place of any with the same key."""
-    return _append_derived(panel, gdp_per_capita_rows(panel))
-
-
-def with_gdp_per_capita_figures(panel: DataFrame) -> DataFrame:
-    """Like :func:`add_gdp_per_capita`, for keys and values alone."""
-    return _append_derived(panel, gdp_per_capita_figures(panel))
+    derived, has_both = _derive(panel)
+    reported = panel.where(~is_indicator(GDP_PER_CAPITA)) if has_both else panel
+    return reported.select(*derived.columns).unionByName(derived)
 
 
 def per_capita(panel: DataFrame, denominator: str = POPULATION) -> DataFrame:

@@ -1,14 +1,19 @@
 """Plausibility checks of a typed panel. They count offenders and never stop a job."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.functions.numeric import is_present
-from panelbook.indicators import YearRange
-from panelbook.operators.cleaning import coerce_figures, first_valid_rows
-from panelbook.operators.features import with_gdp_per_capita_figures
-from panelbook.schemas import KEY
-from panelbook.scratch import stage
+from panelbook.functions.numeric import is_present, ratio
+from panelbook.functions.panel import is_indicator, value_where
+from panelbook.indicators import GDP, GDP_PER_CAPITA, POPULATION, YearRange
+from panelbook.operators.cleaning import coerce_figures
+from panelbook.schemas import COUNTRY_YEAR, KEY
+
+CHECKS = ("no_missing_country", "year_in_range", "values_non_negative", "no_duplicates")
 
 
 def year_outside(years: YearRange) -> Column:
@@ -16,35 +21,98 @@ def year_outside(years: YearRange) -> Column:
     return F.col("year").isNull() | ~F.col("year").between(*years)
 
 
-def check_panel(panel: DataFrame, years: YearRange) -> DataFrame:
-    """Run the four checks in one pass: ``check_name``, ``violations`` and ``passed``.
+def _is_implausible(value: Column) -> Column:
+    return ~is_present(value) | (value < 0)
 
-    Missing years and values are violations. An empty panel passes.
+
+def tally_keys(typed: DataFrame) -> DataFrame:
+    """Group a typed panel by key once, for both checking and cleaning it.
+
+    Each key, null parts included, gets its number of ``copies``, how many are ``implausible``, and
+    the other columns of its first row with a value. The complete rows are thus the clean panel.
     """
-    implausible = ~is_present(F.col("value")) | (F.col("value") < 0)
-    keys = panel.groupBy(*KEY).agg(
-        F.count("*").alias("copies"), F.count_if(implausible).alias("implausible")
+    rank = F.when(F.col("value").isNotNull(), F.col("row_no"))
+    others = [name for name in typed.columns if name not in (*KEY, "value")]
+    tallies = typed.groupBy(*KEY).agg(
+        F.count("*").alias("copies"),
+        F.count_if(_is_implausible(F.col("value"))).alias("implausible"),
+        F.min_by("value", rank).alias("value"),
+        F.min_by(F.struct(*others), rank).alias("first"),
     )
-    offenders = {
-        "no_missing_country": F.when(F.col("country_code").isNull(), F.col("copies")),
-        "year_in_range": F.when(year_outside(years), F.col("copies")),
-        "values_non_negative": F.col("implausible"),
-        "no_duplicates": F.col("copies") - 1,
-    }
-    totals = [F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in offenders.items()]
-    return (
-        keys.agg(*totals)
-        .unpivot([], list(offenders), "check_name", "violations")
-        .withColumn("passed", F.col("violations") == 0)
+    return tallies.select(*KEY, "copies", "implausible", "value", "first.*")
+
+
+def _offenders(copies: Column, implausible: Column, years: YearRange) -> dict[str, Column]:
+    """For each check, how many of one key's rows fail it."""
+    counts = (
+        F.when(F.col("country_code").isNull(), copies),
+        F.when(year_outside(years), copies),
+        implausible.cast("bigint"),
+        copies - 1,
     )
+    return dict(zip(CHECKS, counts, strict=True))
+
+
+def _total(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
+def _results(violations: Mapping[str, Column], *labels: Column) -> list[Column]:
+    return [
+        F.struct(
+            *labels,
+            F.lit(check).alias("check_name"),
+            count.alias("violations"),
+            (count == 0).alias("passed"),
+        )
+        for check, count in violations.items()
+    ]
+
+
+def check_tallies(tallies: DataFrame, years: YearRange) -> DataFrame:
+    """The four checks from :func:`tally_keys`: ``check_name``, ``violations`` and ``passed``."""
+    offenders = _offenders(F.col("copies"), F.col("implausible"), years)
+    results = _results({check: _total(rows) for check, rows in offenders.items()})
+    return tallies.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def check_panel(panel: DataFrame, years: YearRange) -> DataFrame:
+    """Run the four checks in one pass. Missing years and values fail; an empty panel passes."""
+    return check_tallies(tally_keys(panel), years)
 
 
 def check_processing(raw: DataFrame, years: YearRange) -> DataFrame:
-    """Check a raw panel (``stage`` is ``raw``) and its processed form (``featured``)."""
-    typed = coerce_figures(raw.select("row_no", *KEY, "value"))
-    processed = with_gdp_per_capita_figures(stage(first_valid_rows(typed), "clean"))
-    before, after = (
-        check_panel(panel, years).select(F.lit(name).alias("stage"), "*")
-        for name, panel in (("raw", typed), ("featured", processed))
+    """Check a raw panel (``stage`` is ``raw``) and its processed form (``featured``) in one scan.
+
+    Processing keeps one row of each complete key. If GDP and population both occur, it derives a
+    row for each country and year, in place of any that was delivered under the derived code.
+    """
+    value, one = F.col("value"), F.lit(1)
+    is_clean = reduce(and_, map(F.isnotnull, [*KEY, "value"]))
+    gdp, population = (value_where(is_clean & is_indicator(code)) for code in (GDP, POPULATION))
+    raw_rows = _offenders(F.col("copies"), F.col("implausible"), years)
+    clean_row = _offenders(one, _is_implausible(value), years)
+    derived_row = _offenders(one, _is_implausible(ratio(gdp, population)), years)
+    has_both = (F.count("gdp") > 0) & (F.count("population") > 0)
+
+    parts, before, after = {"gdp": gdp, "population": population}, {}, {}
+    for check in CHECKS:
+        clean_rows = F.when(is_clean, clean_row[check])
+        replaced = _total(F.when(is_indicator(GDP_PER_CAPITA), clean_rows))
+        added = F.coalesce(F.when(F.bool_or(is_clean), derived_row[check]), F.lit(0))
+        parts[f"raw_{check}"] = F.sum(raw_rows[check])
+        parts[f"clean_{check}"] = F.sum(clean_rows)
+        parts[f"derived_{check}"] = added - replaced
+        before[check] = _total(f"raw_{check}")
+        after[check] = _total(f"clean_{check}") + has_both.cast("int") * _total(f"derived_{check}")
+    results = [
+        *_results(before, F.lit("raw").alias("stage")),
+        *_results(after, F.lit("featured").alias("stage")),
+    ]
+    return (
+        tally_keys(coerce_figures(raw.select("row_no", *KEY, "value")))
+        .groupBy(*COUNTRY_YEAR)
+        .agg(*[part.alias(name) for name, part in parts.items()])
+        .agg(F.array(*results).alias("results"))
+        .select(F.inline("results"))
     )
-    return before.unionByName(after)

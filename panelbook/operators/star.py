@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -153,45 +154,45 @@ def description_conflicts(panel: DataFrame) -> DataFrame:
     )
 
 
-def _key_counts(table: DataFrame, *key: str | Column) -> DataFrame:
-    keys = table.select(*key).dropna()
-    return keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
-
-
-def _repeated(table: DataFrame, *key: str | Column) -> DataFrame:
-    return _key_counts(table, *key).where(F.col("row_count") > 1)
-
-
-def _violations(offenders: Mapping[str, DataFrame]) -> DataFrame:
-    def padded(violation: str, keys: DataFrame) -> DataFrame:
-        columns = [
-            F.col(name) if name in keys.columns else F.lit(None).cast(kind).alias(name)
-            for name, kind in _VIOLATION_KEY.items()
-        ]
-        return keys.select(F.lit(violation).alias("violation"), *columns, "row_count")
-
-    return reduce(DataFrame.unionByName, [padded(*entry) for entry in offenders.items()])
+def _violation(name: str, *key: str) -> Column:
+    """The kind of a violation and its offending key, padded with nulls to the common columns."""
+    fields = [
+        F.col(column) if column in key else F.lit(None).cast(kind).alias(column)
+        for column, kind in _VIOLATION_KEY.items()
+    ]
+    return F.struct(F.lit(name).alias("violation"), *fields)
 
 
 def code_violations(star: Star) -> DataFrame:
     """Codes that occur more than once in their dimension."""
-    return _violations(
-        {
-            f"duplicate_{dimension.name}": _repeated(table, F.col(dimension.code).alias("code"))
-            for dimension, table in _dimension_tables(star)
-        }
-    )
+    codes = [
+        table.select(F.col(dimension.code).alias("code"))
+        .dropna()
+        .select(_violation(f"duplicate_{dimension.name}", "code").alias("found"))
+        for dimension, table in _dimension_tables(star)
+    ]
+    counted = reduce(DataFrame.union, codes).groupBy("found").agg(F.count("*").alias("row_count"))
+    return counted.where(F.col("row_count") > 1).select("found.*", "row_count")
 
 
 def fact_violations(star: Star) -> DataFrame:
-    """Repeated fact keys, and ids in the facts that name no member."""
-    offenders = {"duplicate_fact": _repeated(star.facts, *FACT_KEY)}
+    """Repeated fact keys, and ids in the facts that name no member, from one pass over them."""
+    keys = star.facts.groupBy(*FACT_KEY).agg(F.count("*").alias("row_count"))
+    is_repeated = reduce(and_, map(F.isnotnull, FACT_KEY), F.col("row_count") > 1)
+    found = [F.when(is_repeated, _violation("duplicate_fact", *FACT_KEY))]
     for dimension, table in _dimension_tables(star):
         key = dimension.foreign_key
-        members = table.select(F.col("id").alias(key))
-        unknown = _key_counts(star.facts, key).join(members, key, "left_anti")
-        offenders[f"unknown_{dimension.name}"] = unknown
-    return _violations(offenders)
+        members = table.select(F.col("id").alias(key), F.lit(True).alias(dimension.name))
+        keys = lookup(keys, members, [key], "left")
+        is_unknown = F.col(key).isNotNull() & F.col(dimension.name).isNull()
+        found.append(F.when(is_unknown, _violation(f"unknown_{dimension.name}", key)))
+    return (
+        keys.select(F.explode(F.array(*found)).alias("found"), "row_count")
+        .where(F.col("found").isNotNull())
+        .groupBy("found")
+        .agg(F.sum("row_count").alias("row_count"))
+        .select("found.*", "row_count")
+    )
 
 
 def constraint_violations(star: Star) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from panelbook import schemas
 from panelbook.dashboard import options, views
 from panelbook.dashboard.labels import dashboard_rows
-from panelbook.dashboard.selection import DEFAULT_SELECTION, Selection
+from panelbook.dashboard.selection import NOTHING_CHOSEN, Selection
 from panelbook.functions.numeric import is_finite
 from panelbook.operators.picking import first_per_key
 from panelbook.plans.edition import Edition
-from panelbook.plans.refresh import run_refresh
+from panelbook.plans.refresh import fetch_and_refresh, run_refresh
 from panelbook.scratch import job_scratch, stage, staging_in, temporary_folder
 from panelbook.session import run_together
+from panelbook.sources.service import Service
 from panelbook.sources.snapshots import load_snapshot, read_csv, write_csv
 from panelbook.sources.tables import write_table
 
@@ -57,20 +58,23 @@ def build_dashboard(
     selection: Selection,
     output: str,
     labels: DataFrame | None = None,
+    multiline: bool = False,
 ) -> dict[str, DataFrame]:
     """Write every view of a processed snapshot below ``output``, and return them as written.
 
-    The CSV text is parsed once for all views. If it repeats a key, the first line counts.
+    The CSV text is parsed once for all views. If it repeats a key, the first line counts. Where no
+    indicator is chosen, the views show population or, if that is absent, the first indicator.
     """
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         write = write_export if name == EXPORT_VIEW else write_table
         return write(VIEWS[name].compute(rows, selection), f"{output}/{name}")
 
-    lines = load_snapshot(spark, snapshot).withColumnRenamed("line_no", "row_no")
-    panel = first_per_key(lines, schemas.KEY, ["row_no"])
     with job_scratch(spark):
+        lines = load_snapshot(spark, snapshot, multiline).withColumnRenamed("line_no", "row_no")
+        panel = first_per_key(lines, schemas.KEY, ["row_no"])
         rows = stage(dashboard_rows(panel, labels), "dashboard")
+        selection = options.with_defaults(rows, selection)
         written = run_together(spark, *[partial(publish, name, rows) for name in VIEWS])
     return dict(zip(VIEWS, written, strict=True))
 
@@ -107,18 +111,23 @@ class Dashboard:
     def __exit__(self, *_: object) -> None:
         self.discard()
 
-    def view(self, name: str, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
+    def view(self, name: str, selection: Selection = NOTHING_CHOSEN) -> DataFrame:
         """One of :data:`VIEWS`. It stays valid until the loaded snapshot is discarded."""
         self._loaded = self._loaded or self._load()
         folder, rows = self._loaded
         with staging_in(folder):
-            return VIEWS[name].compute(rows, selection)
+            return VIEWS[name].compute(rows, options.with_defaults(rows, selection))
 
     def refresh(self, pages_path: str, **settings: object) -> None:
         """Run a full refresh with the ``settings`` of ``run_refresh``; later views show it."""
         run_refresh(self._edition.spark, pages_path, self._edition.root, **settings)
         self.discard()
 
+    def fetch_and_refresh(self, pulls: DataFrame, service: Service, **settings: object) -> None:
+        """Like :meth:`refresh`, from figures that are fetched from the service now."""
+        fetch_and_refresh(pulls, service, self._edition.root, **settings)
+        self.discard()
+
     def discard(self) -> None:
         """Drop the loaded snapshot, so that the next view reads the edition again."""
         self._loaded = None
@@ -126,8 +135,7 @@ class Dashboard:
 
     def _load(self) -> tuple[str, DataFrame]:
         spark = self._edition.spark
-        lines = load_snapshot(spark, self._edition.processed_snapshot)
         folder = self._cleanup.enter_context(temporary_folder(spark))
         with staging_in(folder):
-            panel = stage(lines.withColumnRenamed("line_no", "row_no"), "snapshot")
-        return folder, dashboard_rows(panel, self._labels)
+            lines = load_snapshot(spark, self._edition.processed_snapshot)
+        return folder, dashboard_rows(lines.withColumnRenamed("line_no", "row_no"), self._labels)

@@ -49,6 +49,10 @@ class Edition:
         """The country catalog."""
         return read_parquet(self.spark, self.path("catalog"), schemas.CATALOG)
 
+    def run_id(self) -> str:
+        """A name for the current run, which changes whenever the panel does."""
+        return self._recall(_CURRENT_RUN).rpartition("/")[2]
+
     def start_run(self, inputs: str | None = None) -> None:
         """Begin a new run, unless an unfinished one has the same fingerprint of ``inputs``."""
         same_inputs = inputs is not None and self._recall(_CURRENT_RUN).startswith(f"{inputs}/")

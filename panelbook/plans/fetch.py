@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from panelbook import files, schemas
 from panelbook.indicators import FETCHED
+from panelbook.operators.joins import lookup
+from panelbook.operators.ordering import number_rows
 from panelbook.scratch import stage
 from panelbook.sources.pages import (
     CATALOG_ENDPOINT,
     INDICATOR_ENDPOINT,
+    PAGE,
     LandedPages,
+    failure_reason,
     inspect_responses,
+    record_count,
 )
 from panelbook.sources.service import Service
 from panelbook.sources.tables import read_if_present, small_table
@@ -21,22 +26,34 @@ from panelbook.sources.tables import read_if_present, small_table
 # pulls thus need few waves, and one that fails or declares an absurd count wastes few requests.
 PAGES_PER_WAVE = 2_000
 
+_PULL = ("pull_id", "source_id", "endpoint")
 
-def configured_pulls(spark: SparkSession, indicators: Sequence[str] = FETCHED) -> DataFrame:
-    """One pull for the country catalog and one for each indicator."""
+
+def configured_pulls(
+    spark: SparkSession, indicators: Sequence[str] = FETCHED, sources: DataFrame | None = None
+) -> DataFrame:
+    """A pull for the country catalog and one for each indicator, numbered in that order.
+
+    If the service has several instances, ``sources`` lists them by ``source_id``, and each
+    endpoint is pulled from all of them in ascending order.
+    """
     endpoints = [CATALOG_ENDPOINT, *(INDICATOR_ENDPOINT + code for code in indicators)]
-    return small_table(spark, enumerate(endpoints, start=1), "pull_id bigint, endpoint string")
+    if sources is None:
+        sources = small_table(spark, [(1,)], "source_id bigint")
+    listed = F.posexplode(F.lit(endpoints)).alias("place", "endpoint")
+    pulls = sources.select("source_id").distinct().select("source_id", listed)
+    return number_rows(pulls, ["place", "source_id"], "pull_id").select(*_PULL)
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """All responses that have landed in a folder so far."""
-    return read_if_present(spark, landing, schemas.RESPONSES)
+    return read_if_present(spark, landing, schemas.LANDING)
 
 
 def fetch_pulls(
     pulls: DataFrame, service: Service, landing: str, pages_per_wave: int = PAGES_PER_WAVE
 ) -> None:
-    """Fetch all pages of ``pulls`` (``pull_id``, ``endpoint``) into the new folder ``landing``.
+    """Fetch all pages of some :func:`configured_pulls` into the new folder ``landing``.
 
     The first wave asks for every first page, which declares the page count. Later waves fetch the
     remaining pages in parallel, also those of one and the same pull.
@@ -44,25 +61,59 @@ def fetch_pulls(
     if files.has_data(pulls.sparkSession, landing):
         raise FileExistsError(f"{landing} holds another fetch. Resume that, or land elsewhere.")
     first_pages = pulls.withColumns({"resume_page": F.lit(1), "pages_needed": F.lit(1)})
-    _fetch_in_waves(first_pages, service, landing, pages_per_wave)
+    _fetch_in_waves(first_pages, service, landing, pages_per_wave, resumed=False)
 
 
 def resume_aborted(
     spark: SparkSession, service: Service, landing: str, pages_per_wave: int = PAGES_PER_WAVE
 ) -> None:
     """Fetch each aborted pull in ``landing`` again, from its first absent or failed page."""
-    aborted = LandedPages(read_landing(spark, landing)).aborted()
-    _fetch_in_waves(aborted, service, landing, pages_per_wave)
+    responses = read_landing(spark, landing)
+    sources = responses.select("pull_id", "source_id").distinct()
+    aborted = LandedPages(responses).aborted().join(sources, "pull_id")
+    _fetch_in_waves(aborted, service, landing, pages_per_wave, resumed=True)
 
 
-def _fetch_in_waves(pulls: DataFrame, service: Service, landing: str, pages_per_wave: int) -> None:
+def fetch_report(spark: SparkSession, landing: str) -> DataFrame:
+    """The response that counts for each needed page, up to and including its pull's first failure.
+
+    ``run_no`` is 1 for the original fetch and 2 for a resumed one. ``outcome`` is ``ok``,
+    ``no_answer`` (also after a timeout), ``error_status`` or ``invalid_json``. ``records`` is null
+    for a failed page. Aborted pulls are logged as well.
+    """
+    responses = read_landing(spark, landing)
+    landed = LandedPages(responses)
+    landed.report_aborted()
+    counting = responses.groupBy(*PAGE).agg(F.max("response_id").alias("response_id"))
+    pages = responses.join(counting.select("response_id"), "response_id", "left_semi")
+    limits = landed.audit().select("pull_id", "resume_page", "pages_needed")
+    failed = F.col("page_no").eqNullSafe(F.col("resume_page"))
+    return (
+        lookup(pages, limits, ["pull_id"])
+        .where(F.col("page_no") <= F.coalesce("resume_page", "pages_needed"))
+        .select(
+            "source_id",
+            "endpoint",
+            "page_no",
+            F.when(F.col("resumed"), 2).otherwise(1).alias("run_no"),
+            "http_status",
+            F.when(failed, failure_reason()).otherwise("ok").alias("outcome"),
+            F.octet_length("body").cast("bigint").alias("body_bytes"),
+            F.when(~failed, record_count()).alias("records"),
+        )
+    )
+
+
+def _fetch_in_waves(
+    pulls: DataFrame, service: Service, landing: str, pages_per_wave: int, resumed: bool
+) -> None:
     succeeded = F.col("resume_page").cast("bigint") - 1
     last_page = F.least("pages_needed", succeeded + F.greatest(succeeded, F.lit(pages_per_wave)))
     pages = F.sequence(F.col("resume_page").cast("int"), last_page.cast("int"))
-    pending = stage(pulls.select("pull_id", "endpoint", "resume_page", "pages_needed"), "pulls")
+    pending = stage(pulls.select(*_PULL, "resume_page", "pages_needed"), "pulls")
     while not pending.isEmpty():
-        requests = pending.select("pull_id", "endpoint", F.explode(pages).alias("page_no"))
-        wave = _land(service(requests), landing)
+        requests = pending.select(*_PULL, F.explode(pages).alias("page_no"))
+        wave = _land(service(requests).withColumn("resumed", F.lit(resumed)), landing)
         pending = stage(_still_pending(pending, wave), "pulls")
 
 

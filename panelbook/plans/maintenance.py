@@ -1,4 +1,8 @@
-"""Updates of stored tables between two full refreshes. Each can be repeated without effect."""
+"""Updates of stored tables between two full refreshes. Each can be repeated without effect.
+
+Countries that an update adds get their German name from ``names``, as in a full refresh. Without an
+entry there, they keep the name under which they were delivered.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,7 +10,7 @@ from panelbook import files
 from panelbook.functions.panel import is_indicator
 from panelbook.indicators import GDP_PER_CAPITA
 from panelbook.operators.catalog import attach_catalog
-from panelbook.operators.cleaning import with_display_name
+from panelbook.operators.cleaning import localize_names, with_display_name
 from panelbook.operators.features import gdp_per_capita_rows
 from panelbook.operators.revisions import newest_figures, valid_observations
 from panelbook.operators.star import Star, merge_into_star
@@ -16,8 +20,12 @@ from panelbook.sources.panel_table import PanelTable
 from panelbook.sources.star_store import StarStore
 
 
+def _named(rows: DataFrame, names: DataFrame | None) -> DataFrame:
+    return with_display_name(rows) if names is None else localize_names(rows, names)
+
+
 def merge_feed(
-    panel: DataFrame, feed: DataFrame, catalog: DataFrame
+    panel: DataFrame, feed: DataFrame, catalog: DataFrame, names: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the feed's newest figures for listed countries into a panel.
 
@@ -25,31 +33,37 @@ def merge_feed(
     that were ``inserted`` or ``updated`` with their new values.
     """
     winners = attach_catalog(newest_figures(valid_observations(feed)), catalog)
-    arrivals = stage(with_display_name(winners).withColumnRenamed("record_id", "row_no"), "feed")
+    arrivals = stage(_named(winners, names).withColumnRenamed("record_id", "row_no"), "feed")
     changes = stage(merge_changes(panel, arrivals), "changes")
     return apply_changes(panel, changes, arrivals), changes
 
 
-def upsert_feed(table: PanelTable, feed: DataFrame, catalog: DataFrame) -> DataFrame:
+def upsert_feed(
+    table: PanelTable, feed: DataFrame, catalog: DataFrame, names: DataFrame | None = None
+) -> DataFrame:
     """Apply :func:`merge_feed` to a stored panel in place, and return the changes."""
-    merged, changes = merge_feed(table.read(), feed, catalog)
+    merged, changes = merge_feed(table.read(), feed, catalog, names)
     table.rewrite(merged, changes)
     return changes
 
 
-def backfill_indicator(table: PanelTable, fetched: DataFrame, indicator: str) -> None:
+def backfill_indicator(
+    table: PanelTable, fetched: DataFrame, indicator: str, names: DataFrame | None = None
+) -> None:
     """Replace one indicator with its rows in a clean panel, and rebuild GDP per capita."""
     if indicator == GDP_PER_CAPITA:
         raise ValueError(f"{GDP_PER_CAPITA} is derived. Backfill one of its inputs instead.")
     replaced = (indicator, GDP_PER_CAPITA)
     others = table.read().where(~is_indicator(*replaced))
-    arrivals = stage(with_display_name(fetched.where(is_indicator(indicator))), "fetched")
+    arrivals = stage(_named(fetched.where(is_indicator(indicator)), names), "fetched")
     rows = stage(as_appended_rows(arrivals, others, arrivals), "backfill")
     derived = gdp_per_capita_rows(others.unionByName(rows))
     table.replace_indicators(replaced, rows.unionByName(derived))
 
 
-def upsert_star(star: Star, fetched: DataFrame, target: StarStore) -> Star:
+def upsert_star(
+    star: Star, fetched: DataFrame, target: StarStore, names: DataFrame | None = None
+) -> Star:
     """Write ``star`` with a clean panel merged into it to another store.
 
     Old facts cannot be fetched again, so they are never overwritten in place. Returns the merged
@@ -57,7 +71,7 @@ def upsert_star(star: Star, fetched: DataFrame, target: StarStore) -> Star:
     """
     if any(files.is_read_from(table, target.path) for table in star):
         raise ValueError(f"The star is read from {target.path}. Write the result elsewhere.")
-    merged = merge_into_star(star, stage(with_display_name(fetched), "fetched"))
+    merged = merge_into_star(star, stage(_named(fetched, names), "fetched"))
     facts = stage(merged.facts, "facts")
     target.write(merged._replace(facts=facts))
     return target.read()._replace(facts=facts)

@@ -3,29 +3,32 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbook import schemas
+from panelbook import files, schemas
 from panelbook.functions.panel import latest_year
 from panelbook.indicators import GDP_PER_CAPITA, POPULATION, YearRange, reporting_years
 from panelbook.operators import reports
 from panelbook.operators.catalog import attach_catalog
-from panelbook.operators.cleaning import clean, coerce_figures, localize_names
+from panelbook.operators.cleaning import clean, coerce_figures, drop_incomplete, localize_names
 from panelbook.operators.features import add_gdp_per_capita
-from panelbook.operators.quality import check_panel
+from panelbook.operators.quality import check_panel, check_tallies, tally_keys
 from panelbook.operators.star import build_star
 from panelbook.plans.edition import INGEST, STEPS, Edition
+from panelbook.plans.fetch import fetch_pulls
 from panelbook.plans.ingest import read_catalog, read_observations, write_raw_snapshot
 from panelbook.scratch import job_scratch, stage
 from panelbook.session import run_together
 from panelbook.sources.pages import LandedPages
 from panelbook.sources.panel_table import PanelTable
+from panelbook.sources.service import Service
 from panelbook.sources.snapshots import write_csv
-from panelbook.sources.tables import read_parquet, write_table
-from panelbook.sources.territories import german_territory_names
+from panelbook.sources.tables import empty_table, read_parquet, write_table
+from panelbook.sources.territories import read_names
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +39,8 @@ def process(raw: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def write_processed_snapshot(panel: DataFrame, path: str) -> None:
-    """Replace the CSV snapshot of the processed panel."""
-    write_csv(panel.select(*schemas.PANEL_COLUMNS), path)
+    """Replace the CSV snapshot of the processed panel: in fetch order, appended rows by key."""
+    write_csv(panel.orderBy("row_no", *schemas.KEY).select(*schemas.PANEL_COLUMNS), path)
 
 
 def run_refresh(
@@ -62,10 +65,7 @@ def run_refresh(
     wanted = STEPS[: STEPS.index(stop_after) + 1]
     years = years or reporting_years()
     responses = read_parquet(spark, pages_path, schemas.RESPONSES)
-    if names_path is None:
-        names = german_territory_names(spark)
-    else:
-        names = read_parquet(spark, names_path, schemas.TERRITORY_NAMES)
+    names = read_names(spark, names_path)
     edition = Edition(spark, output)
     with job_scratch(spark):
         landed = LandedPages(responses).require_whole() if strict else None
@@ -78,15 +78,34 @@ def run_refresh(
     return edition
 
 
+def fetch_and_refresh(
+    pulls: DataFrame, service: Service, output: str, **settings: object
+) -> Edition:
+    """Fetch ``pulls`` anew and publish them, with the ``settings`` of :func:`run_refresh`.
+
+    Every call lands its responses in a new folder below ``landings``, where they stay. If a strict
+    run refuses aborted pulls, that landing can be resumed and refreshed from.
+    """
+    spark = pulls.sparkSession
+    landing = Edition(spark, output).path(f"landings/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    fetch_pulls(pulls, service, landing)
+    if not files.exists(spark, landing):
+        write_table(empty_table(spark, schemas.LANDING), landing)
+    return run_refresh(spark, landing, output, **settings)
+
+
 @contextmanager
 def updating(edition: Edition, years: YearRange | None = None) -> Iterator[PanelTable]:
-    """Hand out the edition's panel for an update, then bring all later outputs in line with it."""
+    """Hand out the edition's panel for an update, then bring all later outputs in line with it.
+
+    The panel counts as incomplete from its first change to the end of the block. After a crash in
+    between, nothing is published from it and further updates are refused until a refresh.
+    """
     if INGEST in edition.pending_steps():
         raise FileNotFoundError(f"There is no whole panel in {edition.root}. Run a refresh first.")
-    edition.start_run()
-    edition.finish(INGEST)
     with job_scratch(edition.spark):
-        yield edition.panel
+        yield PanelTable(edition.spark, edition.panel.path, before_swap=edition.start_run)
+    edition.finish(INGEST)
     _publish_from_panel(edition, years or reporting_years(), edition.pending_steps())
 
 
@@ -107,7 +126,7 @@ def publish_panel(
 def _publish_from_panel(edition: Edition, years: YearRange, steps: Sequence[str]) -> None:
     panel = edition.panel.read()
     actions = {
-        "checks": partial(_write_checks, panel, "featured", years, edition),
+        "checks": lambda: _write_checks(check_panel(panel, years), "featured", edition),
         "processed_snapshot": partial(write_processed_snapshot, panel, edition.processed_snapshot),
         "star": partial(_load_star, panel, edition.catalog(), edition),
         "reports": partial(_write_reports, edition),
@@ -142,17 +161,27 @@ def _ingest(landed: LandedPages, names: DataFrame, years: YearRange, edition: Ed
     raw = stage(attach_catalog(observations, catalog).select("row_no", *schemas.RAW_COLUMNS), "raw")
     run_together(
         edition.spark,
-        lambda: edition.panel.publish(process(raw, names)),
+        lambda: _check_and_process(raw, names, years, edition),
         lambda: write_raw_snapshot(raw, edition.path("raw_snapshot")),
-        lambda: _write_checks(coerce_figures(raw), "raw", years, edition),
         lambda: write_table(landed.aborted(), edition.path("aborted_pulls")),
         landed.report_aborted,
     )
 
 
-def _write_checks(panel: DataFrame, stage_name: str, years: YearRange, edition: Edition) -> None:
-    checks = write_table(check_panel(panel, years), edition.path(f"checks/stage={stage_name}"))
-    for check in checks.where(~F.col("passed")).collect():
+def _check_and_process(
+    raw: DataFrame, names: DataFrame, years: YearRange, edition: Edition
+) -> None:
+    tallies = stage(localize_names(tally_keys(coerce_figures(raw)), names), "keys")
+    run_together(
+        edition.spark,
+        lambda: edition.panel.publish(add_gdp_per_capita(drop_incomplete(tallies))),
+        lambda: _write_checks(check_tallies(tallies, years), "raw", edition),
+    )
+
+
+def _write_checks(checks: DataFrame, stage_name: str, edition: Edition) -> None:
+    written = write_table(checks, edition.path(f"checks/stage={stage_name}"))
+    for check in written.where(~F.col("passed")).collect():
         log.warning("%d %s rows fail the check %s", check.violations, stage_name, check.check_name)
 
 

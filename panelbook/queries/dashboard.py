@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from panelbook.dashboard import options, saved, views
 from panelbook.dashboard.labels import dashboard_rows
 from panelbook.dashboard.selection import DEFAULT_SELECTION
+from panelbook.operators.picking import first_per_key
 from panelbook.plans.dashboard import Dashboard, build_dashboard, control_totals, write_export
 from panelbook.plans.refresh import publish_panel
 from panelbook.queries.inputs import CHECKED_YEARS, labelled_rows, stored_panel
+from panelbook.schemas import KEY
 from panelbook.scratch import new_path, stage
-from panelbook.sources.snapshots import load_snapshot
+from panelbook.sources.snapshots import load_snapshot, parse_snapshot_lines
 from panelbook.sources.tables import read_table, table_path
 
 
@@ -31,9 +33,18 @@ def dashboard_build(spark: SparkSession, folder: str) -> DataFrame:
     return control_totals(written)
 
 
+def default_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The selection that the dashboard opens with for each archived file, taken as a snapshot."""
+    lines = parse_snapshot_lines(read_table(spark, folder, "snapshot_lines"), "file_name")
+    panels = stage(first_per_key(lines, ["file_name", *KEY], ["line_no"]), "snapshots")
+    rows = dashboard_rows(panels, read_table(spark, folder, "display_labels"))
+    return options.opening_selections(rows, ["file_name"])
+
+
 def _front_page(dashboard: Dashboard, phase: str) -> DataFrame:
-    counts = dashboard.view("overview_kpis").select(F.struct("indicators", "years")).scalar()
-    top = dashboard.view("latest_ranking").where(F.col("side") == "top")
+    overview = dashboard.view("overview_kpis", DEFAULT_SELECTION)
+    counts = overview.select(F.struct("indicators", "years")).scalar()
+    top = dashboard.view("latest_ranking", DEFAULT_SELECTION).where(F.col("side") == "top")
     page = top.select(F.lit(phase).alias("phase"), "position", "country_code", "year", "value")
     counted = page.withColumns({name: counts[name] for name in ("indicators", "years")})
     return stage(counted, "front_page")

@@ -233,7 +233,8 @@ WITH {_LOADED},
 
 def _front_page(phase: str, panel: str) -> str:
     return f"""(
-    WITH {_shown(panel)}
+    WITH coded AS (FROM {panel} WHERE country_code <> '' AND indicator_code <> ''),
+        {_shown("coded")}
     SELECT '{phase}' AS phase, position, country_code, year, value,
            (SELECT count(DISTINCT indicator_code) FROM shown) AS indicators,
            (SELECT count(DISTINCT year) FROM shown) AS years
@@ -245,6 +246,25 @@ WITH {LANDED}, {cleaning("landed_raw")}, {FEATURED}
 {_front_page("before", "stored_panel")} UNION ALL {_front_page("after", "featured")}
 """
 
+DEFAULT_SELECTION = f"""
+WITH {_LOADED},
+    kept AS (
+        FROM loaded JOIN snapshot_lines USING (line_no)
+        QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name, {KEY})),
+    {_shown("kept")},
+    settings AS (
+        SELECT file_name, indicator_code, indicator_name_de AS label,
+               min(year) OVER file AS year_from, max(year) OVER file AS year_to
+        FROM shown WINDOW file AS (PARTITION BY file_name)
+        QUALIFY row_number() OVER (
+            file ORDER BY indicator_code <> {POP}, indicator_name NULLS LAST, indicator_code) = 1)
+SELECT file_name, indicator_code, label, year_from, year_to, count(value) AS selected_rows,
+       first(country_code ORDER BY value DESC, country_code) FILTER (year = year_to) AS leader_code
+FROM settings LEFT JOIN (FROM shown WHERE region <> '' AND income_level <> '')
+    USING (file_name, indicator_code)
+GROUP BY file_name, indicator_code, label, year_from, year_to
+"""
+
 INDICATOR_PROFILE = f"""
 WITH {SHOWN}
 SELECT indicator_code, first(indicator_name_de ORDER BY row_no) AS label, {UNIT} AS unit,

@@ -1,40 +1,49 @@
 """Fetching, auditing and decoding the pages and records of the statistics service."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbook import schemas
 from panelbook.functions.numeric import parse_decimal
 from panelbook.operators import catalog, revisions
-from panelbook.plans.fetch import fetch_pulls, read_landing
+from panelbook.plans.fetch import fetch_pulls, fetch_report, resume_aborted
 from panelbook.plans.ingest import read_catalog, read_observations, write_raw_snapshot
-from panelbook.queries.inputs import current_catalog
+from panelbook.queries.inputs import current_catalog, recorded_service
 from panelbook.scratch import new_path, stage
 from panelbook.session import run_together
-from panelbook.sources.pages import RECORD, LandedPages
-from panelbook.sources.service import ArchivedService
+from panelbook.sources.pages import RECORD, LandedPages, is_catalog_page, pulls_with
 from panelbook.sources.tables import read_table
 
 _ANY_RECORD = f"iso2Code string, {schemas.OBSERVATION_RECORD}"
 
 
-def _reported_pages(spark: SparkSession, folder: str) -> LandedPages:
-    landed = LandedPages(read_table(spark, folder, "api_pages"))
+def _reported(responses: DataFrame) -> LandedPages:
+    landed = LandedPages(responses)
     landed.report_aborted()
     return landed
 
 
 def live_service_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch every archived pull again into a new landing folder, and audit what landed.
+    """Fetch and land the catalog and the indicators of every source; return each page's outcome.
 
-    The archive answers in place of the network. ``python -m panelbook fetch`` runs the same job
-    against the live service.
+    The HTTP client gets recorded answers in place of the network. ``python -m panelbook fetch``
+    runs the same job against the live service.
     """
-    archive = read_table(spark, folder, "api_pages")
-    pulls = archive.groupBy("pull_id").agg(F.min_by("endpoint", "response_id").alias("endpoint"))
     landing = new_path(spark, "landing")
-    fetch_pulls(pulls, ArchivedService(archive), landing)
-    return LandedPages(read_landing(spark, landing)).audit()
+    fetch_pulls(*recorded_service(spark, folder), landing)
+    return fetch_report(spark, landing).drop("run_no")
+
+
+def fetch_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch, then continue the aborted pulls with the later answers; return each page's outcome."""
+    pulls, service = recorded_service(spark, folder)
+    landing = new_path(spark, "landing")
+    fetch_pulls(pulls, service, landing)
+    later = replace(service, open_url=replace(service.open_url, latest=True))
+    resume_aborted(spark, later, landing)
+    return fetch_report(spark, landing)
 
 
 def pull_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +53,7 @@ def pull_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def paged_source_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The place and the identifying fields of every record in the whole pulls."""
-    records = _reported_pages(spark, folder).records(_ANY_RECORD)
+    records = _reported(read_table(spark, folder, "api_pages")).records(_ANY_RECORD)
     return records.select(
         *RECORD,
         "endpoint",
@@ -56,12 +65,13 @@ def paged_source_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_country_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The country catalog in the landed pages, without aggregates."""
-    return read_catalog(_reported_pages(spark, folder))
+    responses = pulls_with(read_table(spark, folder, "api_pages"), is_catalog_page())
+    return read_catalog(_reported(responses))
 
 
 def ingest_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the landed observations as the raw CSV snapshot; return them with a typed value."""
-    landed = _reported_pages(spark, folder)
+    landed = _reported(read_table(spark, folder, "api_pages"))
     countries, observations = run_together(
         spark, lambda: stage(read_catalog(landed), "catalog"), lambda: read_observations(landed)
     )

@@ -1,6 +1,51 @@
 """DuckDB statements of the results in :mod:`panelbook.queries.ingest`."""
 
-from panelbook.queries.inputs_sql import CATALOG, FEED, KEY, LANDED, PAGES, decimal, percent_change
+from panelbook.queries.inputs_sql import (
+    CATALOG,
+    DOCUMENT,
+    FEED,
+    HEARD,
+    ITEMS,
+    KEY,
+    LANDED,
+    PAGES,
+    PAGES_NEEDED,
+    decimal,
+    percent_change,
+)
+
+
+def _outcomes(answers: str) -> str:
+    """Each pull's needed pages up to its first failure, given at most one answer to each."""
+    return f"""(
+    WITH docs AS (SELECT * EXCLUDE (endpoint), {DOCUMENT} AS doc FROM {answers}),
+    asked AS (
+        SELECT pull_id, source_id, endpoint,
+               unnest(generate_series(1, least({PAGES_NEEDED}, count(*) + 1)))::INTEGER AS page
+        FROM configured LEFT JOIN docs USING (pull_id) GROUP BY pull_id, source_id, endpoint)
+    SELECT a.pull_id, source_id, endpoint, page AS page_no, http_status,
+           CASE WHEN doc IS NOT NULL THEN 'ok' WHEN http_status IS NULL THEN 'no_answer'
+                WHEN http_status <> 200 THEN 'error_status' ELSE 'invalid_json' END AS outcome,
+           strlen(body) AS body_bytes,
+           CASE WHEN doc IS NOT NULL THEN coalesce(len({ITEMS}), 0) END AS records
+    FROM asked a LEFT JOIN docs d ON a.pull_id = d.pull_id AND page = d.page_no
+    QUALIFY page <= coalesce(min(page) FILTER (doc IS NULL) OVER (PARTITION BY a.pull_id), page))"""
+
+
+_FIRST_RUN = f"{HEARD}, first_run AS {_outcomes('heard WHERE is_first')}"
+
+LIVE_SERVICE_FETCH = f"WITH {_FIRST_RUN} SELECT * EXCLUDE (pull_id) FROM first_run"
+
+FETCH_RESUME = f"""
+WITH {_FIRST_RUN},
+    breaks AS (SELECT pull_id, page_no AS failed_page FROM first_run WHERE outcome <> 'ok'),
+    counting AS (
+        FROM heard LEFT JOIN breaks USING (pull_id)
+        WHERE CASE WHEN page_no >= failed_page THEN is_last ELSE is_first END)
+SELECT source_id, endpoint, page_no, CASE WHEN page_no >= failed_page THEN 2 ELSE 1 END AS run_no,
+       http_status, outcome, body_bytes, records
+FROM {_outcomes("counting")} LEFT JOIN breaks USING (pull_id)
+"""
 
 PULL_AUDIT = f"""
 WITH {PAGES},

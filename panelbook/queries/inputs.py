@@ -7,6 +7,9 @@ from panelbook.indicators import reporting_years
 from panelbook.operators.catalog import build_catalog
 from panelbook.operators.cleaning import clean, localize_names
 from panelbook.operators.star import Star
+from panelbook.plans.fetch import configured_pulls
+from panelbook.sources.recording import BASE_URL, index_answers
+from panelbook.sources.service import HttpService
 from panelbook.sources.tables import read_table
 
 # The queries check years as a run in 2025 does, so that their results do not follow the clock.
@@ -41,3 +44,16 @@ def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def stored_star(spark: SparkSession, folder: str) -> Star:
     """The stored star schema."""
     return Star(*[read_table(spark, folder, f"star_{name}") for name in Star._fields])
+
+
+def recorded_service(spark: SparkSession, folder: str) -> tuple[DataFrame, HttpService]:
+    """The configured pulls from all recorded sources, and the HTTP client that replays them.
+
+    A recording would only repeat a failure and needs little rest, so there is one attempt for each
+    request and a short pause. Page size and timeout are those of a live fetch.
+    """
+    answers = read_table(spark, folder, "service_answers")
+    service = HttpService(
+        BASE_URL, CHECKED_YEARS, pause=0.01, attempts=1, open_url=index_answers(answers)
+    )
+    return configured_pulls(spark, sources=answers), service

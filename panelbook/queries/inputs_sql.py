@@ -124,27 +124,24 @@ FEED = f"""
         FROM valid QUALIFY row_number() OVER (
             PARTITION BY {KEY} ORDER BY fetched_at DESC, record_id DESC) = 1)"""
 
+# The body of a good response, else null. DuckDB's reader also takes NaN, infinities and trailing
+# commas, which JSON does not allow.
+DOCUMENT = r"""CASE WHEN http_status = 200 AND json_valid(body) AND NOT regexp_matches(
+    regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]') THEN body END"""
+ITEMS = "CASE WHEN json_type(doc, '$[1]') = 'ARRAY' THEN json_extract(doc, '$[1][*]') END"
+PAGES_NEEDED = f"""greatest(1, max({whole("(doc ->> '$[0].pages')")}) FILTER (
+    page_no = 1 AND json_array_length(doc) >= 2))"""
+
 # Defines ``responses``: every response, with its body as ``doc`` and ``items`` if it is good.
-# DuckDB's reader also takes NaN, infinities and trailing commas, which JSON does not allow.
-RESPONSES = r"""
-    responses AS (
-        SELECT * EXCLUDE (body),
-               CASE WHEN http_status = 200 AND json_valid(body) AND NOT regexp_matches(
-                        regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
-                    THEN body END AS doc,
-               CASE WHEN json_type(doc, '$[1]') = 'ARRAY' THEN json_extract(doc, '$[1][*]') END
-                   AS items
-        FROM api_pages)"""
+RESPONSES = f"""
+    responses AS (SELECT * EXCLUDE (body), {DOCUMENT} AS doc, {ITEMS} AS items FROM api_pages)"""
 
 # Defines ``pages`` (each page's last response), ``pulls`` and ``records`` (of whole pulls).
 PAGES = f"""{RESPONSES},
     pages AS (
         FROM responses
         QUALIFY row_number() OVER (PARTITION BY pull_id, page_no ORDER BY response_id DESC) = 1),
-    pulls AS (
-        SELECT pull_id, greatest(1, max({whole("(doc ->> '$[0].pages')")}) FILTER (
-                   page_no = 1 AND json_array_length(doc) >= 2)) AS pages_needed
-        FROM pages GROUP BY ALL),
+    pulls AS (SELECT pull_id, {PAGES_NEEDED} AS pages_needed FROM pages GROUP BY ALL),
     good_pages AS (
         FROM pages JOIN pulls USING (pull_id)
         WHERE page_no BETWEEN 1 AND pages_needed AND doc IS NOT NULL),
@@ -153,6 +150,26 @@ PAGES = f"""{RESPONSES},
                unnest(items) AS item
         FROM (FROM good_pages QUALIFY count(*) OVER (PARTITION BY pull_id) = pages_needed))"""
 
+# Defines ``configured`` (the pulls of a default fetch) and ``heard``: the recorded answers to their
+# requests as a client gets them, marked as the first or the last for their request.
+HEARD = f"""
+    configured AS (
+        SELECT row_number() OVER (ORDER BY place, source_id) AS pull_id, source_id,
+               '/country' || coalesce('/all/indicator/' || code, '') AS endpoint
+        FROM (SELECT DISTINCT source_id FROM service_answers),
+             (VALUES (0, NULL), (1, {POP}), (2, {GDP}), (3, {UEM})) endpoints(place, code)),
+    heard AS (
+        SELECT answer_id AS response_id, pull_id, endpoint, page_no,
+               CASE WHEN coalesce(delay_ms, 0) <= 30000 THEN a.http_status END AS http_status,
+               CASE WHEN coalesce(delay_ms, 0) <= 30000 AND a.http_status IS NOT NULL
+                    THEN coalesce(a.body, '') END AS body,
+               answer_id = min(answer_id) OVER request AS is_first,
+               answer_id = max(answer_id) OVER request AS is_last
+        FROM service_answers a JOIN configured USING (source_id, endpoint)
+        WHERE per_page = 20000
+          AND date_range IS NOT DISTINCT FROM CASE WHEN endpoint <> '/country' THEN '2000:2024' END
+        WINDOW request AS (PARTITION BY pull_id, page_no))"""
+
 _PAGE_SOVEREIGN = sovereign(
     "item ->> '$.incomeLevel.value'",
     "item ->> '$.capitalCity'",

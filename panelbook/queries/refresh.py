@@ -7,7 +7,8 @@ from panelbook import schemas
 from panelbook.functions.panel import is_indicator
 from panelbook.indicators import GDP, GDP_PER_CAPITA
 from panelbook.operators import cleaning, features, quality, reports, updates
-from panelbook.operators.star import facts_with_codes
+from panelbook.operators.ordering import number_rows
+from panelbook.operators.star import COUNTRY, facts_with_codes, to_panel
 from panelbook.plans import maintenance, refresh
 from panelbook.plans.edition import Edition
 from panelbook.queries.inputs import (
@@ -15,11 +16,15 @@ from panelbook.queries.inputs import (
     clean_fetch,
     current_catalog,
     localized_fetch,
+    recorded_service,
     stored_panel,
+    stored_star,
 )
-from panelbook.scratch import new_path
+from panelbook.scratch import new_path, stage
+from panelbook.session import run_together
 from panelbook.sources.panel_table import PanelTable
-from panelbook.sources.snapshots import read_csv
+from panelbook.sources.snapshots import load_snapshot, read_csv
+from panelbook.sources.star_store import StarStore
 from panelbook.sources.tables import read_table, table_path, write_table
 
 
@@ -40,6 +45,21 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, edition.processed_snapshot, schemas.PROCESSED_SNAPSHOT)
 
 
+def service_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch from the recorded service and publish in one call; return what the dashboard loads.
+
+    ``position`` numbers the rows in the order of the snapshot, which is that of the fetch.
+    """
+    edition = refresh.fetch_and_refresh(
+        *recorded_service(spark, folder),
+        new_path(spark, "edition"),
+        names_path=table_path(folder, "territory_names"),
+        years=CHECKED_YEARS,
+    )
+    loaded = load_snapshot(spark, edition.processed_snapshot)
+    return number_rows(loaded, ["line_no"], "position").select("position", *schemas.PANEL_COLUMNS)
+
+
 def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a refresh over an older edition before its star, start it again, and return the star."""
     output = new_path(spark, "edition")
@@ -121,8 +141,8 @@ def refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
 def panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored panel with the feed merged in; return it with what happened to each row."""
     feed = read_table(spark, folder, "observation_feed")
-    catalog = current_catalog(spark, folder)
-    merged, changes = maintenance.merge_feed(stored_panel(spark, folder), feed, catalog)
+    catalog, names = current_catalog(spark, folder), read_table(spark, folder, "territory_names")
+    merged, changes = maintenance.merge_feed(stored_panel(spark, folder), feed, catalog, names)
     table = PanelTable(spark, new_path(spark, "panel"))
     table.publish(merged)
     figures = table.read().select(*schemas.KEY, "value")
@@ -133,10 +153,40 @@ def indicator_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Replace GDP in a copy of the stored panel with the new fetch; return each row's origin."""
     table = PanelTable(spark, new_path(spark, "panel"))
     table.publish(stored_panel(spark, folder))
-    maintenance.backfill_indicator(table, clean_fetch(spark, folder), GDP)
+    names = read_table(spark, folder, "territory_names")
+    maintenance.backfill_indicator(table, clean_fetch(spark, folder), GDP, names)
     origin = (
         F.when(is_indicator(GDP), "fetched")
         .when(is_indicator(GDP_PER_CAPITA), "derived")
         .otherwise("stored")
     )
     return table.read().select(*schemas.KEY, "value", origin.alias("origin"))
+
+
+def update_country_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the three update jobs; return the stored German name of each country that one adds."""
+    stored, star = stored_panel(spark, folder), stored_star(spark, folder)
+    feed, catalog = read_table(spark, folder, "observation_feed"), current_catalog(spark, folder)
+    names = read_table(spark, folder, "territory_names")
+    fetched = stage(clean_fetch(spark, folder), "fetched")
+    upserted, backfilled = (PanelTable(spark, new_path(spark, "panel")) for _ in range(2))
+    merged = StarStore(spark, new_path(spark, "star"))
+    backfilled.publish(stored)
+    run_together(
+        spark,
+        lambda: upserted.publish(maintenance.merge_feed(stored, feed, catalog, names)[0]),
+        lambda: maintenance.backfill_indicator(backfilled, fetched, GDP, names),
+        lambda: maintenance.upsert_star(star, fetched, merged, names),
+    )
+
+    def added(job: str, rows: DataFrame, known: DataFrame) -> DataFrame:
+        countries = rows.groupBy(F.lit(job).alias("job"), "country_code", "country_name_de")
+        counted = countries.agg(F.count("*").alias("row_count"))
+        new = counted.join(known.select("country_code").distinct(), "country_code", "left_anti")
+        return new.select(*counted.columns)
+
+    return (
+        added("panel_upsert", upserted.read(), stored)
+        .unionByName(added("indicator_backfill", backfilled.read(), stored))
+        .unionByName(added("star_upsert", to_panel(merged.read()), COUNTRY.keys(star.countries)))
+    )

@@ -7,6 +7,7 @@ from panelbook.queries.inputs_sql import (
     FEED,
     GDP,
     GPC,
+    HEARD,
     KEY,
     LANDED,
     PANEL_COLUMNS,
@@ -31,6 +32,13 @@ WITH {_REFRESHED}
 SELECT nullif(COLUMNS(* EXCLUDE (row_no, year, value)), ''), year, value FROM featured
 """
 
+SERVICE_REFRESH = f"""
+WITH {HEARD}, api_pages AS (FROM heard WHERE is_first), {_REFRESHED}
+SELECT row_number() OVER (ORDER BY row_no NULLS LAST, country_code, year) AS position,
+       nullif(COLUMNS(* EXCLUDE (row_no, year, value)), ''), year, value
+FROM featured WHERE country_code <> '' AND indicator_code <> '' AND value IS NOT NULL
+"""
+
 REFRESH_RESTART = f"""
 WITH {_REFRESHED}, {star_of("stored_panel", "old")}, {star_of("featured", "new")}
 FROM new_facts UNION ALL FROM old_facts WHERE EXISTS (FROM new_refusals)
@@ -169,3 +177,26 @@ WHERE EXISTS (FROM reported WHERE indicator_code = {GDP})
   AND EXISTS (FROM reported WHERE indicator_code = {POP})
 GROUP BY country_code, year
 """
+
+
+def _added(job: str, written: str, known: str, delivered: str) -> str:
+    return f"""
+    SELECT '{job}' AS job, country_code, coalesce(name_de, name) AS country_name_de, row_count
+    FROM (SELECT country_code, count(*) AS row_count FROM {written} GROUP BY ALL)
+    ANTI JOIN {known} USING (country_code)
+    JOIN (SELECT country_code, first(country_name ORDER BY row_no) AS name FROM {delivered}
+          GROUP BY ALL) USING (country_code)
+    LEFT JOIN territory_names USING (country_code)"""
+
+
+UPDATE_COUNTRY_NAMES = f"""
+WITH upserted AS ({PANEL_UPSERT}), backfilled AS ({INDICATOR_BACKFILL}), {CLEAN}, {FEED},
+    arrivals AS (
+        SELECT record_id AS row_no, country.id AS country_code, country.value AS country_name
+        FROM observation_feed SEMI JOIN newest USING (record_id)),
+    clean_gdp AS (FROM clean WHERE indicator_code = {GDP}),
+    members AS (SELECT iso2 AS country_code FROM star_countries)
+{_added("panel_upsert", "upserted", "stored_panel", "arrivals")}
+UNION ALL {_added("indicator_backfill", "backfilled", "stored_panel", "clean_gdp")}
+UNION ALL {_added("star_upsert", "clean", "members", "clean")}
+"""

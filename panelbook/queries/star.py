@@ -7,6 +7,7 @@ from panelbook.plans.maintenance import upsert_star
 from panelbook.queries.inputs import clean_fetch, localized_fetch, stored_panel, stored_star
 from panelbook.scratch import new_path
 from panelbook.sources.star_store import StarStore
+from panelbook.sources.tables import read_table
 
 
 def star_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +49,8 @@ def star_to_panel(spark: SparkSession, folder: str) -> DataFrame:
 def star_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored star with the new fetch merged in; return what happened to each fact."""
     target = StarStore(spark, new_path(spark, "star"))
-    merged = upsert_star(stored_star(spark, folder), clean_fetch(spark, folder), target)
+    names = read_table(spark, folder, "territory_names")
+    merged = upsert_star(stored_star(spark, folder), clean_fetch(spark, folder), target, names)
     return star.facts_with_codes(merged).select(
         *star.FACT_KEY, "value", "country_code", "indicator_code", "action"
     )

@@ -39,6 +39,10 @@ OBSERVATION_RECORD = f"country {_NAMED}, indicator {_NAMED}, date string, value
 RESPONSES = """
     response_id bigint, pull_id bigint, endpoint string, page_no int, fetched_at timestamp_ntz,
     http_status int, body string"""
+LANDING = f"{RESPONSES}, source_id bigint, resumed boolean"
+RECORDED_ANSWERS = """
+    answer_id bigint, source_id bigint, endpoint string, date_range string, per_page int,
+    page_no int, delay_ms int, http_status int, body string"""
 COUNTRY_FEED = f"""
     record_id bigint, fetched_at timestamp_ntz, id string, iso2code string, name string,
     region {_NAMED}, incomelevel {_NAMED}, capitalcity string, latitude string, longitude string"""

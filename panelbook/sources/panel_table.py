@@ -1,6 +1,6 @@
 """The processed panel as a partitioned Parquet table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from panelbook import files, schemas
 from panelbook.functions.numeric import defined
 from panelbook.functions.panel import is_indicator
 from panelbook.indicators import FETCHED, GDP_PER_CAPITA
+from panelbook.scratch import stage
 from panelbook.sources.tables import empty_table, read_parquet, write_table
 
 # The main indicators get a partition each. All others share one, because their number is unbounded
@@ -32,11 +33,18 @@ def _partitions_in(rows: DataFrame) -> set[str]:
 
 
 class PanelTable:
-    """A stored panel in which indicators are read and replaced without touching the others."""
+    """A stored panel in which indicators are read and replaced without touching the others.
 
-    def __init__(self, spark: SparkSession, path: str):
+    An update writes its new partitions aside first. Only then does it call ``before_swap`` and put
+    them in place, which is the one moment in which a crash can leave the table incomplete.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, before_swap: Callable[[], None] = lambda: None
+    ):
         self.spark = spark
         self.path = path
+        self._before_swap = before_swap
 
     def read(self, *indicators: str) -> DataFrame:
         """The whole panel, or only some indicators, for which other partitions stay unread."""
@@ -53,20 +61,24 @@ class PanelTable:
         """Store a new state of the whole ``panel``, writing only partitions with ``changes``."""
         touched = _partitions_in(changes)
         if touched:
-            self._write(panel.where(_partition_of_row().isin(touched)), "dynamic")
+            self._swap_in(panel.where(_partition_of_row().isin(touched)))
 
     def replace_indicators(self, indicators: Sequence[str], rows: DataFrame) -> None:
-        """Put ``rows`` in place of all rows of these indicators. ``rows`` are read twice."""
+        """Put ``rows`` in place of all rows of these indicators."""
         partitions = _partitions_of(indicators)
         neighbours = self._read_partitions(partitions).where(~is_indicator(*indicators))
-        content = neighbours.unionByName(rows)
-        filled = _partitions_in(content)
-        self._write(content, "dynamic")
+        filled = _partitions_in(self._swap_in(neighbours.unionByName(rows)))
         # A dynamic overwrite skips partitions for which there are no rows.
         for partition in partitions - filled:
             nothing = empty_table(self.spark, schemas.PANEL)
             write_table(nothing, f"{self.path}/{_PARTITION}={partition}")
 
+    def _swap_in(self, partitions: DataFrame) -> DataFrame:
+        aside = stage(partitions, "partitions")
+        self._before_swap()
+        self._write(aside, "dynamic")
+        return aside
+
     def _partitioned(self) -> DataFrame:
         return read_parquet(self.spark, self.path, f"{schemas.PANEL}, {_PARTITION} string")
 

@@ -1,14 +1,14 @@
 """The paged statistics service, as a transformation from requests to responses.
 
-A request names ``pull_id``, ``endpoint`` and ``page_no``. Its response adds ``fetched_at``,
-``http_status`` and ``body``; status and body are null if no answer came.
+A request names ``pull_id``, ``source_id``, ``endpoint`` and ``page_no``. Its response adds
+``fetched_at``, ``http_status`` and ``body``; status and body are null if no answer came.
 """
 
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import urlopen
@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelbook.indicators import YearRange, reporting_years
-from panelbook.operators.picking import last_per_key
 from panelbook.sources.pages import INDICATOR_ENDPOINT, PAGE
 
 Service = Callable[[DataFrame], DataFrame]
 
-REQUEST = ("pull_id", "endpoint", "page_no")
+REQUEST = ("pull_id", "source_id", "endpoint", "page_no")
 _RESPONSE_SCHEMA = """
-    pull_id bigint, endpoint string, page_no int, fetched_at timestamp_ntz, http_status int,
-    body string"""
+    pull_id bigint, source_id bigint, endpoint string, page_no int, fetched_at timestamp_ntz,
+    http_status int, body string"""
 _TOO_MANY_REQUESTS = 429
 
 
@@ -33,6 +32,7 @@ _TOO_MANY_REQUESTS = 429
 class HttpService:
     """The live service. Executors call it over ``connections`` parallel tasks.
 
+    If the countries are spread over several instances, ``base_url`` holds ``{source_id}``.
     Each task waits ``pause`` seconds after every request. Timeouts, throttling and server errors
     are tried ``attempts`` times with a doubling pause. Whatever comes last is returned and never
     raised, so that one bad page does not throw away all the others.
@@ -47,12 +47,13 @@ class HttpService:
     connections: int = 4
     open_url: Callable = urlopen
 
-    def url(self, endpoint: str, page_no: int) -> str:
+    def url(self, source_id: int, endpoint: str, page_no: int) -> str:
         """The address of one page. The service itself filters observations by year."""
         query = {"format": "json", "per_page": self.page_size, "page": page_no}
         if endpoint.startswith(INDICATOR_ENDPOINT):
             query["date"] = f"{self.years.first}:{self.years.last}"
-        return f"{self.base_url.rstrip('/')}{quote(endpoint)}?{urlencode(query)}"
+        base_url = self.base_url.replace("{source_id}", str(source_id)).rstrip("/")
+        return f"{base_url}{quote(endpoint)}?{urlencode(query)}"
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         spread = requests.select(*REQUEST).repartition(self.connections, *PAGE)
@@ -62,7 +63,8 @@ class HttpService:
         # Bodies run to megabytes, so each is handed back before the next one is requested.
         for batch in batches:
             for index, request in enumerate(batch.to_pylist()):
-                status, body = self._get(self.url(request["endpoint"], request["page_no"]))
+                url = self.url(request["source_id"], request["endpoint"], request["page_no"])
+                status, body = self._get(url)
                 now = datetime.now(UTC).replace(tzinfo=None)
                 yield (
                     batch.slice(index, 1)
@@ -82,21 +84,13 @@ class HttpService:
 
     def _get_once(self, url: str) -> tuple[int | None, str | None]:
         try:
-            with self.open_url(url, timeout=self.timeout) as response:
+            with self._open(url) as response:
                 return response.status, response.read().decode("utf-8-sig", errors="replace")
-        except HTTPError as error:
-            return error.code, str(error.reason)
         except (OSError, HTTPException):
             return None, None
 
-
-@dataclass(frozen=True)
-class ArchivedService:
-    """Answers from responses that landed earlier, to repeat a fetch without the network."""
-
-    archive: DataFrame
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        latest = last_per_key(self.archive.select(*PAGE, "response_id"), PAGE, ["response_id"])
-        answers = self.archive.join(latest.select("response_id"), "response_id", "left_semi")
-        return requests.select(*REQUEST).join(answers.drop("response_id"), list(REQUEST), "left")
+    def _open(self, url: str) -> HTTPResponse | HTTPError:
+        try:
+            return self.open_url(url, timeout=self.timeout)
+        except HTTPError as refusal:
+            return refusal

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelbook import schemas
 from panelbook.operators.star import FACT_KEY, Star, code_violations, fact_violations
-from panelbook.scratch import stage
 from panelbook.session import run_together
 from panelbook.sources.tables import read_if_present, write_table
 
@@ -48,12 +47,11 @@ class StarStore:
         """Replace the tables if ``star`` meets all constraints, else log why and write nothing.
 
         Returns the violations, which are empty after a successful load. Codes are checked first,
-        because that needs no pass over the facts.
+        because that needs no pass over the facts. The facts are checked by their keys alone.
         """
         violations = code_violations(star)
         examples = violations.head(_LOGGED_VIOLATIONS)
         if not examples:
-            star = star._replace(facts=stage(star.facts, "facts"))
             violations = fact_violations(star)
             examples = violations.head(_LOGGED_VIOLATIONS)
         if examples:

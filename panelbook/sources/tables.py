@@ -11,6 +11,7 @@ from panelbook import files, schemas
 
 TABLE_SCHEMAS = {
     "api_pages": schemas.RESPONSES,
+    "service_answers": schemas.RECORDED_ANSWERS,
     "country_records": schemas.COUNTRY_FEED,
     "observation_feed": schemas.OBSERVATION_FEED,
     "raw_panel": schemas.RAW_PANEL,

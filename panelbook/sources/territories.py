@@ -5,6 +5,9 @@ from string import ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelbook import schemas
+from panelbook.sources.tables import read_parquet
+
 
 def german_territory_names(spark: SparkSession) -> DataFrame:
     """The names of all two-letter codes in the Unicode locale data that ships with Spark."""
@@ -20,3 +23,10 @@ def german_territory_names(spark: SparkSession) -> DataFrame:
     names = spark.range(letters**2).select(code.alias("country_code"), name.alias("name_de"))
     # The locale data echoes a code that it does not know.
     return names.where(F.col("name_de") != F.col("country_code"))
+
+
+def read_names(spark: SparkSession, path: str | None) -> DataFrame:
+    """The table of German names at ``path``, or without one those of the locale data."""
+    if path is None:
+        return german_territory_names(spark)
+    return read_parquet(spark, path, schemas.TERRITORY_NAMES)

@@ -126,6 +126,13 @@ def response(
     }
 
 
+def answer(source_id: int, page: Mapping, **fields: object) -> dict:
+    """A :func:`response` as the recorded answer to a default request, without an id."""
+    years = "2000:2024" if page["endpoint"].startswith(INDICATOR_ENDPOINT) else None
+    request = {"source_id": source_id, "date_range": years, "per_page": 20_000}
+    return {**page, **request, "delay_ms": 5, **fields}
+
+
 def landed(responses: Iterable[Mapping], first_id: int = 1) -> list[dict]:
     """Give responses their ids, in the given order."""
     return [{"response_id": place, **row} for place, row in enumerate(responses, first_id)]

@@ -10,9 +10,10 @@ from pathlib import Path
 
 from panelbook.indicators import GDP, GDP_PER_CAPITA, POPULATION, UNEMPLOYMENT
 from panelbook.schemas import PANEL_COLUMNS
-from panelbook.sources.pages import CATALOG_ENDPOINT
+from panelbook.sources.pages import CATALOG_ENDPOINT, INDICATOR_ENDPOINT
 from panelbook.sources.tables import TABLE_SCHEMAS, table_path
 from tests.builders import (
+    answer,
     body,
     country,
     figure,
@@ -136,6 +137,17 @@ class _Inventor:
                 rows += self.mostly([row], [[]], 0.1)
         return self.ids(rows, "response_id")
 
+    def service_answers(self) -> list[dict]:
+        odd = [{"delay_ms": delay} for delay in (30_000, 30_001, None)]
+        odd += [{"per_page": 50}, {"per_page": None}, {"date_range": "2020:2024"}]
+        rows = []
+        for page in self.api_pages():
+            source_id, place = divmod(page["pull_id"], 5)
+            if place:
+                page["endpoint"] = INDICATOR_ENDPOINT + INDICATORS[place - 1]
+            rows.append(answer(source_id, page, **self.mostly({}, odd, 0.1)))
+        return self.ids(rows, "answer_id")
+
     def snapshot_lines(self) -> list[dict]:
         def line(row: dict) -> str:
             fields = [row[name] for name in PANEL_COLUMNS[:-2]]
@@ -147,7 +159,11 @@ class _Inventor:
             broken = ["", usual + ",", '"' + usual, 'x"' + usual, usual[:-12], header]
             return self.mostly(usual, broken, 0.1)
 
-        lines = [{"file_name": "part.csv", "line": line(row)} for row in self.stored_panel()]
+        def file_name(place: int, row: dict) -> str:
+            return f"part-{place % (2 if row['indicator_code'] == POPULATION else 4)}.csv"
+
+        rows = enumerate(self.stored_panel())
+        lines = [{"file_name": file_name(place, row), "line": line(row)} for place, row in rows]
         return self.ids(lines + lines[:20], "line_no")
 
     def star(self) -> dict[str, list]:
@@ -209,6 +225,7 @@ def invent(seed: int) -> dict[str, list]:
         ],
         "saved_selections": inventor.saved_selections(),
         **inventor.star(),
+        "service_answers": inventor.service_answers(),
     }
 
 

@@ -29,6 +29,14 @@ def test_dashboard_tables_follow_the_options(spark, edition, tmp_path):
     ]
 
 
+def test_without_population_the_dashboard_shows_the_first_indicator(spark, tmp_path):
+    lines = ["AA,a,a,North,High,X1,Zinc,2020,1", "AA,a,a,North,High,X2,Coal,2020,2"]
+    (tmp_path / "panel.csv").write_text("\n".join(lines))
+    cli.run(spark, ["dashboard", str(tmp_path / "panel.csv"), str(tmp_path / "views")])
+    table = spark.read.parquet(str(tmp_path / "views" / "display_table"))
+    assert rows_of(table, "indikator", "wert") == [("Coal", 2.0)]
+
+
 def test_alerts_and_updates_work_on_a_published_edition(spark, edition, tmp_path):
     def wealth():
         assert edition.pending_steps() == []
@@ -43,10 +51,11 @@ def test_alerts_and_updates_work_on_a_published_edition(spark, edition, tmp_path
     cli.run(spark, ["upsert", feed, edition.root])
     assert wealth() == 100_000
 
-    fetched = [figure("AT", GDP, "2022", "90e9", row_no=1)]
+    fetched = [figure(code, GDP, "2022", "90e9", row_no=n) for n, code in enumerate(["AT", "FR"])]
     raw = write_parquet(tmp_path / "raw.parquet", fetched, schemas.RAW_PANEL)
     cli.run(spark, ["backfill", GDP, raw, edition.root])
     assert wealth() == 10_000
+    assert ("FR", "Frankreich") in rows_of(edition.star.read().countries, "iso2", "name")
 
 
 def test_a_fetch_is_merged_into_a_copy_of_the_star(spark, edition, tmp_path):

@@ -3,6 +3,7 @@
 import io
 import json
 import time
+from dataclasses import replace
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -12,11 +13,21 @@ import pytest
 
 from panelbook import schemas
 from panelbook.indicators import GDP, POPULATION, YearRange
-from panelbook.plans.fetch import configured_pulls, fetch_pulls, read_landing, resume_aborted
+from panelbook.plans.dashboard import Dashboard
+from panelbook.plans.edition import Edition
+from panelbook.plans.fetch import (
+    configured_pulls,
+    fetch_pulls,
+    fetch_report,
+    read_landing,
+    resume_aborted,
+)
 from panelbook.queries import ingest
-from panelbook.sources.pages import LandedPages
-from panelbook.sources.service import ArchivedService, HttpService
-from tests.builders import body, frame, landed, response
+from panelbook.queries.inputs import recorded_service
+from panelbook.sources.pages import CATALOG_ENDPOINT, AbortedPullsError, LandedPages
+from panelbook.sources.service import HttpService
+from tests import odd_tables, worked_example
+from tests.builders import answer, body, observation, response
 from tests.compare import rows_of
 
 BASE_URL = "https://statistics.invalid/v2"
@@ -91,15 +102,66 @@ def test_failures_are_retried_landed_and_resumed(spark, tmp_path):
 
 
 def test_waves_grow_and_an_absurd_page_count_is_not_followed(spark, tmp_path):
-    pages = landed(response(1, page_no, body([], pages=10**15)) for page_no in range(1, 21))
-    archive = frame(spark, pages, schemas.RESPONSES)
-    pulls, landing = archive.select("pull_id", "endpoint").distinct(), str(tmp_path)
-    fetch_pulls(pulls, ArchivedService(archive), landing, pages_per_wave=7)
+    endless = service(tmp_path / "log", 10**15, dict.fromkeys(range(21, 99), 404))
+    pulls, landing = configured_pulls(spark, [GDP]).where("pull_id = 2"), str(tmp_path / "landing")
+    fetch_pulls(pulls, endless, landing, pages_per_wave=7)
     assert read_landing(spark, landing).count() == 1 + 7 + 8 + 16
     assert statuses(spark, landing) == [("aborted", 21)]
 
 
-def test_fetching_from_the_archive_gives_the_archived_outcome(spark, small_folder):
-    outcome = ("pull_id", "endpoint", "pages_needed", "resume_page", "status")
-    fetched = rows_of(ingest.live_service_fetch(spark, small_folder), *outcome)
-    assert sorted(fetched) == sorted(rows_of(ingest.pull_audit(spark, small_folder), *outcome))
+def recording(folder: Path, *answers: dict) -> str:
+    numbered = [{**row, "answer_id": place} for place, row in enumerate(answers)]
+    return odd_tables.write(folder, {"service_answers": numbered})
+
+
+def test_the_replayed_fetch_applies_year_range_page_size_timeout_and_pause(spark, tmp_path):
+    def page(page_no: int, records: int, **fields: object) -> dict:
+        return answer(7, response(0, page_no, body([{}] * records, pages=4)), **fields)
+
+    wrong_requests = [{"date_range": None}, {"date_range": "2000:2020"}, {"per_page": None}]
+    folder = recording(
+        tmp_path,
+        *[page(1, 9, **request) for request in [*wrong_requests, {"per_page": 50}]],
+        *[page(1, 1), page(2, 2, delay_ms=30_000), page(3, 3, delay_ms=30_001), page(4, 4)],
+    )
+    outcomes = ingest.live_service_fetch(spark, folder).where(f"endpoint LIKE '%{POPULATION}'")
+    found = sorted(rows_of(outcomes, "page_no", "outcome", "records"))
+    assert found == [(1, "ok", 1), (2, "ok", 2), (3, "no_answer", None)]
+    assert recorded_service(spark, folder)[1].pause > 0
+
+
+def test_resuming_asks_again_only_from_the_failed_page_and_can_be_repeated(spark, tmp_path):
+    def page(page_no: int, records: int, status: int = 200) -> dict:
+        return answer(7, response(0, page_no, body([{}] * records, pages=5), status))
+
+    earlier = [page(1, 1), page(2, 1, status=503), page(3, 1), page(4, 1)]
+    later = [page(1, 2), page(2, 2), page(3, 2), page(4, 2, status=429)]
+    pulls, replay = recorded_service(spark, recording(tmp_path, *earlier, *later))
+    landing = str(tmp_path / "landing")
+    fetch_pulls(pulls.where("pull_id = 2"), replay, landing)
+    replay = replace(replay, open_url=replace(replay.open_url, latest=True))
+    for _ in range(2):
+        resume_aborted(spark, replay, landing)
+        found = rows_of(fetch_report(spark, landing), "page_no", "run_no", "http_status", "records")
+        assert sorted(found) == [(1, 1, 200, 1), (2, 2, 200, 2), (3, 2, 200, 2), (4, 2, 429, None)]
+
+
+def test_a_dashboard_fetches_anew_and_lists_countries_in_fetch_order(spark, tmp_path):
+    def fetch(dashboard: Dashboard, codes: list[str], **settings: object) -> None:
+        catalog = response(0, 1, body(worked_example.COUNTRIES), endpoint=CATALOG_ENDPOINT)
+        figures = response(0, 1, body([observation(code, POPULATION, 2020, 1) for code in codes]))
+        folder = recording(tmp_path / uuid4().hex, answer(1, catalog), answer(1, figures))
+        dashboard.fetch_and_refresh(*recorded_service(spark, folder), **settings)
+
+    def listed(dashboard: Dashboard) -> list[str]:
+        facets = dashboard.view("filter_facets").where("facet = 'country'")
+        return [code for _, code in sorted(rows_of(facets, "position", "value"))]
+
+    with Dashboard(Edition(spark, str(tmp_path / "edition"))) as dashboard:
+        for codes in (["NA", "AT", "JG", "DE"], ["JG", "DE", "AT"]):
+            fetch(dashboard, codes, stop_after="processed_snapshot")
+            assert listed(dashboard) == codes
+        with pytest.raises(AbortedPullsError):
+            fetch(dashboard, ["DE"], strict=True)
+        dashboard.discard()
+        assert listed(dashboard) == ["JG", "DE", "AT"]

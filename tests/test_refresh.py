@@ -7,7 +7,7 @@ import pytest
 
 from panelbook import schemas
 from panelbook.indicators import GDP, GDP_PER_CAPITA, POPULATION, UNEMPLOYMENT
-from panelbook.plans import refresh
+from panelbook.plans import maintenance, refresh
 from panelbook.plans.edition import STEPS, Edition
 from panelbook.sources.pages import AbortedPullsError
 from panelbook.sources.snapshots import read_csv
@@ -151,6 +151,30 @@ def test_an_edition_without_a_whole_panel_cannot_be_updated(spark, tmp_path):
         pass
 
 
+def test_a_crash_inside_an_update_never_leads_to_a_published_partial_panel(
+    spark, pages, tmp_path, monkeypatch
+):
+    def update(indicator):
+        with refresh.updating(edition) as table:
+            maintenance.backfill_indicator(table, panel(spark, []), indicator)
+
+    def crash(*_):
+        raise OSError("storage went away")
+
+    edition = refresh.run_refresh(spark, pages, str(tmp_path), stop_after="processed_snapshot")
+    snapshot_files = file_names(edition.processed_snapshot)
+    with pytest.raises(ValueError, match="is derived"):
+        update(GDP_PER_CAPITA)
+    assert edition.pending_steps() == ["star", "reports"]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
+        patch.setattr(type(edition.panel), "_write", crash)
+        update(UNEMPLOYMENT)
+    with pytest.raises(FileNotFoundError, match="Run a refresh first"):
+        update(UNEMPLOYMENT)
+    assert file_names(edition.processed_snapshot) == snapshot_files
+
+
 def test_a_refused_star_load_keeps_the_old_star_and_all_other_outputs_go_ahead(spark, tmp_path):
     renamed = observation("DE", GDP, "2020", 1) | {"indicator": {"id": GDP, "value": "Other"}}
     pages = worked_example.land(tmp_path, extra_responses=[response(3, 1, body([renamed]))])

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelbook import schemas
+from panelbook.plans.refresh import write_processed_snapshot
 from panelbook.sources import snapshots
-from tests.builders import frame, settings
-from tests.compare import rows_of
+from panelbook.sources.tables import table_path
+from tests.builders import figure, frame, panel, settings
+from tests.compare import assert_same_rows, rows_of
 
 AWKWARD = st.text(alphabet='a ,"\\\n\r\t#ä𝒳', max_size=6)
 NUMBERS = st.floats(allow_nan=False) | st.none()
@@ -76,14 +78,55 @@ def test_a_single_file_with_windows_line_ends_is_loaded(spark, tmp_path):
     assert rows_of(loaded, "country_code", "year", "value") == [("NA", 2020, 1.5)]
 
 
+def test_archived_lines_written_to_files_load_like_the_archive(spark, small_folder, tmp_path):
+    archive = table_path(small_folder, "snapshot_lines")
+    lines = sorted(rows_of(spark.read.parquet(archive), "line_no", "line"))
+    # The files differ in size, and their numbers do not sort as text.
+    for name, part in (("9", lines[:10]), ("10", lines[10:-500]), ("11", lines[-500:])):
+        (tmp_path / f"part-{name}.csv").write_text("".join(f"{line}\n" for _, line in part))
+    places = {line_no: place for place, (line_no, _) in enumerate(lines, 1)}
+    expected = [(places[at], *row) for at, *row in rows_of(snapshots.load_snapshot(spark, archive))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        loaded = snapshots.load_snapshot(spark, str(tmp_path))
+    assert_same_rows(rows_of(loaded), expected)
+    assert sum("/snapshot-" in file for file in loaded.inputFiles()) > 5
+
+
+def test_an_unclosed_quote_or_a_surplus_field_costs_one_line(spark, tmp_path):
+    good = [f"C{number},a,b,c,d,X,e,2020,1" for number in range(1000)]
+    lines = [good[0], 'NA,"a,b,c,d,X,e,2020,1', "NA,a,b,c,d,X,e,2020,1,234.5", *good[1:]]
+    (tmp_path / "panel.csv").write_text("\n".join(lines))
+    loaded = rows_of(snapshots.load_snapshot(spark, str(tmp_path)), "country_code")
+    assert sorted(loaded) == sorted((f"C{number}",) for number in range(1000))
+
+
+def test_foreign_fields_span_lines_only_on_request(spark, tmp_path):
+    text = 'AA,"two\nlines",b,c,d,X,e,2020,1\nBB,a,b,c,d,X,e,2020,1,234.5\nCC,a,b,c,d,X,e,2020,1\n'
+    (tmp_path / "panel.csv").write_text(text)
+    for multiline, expected in ((False, [("a",)]), (True, [("a",), ("two\nlines",)])):
+        loaded = snapshots.load_snapshot(spark, str(tmp_path), multiline)
+        assert sorted(rows_of(loaded, "country_name")) == expected
+
+
+@pytest.mark.parametrize(("name", "partitions"), [("one line", 1), ("one line", 7), ("a\r\nb", 3)])
+def test_own_snapshots_keep_their_order_and_their_fields(spark, tmp_path, name, partitions):
+    codes = [f"C{number * 37 % 101}" for number in range(101)]
+    rows = panel(spark, [figure(code, "X", 2020, 1.0, country_name=name) for code in codes])
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        write_processed_snapshot(rows.repartition(5), str(tmp_path))
+        loaded = snapshots.load_snapshot(spark, str(tmp_path))
+    found = sorted(rows_of(loaded, "line_no", "country_code", "country_name"))
+    assert [row[1:] for row in found] == [(code, name) for code in codes]
+
+
 @pytest.mark.parametrize(("name", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_single_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
-    path = tmp_path / "large.csv"
-    path.write_text("id,name\n" + "".join(f'{n},"{name}"\n' for n in range(1000)))
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    written = [(number, name) for number in range(1000)]
+    snapshots.write_csv(frame(spark, written, "id int, name string").coalesce(1), str(tmp_path))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        loaded = snapshots.read_csv(spark, str(path), "id int, name string")
+        loaded = snapshots.read_csv(spark, str(tmp_path), "id int, name string")
         rows = rows_of(loaded.withColumn("task", F.spark_partition_id()))
-    assert sorted(row[:2] for row in rows) == [(n, name) for n in range(1000)]
+    assert sorted(row[:2] for row in rows) == written
     assert (len({row[2] for row in rows}) > 1) == is_split
 
 
