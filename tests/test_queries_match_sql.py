@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbook.queries import Query, all_queries, ingest, ingest_sql
+from panelbook.scratch import stage
 from panelbook.session import run_together
 from tests.compare import assert_matches_sql, plan_of
 
@@ -34,13 +35,35 @@ def _stated_queries() -> dict[str, tuple[Query, str]]:
 STATED = _stated_queries()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+
+
+@pytest.fixture(autouse=True)
+def written_plans_are_checked(spark, monkeypatch):
+    """Everything that a query stages or publishes must have as good a plan as its result."""
+    kind = type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def checked_writer(rows: DataFrame):
+        assert_scalable(rows)
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(checked_writer))
+
+
+def test_the_plan_check_sees_staged_plans(spark):
+    with pytest.raises(AssertionError):
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, name, small_folder, odd_folder, empty_folder):
     query, statement = STATED[name]
 
     def check(folder: str) -> None:
         result = query(spark, folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_scalable(result)
         assert_matches_sql(result, statement, folder)
 
     folders = (small_folder, odd_folder, empty_folder)
