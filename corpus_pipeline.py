@@ -8,7 +8,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where that folder holds the tables `
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import columns_of
+from panelbook.llm.columns import columns_of
 from panelbook.llm.decontamination import drop_contaminated
 from panelbook.llm.mixing import count_words, mix_sources
 from panelbook.llm.queries import RECIPE, SHARDS, read_corpus_table

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from panelbook.llm.columns import columns_of, whole_text
+
 BLOCK_BYTES = 1 << 20
 LINE_FEED = ord("\n")
 
@@ -101,12 +103,6 @@ def records(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def whole_text(text: str | Column = "text") -> Column:
-    """A text as the operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
-
-
 def block_rows(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch of texts into the rows of its blocks."""
     starts = totals_before(pc.binary_length(texts).to_numpy())[:-1]
@@ -156,8 +152,3 @@ def with_measures(
     others = columns_of(docs.drop(*StructType.fromDDL(schema).names))
     # Behind a generator, a filter on one new column cannot make Spark measure the text twice.
     return docs.select(*others, F.inline(F.array(measures(prepare, schema, text, *arguments))))
-
-
-def columns_of(rows: DataFrame) -> list[Column]:
-    """All columns, whatever characters their names hold."""
-    return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]

@@ -20,15 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import (
-    Block,
-    block_rows,
-    runs,
-    spread,
-    totals_before,
-    whole_text,
-    with_measures,
-)
+from panelbook.llm.blocks import Block, block_rows, runs, spread, totals_before, with_measures
+from panelbook.llm.columns import whole_text
 
 # The letters that leetspeak writes with each sign.
 LEETSPEAK = {

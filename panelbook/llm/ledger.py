@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import columns_of
+from panelbook.llm.columns import columns_of
 from panelbook.operators.joins import lookup
 from panelbook.scratch import stage
 

@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import Block, block_rows, byte_set, runs, whole_text, with_measures
+from panelbook.llm.blocks import Block, block_rows, byte_set, runs, with_measures
+from panelbook.llm.columns import whole_text
 
 # The base patterns, each with the least length of the secret, which is its last group or all of it.
 BASE_PATTERNS = {

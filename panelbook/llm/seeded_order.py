@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import whole_text
+from panelbook.llm.columns import whole_text
 from panelbook.operators.joins import lookup, with_group_values
 from panelbook.scratch import stage
 

@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import Block, records, spread, totals_before, whole_text, with_measures
+from panelbook.llm.blocks import Block, records, spread, totals_before, with_measures
+from panelbook.llm.columns import whole_text
 from panelbook.llm.vocabularies import Encoder, read_vocabulary, span_encoder
 
 RULES = ("largest", "first", "proportional")

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelbook.files import storage_at
-from panelbook.llm.blocks import whole_text
+from panelbook.llm.columns import whole_text
 from panelbook.scratch import stage
 
 INDEX = (
