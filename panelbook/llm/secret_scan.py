@@ -34,8 +34,8 @@ DICTIONARY_WORDS = 8192
 
 # What makes the string after it sensitive: a word for a credential, or the user part of a URL.
 _LEAD = (
-    r"(?i:auth|bearer|cookie|credential|key|pass(?:phrase|wd|word)|pwd|secret|session|signature"
-    r"|token)|://[\w.-]+:"
+    r"(?i:auth(?:[^o]|ori)|bearer|cookie|credential|key|pass(?:phrase|wd|word)|pwd|secret|session"
+    r"|signature|token)|://[\w.-]+:"
 )
 # Beginnings that mark a string as an issued token.
 _ISSUED = r"AIza|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-"

@@ -74,6 +74,7 @@ def test_random_strings_in_sensitive_contexts_are_novel(spark, identifiers):
 def test_names_and_strings_without_a_sensitive_context_are_not(spark, identifiers):
     texts = [f"session_key = {name}" for name in NAMES]
     texts += [f"checksum {random_key(1)}", f"key\n{random_key(2)}", "the key misunderstandings"]
+    texts += [f"author: {random_key(5)}"]
     texts += [f"def qzx_vwk7_jjpyx(): pass\nauth = qzx_vwk7_jjpyx\n{prose(1, 200_000)}"]
     assert reported(spark, identifiers, texts) == [[]] * len(texts)
     assert reported(spark, b"", texts[:4]) == [[("novel", name)] for name in NAMES]
