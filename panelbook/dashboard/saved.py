@@ -12,6 +12,7 @@ from panelbook.dashboard import measures
 from panelbook.dashboard.views import current_rows, occurring_regions
 from panelbook.operators.joins import lookup
 from panelbook.operators.picking import RANKING_SIZE
+from panelbook.scratch import stage
 
 _ID = "selection_id"
 
@@ -25,8 +26,7 @@ def _names_countries() -> Column:
     return F.col("countries").isNotNull() & (F.size("countries") > 0)
 
 
-def scopes(rows: DataFrame, selections: DataFrame, all_countries: bool = False) -> DataFrame:
-    """Each dashboard row once for every selection whose filters it passes."""
+def _matches(rows: DataFrame, selections: DataFrame, all_countries: bool = False) -> DataFrame:
     passes = (
         F.col("year").between(F.col("year_from"), F.col("year_to"))
         & _is_chosen("region_de", "regions")
@@ -34,7 +34,12 @@ def scopes(rows: DataFrame, selections: DataFrame, all_countries: bool = False)
     )
     if not all_countries:
         passes &= ~_names_countries() | _is_chosen("country_code", "countries")
-    return lookup(rows, selections, ["indicator_code"]).where(passes).select(_ID, *rows.columns)
+    return lookup(rows, selections, ["indicator_code"]).where(passes)
+
+
+def scopes(rows: DataFrame, selections: DataFrame, all_countries: bool = False) -> DataFrame:
+    """Each dashboard row once for every selection whose filters it passes."""
+    return _matches(rows, selections, all_countries).select(_ID, *rows.columns)
 
 
 def _in_chosen_regions(rows: DataFrame, selections: DataFrame) -> DataFrame:
@@ -56,19 +61,22 @@ def _in_chosen_regions(rows: DataFrame, selections: DataFrame) -> DataFrame:
 
 def overviews(rows: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline counts and the logarithmic-scale test of every selection, empty ones too."""
-    figures = (
-        scopes(rows, selections)
-        .groupBy(_ID)
-        .agg(F.count("*").alias("selected_rows"), (F.min("value") > 0).alias("log_scale_ok"))
-    )
-    named = scopes(rows, selections.where(_names_countries()))
-    members = rows.select("country_code", "region_de", "income_level_de").distinct()
-    grouped = _in_chosen_regions(members, selections.where(~_names_countries())).where(
-        _is_chosen("income_level_de", "incomes")
+    # Two scans: one for the scopes, by country where countries are named, and one for the panel.
+    named_country = F.when(_names_countries(), F.col("country_code")).alias("country_code")
+    in_scope = _matches(rows, selections).groupBy(_ID, named_country)
+    parts = stage(in_scope.agg(F.count("*").alias("rows"), F.min("value").alias("low")), "scopes")
+    member, figure = ["country_code", "region_de", "income_level_de"], ["indicator_code", "year"]
+    distinct = rows.groupingSets([member, figure], *member, *figure).count()
+    distinct = stage(distinct, "members")
+
+    figures = parts.groupBy(_ID).agg(
+        F.sum("rows").alias("selected_rows"), (F.min("low") > 0).alias("log_scale_ok")
     )
+    grouped = _in_chosen_regions(distinct.select(*member), selections.where(~_names_countries()))
     countries = (
-        named.select(_ID, "country_code")
-        .union(grouped.select(_ID, "country_code"))
+        grouped.where(_is_chosen("income_level_de", "incomes"))
+        .select(_ID, "country_code")
+        .union(parts.select(_ID, "country_code"))
         .groupBy(_ID)
         .agg(F.count_distinct("country_code").alias("countries"))
     )
@@ -76,7 +84,7 @@ def overviews(rows: DataFrame, selections: DataFrame) -> DataFrame:
         F.count_distinct("indicator_code").alias("indicators"),
         F.count_distinct("year").alias("years"),
     )
-    overall = rows.select("indicator_code", "year").distinct().agg(panel_counts).scalar()
+    overall = distinct.agg(panel_counts).scalar()
     return (
         selections.select(_ID)
         .join(figures, _ID, "left")

@@ -32,24 +32,28 @@ def _ratios(panel: DataFrame) -> DataFrame:
     )
 
 
+def _has_both(ratios: DataFrame) -> DataFrame:
+    return ratios.agg(F.bool_or("has_gdp") & F.bool_or("has_population"))
+
+
 def gdp_per_capita_figures(panel: DataFrame) -> DataFrame:
     """The derived figure of every country and year that has any row; null if an input is missing.
 
     There are none at all if GDP or population is absent from the whole panel.
     """
-    has_both = panel.agg(F.bool_or(is_indicator(GDP)) & F.bool_or(is_indicator(POPULATION)))
-    return _ratios(panel).where(has_both.scalar()).drop("has_gdp", "has_population")
+    ratios = stage(_ratios(panel), "ratios")
+    return ratios.where(_has_both(ratios).scalar()).drop("has_gdp", "has_population")
 
 
 def _derive(panel: DataFrame) -> tuple[DataFrame, bool]:
     """The derived rows, computed once, and whether the panel has both of their inputs."""
     described = lookup(_ratios(panel), country_attributes(panel), ["country_code"], "left")
     derived = stage(described, "derived")
-    has_both = derived.agg(F.bool_or("has_gdp") & F.bool_or("has_population")).first()[0]
+    has_both = bool(_has_both(derived).first()[0])
     rows = derived.withColumns(
         {"row_no": F.lit(APPENDED_ROW_NO), "indicator_name": F.lit(GDP_PER_CAPITA_NAME)}
     )
-    return rows.where(F.lit(bool(has_both))).select("row_no", *PANEL_COLUMNS), bool(has_both)
+    return rows.where(F.lit(has_both)).select("row_no", *PANEL_COLUMNS), has_both
 
 
 def gdp_per_capita_rows(panel: DataFrame) -> DataFrame:

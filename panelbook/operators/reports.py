@@ -33,9 +33,10 @@ def top_population(panel: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
 def top_gdp_per_capita(panel: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     """The richest countries per head in the latest year of a clean panel.
 
-    Only that year's ratios are derived, and names are looked up for the ``k`` winners alone.
+    One pass derives the ratios, and names are looked up for the ``k`` winners alone.
     """
-    current = gdp_per_capita_figures(panel).where(F.col("year") == latest_year(panel))
+    ratios = gdp_per_capita_figures(panel)
+    current = ratios.where(F.col("year") == latest_year(ratios))
     ranked = top_k(current, highest_first("value"), k).select("country_code", "year", "value")
     # As a list of k literals, the winners filter the scan itself, before any cleaning.
     winners = ranked.collect()
