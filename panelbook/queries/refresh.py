@@ -183,7 +183,7 @@ def update_country_names(spark: SparkSession, folder: str) -> DataFrame:
         countries = rows.groupBy(F.lit(job).alias("job"), "country_code", "country_name_de")
         counted = countries.agg(F.count("*").alias("row_count"))
         new = counted.join(known.select("country_code").distinct(), "country_code", "left_anti")
-        return new.select(*counted.columns)
+        return new.dropna(subset=["country_code"]).select(*counted.columns)
 
     return (
         added("panel_upsert", upserted.read(), stored)
