@@ -14,11 +14,12 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelbook.llm.blocks import Block, block_rows, byte_set, runs, with_measures
 from panelbook.llm.columns import whole_text
+from panelbook.scratch import stage
 
 # The base patterns, each with the least length of the secret, which is its last group or all of it.
 BASE_PATTERNS = {
@@ -108,9 +109,14 @@ def learn_identifiers(docs: DataFrame, words: int = DICTIONARY_WORDS) -> bytes:
 
     Candidates are left out of the counts, so a key that leaked a million times stays novel.
     """
-    texts = docs.select(whole_text().alias("text"))
-    counts = texts.mapInArrow(_count_parts, "part string, count long").groupBy("part").sum("count")
-    top = counts.orderBy(F.desc("sum(count)"), "part").limit(words).collect()
+    texts, uses = docs.select(whole_text().alias("text")), F.col("uses")
+    partial_counts = texts.mapInArrow(_count_parts, "part string, uses long")
+    counts = stage(partial_counts.groupBy("part").agg(F.sum(uses).alias("uses")), "parts")
+    # A histogram tells how many uses it takes, so that no task has to offer its own best parts.
+    ahead = F.sum("count").over(Window.orderBy(uses.desc())) - F.col("count")
+    histogram = counts.groupBy(uses).count().withColumn("ahead", ahead)
+    fewest = histogram.where(F.col("ahead") < words).agg(F.min(uses)).scalar()
+    top = counts.where(uses >= fewest).orderBy(uses.desc(), "part").limit(words).collect()
     # Matches near the end of a dictionary are the cheapest.
     return " ".join(row.part for row in reversed(top)).encode()
 
