@@ -49,13 +49,13 @@ class Ledger:
         described = docs.select(*_identity(docs), *facts)
         counted = described.groupBy(*described.columns).agg(F.count("*").alias("copies"))
         self.entries = stage(counted, "ledger")
-        self._has_repeats = not self.entries.where(F.col("copies") > 1).isEmpty()
+        self._most_copies = self.entries.agg(F.max("copies")).first()[0] or 1
 
     def occurrences(self) -> DataFrame:
         """One entry per input row, equal rows told apart by ``copy`` from 0."""
         copies, first = F.col("copies"), F.col("copy")
         single = self.entries.where(copies == 1).withColumn("copy", F.lit(0).cast("long"))
-        if not self._has_repeats:
+        if self._most_copies == 1:
             return single.drop("copies")
         # In two steps, so that the copies of one row are made by many tasks.
         bundles = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BUNDLE))
@@ -73,7 +73,11 @@ class Ledger:
         docs = self._docs
         content = F.struct(*columns_of(docs.drop(*names)))
         distinct = docs.select(*_identity(docs), content.alias("_document"))
-        if self._has_repeats:
+        if self._most_copies > 1:
             distinct = distinct.dropDuplicates(list(IDENTITY))
-        decided = stage(decisions.select(*IDENTITY, *names), "decisions")
-        return lookup(decided, distinct, IDENTITY, nulls_match=True).select("_document.*", *names)
+        # Decisions grow with the corpus, so they are never broadcast. Hashing them by partition
+        # lets the texts stream past unsorted.
+        decided = stage(decisions.select(*IDENTITY, *names), "decisions").hint("shuffle_hash")
+        # Spreading the copies of one row over tasks is worth a further shuffle only for many.
+        join = lookup if self._most_copies > _COPIES_PER_BUNDLE else DataFrame.join
+        return join(decided, distinct, list(IDENTITY)).select("_document.*", *names)
