@@ -47,8 +47,9 @@ FILLERS = " *,-./_~"
 _LEET_PRICE = 2.5
 _SIGN_PRICE = 7.0
 _PUNCTUATION_PRICE = 2.0
-_SPACING_PRICE = 2.0
 _GAP_PRICE = 4.0
+# Who spaces out letters seldom ends a word with just the same gap.
+_HIDDEN_END_PRICE = 7.0
 _DOUBLING_PRICE = 4.0
 _RUN_PRICE = 0.5
 # A word with a character more surprising than this may be doubled or broken up.
@@ -191,8 +192,11 @@ def viterbi(
 
 def _doubtful_stretches(
     model: np.ndarray, points: np.ndarray, written: _AsWritten
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words, joined over gaps that may be inserted, that can be read in more than one way."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words, joined over gaps that may be inserted, that can be read in more than one way.
+
+    Returns their starts and ends, and the starts of the gaps between evenly spaced characters.
+    """
     starts, ends = written.starts, written.ends
     signs, repeats = _count_within(written.is_leet, starts), _count_within(written.doubled, starts)
     suspicious = _count_within(model[written.grams] > _SUSPICIOUS, starts) > 0
@@ -203,34 +207,39 @@ def _doubtful_stretches(
     may_be_split = single[:-1] & single[1:] | suspicious[:-1] | suspicious[1:]
     gaps = np.flatnonzero(may_be_split & ~is_number[:-1] & ~is_number[1:])
     first, last = ends[gaps], starts[gaps + 1] - 1
-    filled = _IS_FILLER.take(points[[first, (first + last) // 2, last]], mode="clip").all(0)
+    filling = points[[first, (first + last) // 2, last]]
+    is_open = _IS_FILLER.take(filling, mode="clip").all(0) & (last - first < 3)
     begins = np.ones(len(starts), bool)
-    begins[gaps[filled & (last - first < 3)] + 1] = False
+    begins[gaps[is_open] + 1] = False
+    style = np.zeros(len(starts), int)
+    style[gaps] = (filling[0] * 3 + last - first) * (is_open & single[gaps] & single[gaps + 1])
+    is_even = (style > 0) & ((style == np.roll(style, 1)) | (style == np.roll(style, -1)))
 
     firsts = np.flatnonzero(begins)
     wanted = _count_within(doubtful | ~begins, firsts) > 0
     wanted &= _count_within(~has_letter, firsts) < np.diff(firsts, append=len(starts))
-    return starts[begins][wanted], ends[np.roll(begins, -1)][wanted]
+    return starts[begins][wanted], ends[np.roll(begins, -1)][wanted], ends[is_even]
 
 
 def restore(model: np.ndarray, block: Block) -> Characters:
     """The most likely meant form of the texts of a block, in lower case."""
     characters = Characters.lowered(block)
     written = _AsWritten(characters)
-    starts, ends = _doubtful_stretches(model, characters.points, written)
+    starts, ends, even_gaps = _doubtful_stretches(model, characters.points, written)
     stretches, at = spread(starts, ends + 1)
     points, is_letter, is_leet = characters.points[at], written.is_letter[at], written.is_leet[at]
     in_gap = ~is_letter & ~is_leet & (at < ends[stretches])
     in_run, letters = written.in_run[at], _LEET.take(points, 0, mode="clip")
     is_mark = (points == ord("!")) | in_gap & (points != ord(" "))
-    after_single = in_gap & ~(written.is_letter[at - 2] | written.is_leet[at - 2])
+    is_spacing = np.isin(at, even_gaps)
 
     keeping = np.select(
-        [is_leet & in_run, is_mark, is_leet], [_RUN_PRICE, _PUNCTUATION_PRICE, _SIGN_PRICE]
+        [is_spacing, is_leet & in_run, is_mark, is_leet],
+        [_HIDDEN_END_PRICE, _RUN_PRICE, _PUNCTUATION_PRICE, _SIGN_PRICE],
     )
     dropping = np.select(
-        [in_run | in_gap & np.roll(in_gap, 1), written.doubled[at], after_single, in_gap],
-        [_RUN_PRICE, _DOUBLING_PRICE, _SPACING_PRICE, _GAP_PRICE],
+        [is_spacing | in_run | in_gap & np.roll(in_gap, 1), written.doubled[at], in_gap],
+        [_RUN_PRICE, _DOUBLING_PRICE, _GAP_PRICE],
         np.inf,
     )
     readings = np.column_stack([points, np.full(len(at), _DROPPED), letters])
