@@ -16,7 +16,7 @@ from panelbook.streaming.buckets import BucketedTable
 from panelbook.streaming.figures import GdpPerCapita, LatestValues, RegionShares
 from panelbook.streaming.pages import PageIngest
 from panelbook.streaming.records import DailyQuality, ObservationCleaning, RevisionAlerts
-from panelbook.streaming.tables import UpsertTable
+from panelbook.streaming.tables import UpsertTable, unseen_records
 from tests.builders import (
     body,
     frame,
@@ -27,7 +27,7 @@ from tests.builders import (
     response,
     write_parquet,
 )
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 # Job, its further argument from a folder of tables, and the statement of its final result.
 JOBS = [
@@ -212,3 +212,11 @@ def test_a_one_key_batch_totals_one_bucket_again(spark, tmp_path, rows_read):
     assert 0 < max(rows_read) < 100
     states = sorted(path.name for path in (tmp_path / "population").glob("state-*"))
     assert states == ["state-0", "state-2", "state-3"]
+
+
+def test_a_late_repeat_does_not_widen_the_search_for_seen_records(spark, tmp_path):
+    stored = write_parquet(tmp_path / "seen.parquet", [(5,), (70,), (9000,)], "record_id bigint")
+    batch = frame(spark, [(5,), (9000,), (9001,), (9001,)], "record_id bigint")
+    unseen = unseen_records(batch, spark.read.parquet(stored))
+    assert rows_of(unseen) == [(9001,)]
+    assert "And(GreaterThanOrEqual(record_id,5),LessThanOrEqual(record_id,5))" in plan_of(unseen)
