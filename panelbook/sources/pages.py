@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelbook.functions.numeric import parse_whole
-from panelbook.operators.cleaning import with_parsed
 from panelbook.operators.joins import lookup
 from panelbook.operators.ordering import number_rows
 from panelbook.scratch import stage
@@ -27,6 +26,7 @@ PAGE = ("pull_id", "page_no")
 RECORD = (*PAGE, "record_no")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = f"end_{uuid4().hex}"
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _FLAT_META = rf'(?s)\A\s*\[\s*\{{(?:[^{{}}"]++|{_JSON_STRING})*+\}}\s*,\s*(?=\[)'
 # A JSON array has fewer than 2**31 elements, so page and record number fit into one bigint.
@@ -47,30 +47,17 @@ def is_indicator_page() -> Column:
     return F.col("endpoint").startswith(INDICATOR_ENDPOINT)
 
 
-def _elements() -> Column:
-    """The elements of a body as text, from one strict parse. Null unless the response is good.
-
-    A valid body that is no array counts as its own only element.
-    """
-    # Spark's JSON readers stop after the first value and hide errors as nulls. A marker that no
-    # body can know comes second only if the whole body was exactly one value.
-    marker, is_array = uuid4().hex, F.col("body").rlike(r"\A\s*\[")
-    as_array = F.when(is_array, F.col("body")).otherwise(F.format_string("[%s]", "body"))
-    marked = F.concat(F.lit("["), as_array, F.lit(f',["{marker}"]]'))
-
-    def checked(values: Column) -> Column:
-        elements = F.get(values, 0)
-        is_whole = (F.get(values, 1) == F.lit([marker])) & (is_array | (F.size(elements) == 1))
-        return F.when(is_whole, elements)
-
-    parsed = F.array(F.from_json(marked, "array<array<string>>", _STRICT_JSON))
-    is_answered = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    return F.when(is_answered, F.get(F.transform(parsed, checked), 0))
-
-
 def is_success() -> Column:
     """Whether a response has status 200 and a body of valid JSON. Never null."""
-    return _elements().isNotNull()
+    # Spark's JSON readers stop after the first value and hide errors as nulls. A marker behind the
+    # body, which no body can know, is reached only if the whole body parsed.
+    body = F.col("body")
+    marked = F.concat(F.lit('{"body":'), body, F.lit(f',"{_END_MARKER}":true}}'))
+    parsed = F.from_json(marked, f"{_END_MARKER} boolean", _STRICT_JSON)[_END_MARKER]
+    # Further fields could trail it unnoticed. Only a body that looks so is parsed again to be sure.
+    may_trail = ~body.rlike(r"\A\s*\[") | body.rlike(r'\]\s*,\s*"')
+    is_one_value = ~may_trail | (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+    return F.coalesce((F.col("http_status") == 200) & parsed & is_one_value, F.lit(False))
 
 
 def failure_reason() -> Column:
@@ -106,14 +93,15 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
 
     ``declared_pages`` is null unless the response is a good first page with a readable count.
     """
-    elements, ok = F.col("elements"), F.col("elements").isNotNull()
-    declares = (F.col("page_no") == 1) & (F.size(elements) >= 2)
-    count = parse_whole(F.get_json_object(F.get(elements, 0), "$.pages"))
-    return with_parsed(responses, elements=_elements()).select(
+    ok, beginning = F.col("ok"), F.regexp_extract("body", _FLAT_META, 0)
+    outline = F.when(beginning != "", F.concat(beginning, F.lit("[]]"))).otherwise(F.col("body"))
+    declares = ok & (F.col("page_no") == 1) & (F.json_array_length(outline) >= 2)
+    count = parse_whole(F.get_json_object(outline, "$[0].pages"))
+    return responses.withColumn("ok", is_success()).select(
         "response_id",
         *PAGE,
         "endpoint",
-        ok.alias("ok"),
+        ok,
         F.when(declares, count).alias("declared_pages"),
         (ok & _has_records()).alias("has_records"),
     )
