@@ -24,7 +24,7 @@ from panelbook.sources.tables import read_if_present, small_table
 
 # A wave asks for this many pages of a pull, or for as many as have succeeded if that is more. Long
 # pulls thus need few waves, and one that fails or declares an absurd count wastes few requests.
-PAGES_PER_WAVE = 2_000
+PAGES_PER_WAVE = 250
 
 _PULL = ("pull_id", "source_id", "endpoint")
 
