@@ -4,13 +4,15 @@ Only the texts travel to Python, and nothing is shuffled. Beside the Arrow batch
 task needs memory in proportion to one block, or to its longest text if that is larger.
 """
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from panelbook.llm.columns import columns_of, whole_text
 BLOCK_BYTES = 1 << 20
 LINE_FEED = ord("\n")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def byte_set(members: Iterable[int]) -> np.ndarray:
     """A table that tells for each byte whether it is one of ``members``."""
@@ -110,6 +114,35 @@ def block_rows(texts: pa.Array) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a choice of its own. A task holds several copies of each batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(7 * BLOCK_BYTES))
+
+
+def _batch_by_batch(work: Callable[..., Iterable], batches: Iterable) -> Iterator:
+    """The results of ``work`` on each batch, after which its memory goes back to the system.
+
+    Spark keeps Python workers alive between tasks. Their allocators would otherwise hold on to the
+    most that they ever needed, and idle workers would crowd out the busy ones.
+    """
+    for batch in batches:
+        yield from work(batch)
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+
+def map_text_batches(
+    docs: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Turn batches of all texts, in the column ``text``, into any rows of ``schema``."""
+    _prefer_small_batches(docs.sparkSession)
+    texts = docs.select(whole_text().alias("text"))
+    return texts.mapInArrow(partial(_batch_by_batch, work), schema)
+
+
 Measure = Callable[..., Mapping[str, object]]
 
 
@@ -121,21 +154,23 @@ def measures(
     Each task calls ``prepare`` once. The function that it returns gets a block and the matching
     values of ``arguments``, and gives an array or a list for each field.
     """
+    _prefer_small_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
     def typed(values: object, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
+    def measure_batch(measure: Measure, batch: pa.Array) -> Iterator[pa.Array]:
+        texts, *others = batch.flatten()
+        for rows in block_rows(texts):
+            found = measure(Block(texts[rows]), *[values[rows] for values in others])
+            columns = [typed(found[field.name], field.type) for field in fields]
+            yield pa.StructArray.from_arrays(columns, fields=fields)
+
     @F.arrow_udf(struct)
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = prepare()
-        for batch in batches:
-            texts, *others = batch.flatten()
-            for rows in block_rows(texts):
-                found = measure(Block(texts[rows]), *[values[rows] for values in others])
-                columns = [typed(found[field.name], field.type) for field in fields]
-                yield pa.StructArray.from_arrays(columns, fields=fields)
+        yield from _batch_by_batch(partial(measure_batch, prepare()), batches)
 
     inputs = [whole_text(text), *arguments]
     return measure_texts(F.struct(*[value.alias(f"_{n}") for n, value in enumerate(inputs)]))

@@ -20,8 +20,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import Block, block_rows, runs, spread, totals_before, with_measures
-from panelbook.llm.columns import whole_text
+from panelbook.llm.blocks import (
+    Block,
+    block_rows,
+    map_text_batches,
+    runs,
+    spread,
+    totals_before,
+    with_measures,
+)
 
 # The letters that leetspeak writes with each sign.
 LEETSPEAK = {
@@ -122,14 +129,13 @@ def _count_within(mask: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.bincount(following, minlength=len(starts) + 1)[1:]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_ALPHABET**_ORDER, np.int64)
-    for batch in batches:
-        for rows in block_rows(batch["text"]):
-            written = _AsWritten(Characters.lowered(Block(batch["text"][rows])))
-            distorted = _count_within(written.is_leet | written.in_run, written.starts) > 0
-            written.grams[spread(written.starts[distorted], written.ends[distorted] + 1)[1]] = 0
-            np.add.at(counts, written.grams, 1)
+    for rows in block_rows(batch["text"]):
+        written = _AsWritten(Characters.lowered(Block(batch["text"][rows])))
+        distorted = _count_within(written.is_leet | written.in_run, written.starts) > 0
+        written.grams[spread(written.starts[distorted], written.ends[distorted] + 1)[1]] = 0
+        np.add.at(counts, written.grams, 1)
     grams = np.flatnonzero(counts[1:]) + 1
     yield pa.record_batch([grams, counts[grams]], ["gram", "count"])
 
@@ -140,9 +146,8 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     The counts cover the plainly spelled words of all texts, and are smoothed by Witten and Bell's
     method. The alphabet is fixed, so the model takes 10 MB for a corpus of any size.
     """
-    texts = docs.select(whole_text().alias("text"))
-    partial_counts = texts.mapInArrow(_count_grams, "gram long, count long")
-    seen = partial_counts.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
+    by_batch = map_text_batches(docs, _count_grams, "gram long, count long")
+    seen = by_batch.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.bincount(seen["gram"].to_numpy(), seen["count"].to_numpy(), _ALPHABET**_ORDER)
     chances = 1 / _ALPHABET
     for forgotten in reversed(range(_ORDER)):

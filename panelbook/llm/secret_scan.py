@@ -17,8 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelbook.llm.blocks import Block, block_rows, byte_set, runs, with_measures
-from panelbook.llm.columns import whole_text
+from panelbook.llm.blocks import Block, block_rows, byte_set, map_text_batches, runs, with_measures
 from panelbook.scratch import stage
 
 # The base patterns, each with the least length of the secret, which is its last group or all of it.
@@ -85,7 +84,7 @@ def _covered(text: str, spans: list[_Span], cover: str) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     def counted(block: Block) -> pa.Array:
         texts = block.texts.to_pylist()
         for row, text, spans in _candidates(block):
@@ -97,11 +96,10 @@ def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitting = (ends - starts).clip(*_PART_LETTERS) == ends - starts
         return rest.lowered().pieces(starts[fitting], ends[fitting]).value_counts()
 
-    for batch in batches:
-        counts = [counted(Block(batch["text"][rows])) for rows in block_rows(batch["text"])]
-        table = pa.Table.from_struct_array(pa.chunked_array(counts))
-        totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        yield from totals.rename_columns(["part", "count"]).to_batches()
+    counts = [counted(Block(batch["text"][rows])) for rows in block_rows(batch["text"])]
+    table = pa.Table.from_struct_array(pa.chunked_array(counts))
+    totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+    yield from totals.rename_columns(["part", "uses"]).to_batches()
 
 
 def learn_identifiers(docs: DataFrame, words: int = DICTIONARY_WORDS) -> bytes:
@@ -109,9 +107,9 @@ def learn_identifiers(docs: DataFrame, words: int = DICTIONARY_WORDS) -> bytes:
 
     Candidates are left out of the counts, so a key that leaked a million times stays novel.
     """
-    texts, uses = docs.select(whole_text().alias("text")), F.col("uses")
-    partial_counts = texts.mapInArrow(_count_parts, "part string, uses long")
-    counts = stage(partial_counts.groupBy("part").agg(F.sum(uses).alias("uses")), "parts")
+    uses = F.col("uses")
+    by_batch = map_text_batches(docs, _count_parts, "part string, uses long")
+    counts = stage(by_batch.groupBy("part").agg(F.sum(uses).alias("uses")), "parts")
     # A histogram tells how many uses it takes, so that no task has to offer its own best parts.
     ahead = F.sum("count").over(Window.orderBy(uses.desc())) - F.col("count")
     histogram = counts.groupBy(uses).count().withColumn("ahead", ahead)
