@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelbook.llm.blocks import BLOCK_BYTES, WHITESPACE, Block, block_rows, runs
 from panelbook.llm.repetition import judge_repetition
+from tests.builders import settings
 from tests.compare import plan_of
 from tests.llm.corpus import documents
 
@@ -35,3 +36,13 @@ def test_bytes_that_are_not_utf8_count_as_one_character(spark):
     # A deliberately corrupted text, made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF2062")).cast("string").alias("text"))
     assert judge_repetition(broken).select("n_words", "word_chars").first() == (2, 3)
+
+
+def test_batches_are_kept_small_unless_the_session_chooses_otherwise(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {name: "1g"}):
+        judge_repetition(documents(spark, []))
+        assert spark.conf.get(name) == "1g"
+        spark.conf.unset(name)
+        judge_repetition(documents(spark, []))
+        assert spark.conf.get(name) == str(7 * BLOCK_BYTES)
