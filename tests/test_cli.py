@@ -6,6 +6,7 @@ from panelbook import cli, schemas
 from panelbook.indicators import GDP
 from panelbook.operators.star import facts_with_codes
 from panelbook.plans.edition import Edition
+from panelbook.sources.pages import AbortedPullsError
 from panelbook.sources.star_store import StarStore
 from tests import worked_example
 from tests.builders import figure, release, write_parquet
@@ -72,3 +73,10 @@ def test_a_query_is_run_by_name(spark, small_folder, tmp_path):
     output = str(tmp_path / "ranking")
     cli.run(spark, ["query", "latest_ranking", small_folder, "--output", output])
     assert spark.read.parquet(output).count() == 20
+
+
+def test_a_strict_publication_from_silent_sources_only_lands_their_failures(spark, tmp_path):
+    options = ["--sources", "1", "2", "--indicators", GDP, "--pause", "0", "--strict"]
+    with pytest.raises(AbortedPullsError, match="4 pulls"):
+        cli.run(spark, ["publish", f"file://{tmp_path}/{{source_id}}", str(tmp_path), *options])
+    assert [path.name for path in tmp_path.iterdir()] == ["landings"]
