@@ -108,8 +108,14 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
 
 
 def pulls_with(responses: DataFrame, pages: Column) -> DataFrame:
-    """All responses of the pulls that have one of some ``pages``, found without any body."""
-    return responses.join(responses.where(pages).select("pull_id"), "pull_id", "left_semi")
+    """All responses of the pulls that have one of some ``pages``, found without any body.
+
+    A pull normally stays on one endpoint. Where the narrow columns confirm that, ``pages`` alone
+    selects the same rows, and as a filter on the scan it spares reading the other bodies.
+    """
+    wanted = responses.where(pages)
+    whole_pulls = responses.join(wanted.select("pull_id"), "pull_id", "left_semi")
+    return wanted if whole_pulls.where(~pages.eqNullSafe(True)).isEmpty() else whole_pulls
 
 
 def explode_records(responses: DataFrame, chosen: DataFrame, record_schema: str) -> DataFrame:
