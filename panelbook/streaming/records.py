@@ -12,7 +12,8 @@ from panelbook.schemas import KEY
 from panelbook.scratch import job_scratch, stage
 from panelbook.streaming.buckets import BUCKETS, BucketedTable
 from panelbook.streaming.job import StreamJob
-from panelbook.streaming.tables import AppendTable, UpsertTable, unseen_records
+from panelbook.streaming.seen import RecordTable, unseen_records
+from panelbook.streaming.tables import UpsertTable
 
 _PUBLISHED = "country_code string, indicator_code string, year bigint, value double"
 _FIGURE = f"record_id bigint, {_PUBLISHED}"
@@ -32,8 +33,8 @@ class ObservationCleaning(StreamJob):
     def __init__(self, spark: SparkSession, output: str, catalog: DataFrame):
         super().__init__(output)
         self._catalog = catalog
-        self.accepted = AppendTable(spark, f"{output}/observations", _ACCEPTED)
-        self.quarantine = AppendTable(spark, f"{output}/quarantine", _QUARANTINED)
+        self.accepted = RecordTable(spark, f"{output}/observations", _ACCEPTED)
+        self.quarantine = RecordTable(spark, f"{output}/quarantine", _QUARANTINED)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = coerce_keeping_text(flatten_observations(stream, ["record_id"]))
@@ -49,7 +50,7 @@ class ObservationCleaning(StreamJob):
             .when(F.col("value").isNull(), "bad_value")
             .otherwise("ok")
         )
-        unseen = unseen_records(rows, self.read(before=batch_id))
+        unseen = unseen_records(rows, batch_id, self.accepted, self.quarantine)
         enriched = attach_catalog(unseen, self._catalog, "left").withColumn("status", status)
         with job_scratch(self.accepted.spark):
             records = stage(enriched, "records")
@@ -82,7 +83,7 @@ class RevisionAlerts(StreamJob):
         self._published = published
         self._copy = BucketedTable(spark, f"{output}/published/{edition}", _PUBLISHED, KEY, buckets)
         self._tolerance = tolerance
-        self._alerts = AppendTable(spark, f"{output}/alerts", _ALERTS)
+        self._alerts = RecordTable(spark, f"{output}/alerts", _ALERTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_observations(stream).select("record_id", *KEY, "value")
@@ -92,7 +93,7 @@ class RevisionAlerts(StreamJob):
         if not self._copy.has_state(0):
             self._copy.write(self._published, 0)
         published = self._copy.read(self._copy.buckets_of(rows), 0)
-        unseen = unseen_records(rows, self._alerts.read(before=batch_id))
+        unseen = unseen_records(rows, batch_id, self._alerts)
         self._alerts.write(departures(unseen, published, self._tolerance), batch_id)
 
     def read(self) -> DataFrame:
@@ -106,7 +107,7 @@ class DailyQuality(StreamJob):
     def __init__(self, spark: SparkSession, output: str, years: YearRange):
         super().__init__(output)
         self._years = years
-        self._checked = AppendTable(spark, f"{output}/checked_records", _CHECKED)
+        self._checked = RecordTable(spark, f"{output}/checked_records", _CHECKED)
         self._daily = UpsertTable(spark, f"{output}/daily_counts", _DAILY, ["fetch_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ class DailyQuality(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to the counts of the days that it touches."""
-        unseen = unseen_records(rows, self._checked.read(before=batch_id))
+        unseen = unseen_records(rows, batch_id, self._checked)
         # Every delivery counts as a repeat; the first delivery of a record takes that back.
         firsts = self._checked.write(unseen, batch_id).withColumns(
             {"records": F.lit(1), "repeats": F.lit(-1)}

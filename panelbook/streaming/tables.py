@@ -5,8 +5,6 @@ only its own partition and reads only those before it, so a replay neither loses
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,18 +93,3 @@ class UpsertTable(AppendTable):
         names = files.child_names(self.spark, self.path)
         batch_ids = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
         return max(batch_ids, default=-1) + 1
-
-
-def unseen_records(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``rows`` whose ``record_id`` is not stored yet. Equal ids must be copies.
-
-    Records may come arbitrarily late, so no watermark could ever expire a record of what was seen.
-    The table itself is that record. Ids rise with time, so it is read only in the few id ranges
-    that the batch covers: one for each power of two by which ids lag behind its newest.
-    """
-    record_id = F.col("record_id")
-    lag = rows.agg(F.max(record_id).cast("double")).scalar() - record_id
-    aged = rows.select(record_id, F.floor(F.log2(lag + 1)).alias("age"))
-    ranges = aged.groupBy("age").agg(F.min(record_id), F.max(record_id)).collect()
-    is_near = reduce(or_, [record_id.between(low, high) for _, low, high in ranges], F.lit(False))
-    return rows.distinct().join(stored.where(is_near).select(record_id), "record_id", "left_anti")

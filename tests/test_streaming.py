@@ -16,7 +16,8 @@ from panelbook.streaming.buckets import BucketedTable
 from panelbook.streaming.figures import GdpPerCapita, LatestValues, RegionShares
 from panelbook.streaming.pages import PageIngest
 from panelbook.streaming.records import DailyQuality, ObservationCleaning, RevisionAlerts
-from panelbook.streaming.tables import UpsertTable, unseen_records
+from panelbook.streaming.seen import RecordTable, unseen_records
+from panelbook.streaming.tables import AppendTable, UpsertTable
 from tests.builders import (
     body,
     frame,
@@ -215,8 +216,36 @@ def test_a_one_key_batch_totals_one_bucket_again(spark, tmp_path, rows_read):
 
 
 def test_a_late_repeat_does_not_widen_the_search_for_seen_records(spark, tmp_path):
-    stored = write_parquet(tmp_path / "seen.parquet", [(5,), (70,), (9000,)], "record_id bigint")
+    stored = RecordTable(spark, str(tmp_path), "record_id bigint")
+    stored.write(frame(spark, [(5,), (70,), (9000,)], "record_id bigint"), 0)
     batch = frame(spark, [(5,), (9000,), (9001,), (9001,)], "record_id bigint")
-    unseen = unseen_records(batch, spark.read.parquet(stored))
+    unseen = unseen_records(batch, 1, stored)
     assert rows_of(unseen) == [(9001,)]
     assert "And(GreaterThanOrEqual(record_id,5),LessThanOrEqual(record_id,5))" in plan_of(unseen)
+
+
+def test_only_the_batches_that_can_hold_an_id_are_listed(spark, tmp_path):
+    schema = "record_id bigint"
+    stored = RecordTable(spark, str(tmp_path), schema)
+    batches = [[0, 9], [10, 19], [], [20, 29], [30, 39], [15, 40], [50, 59]]
+    for batch_id, ids in enumerate(batches):
+        stored.write(frame(spark, [(number,) for number in ids], schema), batch_id)
+
+    def listed(*ranges, before=len(batches)):
+        paths = stored.ids_within(ranges, before).inputFiles()
+        return {int(path.split("batch=")[-1].split("/")[0]) for path in paths}
+
+    assert listed((3, 3), (55, 70)) == {0, 6}
+    assert listed((15, 15)) == {1, 5} and listed((15, 15), before=5) == {1}
+    assert listed((60, 70)) == listed() == set()
+    arrived = frame(spark, [(number,) for number in range(-1, 62)], schema)
+    unseen = {number for (number,) in rows_of(unseen_records(arrived, len(batches), stored))}
+    assert unseen == set(range(-1, 62)).difference(*batches)
+
+
+def test_a_batch_without_noted_ids_is_still_searched(spark, tmp_path):
+    schema = "record_id bigint"
+    AppendTable(spark, str(tmp_path), schema).write(frame(spark, [(1,)], schema), 0)
+    stored = RecordTable(spark, str(tmp_path), schema)
+    stored.write(frame(spark, [(20,)], schema), 1)
+    assert rows_of(unseen_records(frame(spark, [(1,), (2,)], schema), 2, stored)) == [(2,)]
