@@ -66,7 +66,8 @@ _SUSPICIOUS = 7.0
 _ALPHABET = 40
 _ORDER = 4
 _STATES = _ALPHABET ** (_ORDER - 1)
-_LATTICE_CHARS = 128
+_PIECE_CHARS = 128
+_OVERLAP_CHARS = 32
 _DROPPED = -1
 
 
@@ -195,6 +196,24 @@ def viterbi(
     return chosen
 
 
+def viterbi_in_pieces(
+    model: np.ndarray, readings: np.ndarray, prices: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Like :func:`viterbi`, in a number of steps that does not grow with the longest lattice.
+
+    Long lattices are decoded as overlapping pieces, each of which decides only its middle. The
+    model remembers three letters, so competing paths meet again well within the overlap.
+    """
+    lattices, at = spread(bounds[:-1], bounds[1:])
+    cuts = np.append(np.flatnonzero((at - bounds[lattices]) % _PIECE_CHARS == 0), len(at))
+    firsts, ends = cuts[:-1], cuts[1:]
+    wide_firsts = np.maximum(firsts - _OVERLAP_CHARS, bounds[lattices[firsts]])
+    wide_ends = np.minimum(ends + _OVERLAP_CHARS, bounds[lattices[firsts] + 1])
+    pieces, at = spread(wide_firsts, wide_ends)
+    chosen = viterbi(model, readings[at], prices[at], totals_before(wide_ends - wide_firsts))
+    return chosen[(firsts[pieces] <= at) & (at < ends[pieces])]
+
+
 def _doubtful_stretches(
     model: np.ndarray, points: np.ndarray, written: _AsWritten
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -249,10 +268,9 @@ def restore(model: np.ndarray, block: Block) -> Characters:
     )
     readings = np.column_stack([points, np.full(len(at), _DROPPED), letters])
     prices = np.column_stack([keeping, dropping, np.where(letters > 0, _LEET_PRICE, np.inf)])
-    cuts = np.flatnonzero((at - starts[stretches]) % _LATTICE_CHARS == 0)
 
     meant = characters.points.copy()
-    meant[at] = viterbi(model, readings, prices, np.append(cuts, len(at)))
+    meant[at] = viterbi_in_pieces(model, readings, prices, totals_before(ends + 1 - starts))
     gone = np.searchsorted(np.flatnonzero(meant == _DROPPED), characters.bounds)
     return Characters(meant[meant != _DROPPED], characters.bounds - gone)
 
@@ -264,8 +282,7 @@ def _restored(model: np.ndarray, block: Block) -> dict[str, pa.Array]:
 def restore_texts(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """Add ``restored``: each whole text in lower case, with its likely distortions undone.
 
-    Numbers, and words that the model finds ordinary, stay as they are. A stretch of over 128
-    characters without a plain gap is decoded in pieces. A null text becomes empty.
+    Numbers, and words that the model finds ordinary, stay as they are. A null text becomes empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_measures(docs, lambda: partial(_restored, shared.value), "restored string")

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelbook.llm.deobfuscation import fit_character_model, restore_texts, viterbi
+from panelbook.llm.deobfuscation import (
+    fit_character_model,
+    restore_texts,
+    viterbi,
+    viterbi_in_pieces,
+)
 from panelbook.llm.queries import toxicity_scores
 from panelbook.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import rows_of
@@ -75,6 +80,15 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert price_of(first, chosen[first:end]) == pytest.approx(cheapest)
 
 
+def test_overlapping_pieces_give_the_path_of_the_whole_lattice(model):
+    draw = np.random.default_rng(1)
+    bounds = np.cumsum([0, 1, 127, 128, 129, 256, 3000])
+    letters = draw.choice([*map(ord, "abdeiklo ")], (bounds[-1], 2))
+    readings = np.column_stack([letters, np.full(bounds[-1], -1)])
+    lattices = model.characters, readings, draw.uniform(0, 5, readings.shape) + [0, 0, 4], bounds
+    np.testing.assert_array_equal(viterbi_in_pieces(*lattices), viterbi(*lattices))
+
+
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     plain = f"{prose(1000, 300)}, (017) 555-7713 in 2020! Bako."
     texts = [plain, *[f"Bako, {disguise}\ntisu" for disguise in DISGUISES]]
@@ -82,6 +96,13 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert found == [(plain.lower(),), *[(f"bako, {word}\ntisu",) for word in DISGUISES.values()]]
 
 
+def test_a_word_is_restored_wherever_it_lies_in_a_long_disguised_stretch(spark, model):
+    texts = [f"{'o' * length} t w e r p i s h" for length in range(100, 140)]
+    texts += [f"tw{'e' * length}rpish" for length in (126, 127, 128, 1000)]
+    found = by_id(restore_texts(documents(spark, texts), model.characters))
+    assert [row.text for row in found.values() if not row.restored.endswith("twerpish")] == []
+
+
 def test_disguised_insults_score_like_plain_ones_in_texts_of_any_length(spark, model):
     clean = [prose(2000 + number, 60) for number in range(50)]
     toxic = [f"{text}\n{disguise}" for text, disguise in zip(clean, [*INSULTS, *DISGUISES])]
