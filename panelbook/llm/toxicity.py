@@ -2,8 +2,9 @@
 
 A few words make a long text toxic, so the score is a noisy OR. Each use of a *cue* in the restored
 text, a word or a word's beginning, adds the cue's *hazard*, and the text is harmless with the
-chance exp(-total hazard). Other words do not dilute that. Cues and hazards are learned from
-labelled texts; no word list is built in.
+chance exp(-total hazard). Other words do not dilute that. Mild cues also turn up in long harmless
+texts and tell only where they are dense, so a cue has a second hazard for its uses per hundred
+words. Cues and hazards are learned from labelled texts; no word list is built in.
 """
 
 from dataclasses import dataclass
@@ -24,8 +25,12 @@ from panelbook.scratch import stage
 TRAINING_BYTES = 32 << 20
 
 _STEM_LETTERS = range(3, 9)
-# From this many uses on, repeating a cue says nothing more about a text.
+# The two measures of a cue in a text, each with a hazard of its own.
+_DOSES = ("uses", "density")
+# From this dose on, more of a cue says nothing more about a text.
 _SATURATION = 3
+# Added to every text's words, so that one use does not make a cue dense in a very short one.
+_PADDING_WORDS = 50
 # The log-likelihood ratio, against being unrelated to the label, from which a cue is considered.
 _MIN_EVIDENCE = 4.0
 # Each cue is taken to occur in this many more harmless texts, so that coincidences fade out.
@@ -38,7 +43,8 @@ _TELLING = 0.1
 class ToxicityModel:
     """The character model, the cues with their hazards, and the hazard that every text has.
 
-    A whole word ends in a space, which tells it from a beginning.
+    A whole word ends in a space, which tells it from a beginning. ``hazards`` has a row for the
+    cues' uses and one for their density.
     """
 
     characters: np.ndarray
@@ -50,7 +56,7 @@ class ToxicityModel:
 def _find_cues(
     characters: np.ndarray, known: pa.Array | None, block: Block
 ) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
-    """Each pair of a text and a cue in it, among the ``known`` or among all, and its uses."""
+    """Each pair of a text and a cue in it, among the ``known`` or among all, and its doses."""
     letters = Block(restore(characters, block).texts(letters_only=True))
     starts, ends = runs(~WHITESPACE[letters.data])
     encoded = letters.pieces(starts, ends).dictionary_encode()
@@ -68,15 +74,18 @@ def _find_cues(
     bounds = np.searchsorted(np.nonzero(by_word >= 0)[0], np.arange(len(words) + 1))
     used = encoded.indices.to_numpy()
     occurrences, at = spread(bounds[used], bounds[used + 1])
-    pairs = letters.owners(starts)[occurrences] << 32 | by_word[by_word >= 0][at]
+    owners = letters.owners(starts)
+    pairs = owners[occurrences] << 32 | by_word[by_word >= 0][at]
     pairs, uses = np.unique(pairs, return_counts=True)
     cues = pa.DictionaryArray.from_arrays(pairs & 0xFFFFFFFF, known)
-    return pairs >> 32, cues, np.minimum(uses, _SATURATION)
+    density = 100 * uses / (letters.sum_per_text(owners)[pairs >> 32] + _PADDING_WORDS)
+    return pairs >> 32, cues, np.array([uses, density], np.float32).clip(max=_SATURATION)
 
 
 def _cue_lists(characters: np.ndarray, block: Block) -> dict[str, pa.Array]:
-    owners, cues, uses = _find_cues(characters, None, block)
-    return {"cues": block.list_per_text(owners, records(cue=cues.dictionary_decode(), uses=uses))}
+    owners, cues, doses = _find_cues(characters, None, block)
+    found = records(cue=cues.dictionary_decode(), **dict(zip(_DOSES, doses)))
+    return {"cues": block.list_per_text(owners, found)}
 
 
 def _candidates(described: DataFrame) -> DataFrame:
@@ -88,7 +97,8 @@ def _candidates(described: DataFrame) -> DataFrame:
     evidence = toxic * F.log(F.try_divide(precision, share)) + harmless * F.coalesce(
         F.log(F.try_divide(1 - precision, 1 - share)), F.lit(0)
     )
-    counts = {"toxic": F.sum(label), "harmless": F.sum(1 - label), "all_uses": F.sum("uses")}
+    counts = {"toxic": F.sum(label), "harmless": F.sum(1 - label)}
+    counts |= {f"all_{dose}": F.sum(dose) for dose in _DOSES}
     return (
         described.select(label, F.inline("cues"))
         .groupBy("cue")
@@ -98,19 +108,22 @@ def _candidates(described: DataFrame) -> DataFrame:
 
 
 def fit_hazards(
-    texts: np.ndarray, cues: np.ndarray, uses: np.ndarray, all_uses: np.ndarray, labels: Row
+    texts: np.ndarray, cues: np.ndarray, doses: np.ndarray, all_doses: np.ndarray, labels: Row
 ) -> tuple[np.ndarray, float]:
-    """The hazard of each cue and the base hazard, by expectation maximisation.
+    """The hazards of each cue and the base hazard, by expectation maximisation.
 
-    ``texts``, ``cues`` and ``uses`` describe the toxic texts. ``all_uses`` counts each cue in the
+    ``texts``, ``cues`` and ``doses`` describe the toxic texts. ``all_doses`` totals each cue in
     texts of either label, and ``labels`` the ``toxic`` and ``total`` texts. In every pass a toxic
     text credits its cues by their hazards, so a cue that only accompanies stronger ones fades.
     """
-    hazards = np.bincount(cues, minlength=len(all_uses)) / (all_uses + _DOUBT)
+    n_cues = all_doses.shape[1]
+    hazards = np.bincount(cues, minlength=n_cues) / (all_doses + _DOUBT)
     base = labels.toxic / (labels.total + _DOUBT)
     for _ in range(_PASSES):
-        credit = -1 / np.expm1(-base - np.bincount(texts, hazards[cues] * uses, labels.toxic))
-        hazards *= np.bincount(cues, uses * credit[texts], len(all_uses)) / (all_uses + _DOUBT)
+        added = (hazards[:, cues] * doses).sum(0)
+        credit = -1 / np.expm1(-base - np.bincount(texts, added, labels.toxic))
+        credited = [np.bincount(cues, dose * credit[texts], n_cues) for dose in doses]
+        hazards *= credited / (all_doses + _DOUBT)
         base *= credit.sum() / (labels.total + _DOUBT)
     return hazards, float(base)
 
@@ -129,7 +142,7 @@ def fit_toxicity(
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     labelled = lookup(placed_texts(docs, "doc_id"), marks.distinct(), ["doc_id"])
     sample = sample_examples(labelled, training_bytes, per_label=False)
-    schema = "cues array<struct<cue: string, uses: long>>"
+    schema = "cues array<struct<cue: string, uses: float, density: float>>"
     described = with_measures(sample, lambda: partial(_cue_lists, shared.value), schema)
     described = stage(described.select(F.xxhash64("text").alias("text"), "label", "cues"), "cues")
     is_toxic = F.col("label") == 1
@@ -137,22 +150,24 @@ def fit_toxicity(
     pairs = (
         described.where(is_toxic)
         .select("text", F.inline("cues"))
-        .join(_candidates(described).select("cue", "all_uses"), "cue")
+        .join(_candidates(described).drop("toxic", "harmless"), "cue")
         .toArrow()
         .sort_by([("cue", "ascending"), ("text", "ascending")])
     )
     cues = pairs["cue"].combine_chunks().dictionary_encode()
     numbers = cues.indices.to_numpy()
-    all_uses = pairs["all_uses"].to_numpy()[np.unique(numbers, return_index=True)[1]]
+    firsts = np.unique(numbers, return_index=True)[1]
+    doses = np.array([pairs[dose].to_numpy() for dose in _DOSES])
+    all_doses = np.array([pairs[f"all_{dose}"].to_numpy()[firsts] for dose in _DOSES])
     texts = np.unique(pairs["text"].to_numpy(), return_inverse=True)[1]
-    hazards = fit_hazards(texts, numbers, pairs["uses"].to_numpy(), all_uses, labels)
+    hazards = fit_hazards(texts, numbers, doses, all_doses, labels)
     return ToxicityModel(characters, cues.dictionary, *hazards)
 
 
 def _score(model: tuple, block: Block) -> dict[str, object]:
     characters, known, hazards, base_hazard = model
-    owners, cues, uses = _find_cues(characters, known, block)
-    added = hazards[cues.indices.to_numpy()] * uses
+    owners, cues, doses = _find_cues(characters, known, block)
+    added = (hazards[:, cues.indices.to_numpy()] * doses).sum(0)
     telling = added >= _TELLING
     return {
         "score": -np.expm1(-base_hazard - np.bincount(owners, added, len(block))),

@@ -113,6 +113,19 @@ def test_disguised_insults_score_like_plain_ones_in_texts_of_any_length(spark, m
     assert "twerpish " in found[3].cues
 
 
+def test_a_mild_cue_tells_in_a_short_text_but_not_in_a_long_one(spark, model):
+    def text(number: int, words: int) -> str:
+        return f"{prose(number, words)} oafling"
+
+    rows = [(number, text(number, 20), 1) for number in range(30)]
+    rows += [(number, text(number, 2000), 0) for number in range(30, 90)]
+    rows += [(number, prose(number, 20), 0) for number in range(90, 300)]
+    labelled = table(spark, rows, "doc_id long, text string, toxic int")
+    mild = fit_toxicity(labelled, labelled, model.characters)
+    found = by_id(score_toxicity(documents(spark, [text(500, 20), text(501, 2000)]), mild))
+    assert found[0].score > 0.5 > found[1].score
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     texts = [*ODD_TEXTS, "a1" * 5000, "x " * 5000]
     docs = table(spark, [(None, text, None, None) for text in texts * 2])
@@ -134,4 +147,4 @@ def test_held_out_documents_get_their_label(spark, large_folder):
     held_out = toxicity_scores(spark, large_folder).where("held_out").join(labels, "doc_id")
     caught = F.sum(F.col("toxic") * F.col("predicted"))
     precision, recall = held_out.agg(caught / F.sum("predicted"), caught / F.sum("toxic")).first()
-    assert precision >= 0.95 and recall >= 0.85
+    assert precision >= 0.95 and recall >= 0.9
