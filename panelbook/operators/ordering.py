@@ -5,10 +5,11 @@ the sort order, so that a large group spreads over many tasks. Each slice is sol
 then corrected with a summary of the slices before it. Slice borders come from sampling, so the
 sliced rows are staged: the summary and the final pass must see the same borders.
 
-A *piece* is the part of one group that lies in one slice.
+A *piece* is the part of one group that lies in one slice. A window inside the pieces costs a second
+shuffle, so ranks and carried values slice only the groups that are too large for one task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 from panelbook.operators.joins import lookup
 from panelbook.scratch import stage
 
+TASK_ROWS = 50_000
+
+# With so many sampled rows for a task's worth, a group of three times that all but surely shows.
+_SAMPLES_PER_TASK = 32
 _SLICE = "_slice"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -25,6 +30,29 @@ def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _by_group_size(
+    rows: DataFrame,
+    within: Sequence[str],
+    task_rows: int,
+    whole: Mapping[str, Column],
+    in_slices: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add the window columns ``whole``, or the same ``in_slices`` for groups over ``task_rows``.
+
+    Sizes are estimated from a sample, which decides where a group is computed but not its result.
+    """
+    rate = min(1.0, _SAMPLES_PER_TASK / task_rows)
+    keyed = rows.withColumn("_group", F.xxhash64(F.struct(*within)))
+    sizes = keyed.select("_group").sample(rate, seed=0).groupBy("_group").count()
+    large = stage(sizes.where(F.col("count") > rate * task_rows).select("_group"), "large_groups")
+    if large.isEmpty():
+        return rows.withColumns(whole)
+    small_rows, large_rows = (
+        lookup(keyed, large, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi")
+    )
+    return small_rows.withColumns(whole).unionByName(in_slices(large_rows))
+
+
 def _pieces(slices: DataFrame, within: Sequence[str], *summaries: Column) -> DataFrame:
     """One row per piece, with the number of its group's rows ``_before`` it and in all."""
     group = Window.partitionBy(*within)
@@ -104,6 +132,7 @@ def rank_descending(
     within: Sequence[str],
     member: str,
     ranks: Mapping[str, Sequence[str]],
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Rank rows by a non-null ``measure``, highest first. Ties share a rank and leave a gap.
 
@@ -112,13 +141,28 @@ def rank_descending(
     ``member`` tells a group's rows apart, so that even a long tie spreads over slices.
     """
     groups = {name: [*within, *subgroup] for name, subgroup in ranks.items()}
-    local = {}
-    for name, group in groups.items():
-        piece = Window.partitionBy(_SLICE, *group).orderBy(F.desc(measure))
-        local[name] = F.rank().over(piece)
-        local[f"{name}_of"] = F.count("*").over(piece.rowsBetween(*_ALL_ROWS))
-    sliced = _sliced(rows, [*within, F.desc(measure), member])
-    ranked = slices = stage(sliced.withColumns(local), "ranked")
+
+    def rank_columns(*part: str) -> dict[str, Column]:
+        columns = {}
+        for name, group in groups.items():
+            rivals = Window.partitionBy(*part, *group).orderBy(F.desc(measure))
+            columns[name] = F.rank().over(rivals).cast("bigint")
+            columns[f"{name}_of"] = F.count("*").over(rivals.rowsBetween(*_ALL_ROWS))
+        return columns
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        sliced = _sliced(large, [*within, F.desc(measure), member])
+        slices = stage(sliced.withColumns(rank_columns(_SLICE)), "ranked")
+        return _ranks_across_slices(slices, measure, groups)
+
+    return _by_group_size(rows, within, task_rows, rank_columns(), in_slices)
+
+
+def _ranks_across_slices(
+    slices: DataFrame, measure: str, groups: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Turn the ranks inside each piece into those of its whole group."""
+    ranked = slices
     for name, group in groups.items():
         offsets = stage(_rank_offsets(slices, measure, group, name), "offsets")
         offset = F.when(F.col(name) == 1, F.col("_above_highest")).otherwise(F.col("_before"))
@@ -161,17 +205,34 @@ def _rank_offsets(slices: DataFrame, measure: str, group: Sequence[str], rank: s
 
 
 def with_last_before(
-    rows: DataFrame, column: str, name: str, within: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    column: str,
+    name: str,
+    within: Sequence[str],
+    order: Sequence[str],
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add the last non-null ``column`` among the earlier rows of each row's group.
 
     For a column without nulls that is ``lag``. ``order`` is ascending and must tell all rows of a
     group apart.
     """
-    in_piece = Window.partitionBy(_SLICE, *within).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-    local = F.last(column, ignorenulls=True).over(in_piece)
-    slices = stage(_sliced(rows, [*within, *order]).withColumn(name, local), "carrying")
 
+    def last_before(*part: str) -> Column:
+        earlier = Window.partitionBy(*part, *within).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
+        return F.last(column, ignorenulls=True).over(earlier)
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        sliced = _sliced(large, [*within, *order]).withColumn(name, last_before(_SLICE))
+        return _carry_across_slices(stage(sliced, "carrying"), column, name, within, order)
+
+    return _by_group_size(rows, within, task_rows, {name: last_before()}, in_slices)
+
+
+def _carry_across_slices(
+    slices: DataFrame, column: str, name: str, within: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Where a row's own piece has no earlier value, take the last of its group's earlier pieces."""
     group = F.struct(*within)
     entry = F.struct(group.alias("group"), *order, F.col(column).alias("carried"))
     tails = slices.groupBy(_SLICE).agg(

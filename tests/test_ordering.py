@@ -10,13 +10,15 @@ from hypothesis import strategies as st
 
 from panelbook.operators import ordering
 from tests.builders import frame, settings
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 GROUPS = st.sampled_from(["hot", "hot", "hot", "cold", None])
 VALUES = st.sampled_from([-2.5, -0.0, 0.0, 1.0, 1.0, 1.0, 7.0, 8.0, math.inf])
 MEMBERS = st.lists(st.tuples(GROUPS, GROUPS, VALUES), min_size=30, max_size=80)
 ALL_TIED = [("hot", "hot", 1.0)] * 40
 few_examples = hypothesis_settings(max_examples=5, deadline=None, derandomize=True, database=None)
+# Every group in slices, only the hot one, and none.
+any_slicing = pytest.mark.parametrize("task_rows", [1, 20, ordering.TASK_ROWS])
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -43,13 +45,14 @@ def test_rows_are_numbered_without_gaps(spark, members):
     assert sorted(rows_of(found, "member", "nr", "size")) == expected
 
 
+@any_slicing
 @few_examples
 @given(members=MEMBERS)
 @example(members=ALL_TIED)
-def test_ties_share_a_rank_across_slices(spark, members):
+def test_ties_share_a_rank_across_slices(spark, task_rows, members):
     rows, table = numbered(spark, members)
     ranks = {"overall": [], "in_part": ["part"]}
-    found = ordering.rank_descending(table, "value", ["group"], "member", ranks)
+    found = ordering.rank_descending(table, "value", ["group"], "member", ranks, task_rows)
     expected = []
     for member, group, part, value in rows:
         above = [row for row in rows if row[1] == group and row[3] > value]
@@ -70,15 +73,29 @@ def test_medians_are_exact(spark, members):
     assert sorted(rows_of(found, "member", "median")) == expected
 
 
+@any_slicing
 @few_examples
 @given(members=st.lists(st.tuples(GROUPS, GROUPS, st.none() | VALUES), min_size=30, max_size=80))
 @example(members=[("hot", None, 3.0)] + [("hot", None, None)] * 40 + [("later", None, None)] * 9)
-def test_values_are_carried_over_slices_but_not_into_other_groups(spark, members):
+def test_values_are_carried_over_slices_but_not_into_other_groups(spark, task_rows, members):
     rows, table = numbered(spark, members)
-    found = ordering.with_last_before(table, "value", "carried", ["group"], ["member"])
+    found = ordering.with_last_before(table, "value", "carried", ["group"], ["member"], task_rows)
     expected, last = [], {}
     for member, group, _, value in rows:
         expected.append((member, last.get(group)))
         if value is not None:
             last[group] = value
     assert sorted(rows_of(found, "member", "carried")) == expected
+
+
+def test_small_groups_are_shuffled_once_and_only_a_hot_one_is_sliced(spark):
+    def with_previous(group: str):
+        rows = spark.range(360_000).selectExpr("id", f"{group} AS group")
+        return ordering.with_last_before(rows, "id", "previous", ["group"], ["id"])
+
+    assert plan_of(with_previous("id div 9")).count("partitioning(") == 1
+    skewed = with_previous("if(id % 3 = 0, -1, id div 9)")
+    slices = [path for path in skewed.inputFiles() if "/carrying-" in path]
+    sliced = spark.read.parquet(*slices).groupBy("group", "_slice").count()
+    assert all(group == -1 and count < 20_000 for group, _, count in rows_of(sliced))
+    assert skewed.where("group = -1 AND previous = id - 3").count() == 119_999
