@@ -22,6 +22,7 @@ FAN_OUT = 32
 _HASHED = "file string, ordinal long, start long, end long, found_bytes long, sha256 string"
 _READ_BYTES = 1 << 20
 _NODE = ["file", "ordinal"]
+_PLACE = [*_NODE, "start", "end"]
 
 
 @dataclass(frozen=True)
@@ -63,14 +64,15 @@ def build_trees(
     """
     if fan_out < 2:
         raise ValueError("A node must have room for at least two children.")
-    tails = index.groupBy("file").agg(
+    records = index.select(*_PLACE, "sha256").dropna(subset=_PLACE)
+    tails = records.groupBy("file").agg(
         (F.max("ordinal") + 1).alias("ordinal"),
         F.max("end").alias("start"),
         F.max("end").alias("end"),
         F.sha2(F.lit(""), 256).alias("sha256"),
     )
     tails = stage(tails, "tails")
-    ranges = index.select(*tails.columns).unionByName(tails)
+    ranges = records.distinct().unionByName(tails)
     sealed = ranges.withColumns(
         {"found_bytes": F.col("end") - F.col("start"), "replica": F.lit(None).cast("string")}
     )
@@ -134,7 +136,9 @@ def audit_replicas(
     - ``truncated`` or ``missing``: the file ends inside or before the range, or is absent.
     - ``appended``: bytes follow the last record.
 
-    Files that the index does not name are no part of the archive. An empty index gives no rows.
+    Files that the index does not name are no part of the archive, nor are index rows with a null
+    file, ordinal or offset. A record without a digest is never intact. Repeated index rows count
+    once, and further columns are ignored. An empty index gives no rows.
     """
     visited = descend(build_trees(index, replicas, fan_out))
     matches = F.col("digest") == F.col("sealed_digest")
@@ -146,8 +150,9 @@ def audit_replicas(
         .otherwise("altered")
     )
     names = ["record_id", "page_id", "url"]
-    damaged = visited[-1].where(~matches).join(index.select(*_NODE, *names), _NODE, "left")
+    damaged = visited[-1].where(~matches).join(index.select(*_PLACE, *names), _PLACE, "left")
+    damaged = damaged.distinct().withColumn("status", damage)
     intact = visited[0].where(matches).withColumn("status", F.lit("intact"))
-    report = damaged.withColumn("status", damage).unionByName(intact, allowMissingColumns=True)
+    report = damaged.unionByName(intact, allowMissingColumns=True)
     findings = ["start", "end", "found_bytes", "digest", "sealed_digest", "intact_in"]
     return report.select("replica", "file", "status", *findings, *names)

@@ -9,7 +9,7 @@ from itertools import batched
 import pytest
 
 from panelbook.llm.fixity import audit_replicas, build_trees, descend
-from panelbook.llm.warc import index_archive, read_pages, write_archive
+from panelbook.llm.warc import INDEX, index_archive, read_pages, write_archive
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose, table, with_clutter
 
@@ -95,6 +95,16 @@ def test_every_kind_of_damage_is_located(archive, tmp_path):
     }
 
 
+def test_repeated_and_incomplete_index_rows(spark, archive):
+    folder, _, files = archive
+    first, *others = (entry.asDict() for entry in files[min(files)])
+    unplaced = [{**others[0], name: None} for name in ("file", "ordinal", "start", "end")]
+    entries = [{**first, "sha256": None}, *others] * 2 + unplaced
+    index = table(spark, [list(entry.values()) for entry in entries], INDEX)
+    report = audit_replicas(with_clutter(index, "digest", "replica"), {"only": str(folder)}, 256)
+    assert rows_of(report, "status", "page_id") == [("altered", first["page_id"])]
+
+
 def test_only_the_mismatching_branch_is_descended(archive, tmp_path):
     folder, index, files = archive
     mirror = shutil.copytree(folder, tmp_path / "mirror")
