@@ -12,7 +12,7 @@ from panelbook.llm.deobfuscation import fit_character_model
 from panelbook.llm.language import fit_context_trees, identify_languages
 from panelbook.llm.mixing import Recipe, count_words, mix_sources
 from panelbook.llm.repetition import judge_repetition
-from panelbook.llm.secret_scan import BASE_PATTERNS, NOVEL, find_secrets, learn_identifiers
+from panelbook.llm.secret_scan import BASE_PATTERNS, KINDS, NOVEL, find_secrets, learn_identifiers
 from panelbook.llm.sharding import assign_shards
 from panelbook.llm.simhash import group_near_duplicates
 from panelbook.llm.token_counts import count_by_section
@@ -116,7 +116,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base ones.
+
+    A span is the whole match, so that of an assignment begins at its keyword.
+    """
     docs = _documents(spark, folder)
 
     def of_kind(*kinds: str) -> Column:
@@ -125,9 +128,12 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
 
+    def placed(at: Column) -> Column:
+        span = F.concat_ws(":", at.kind, at.match_start, at.end).alias("span")
+        return F.struct(at.match_start, F.array_position(F.lit(list(KINDS)), at.kind), span)
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
     return find_secrets(docs, learn_identifiers(docs)).select(
         "doc_id",

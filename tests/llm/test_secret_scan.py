@@ -1,11 +1,13 @@
 """The secret scan. Every key, token and password here is made up for the tests."""
 
+import hashlib
 import random
 import re
 import string
 
 import pytest
 
+from panelbook.llm.queries import secret_findings
 from panelbook.llm.secret_scan import find_secrets, learn_identifiers
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clutter
@@ -94,3 +96,25 @@ def test_redaction_odd_rows_and_clashing_columns(spark, identifiers):
     assert redacted == [(f"é token={'*' * 26}!",)] * 2 + [(None,), ("",), ("harmless",)]
     nothing = documents(spark, [])
     assert find_secrets(nothing, learn_identifiers(nothing)).collect() == []
+
+
+def test_the_listed_spans_and_their_digest_cover_whole_matches(spark, tmp_path):
+    draw = random.Random(2)
+    pieces = ["PassWord", "to\u212aen", "\u017fecret", "API_key", "secret=", *"=: '😀"]
+    pieces += ["AKIA", "Q7" * 8, "TOKEN", "0a1b2c3d" * 2, "x.y-", "\n", "\t", "\0", "\ufeff"]
+    texts = [*ODD_TEXTS, f"AKIA{'Q7' * 8}TOKEN={'0a1b2c3d' * 3}", "é token = 'abcdef' token=abc"]
+    texts += ["".join(draw.choices(pieces, k=80)) for _ in range(300)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for number, text in enumerate(texts):
+        matches = sorted(
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+            for place, (kind, pattern, least) in enumerate(PLAIN_RULES)
+            for match in re.finditer(pattern, text or "")
+            if len(match[1]) >= least
+        )
+        row, spans = found[number], [span for *_, span in matches]
+        counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in PLAIN_RULES]
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == spans
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
