@@ -14,6 +14,8 @@ from panelbook.sources.tables import read_table
 
 # The queries check years as a run in 2025 does, so that their results do not follow the clock.
 CHECKED_YEARS = reporting_years(run_year=2025)
+# So many connections keep a core busy while each of them takes its pauses.
+_REPLAY_CONNECTIONS_PER_CORE = 8
 
 
 def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +52,16 @@ def recorded_service(spark: SparkSession, folder: str) -> tuple[DataFrame, HttpS
     """The configured pulls from all recorded sources, and the HTTP client that replays them.
 
     A recording would only repeat a failure and needs little rest, so there is one attempt for each
-    request and a short pause. Page size and timeout are those of a live fetch.
+    request and a short pause. Page size and timeout are those of a live fetch. There is no server
+    to spare, so the connections grow with the cluster.
     """
     answers = read_table(spark, folder, "service_answers")
     service = HttpService(
-        BASE_URL, CHECKED_YEARS, pause=0.01, attempts=1, open_url=index_answers(answers)
+        BASE_URL,
+        CHECKED_YEARS,
+        pause=0.01,
+        attempts=1,
+        connections=_REPLAY_CONNECTIONS_PER_CORE * spark.sparkContext.defaultParallelism,
+        open_url=index_answers(answers),
     )
     return configured_pulls(spark, sources=answers), service

@@ -5,16 +5,22 @@ A request names ``pull_id``, ``source_id``, ``endpoint`` and ``page_no``. Its re
 """
 
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException, HTTPResponse
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelbook.indicators import YearRange, reporting_years
 from panelbook.sources.pages import INDICATOR_ENDPOINT, PAGE
@@ -26,16 +32,20 @@ _RESPONSE_SCHEMA = """
     pull_id bigint, source_id bigint, endpoint string, page_no int, fetched_at timestamp_ntz,
     http_status int, body string"""
 _TOO_MANY_REQUESTS = 429
+# Bodies run to megabytes, so responses are handed back once there are so many or they are so long.
+_BATCH_ROWS = 1000
+_BATCH_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
 class HttpService:
-    """The live service. Executors call it over ``connections`` parallel tasks.
+    """The live service. Executors call it over at most ``connections`` parallel connections.
 
+    A connection mostly waits, so a task runs several if they outnumber the cluster's cores.
     If the countries are spread over several instances, ``base_url`` holds ``{source_id}``.
-    Each task waits ``pause`` seconds after every request. Timeouts, throttling and server errors
-    are tried ``attempts`` times with a doubling pause. Whatever comes last is returned and never
-    raised, so that one bad page does not throw away all the others.
+    Each connection waits ``pause`` seconds after every request. Timeouts, throttling and server
+    errors are tried ``attempts`` times with a doubling pause. Whatever comes last is returned and
+    never raised, so that one bad page does not throw away all the others.
     """
 
     base_url: str
@@ -56,22 +66,42 @@ class HttpService:
         return f"{base_url}{quote(endpoint)}?{urlencode(query)}"
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        spread = requests.select(*REQUEST).repartition(self.connections, *PAGE)
-        return spread.mapInArrow(self._answer, _RESPONSE_SCHEMA)
-
-    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Bodies run to megabytes, so each is handed back before the next one is requested.
-        for batch in batches:
-            for index, request in enumerate(batch.to_pylist()):
-                url = self.url(request["source_id"], request["endpoint"], request["page_no"])
-                status, body = self._get(url)
-                now = datetime.now(UTC).replace(tzinfo=None)
-                yield (
-                    batch.slice(index, 1)
-                    .append_column("fetched_at", pa.array([now], pa.timestamp("us")))
-                    .append_column("http_status", pa.array([status], pa.int32()))
-                    .append_column("body", pa.array([body], pa.string()))
-                )
+        tasks = min(self.connections, requests.sparkSession.sparkContext.defaultParallelism)
+        schema = StructType.fromDDL(_RESPONSE_SCHEMA)
+        spread = requests.select(*REQUEST).repartition(tasks, *PAGE)
+        in_order = spread.sortWithinPartitions("source_id", *PAGE)
+        return in_order.mapInArrow(partial(self._answer, tasks, to_arrow_schema(schema)), schema)
+
+    def _answer(
+        self, tasks: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        connections = len(range(TaskContext.get().partitionId() % tasks, self.connections, tasks))
+        requests = (request for batch in batches for request in batch.to_pylist())
+        held, chars = [], 0
+        for response in self._responses(requests, connections):
+            held.append(response)
+            chars += len(response["body"] or "")
+            if len(held) >= _BATCH_ROWS or chars >= _BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, chars = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    def _responses(self, requests: Iterator[dict], connections: int) -> Iterator[dict]:
+        """The responses in order, of which no more than one per connection is held back."""
+        with ThreadPoolExecutor(connections) as pool:
+            running = deque()
+            for request in requests:
+                running.append(pool.submit(self._respond, request))
+                if len(running) > connections:
+                    yield running.popleft().result()
+            yield from (response.result() for response in running)
+
+    def _respond(self, request: dict) -> dict:
+        url = self.url(request["source_id"], request["endpoint"], request["page_no"])
+        status, body = self._get(url)
+        now = datetime.now(UTC).replace(tzinfo=None)
+        return {**request, "fetched_at": now, "http_status": status, "body": body}
 
     def _get(self, url: str) -> tuple[int | None, str | None]:
         status = body = None
