@@ -85,7 +85,10 @@ def fetch_report(spark: SparkSession, landing: str) -> DataFrame:
     landed = LandedPages(responses)
     landed.report_aborted()
     counting = responses.groupBy(*PAGE).agg(F.max("response_id").alias("response_id"))
-    pages = responses.join(counting.select("response_id"), "response_id", "left_semi")
+    # Bodies are measured where they lie, so that the joins move only a few numbers per page.
+    sizes = {"body_bytes": F.octet_length("body").cast("bigint"), "records": record_count()}
+    measured = stage(responses.withColumns(sizes).drop("body"), "sizes")
+    pages = measured.join(counting.select("response_id"), "response_id", "left_semi")
     limits = landed.audit().select("pull_id", "resume_page", "pages_needed")
     failed = F.col("page_no").eqNullSafe(F.col("resume_page"))
     return (
@@ -98,8 +101,8 @@ def fetch_report(spark: SparkSession, landing: str) -> DataFrame:
             F.when(F.col("resumed"), 2).otherwise(1).alias("run_no"),
             "http_status",
             F.when(failed, failure_reason()).otherwise("ok").alias("outcome"),
-            F.octet_length("body").cast("bigint").alias("body_bytes"),
-            F.when(~failed, record_count()).alias("records"),
+            "body_bytes",
+            F.when(~failed, F.col("records")).alias("records"),
         )
     )
 

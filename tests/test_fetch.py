@@ -28,7 +28,7 @@ from panelbook.sources.pages import CATALOG_ENDPOINT, AbortedPullsError, LandedP
 from panelbook.sources.service import HttpService
 from tests import odd_tables, worked_example
 from tests.builders import answer, body, observation, response
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 BASE_URL = "https://statistics.invalid/v2"
 
@@ -165,3 +165,11 @@ def test_a_dashboard_fetches_anew_and_lists_countries_in_fetch_order(spark, tmp_
             fetch(dashboard, ["DE"], strict=True)
         dashboard.discard()
         assert listed(dashboard) == ["JG", "DE", "AT"]
+
+
+def test_the_report_joins_no_bodies(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    fetch_pulls(configured_pulls(spark, []), service(tmp_path / "log", 1, {}), landing)
+    report = fetch_report(spark, landing)
+    assert "body#" not in plan_of(report)
+    assert rows_of(report, "outcome", "body_bytes", "records") == [("ok", 29, 1)]
