@@ -2,12 +2,15 @@
 
 import io
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
+from threading import Lock
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, unquote, urlsplit
 from urllib.response import addinfourl
 
-import pyarrow.dataset as ds
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,52 @@ from panelbook.scratch import new_path
 BASE_URL = "recording://{source_id}"
 
 _ANSWERS_PER_BUCKET = 512
-_ANSWERS_PER_ROW_GROUP = 8
+# A source's neighbouring pages share a bucket, because they are asked for one after another.
+_PAGES_PER_RUN = 256
+_OPEN_BUCKETS = 32
+_ANSWER = ["delay_ms", "http_status", "body"]
+# A lookup reads one row group, so these are small in both rows and bytes.
+_FILE_LAYOUT = {
+    "parquet.block.row.count.limit": 32,
+    "parquet.block.size": 1 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.column.statistics.enabled": False,
+    "parquet.enable.dictionary": False,
+}
+
+
+def _read_places(storage: FileSystem, bucket: str) -> dict[str, list[tuple]]:
+    """Where each request's answers lie, oldest first: file, its footer, row group and row."""
+    places = {}
+    listed = storage.get_file_info(FileSelector(bucket, allow_not_found=True))
+    for path in sorted(file.path for file in listed if file.base_name.startswith("part-")):
+        with pq.ParquetFile(path, filesystem=storage) as file:
+            footer = file.metadata
+            requests = iter(file.read(["request"], use_threads=False)["request"].to_pylist())
+        for group in range(footer.num_row_groups):
+            for row in range(footer.row_group(group).num_rows):
+                places.setdefault(next(requests), []).append((path, footer, group, row))
+    return places
+
+
+class _RecentBuckets:
+    """The places in the buckets that a task used last, shared by its connections."""
+
+    def __init__(self) -> None:
+        self._lock = Lock()
+        self._read = lru_cache(_OPEN_BUCKETS)(self._open)
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    @staticmethod
+    def _open(bucket: str) -> tuple[FileSystem, dict[str, list[tuple]]]:
+        storage, path = storage_at(bucket)
+        return storage, _read_places(storage, path)
+
+    def __getitem__(self, bucket: str) -> tuple[FileSystem, dict[str, list[tuple]]]:
+        with self._lock:
+            return self._read(bucket)
 
 
 @dataclass(frozen=True)
@@ -32,6 +80,7 @@ class Recording:
     folder: str
     buckets: int
     latest: bool = False
+    _recent: _RecentBuckets = field(default_factory=_RecentBuckets, compare=False, repr=False)
 
     def __call__(self, url: str, timeout: float) -> addinfourl:
         answer = self._answer_to(url)
@@ -49,12 +98,15 @@ class Recording:
         query = dict(parse_qsl(address.query))
         settings = [query.get(name, "null") for name in ("date", "per_page", "page")]
         request = " ".join([address.netloc, unquote(address.path), *settings])
-        storage, path = storage_at(self.folder)
-        bucket = f"{path}/bucket={zlib.crc32(request.encode()) % self.buckets}"
-        # A bucket without answers has no folder, and so fails like an unreachable service.
-        found = ds.dataset(bucket, filesystem=storage).filter(ds.field("request") == request)
-        answers = found.to_table(use_threads=False).sort_by("answer_id").to_pylist()
-        return answers[-1 if self.latest else 0] if answers else None
+        run = f"{address.netloc} {int(query['page']) // _PAGES_PER_RUN}"
+        bucket = zlib.crc32(run.encode()) % self.buckets
+        storage, places = self._recent[f"{self.folder}/bucket={bucket}"]
+        if request not in places:
+            return None
+        path, footer, group, row = places[request][-1 if self.latest else 0]
+        with pq.ParquetFile(path, metadata=footer, filesystem=storage) as file:
+            answers = file.read_row_group(group, _ANSWER, use_threads=False)
+        return answers.slice(row, 1).to_pylist()[0]
 
 
 def index_answers(answers: DataFrame) -> Recording:
@@ -63,8 +115,10 @@ def index_answers(answers: DataFrame) -> Recording:
     buckets = answers.count() // _ANSWERS_PER_BUCKET + 1
     parts = ("source_id", "endpoint", "date_range", "per_page", "page_no")
     request = F.format_string("%s %s %s %s %s", *parts)
-    keyed = answers.withColumns({"request": request, "bucket": F.crc32(request) % buckets})
-    writer = keyed.repartition("bucket").sortWithinPartitions("bucket", "request").write
-    writer.option("parquet.block.row.count.limit", _ANSWERS_PER_ROW_GROUP)
-    writer.partitionBy("bucket").parquet(folder)
+    run = F.format_string("%s %s", "source_id", F.floor(F.col("page_no") / _PAGES_PER_RUN))
+    keyed = answers.select(
+        (F.crc32(run) % buckets).alias("bucket"), request.alias("request"), "answer_id", *_ANSWER
+    )
+    in_order = keyed.repartition("bucket").sortWithinPartitions("bucket", "request", "answer_id")
+    in_order.write.options(**_FILE_LAYOUT).partitionBy("bucket").parquet(folder)
     return Recording(folder, buckets)
