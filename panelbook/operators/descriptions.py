@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelbook.operators.joins import lookup
 from panelbook.operators.picking import first_per_key
 from panelbook.schemas import COUNTRY_ATTRIBUTES
+from panelbook.scratch import stage
 
 
 def descriptions(panel: DataFrame, code: str, attributes: Sequence[str]) -> DataFrame:
@@ -35,10 +36,14 @@ def describe(figures: DataFrame, panel: DataFrame, arrivals: DataFrame) -> DataF
     A code keeps the description that the panel has for it, so that the result still loads into a
     star schema. Only new codes are described by the ``arrivals`` that brought them.
     """
-    described = {"country_code": COUNTRY_ATTRIBUTES, "indicator_code": ("indicator_name",)}
+    described = {"indicator_code": ("indicator_name",), "country_code": COUNTRY_ATTRIBUTES}
+    rows = figures
     for code, attributes in described.items():
         known = first_description(panel, code, attributes).withColumn("is_new", F.lit(False))
         new = first_description(arrivals, code, attributes).withColumn("is_new", F.lit(True))
         chosen = first_per_key(known.unionByName(new), [code], ["is_new"]).drop("is_new")
-        figures = lookup(figures, chosen, [code], "left")
-    return figures
+        # Often all figures share a few codes. Cut down to those, the table is broadcast, where a
+        # shuffle would gather all rows of a code in one task.
+        needed = chosen.join(figures.select(code).distinct(), code, "left_semi")
+        rows = lookup(rows, stage(needed, "descriptions"), [code], "left")
+    return rows
