@@ -17,6 +17,17 @@ from panelbook.sources.tables import empty_table, read_parquet, write_table
 _OWN_PARTITION = (*FETCHED, GDP_PER_CAPITA)
 _SHARED_PARTITION = "other"
 _PARTITION = "indicator_group"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def _prefer_open_files(spark: SparkSession) -> None:
+    """Let a task keep one file open per partition, unless the session has a choice of its own.
+
+    Spark would otherwise sort all rows of a task by partition before it writes the first. It still
+    does so once the limit is reached, which therefore lies above the number of partitions.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, len([*_OWN_PARTITION, _SHARED_PARTITION]) + 1)
 
 
 def _partition_of_row() -> Column:
@@ -86,6 +97,7 @@ class PanelTable:
         return self._partitioned().where(F.col(_PARTITION).isin(partitions)).drop(_PARTITION)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        _prefer_open_files(rows.sparkSession)
         stored = rows.select("row_no", *schemas.PANEL_COLUMNS).withColumns(
             {"value": defined(F.col("value")), _PARTITION: _partition_of_row()}
         )
