@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelbook.functions.numeric import is_finite, is_present, parse_decimal, parse_whole
 from panelbook.functions.panel import is_indicator
+from panelbook.operators.grouping import per_series
 from panelbook.operators.joins import lookup
 from panelbook.operators.picking import first_per_key
 from panelbook.schemas import KEY
@@ -49,7 +50,7 @@ def first_valid_rows(typed: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """Type the raw panel and keep the first valid row of every key."""
-    return first_valid_rows(coerce_figures(raw))
+    return per_series(raw, lambda rows: first_valid_rows(coerce_figures(rows)))
 
 
 def localize_names(rows: DataFrame, names: DataFrame) -> DataFrame:

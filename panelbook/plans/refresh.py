@@ -40,7 +40,7 @@ def process(raw: DataFrame, names: DataFrame) -> DataFrame:
 
 def write_processed_snapshot(panel: DataFrame, path: str) -> None:
     """Replace the CSV snapshot of the processed panel: in fetch order, appended rows by key."""
-    write_csv(panel.orderBy("row_no", *schemas.KEY).select(*schemas.PANEL_COLUMNS), path)
+    write_csv(panel, path, schemas.PANEL_COLUMNS, order=["row_no", *schemas.KEY])
 
 
 def run_refresh(

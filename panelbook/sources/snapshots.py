@@ -9,6 +9,7 @@ carry a marker if they need that.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelbook import files, schemas
 from panelbook.functions.numeric import defined, parse_decimal, parse_whole
 from panelbook.operators.cleaning import drop_incomplete, with_parsed
+from panelbook.operators.grouping import sort_rows
 from panelbook.operators.joins import lookup
 from panelbook.scratch import stage
 from panelbook.session import run_together
@@ -57,12 +59,19 @@ def _read_number(text: Column) -> Column:
     return F.coalesce(parse_decimal(text), *infinities)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at ``path``. Each has a header, and by name they keep the row order."""
+def write_csv(
+    rows: DataFrame, path: str, columns: Sequence[str] = ("*",), order: Sequence[str] = ()
+) -> None:
+    """Replace the CSV files at ``path``. Each has a header, and by name they keep the row order.
+
+    With an ``order`` the rows are sorted first, also by fields that are not among the ``columns``.
+    """
     spark = rows.sparkSession
     files.require_replaceable(spark, path)
+    listed = (sort_rows(rows, order) if order else rows).select(*columns)
+    rows = rows.select(*columns)
     doubles = {name: _spell_number(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    writer = rows.withColumns(doubles).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = listed.withColumns(doubles).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     texts = F.concat_ws("", F.lit(""), *[name for name, kind in rows.dtypes if kind == "string"])
     _, spanning = run_together(
         spark,

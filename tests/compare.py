@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, with a tolerance for floating-point sums."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -62,3 +63,9 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     found = [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
     assert found == columns, f"found {found}, expected {columns}"
     assert_same_rows(rows_of(result), expected)
+
+
+def first_shuffle(rows: DataFrame) -> tuple[str, list[str]]:
+    """The steps of a plan before its first shuffle, and the columns that this shuffle hashes."""
+    steps, _, rest = plan_of(rows).partition("\n\n\n")[2].partition("Exchange")
+    return steps, re.findall(r"(\w+)#", re.search(r"hashpartitioning\((.*?)\)", rest)[1])
