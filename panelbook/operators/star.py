@@ -178,6 +178,22 @@ def code_violations(star: Star) -> DataFrame:
 def fact_violations(star: Star) -> DataFrame:
     """Repeated fact keys, and ids in the facts that name no member, from one pass over them."""
     keys = star.facts.groupBy(*FACT_KEY).agg(F.count("*").alias("row_count"))
+    return _key_violations(keys, star)
+
+
+def has_fact_violations(star: Star) -> bool:
+    """Whether :func:`fact_violations` finds any, from about one shuffled row per series.
+
+    Each year is one bit in a span of 64. A span with more facts than bits repeats a key.
+    """
+    year_bit = F.expr("shiftleft(1L, int(year & 63))")
+    spans = star.facts.groupBy("country_id", "indicator_id", F.shiftright("year", 6).alias("span"))
+    surplus = F.count("*") - F.bit_count(F.bit_or(year_bit))
+    keys = spans.agg((surplus + 1).alias("row_count")).withColumnRenamed("span", "year")
+    return not _key_violations(keys, star).isEmpty()
+
+
+def _key_violations(keys: DataFrame, star: Star) -> DataFrame:
     is_repeated = reduce(and_, map(F.isnotnull, FACT_KEY), F.col("row_count") > 1)
     found = [F.when(is_repeated, _violation("duplicate_fact", *FACT_KEY))]
     for dimension, table in _dimension_tables(star):

@@ -238,4 +238,4 @@ class LandedPages:
     def _decode(self, accepted: DataFrame, record_schema: str, pages: Column | None) -> DataFrame:
         wanted = self._responses if pages is None else self._responses.where(pages)
         bodies = wanted.select("response_id", *PAGE, "endpoint", "body")
-        return explode_records(bodies, accepted.drop(*PAGE), record_schema)
+        return explode_records(bodies, stage(accepted.drop(*PAGE), "accepted"), record_schema)

@@ -6,7 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelbook import schemas
-from panelbook.operators.star import FACT_KEY, Star, code_violations, fact_violations
+from panelbook.operators.star import (
+    FACT_KEY,
+    Star,
+    code_violations,
+    fact_violations,
+    has_fact_violations,
+)
 from panelbook.session import run_together
 from panelbook.sources.tables import read_if_present, write_table
 
@@ -51,7 +57,7 @@ class StarStore:
         """
         violations = code_violations(star)
         examples = violations.head(_LOGGED_VIOLATIONS)
-        if not examples:
+        if not examples and has_fact_violations(star):
             violations = fact_violations(star)
             examples = violations.head(_LOGGED_VIOLATIONS)
         if examples:
