@@ -11,6 +11,7 @@ from panelbook.functions.numeric import is_present, ratio
 from panelbook.functions.panel import is_indicator, value_where
 from panelbook.indicators import GDP, GDP_PER_CAPITA, POPULATION, YearRange
 from panelbook.operators.cleaning import coerce_figures
+from panelbook.operators.grouping import per_series
 from panelbook.schemas import COUNTRY_YEAR, KEY
 
 CHECKS = ("no_missing_country", "year_in_range", "values_non_negative", "no_duplicates")
@@ -42,6 +43,11 @@ def tally_keys(typed: DataFrame) -> DataFrame:
     return tallies.select(*KEY, "copies", "implausible", "value", "first.*")
 
 
+def tally_raw(raw: DataFrame) -> DataFrame:
+    """Type a raw panel and apply :func:`tally_keys` to it, in tasks of bounded size."""
+    return per_series(raw, lambda rows: tally_keys(coerce_figures(rows)))
+
+
 def _offenders(copies: Column, implausible: Column, years: YearRange) -> dict[str, Column]:
     """For each check, how many of one key's rows fail it."""
     counts = (
@@ -78,7 +84,7 @@ def check_tallies(tallies: DataFrame, years: YearRange) -> DataFrame:
 
 def check_panel(panel: DataFrame, years: YearRange) -> DataFrame:
     """Run the four checks in one pass. Missing years and values fail; an empty panel passes."""
-    return check_tallies(tally_keys(panel), years)
+    return check_tallies(per_series(panel, tally_keys), years)
 
 
 def check_processing(raw: DataFrame, years: YearRange) -> DataFrame:

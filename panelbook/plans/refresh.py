@@ -14,9 +14,9 @@ from panelbook.functions.panel import latest_year
 from panelbook.indicators import GDP_PER_CAPITA, POPULATION, YearRange, reporting_years
 from panelbook.operators import reports
 from panelbook.operators.catalog import attach_catalog
-from panelbook.operators.cleaning import clean, coerce_figures, drop_incomplete, localize_names
+from panelbook.operators.cleaning import clean, drop_incomplete, localize_names
 from panelbook.operators.features import add_gdp_per_capita
-from panelbook.operators.quality import check_panel, check_tallies, tally_keys
+from panelbook.operators.quality import check_panel, check_tallies, tally_raw
 from panelbook.operators.star import build_star
 from panelbook.plans.edition import INGEST, STEPS, Edition
 from panelbook.plans.fetch import fetch_pulls
@@ -158,7 +158,8 @@ def _ingest(landed: LandedPages, names: DataFrame, years: YearRange, edition: Ed
         lambda: write_table(read_catalog(landed), edition.path("catalog")),
         lambda: read_observations(landed),
     )
-    raw = stage(attach_catalog(observations, catalog).select("row_no", *schemas.RAW_COLUMNS), "raw")
+    listed = attach_catalog(observations, catalog)
+    raw = stage(listed.select("row_no", *schemas.RAW_COLUMNS), "raw", compression="zstd")
     run_together(
         edition.spark,
         lambda: _check_and_process(raw, names, years, edition),
@@ -171,7 +172,7 @@ def _ingest(landed: LandedPages, names: DataFrame, years: YearRange, edition: Ed
 def _check_and_process(
     raw: DataFrame, names: DataFrame, years: YearRange, edition: Edition
 ) -> None:
-    tallies = stage(localize_names(tally_keys(coerce_figures(raw)), names), "keys")
+    tallies = stage(localize_names(tally_raw(raw), names), "keys", compression="zstd")
     run_together(
         edition.spark,
         lambda: edition.panel.publish(add_gdp_per_capita(drop_incomplete(tallies))),

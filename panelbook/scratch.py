@@ -63,9 +63,9 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{_job_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, **write_options: str) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a Parquet table without lineage."""
     spark = rows.sparkSession
     path = new_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -138,7 +138,7 @@ def _with_origin(scan: DataFrame) -> DataFrame:
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Turn the origins into a ``line_no`` from 1: by file name, its numbers by value, and place."""
-    stored = stage(rows, "snapshot")
+    stored = stage(rows, "snapshot", compression="zstd")
     padded = F.regexp_replace("_file", r"\d+", f"{'0' * 12}$0")
     in_order = Window.orderBy(F.regexp_replace(padded, r"0*(\d{12,})", "$1"), *_SPLIT)
     splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
