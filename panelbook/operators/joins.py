@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelbook.schemas import KEY, SERIES
 from panelbook.scratch import stage
 
 
@@ -32,6 +33,20 @@ def lookup(
     return rows.join(keyed.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Left-join ``figures`` by country, indicator and year, hashing only the series.
+
+    The rows of a series then stay side by side, where their repeated names compress well, in the
+    shuffle and in the files written after it. The calendar bounds the years that are compared.
+    """
+    renamed = {name: f"_figure_{name}" for name in KEY}
+    same_series = [F.col(name) == F.col(renamed[name]) for name in SERIES]
+    # Spark would hash the year too if this were an equality.
+    same_year = F.col("year").between(F.col(renamed["year"]), F.col(renamed["year"]))
+    joined = rows.join(figures.withColumnsRenamed(renamed), [*same_series, same_year], "left")
+    return joined.drop(*renamed.values())
+
+
 def with_group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, or of all rows if ``by`` is empty.
 

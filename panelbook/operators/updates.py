@@ -8,6 +8,7 @@ from panelbook.functions.panel import is_indicator, value_of, value_where
 from panelbook.indicators import GDP, GDP_PER_CAPITA, GDP_PER_CAPITA_NAME, POPULATION
 from panelbook.operators.cleaning import present_figures
 from panelbook.operators.descriptions import describe
+from panelbook.operators.joins import with_figures
 from panelbook.schemas import APPENDED_ROW_NO, COUNTRY_YEAR, KEY, PANEL_COLUMNS
 
 
@@ -68,8 +69,7 @@ def merge_changes(panel: DataFrame, arrivals: DataFrame) -> DataFrame:
         ~F.col("value").eqNullSafe(F.col("stored.value")), "updated"
     )
     return (
-        reported.unionByName(_touched_ratios(panel, figures))
-        .join(stored, list(KEY), "left")
+        with_figures(reported.unionByName(_touched_ratios(panel, figures)), stored)
         .select(*KEY, "value", action.alias("action"))
         .dropna(subset=["action"])
     )
@@ -81,6 +81,6 @@ def apply_changes(panel: DataFrame, changes: DataFrame, arrivals: DataFrame) ->
         *KEY, F.struct("value").alias("update")
     )
     value = F.when(F.col("update").isNull(), F.col("value")).otherwise(F.col("update.value"))
-    revised = panel.join(updates, list(KEY), "left").withColumn("value", value).drop("update")
+    revised = with_figures(panel, updates).withColumn("value", value).drop("update")
     inserted = as_appended_rows(changes.where(F.col("action") == "inserted"), panel, arrivals)
     return inserted.unionByName(revised)

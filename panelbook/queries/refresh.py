@@ -7,6 +7,7 @@ from panelbook import schemas
 from panelbook.functions.panel import is_indicator
 from panelbook.indicators import GDP, GDP_PER_CAPITA
 from panelbook.operators import cleaning, features, quality, reports, updates
+from panelbook.operators.joins import with_figures
 from panelbook.operators.ordering import number_rows
 from panelbook.operators.star import COUNTRY, facts_with_codes, to_panel
 from panelbook.plans import maintenance, refresh
@@ -146,7 +147,7 @@ def panel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = PanelTable(spark, new_path(spark, "panel"))
     table.publish(merged)
     figures = table.read().select(*schemas.KEY, "value")
-    return figures.join(changes.drop("value"), list(schemas.KEY), "left").fillna({"action": "kept"})
+    return with_figures(figures, changes.drop("value")).fillna({"action": "kept"})
 
 
 def indicator_backfill(spark: SparkSession, folder: str) -> DataFrame:
