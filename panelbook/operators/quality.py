@@ -116,7 +116,7 @@ def check_processing(raw: DataFrame, years: YearRange) -> DataFrame:
         *_results(after, F.lit("featured").alias("stage")),
     ]
     return (
-        tally_keys(coerce_figures(raw.select("row_no", *KEY, "value")))
+        tally_raw(raw.select("row_no", *KEY, "value"))
         .groupBy(*COUNTRY_YEAR)
         .agg(*[part.alias(name) for name, part in parts.items()])
         .agg(F.array(*results).alias("results"))

@@ -21,3 +21,10 @@ def test_checking_a_panel_keeps_each_series_together(spark):
     checks = quality.check_panel(panel(spark, [("AA", GDP, 2020, 1.0)] * 3, schemas.PANEL), YEARS)
     assert_series_are_dealt_first(checks)
     assert rows_of(checks.where("NOT passed"), "check_name", "violations") == [("no_duplicates", 2)]
+
+
+def test_checking_the_processing_holds_no_input_split_in_memory(spark):
+    raw = panel(spark, [("AA", GDP, "2020", "1"), ("AA", GDP, "2020.0", "2")], schemas.RAW_PANEL)
+    checks = quality.check_processing(raw, YEARS)
+    assert_series_are_dealt_first(checks)
+    assert rows_of(checks.where("NOT passed")) == [("raw", "no_duplicates", 1, False)]
